@@ -1,0 +1,38 @@
+"""Bookings as periods on hire, and a sweep over their first and last days."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kickstand.functions.measures import ON_HIRE_STATUSES
+from kickstand.operators.dimensions import with_dates
+from kickstand.sources.tables import Tables
+
+
+def hire_periods(tables: Tables) -> DataFrame:
+    """Bookings that hold a motorcycle from ``pickup_date`` until the day before ``return_date``."""
+    held = tables["fact_rental"].where(F.col("status").isin(*ON_HIRE_STATUSES))
+    return with_dates(held, tables, "pickup", "return").where("pickup_date < return_date")
+
+
+def hire_timeline(hires: DataFrame, key: str) -> DataFrame:
+    """One row per key and ``day`` on which a hire starts or ends.
+
+    ``starts`` counts that day's pickups; ``started`` and ``ended`` count all pickups and returns
+    up to and including it. Hires are counted per day before the window, which therefore holds at
+    most one row per calendar day, however busy the key.
+    """
+    so_far = Window.partitionBy(key).orderBy("day")
+    return (
+        hires.selectExpr(key, "stack(2, pickup_date, 1, 0, return_date, 0, 1) AS (day, out, back)")
+        .groupBy(key, "day")
+        .agg(F.sum("out").alias("starts"), F.sum("back").alias("ends"))
+        .select(
+            key,
+            "day",
+            "starts",
+            F.sum("starts").over(so_far).alias("started"),
+            F.sum("ends").over(so_far).alias("ended"),
+        )
+    )
