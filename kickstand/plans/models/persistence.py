@@ -1,0 +1,27 @@
+"""Fitted pipelines in a store, versioned like any table."""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+
+from kickstand.sources.store import Store, Stored
+
+MODEL = "model"
+
+
+def load_model(store: Store, version: int | None = None) -> PipelineModel:
+    """The pipeline that a model job published, ready to score other rows."""
+    (path,) = store.version(version).tables[MODEL].paths
+    return PipelineModel.read().session(store.spark).load(path)
+
+
+def save_model(model: PipelineModel, store: Store) -> None:
+    path = store.new_folder(MODEL)
+    model.write().session(store.spark).save(path)
+    store.publish({MODEL: Stored([path], {}, "mllib")})
+
+
+def save_and_reload(model: PipelineModel, store: Store) -> PipelineModel:
+    """Scoring with the reloaded copy guarantees that the stored model is the one that was used."""
+    save_model(model, store)
+    return load_model(store)
