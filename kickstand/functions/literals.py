@@ -1,63 +1,72 @@
-"""Strict reading of text: CSV lines into fields, and literals into the declared types.
+"""Strict reading and writing of values as text.
 
-Spark's casts and CSV reader are forgiving in ways that would corrupt a load. They trim spaces,
-mend broken quoting, take ``yes`` for true, and turn an id exported as ``2.0`` into null. Here
-each type has one written form, and anything else is unreadable.
+Spark's casts are forgiving in ways that would corrupt a load: they trim spaces, take ``yes`` for
+true and ``2025-1`` for a date, yet refuse an id that a spreadsheet exported as ``2.0``. Here one
+pattern per type matches exactly the readable literals, the type's limits included. Judging text
+therefore needs no cast, and only the columns that a job uses are ever converted.
 
-The functions build SQL text, because a table's worth of such expressions reaches Spark in one
-call that way instead of in thousands.
+The functions build SQL text, because a table's worth of expressions reaches Spark in one call
+that way instead of in thousands.
 """
 
 from __future__ import annotations
 
-_INTEGER = r"-?[0-9]++(?:\.0++)?"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+import re
+from functools import cache
 
-# The written form of each type.
-FORMS = {
-    "bigint": _INTEGER,
-    "int": _INTEGER,
-    "smallint": _INTEGER,
-    "decimal": r"-?[0-9]++(?:\.[0-9]++)?",
-    "boolean": "True|False",
-    "date": _DAY,
-    "timestamp_ntz": _DAY + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
-}
+_INTEGER_BITS = {"smallint": 16, "int": 32, "bigint": 64}
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_BARE = r'[^,"]*+'
-_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_CONTENT = f'"?+((?<="){_INSIDE_QUOTES}|{_BARE})"?+,'
+_MULTIPLE_OF_FOUR = "(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = rf"(?:\d\d(?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
+_DAY_OF_ANY_YEAR = r"(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_DATE = rf"(?!0000)(?:\d{{4}}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29)"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
-def read_literal(text: str, sql_type: str) -> str:
-    """SQL for the value of ``text``; null if it is null, misspelt or too large for the type."""
+def _up_to(limit: int) -> str:
+    """A pattern for the whole numbers from 0 to ``limit``, with any leading zeros."""
+    digits = str(limit)
+    shorter = rf"\d{{1,{len(digits) - 1}}}"
+    lower = [
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"0*(?:{'|'.join([shorter, *lower, digits])})"
+
+
+@cache
+def literal_pattern(sql_type: str) -> str:
+    """A regular expression for the readable literals of any type but string."""
+    if bits := _INTEGER_BITS.get(sql_type):
+        limit = 2 ** (bits - 1)
+        return rf"(?:{_up_to(limit - 1)}|-{_up_to(limit)})(?:\.0++)?"
+    if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", sql_type):
+        places = int(decimal[2])
+        whole = int(decimal[1]) - places
+        rounds_beyond_limit = rf"0*+9{{{whole}}}\.9{{{places}}}[5-9]"
+        return rf"-?(?!{rounds_beyond_limit})0*\d{{1,{whole}}}+(?:\.\d++)?"
+    others = {"boolean": "(?:True|False)", "date": _DATE, "timestamp_ntz": f"{_DATE} {_TIME}"}
+    return others[sql_type]
+
+
+def is_unreadable(text: str, sql_type: str) -> str:
+    """SQL that is true if ``text`` is neither null, empty nor a literal of the type."""
     if sql_type == "string":
-        return text
-    form = FORMS[sql_type.partition("(")[0]]
-    digits = f"substring_index({text}, '.', 1)" if form == _INTEGER else text
-    return rf"IF({text} RLIKE r'\A(?:{form})\z', try_cast({digits} AS {sql_type}), NULL)"
+        return "false"
+    return rf"{text} NOT RLIKE r'\A(?:{literal_pattern(sql_type)})?\z'"
+
+
+def read_literal(text: str, sql_type: str) -> str:
+    """SQL for the value of a readable literal. Empty text is null; decimals are rounded."""
+    digits = f"substring_index({text}, '.', 1)" if sql_type in _INTEGER_BITS else text
+    return f"IF({text} = '', NULL, try_cast({digits} AS {sql_type}))"
 
 
 def write_literal(value: str, sql_type: str) -> str:
-    """SQL for the written form of ``value``, which ``read_literal`` reads back."""
+    """SQL for the literal that spells ``value``. Fractions of a second are dropped."""
     if sql_type == "boolean":
         return f"initcap(CAST({value} AS string))"
     if sql_type == "timestamp_ntz":
         return f"substring_index(CAST({value} AS string), '.', 1)"
     return f"CAST({value} AS string)"
-
-
-def split_csv(line: str) -> str:
-    """SQL for the array of a line's fields; null if its quoting is broken."""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all({line} || ',', r'{_FIELD_CONTENT}')
-    END"""
-
-
-def csv_field(fields: str, position: int) -> str:
-    """SQL for the text of one field of ``split_csv``; null if it is empty or absent."""
-    return f"""nullif(replace(get({fields}, {position}), '""', '"'), '')"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -16,14 +16,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def computed_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add costly SQL expressions as columns that are evaluated exactly once per row.
+def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly SQL expression as a column that is evaluated exactly once per row.
 
-    Catalyst copies a projected expression into every filter that mentions it, which would parse
-    a line once per field. It does not look inside a generator, here one of a single row.
+    Catalyst copies a projected expression into a later filter once for every mention of it. It
+    does not look inside a generator, here one of a single row.
     """
-    members = ", ".join(f"'{name}', {expression}" for name, expression in columns.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({members})))")
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -33,14 +33,13 @@ def quarantine_load(spark: SparkSession, source: Source, out_dir: str | None = N
     """
     store = Store(spark, out_dir)
     lines = open_tables(spark, source)["csv_lines"]
-    parsed = {name: deliveries.parse_lines(lines, table) for name, table in STAR.items()}
-    clashes = store.stage("clashes", _clashes(parsed)).read(spark)
+    clashes = store.stage("clashes", _clashes(lines)).read(spark)
     staged: dict[str, StagedTable] = {}
 
     def load(name: str) -> StagedTable:
         table = STAR[name]
         parents = {parent: staged[parent].kept().read(spark) for parent in table.parents}
-        rows = parsed[name].join(clashes, "line_id", "left")
+        rows = deliveries.parse_lines(lines, table).join(clashes, "line_id", "left")
         outcome = (
             F.when(F.isnotnull("reason"), "unreadable")
             .when(F.isnotnull("clash"), F.col("clash"))
@@ -87,16 +86,14 @@ def loaded_star(spark: SparkSession, out_dir: str, delivery_id: int) -> Tables:
     return Tables(spark, {name: stored[f"{delivery_id}/{name}"] for name in STAR})
 
 
-def _clashes(parsed: dict[str, DataFrame]) -> DataFrame:
+def _clashes(lines: DataFrame) -> DataFrame:
     """``line_id`` and ``clash`` of the lines that are repeated or conflicting.
 
     All tables are reduced to one narrow shape, so they share the same shuffles.
     """
     rows = checkpointed(
         union_all(
-            parsed[name]
-            .where("reason IS NULL")
-            .select(
+            deliveries.delivered_rows(lines, table, "line_id", "table_name").select(
                 "line_id",
                 "delivery_id",
                 "table_name",
@@ -105,7 +102,7 @@ def _clashes(parsed: dict[str, DataFrame]) -> DataFrame:
                 F.col(table.natural_key).cast("string").alias("natural_key"),
                 breaks_row_rule(table).alias("invalid"),
             )
-            for name, table in STAR.items()
+            for table in STAR.values()
         )
     )
     file = ["delivery_id", "table_name"]

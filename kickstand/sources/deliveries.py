@@ -12,11 +12,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.functions.literals import csv_field, split_csv
-from kickstand.operators.frames import computed_once, union_all
+from kickstand.functions import csv
+from kickstand.operators.frames import union_all
 from kickstand.schema import STAR, Table
 from kickstand.sources.files import Files
-from kickstand.sources.rows import with_typed_columns
 
 LINE_COLUMNS = ["delivery_id", "table_name", "line_text"]
 REJECT_COLUMNS = ["delivery_id", "table_name", "reason", "column_name", "line_text"]
@@ -63,30 +62,50 @@ def for_each_table(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("table_name", F.explode(F.lit(list(STAR))))
 
 
+def delivered_rows(lines: DataFrame, table: Table, *keep: str) -> DataFrame:
+    """The table's readable lines, repeats included: ``delivery_id``, ``keep``, typed columns."""
+    readable = csv.is_readable("line_text", list(table.types.values()))
+    return (
+        lines.where(f"{_is_data_line(table)} AND {readable}")
+        .selectExpr("delivery_id", *keep, f"{csv.split_fields('line_text')} AS fields")
+        .selectExpr("delivery_id", *keep, *_typed_columns(table))
+    )
+
+
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """The table's data lines with their typed columns. Headers and empty lines are skipped.
+    """All of the table's data lines, with its typed columns, which are null if one is unreadable.
 
     ``reason`` is null for a readable line, and otherwise ``quoting``, ``field_count`` or
     ``value``. For the last, ``column_name`` is the leftmost column at fault.
     """
-    header = ",".join(table.columns)
-    data = lines.where(f"table_name = '{table.name}' AND line_text NOT IN ('', '{header}')")
-    split = computed_once(data, {"fields": split_csv("line_text")})
-    texts = {name: csv_field("fields", position) for position, name in enumerate(table.columns)}
-    complete = f"array_size(fields) = {len(table.fields)}"
-    return with_typed_columns(split, table, texts).selectExpr(
-        *lines.columns,
-        f"""CASE
-            WHEN fields IS NULL THEN 'quoting'
-            WHEN NOT {complete} THEN 'field_count'
-            WHEN unreadable_column IS NOT NULL THEN 'value'
-        END AS reason""",
-        f"IF({complete}, unreadable_column, NULL) AS column_name",
-        *table.columns,
+    types = list(table.types.values())
+    fields = csv.split_fields("line_text")
+    reason = f"""CASE
+        WHEN {csv.is_readable("line_text", types)} THEN NULL
+        WHEN NOT {csv.is_well_quoted("line_text")} THEN 'quoting'
+        WHEN size({fields}) <> {len(types)} THEN 'field_count'
+        ELSE 'value'
+    END"""
+    at_fault = f"get(array{tuple(table.columns)}, {csv.readable_field_count('line_text', types)})"
+    return (
+        lines.where(_is_data_line(table))
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr(
+            "*",
+            f"IF(reason = 'value', {at_fault}, NULL) AS column_name",
+            f"IF(reason IS NULL, {fields}, NULL) AS fields",
+        )
+        .selectExpr("* EXCEPT (fields)", *_typed_columns(table))
     )
 
 
-def delivered_rows(lines: DataFrame, table: Table) -> DataFrame:
-    """``delivery_id`` and the typed columns of the table's readable lines, repeats included."""
-    readable = parse_lines(lines, table).where("reason IS NULL")
-    return readable.selectExpr("delivery_id", *table.columns)
+def _is_data_line(table: Table) -> str:
+    """Null and empty lines are skipped, and so are headers, wherever they stand."""
+    return f"table_name = '{table.name}' AND line_text NOT IN ('', '{','.join(table.columns)}')"
+
+
+def _typed_columns(table: Table) -> list[str]:
+    return [
+        f"{csv.field_value('fields', position, field.type)} AS {field.name}"
+        for position, field in enumerate(table.fields)
+    ]

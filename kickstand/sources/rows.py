@@ -2,51 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.functions.literals import read_literal
+from kickstand.functions.literals import is_unreadable, read_literal
 from kickstand.operators.edits import with_defaults
 from kickstand.operators.frames import computed_once, literal_rows
 from kickstand.schema import TIME_OF_ENTRY, Field, Table, ddl
 
 
-def with_typed_columns(rows: DataFrame, table: Table, texts: Mapping[str, str]) -> DataFrame:
-    """Add the table's columns, each read from the SQL expression for its text.
-
-    Also adds ``unreadable_column``, the leftmost column whose text is no value of its type.
-    """
-    values = {field.name: read_literal(texts[field.name], field.type) for field in table.fields}
-    failures = " ".join(
-        f"WHEN {field.name} IS NULL AND {texts[field.name]} IS NOT NULL THEN '{field.name}'"
-        for field in table.fields
-        if field.type != "string"
-    )
-    return computed_once(rows, values).selectExpr("*", f"CASE {failures} END AS unreadable_column")
-
-
 def typed_entries(manual_rows: DataFrame, table: Table) -> DataFrame:
-    """The hand-keyed entries for a table, with its columns and ``unreadable_column`` added.
+    """The hand-keyed entries for a table, with its typed columns added.
 
     A column comes from the first cell that names it. If no cell does, it takes its default; a
-    null or empty literal stays null.
+    null or empty literal stays null. ``unreadable_column`` is the leftmost column whose literal
+    is no value of its type, and the typed columns mean nothing unless it is null.
     """
-
-    def text(field: Field) -> str:
-        position = f"CAST(array_position(cells.column_name, '{field.name}') AS int)"
-        return f"nullif(get(cells, {position} - 1).literal, '')"
-
-    def defaulted(field: Field) -> str:
-        default = "entered_at" if field.default == TIME_OF_ENTRY else field.default
-        return f"IF({is_omitted(field)}, CAST({default} AS {field.type}), {field.name})"
+    first_cell = "get(cells, CAST(array_position(cells.column_name, name) AS int) - 1)"
+    literals = f"transform(array{tuple(table.columns)}, name -> {first_cell}.literal)"
+
+    values, faults = [], []
+    for position, field in enumerate(table.fields):
+        text = f"get(literals, {position})"
+        value = read_literal(text, field.type)
+        if field.default:
+            default = "entered_at" if field.default == TIME_OF_ENTRY else field.default
+            value = f"IF({is_omitted(field)}, CAST({default} AS {field.type}), {value})"
+        values.append(f"{value} AS {field.name}")
+        faults.append(f"WHEN {is_unreadable(text, field.type)} THEN '{field.name}'")
 
     entries = manual_rows.where(F.col("table_name") == table.name)
-    typed = with_typed_columns(entries, table, {field.name: text(field) for field in table.fields})
-    return typed.withColumns(
-        {field.name: F.expr(defaulted(field)) for field in table.fields if field.default}
+    return computed_once(entries, "literals", literals).selectExpr(
+        "* EXCEPT (literals)", *values, f"CASE {' '.join(faults)} END AS unreadable_column"
     )
 
 
