@@ -29,13 +29,14 @@ def connected_components(
     Returns ``node``, ``component`` (its lowest node) and ``component_size``.
     """
     links = checkpointed(links.toDF("a", "b").where("a <> b"))
+    # A node has at most one row per task, which bounds this window.
+    sightings = Window.partitionBy("node").orderBy("root")
+    marks = {"survivor": F.first("root").over(sightings), "sighting": F.row_number().over(sightings)}
     merges = []
     while remaining := links.count():
         seen = _merge_within_tasks(links, math.ceil(remaining / links_per_task), seed=len(merges))
-        # A node has at most one row per task, which bounds this window.
-        survivor = F.min("root").over(Window.partitionBy("node"))
-        seen = checkpointed(seen.withColumn("survivor", survivor))
-        merges.append(seen.where("root = survivor").select("node", "root"))
+        seen = checkpointed(seen.withColumns(marks))
+        merges.append(seen.where("sighting = 1").select("node", "root"))
         ties = seen.where("root <> survivor").selectExpr("root AS a", "survivor AS b")
         links = checkpointed(ties.distinct())
 

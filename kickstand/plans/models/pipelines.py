@@ -1,14 +1,20 @@
-"""Fitted pipelines in a store, versioned like any table."""
+"""MLlib pipelines, kept in a store and versioned like any table."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from kickstand.sources.store import Store, Stored
 
 MODEL = "model"
 
 
+def adding(*columns: str) -> SQLTransformer:
+    """A stage that adds columns, each given as SQL with its name."""
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
+
 def load_model(store: Store, version: int | None = None) -> PipelineModel:
     """The pipeline that a model job published, ready to score other rows."""
     (path,) = store.version(version).tables[MODEL].paths

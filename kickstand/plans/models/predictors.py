@@ -14,7 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.measures import has_incident, is_completed, is_lost
 from kickstand.operators import dimensions
-from kickstand.plans.models.persistence import save_and_reload
+from kickstand.plans.models.pipelines import adding, save_and_reload
 from kickstand.session import checkpointed
 from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, open_tables
@@ -118,7 +118,7 @@ def daily_rate_model(
         stages = [hasher, regression.fit(hasher.transform(cases))]
         # An absurd engine size or model year must not be extrapolated to an infinite price.
         rate = f"exp(least(greatest(prediction, {lowest!r}D), {highest!r}D))"
-    model = PipelineModel([*stages, _adding(f"{rate} AS predicted_rate")])
+    model = PipelineModel([*stages, adding(f"{rate} AS predicted_rate")])
     scored = save_and_reload(model, Store(spark, out_dir)).transform(later)
     return scored.select("rental_id", "daily_rate", "predicted_rate")
 
@@ -144,7 +144,7 @@ def _score_outcome(
         stages = [hasher, regression.fit(hasher.transform(cases))]
         probability = vector_to_array(F.col("probability"))[1]
     else:
-        stages, probability = [_adding(f"{share}D AS probability")], F.col("probability")
+        stages, probability = [adding(f"{share}D AS probability")], F.col("probability")
     scored = save_and_reload(PipelineModel(stages), store).transform(later)
     return scored.select("rental_id", "outcome", probability)
 
@@ -161,7 +161,3 @@ def _split(
 
 def _hasher(features: Mapping[str, str]) -> FeatureHasher:
     return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_SLOTS)
-
-
-def _adding(column: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {column} FROM __THIS__")

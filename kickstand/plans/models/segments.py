@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.measures import is_completed
 from kickstand.operators.dimensions import with_dates
-from kickstand.plans.models.persistence import save_model
+from kickstand.plans.models.pipelines import adding, save_model
 from kickstand.session import checkpointed
 from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, open_tables
@@ -40,30 +40,33 @@ def customer_clusters(
     (today,) = totals.agg(F.max("last_booked")).first()
     recency = F.datediff(F.lit(today), "last_booked")
     customers = totals.withColumn("recency_days", recency).select("customer_id", *TRAITS)
-    if today is None:
-        return customers.withColumn("segment", F.lit(0))
 
-    scaling = _fit_scaling(customers)
-    k_means = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=40, tol=0.01)
-    model = PipelineModel([*scaling.stages, k_means.fit(scaling.transform(customers))])
+    stages = _fit_scaling(customers)
+    if stages:
+        k_means = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=40, tol=0.01)
+        stages.append(k_means.fit(PipelineModel(stages).transform(customers)))
+    model = PipelineModel(stages or [adding("0 AS segment")])
     save_model(model, Store(spark, out_dir))
     return model.transform(customers).select(*customers.columns, "segment")
 
 
-def _fit_scaling(customers: DataFrame) -> PipelineModel:
-    """Stages that turn the traits into ``features``: logarithms with mean 0 and variance 1."""
+def _fit_scaling(customers: DataFrame) -> list[Transformer]:
+    """Stages that make ``features``: the traits' logarithms, with mean 0 and variance 1.
+
+    A trait in which all customers agree is left out. If that leaves none, there are no stages.
+    """
     logs = {trait: f"ln(1D + greatest({trait}, 0))" for trait in TRAITS}
     moments = customers.selectExpr(
         *[f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in logs.values()]
     ).first()
     scaled = {
-        f"scaled_{trait}": f"({x} - {mean!r}D) / {deviation!r}D" if varies else "0D"
+        f"scaled_{trait}": f"({x} - {mean!r}D) / {deviation!r}D"
         for (trait, x), (mean, deviation, varies) in zip(logs.items(), moments)
+        if varies
     }
-    columns = ", ".join(f"{sql} AS {name}" for name, sql in scaled.items())
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            VectorAssembler(inputCols=list(scaled), outputCol="features"),
-        ]
-    )
+    if not scaled:
+        return []
+    return [
+        adding(*[f"{sql} AS {name}" for name, sql in scaled.items()]),
+        VectorAssembler(inputCols=list(scaled), outputCol="features"),
+    ]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickstand import Store, jobs, open_tables
-from kickstand.plans.models.persistence import load_model
+from kickstand.plans.models.pipelines import load_model
 from tests.awkward import awkward_tables
 from tests.building import booking, write_source
 from tests.comparing import rows
