@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from kickstand.functions.literals import literal_pattern, read_literal
+from kickstand.functions.literals import literal_forms
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is. The
 # patterns are applied to the line plus a comma, so that every field ends in one.
@@ -22,12 +22,9 @@ _FIELD_CONTENT = f'"?+((?<="){_INSIDE_QUOTES}|{_BARE})"?+,'
 def _field(sql_type: str) -> str:
     if sql_type == "string":
         return _ANY_FIELD
-    literal = literal_pattern(sql_type)
-    return f'(?>{literal},|,|"{literal}",|"",)'
-
-
-def _contents(fields_with_commas: str) -> str:
-    return f"regexp_extract_all({fields_with_commas}, r'{_FIELD_CONTENT}')"
+    forms = [*literal_forms(sql_type), ""]
+    bare, quoted = "|".join(f"{form}," for form in forms), "|".join(forms)
+    return f'(?>{bare}|"(?:{quoted})",)'
 
 
 def is_readable(line: str, types: Sequence[str]) -> str:
@@ -40,19 +37,20 @@ def is_well_quoted(line: str) -> str:
 
 
 def split_fields(line: str) -> str:
-    """The array of a well-quoted line's fields, without their wrapping quotes."""
-    quoted = _contents(f"{line} || ','")
-    return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
+    """The array of a well-quoted line's texts, unquoted. An empty field is null."""
+    contents = f"regexp_extract_all({line} || ',', r'{_FIELD_CONTENT}')"
+    unquoted = f"""transform({contents}, text -> replace(text, '""', '"'))"""
+    texts = f"""IF(contains({line}, '"'), {unquoted}, split({line}, ','))"""
+    return f"transform({texts}, text -> IF(text = '', NULL, text))"
+
+
+def field_count(line: str) -> str:
+    """The number of fields in a well-quoted line."""
+    return f"regexp_count({line} || ',', r'{_ANY_FIELD}')"
 
 
 def readable_field_count(line: str, types: Sequence[str]) -> str:
     """How many fields can be read, from the left, before the first that can't."""
     as_many_as_match = "".join(f"(?:{_field(sql_type)}" for sql_type in types) + ")?" * len(types)
     prefix = rf"regexp_extract({line} || ',', r'\A{as_many_as_match}', 0)"
-    return f"size({_contents(prefix)})"
-
-
-def field_value(fields: str, position: int, sql_type: str) -> str:
-    """The typed value of one of the ``split_fields`` of a readable line."""
-    value = read_literal(f"get({fields}, {position})", sql_type)
-    return f"""replace({value}, '""', '"')""" if sql_type == "string" else value
+    return f"regexp_count({prefix}, r'{_ANY_FIELD}')"

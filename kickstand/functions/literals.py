@@ -1,8 +1,8 @@
 """Strict reading and writing of values as text.
 
 Spark's casts are forgiving in ways that would corrupt a load: they trim spaces, take ``yes`` for
-true and ``2025-1`` for a date, yet refuse an id that a spreadsheet exported as ``2.0``. Here one
-pattern per type matches exactly the readable literals, the type's limits included. Judging text
+true and ``2025-1`` for a date, yet refuse an id that a spreadsheet exported as ``2.0``. Here
+patterns per type match exactly the readable literals, the type's limits included. Judging text
 therefore needs no cast, and only the columns that a job uses are ever converted.
 
 The functions build SQL text, because a table's worth of expressions reaches Spark in one call
@@ -36,31 +36,36 @@ def _up_to(limit: int) -> str:
 
 
 @cache
-def literal_pattern(sql_type: str) -> str:
-    """A regular expression for the readable literals of any type but string."""
+def literal_forms(sql_type: str) -> list[str]:
+    """Patterns that between them match the readable literals of any type but string.
+
+    For numbers, a cheap pattern for the usual, plainly small ones stands before the exact one.
+    """
     if bits := _INTEGER_BITS.get(sql_type):
         limit = 2 ** (bits - 1)
-        return rf"(?:{_up_to(limit - 1)}|-{_up_to(limit)})(?:\.0++)?"
+        usual = rf"\d{{1,{len(str(limit)) - 1}}}+"
+        return [usual, rf"(?:-?{_up_to(limit - 1)}|-0*+{limit})(?:\.0++)?"]
     if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", sql_type):
         places = int(decimal[2])
         whole = int(decimal[1]) - places
+        usual = rf"\d{{1,{whole - 1}}}+(?:\.\d++)?+"
         rounds_beyond_limit = rf"0*+9{{{whole}}}\.9{{{places}}}[5-9]"
-        return rf"-?(?!{rounds_beyond_limit})0*\d{{1,{whole}}}+(?:\.\d++)?"
-    others = {"boolean": "(?:True|False)", "date": _DATE, "timestamp_ntz": f"{_DATE} {_TIME}"}
+        return [usual, rf"-?(?!{rounds_beyond_limit})0*\d{{1,{whole}}}+(?:\.\d++)?"]
+    others = {"boolean": ["True", "False"], "date": [_DATE], "timestamp_ntz": [f"{_DATE} {_TIME}"]}
     return others[sql_type]
 
 
 def is_unreadable(text: str, sql_type: str) -> str:
-    """SQL that is true if ``text`` is neither null, empty nor a literal of the type."""
+    """SQL that is true if ``text`` is neither null nor a literal of the type."""
     if sql_type == "string":
         return "false"
-    return rf"{text} NOT RLIKE r'\A(?:{literal_pattern(sql_type)})?\z'"
+    return rf"{text} NOT RLIKE r'\A(?:{'|'.join(literal_forms(sql_type))})\z'"
 
 
 def read_literal(text: str, sql_type: str) -> str:
-    """SQL for the value of a readable literal. Empty text is null; decimals are rounded."""
+    """SQL for the value of a readable literal. Decimals are rounded, halves away from zero."""
     digits = f"substring_index({text}, '.', 1)" if sql_type in _INTEGER_BITS else text
-    return f"IF({text} = '', NULL, try_cast({digits} AS {sql_type}))"
+    return f"try_cast({digits} AS {sql_type})"
 
 
 def write_literal(value: str, sql_type: str) -> str:

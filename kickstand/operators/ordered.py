@@ -5,14 +5,14 @@ sized, consecutive *slices* of the sort order, so a large key spans many slices.
 within a key's part of a slice. A second, small window over one summary row per key and slice
 supplies what has to be carried across the cuts.
 
-    sliced = in_slices(bookings, ["customer_id"], ["booking_date", "rental_id"])
-    scan(sliced, ["customer_id"], spent=running_sum("total"), before=previous("total"))
+    history = in_order(bookings, ["customer_id"], ["booking_date", "rental_id"])
+    history.scan(spent=running_sum("total"), before=previous("total")).rows
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -96,50 +96,65 @@ def following(value: Column | str) -> Running:
     )
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Mark each row with its slice and position. ``order`` must leave no ties within a key.
+@dataclass(frozen=True)
+class Ordered:
+    """Rows marked with their slice and position. Made by ``in_order``."""
+
+    marked: DataFrame
+    keys: Sequence[str]
+    slices: int
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows in order, a slice per partition, without another shuffle."""
+        return self.marked.sortWithinPartitions(SLICE, *self.keys, POSITION).drop(SLICE, POSITION)
+
+    def where(self, condition: Column | str) -> Ordered:
+        return replace(self, marked=self.marked.where(condition))
+
+    def scan(self, **columns: Running) -> Ordered:
+        """Add running ``columns``, which start anew for each key."""
+        piece = [SLICE, *self.keys]
+        rows_in_order = Window.partitionBy(*piece).orderBy(POSITION)
+        scanned = self.marked.repartitionById(self.slices, SLICE).withColumns(
+            {name: running.within_slice(rows_in_order) for name, running in columns.items()}
+        )
+        if self.slices > 1:
+            whole = {
+                name: running.combine(F.col(name), F.col(f"_carried.{name}"))
+                for name, running in columns.items()
+            }
+            carried = F.broadcast(self._carried(columns))
+            scanned = scanned.join(carried, piece, "left").withColumns(whole).select(scanned.columns)
+        return replace(self, marked=scanned)
+
+    def _carried(self, columns: Mapping[str, Running]) -> DataFrame:
+        """What a key's part of a slice takes over from its other parts.
+
+        Only the first and the last key of a slice can have other parts, so this is at most two
+        rows per slice.
+        """
+        parts = Window.partitionBy(*self.keys).orderBy(SLICE)
+        neighbour = F.coalesce(F.lag(SLICE).over(parts), F.lead(SLICE).over(parts))
+        carried = [running.across_slices(name, parts).alias(name) for name, running in columns.items()]
+        return (
+            self.marked.groupBy(SLICE, *self.keys)
+            .agg(*[running.slice_summary.alias(name) for name, running in columns.items()])
+            .select(SLICE, *self.keys, F.struct(*carried).alias("_carried"), neighbour.alias("_other"))
+            .where("_other IS NOT NULL")
+        )
+
+
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Ordered:
+    """Cut rows into slices. Keys must not be null, and ``order`` must leave no ties within one.
 
     Spark chooses the cuts from a sample, so the result is checkpointed: every later read, also
     after the loss of an executor, must see the same cuts.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     marks = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return checkpointed(ranged.withColumns(marks))
-
-
-def scan(sliced: DataFrame, keys: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running ``columns`` per non-null key to rows from ``in_slices``.
-
-    The result keeps the marks, so it can be filtered and scanned again.
-    """
-    piece = [*keys, SLICE]
-    rows_in_order = Window.partitionBy(*piece).orderBy(POSITION)
-    slices_in_order = Window.partitionBy(*keys).orderBy(SLICE)
-    is_cut = F.coalesce(F.lag(SLICE).over(slices_in_order), F.lead(SLICE).over(slices_in_order))
-
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(*[running.slice_summary.alias(name) for name, running in columns.items()])
-        .select(
-            *piece,
-            is_cut.isNotNull().alias("_is_cut"),
-            F.struct(
-                *[
-                    running.across_slices(name, slices_in_order).alias(name)
-                    for name, running in columns.items()
-                ]
-            ).alias("_carried"),
-        )
-        .where("_is_cut")
-    )
-    own = sliced.withColumns(
-        {name: running.within_slice(rows_in_order) for name, running in columns.items()}
-    )
-    whole = {
-        name: running.combine(F.col(name), F.col(f"_carried.{name}"))
-        for name, running in columns.items()
-    }
-    return own.join(carried, piece, "left").withColumns(whole).drop("_is_cut", "_carried")
+    marked = checkpointed(ranged.withColumns(marks))
+    return Ordered(marked, keys, max(marked.rdd.getNumPartitions(), 1))
 
 
 def top(rows: DataFrame, n: int, order: Sequence[Column | str], rank: str) -> DataFrame:

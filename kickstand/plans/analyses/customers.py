@@ -61,12 +61,12 @@ def above_average_customers(spark: SparkSession, source: Source) -> DataFrame:
 def customer_value_deciles(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer ranked by completed spend, with decile and cumulative spend."""
     spend = _completed_spend(open_tables(spark, source)).drop("bookings")
-    sliced = ordered.in_slices(spend, [], [F.desc("total_spent_eur"), "customer_id"])
-    ranked = ordered.scan(
-        sliced, [], rn_spend=ordered.row_number(), so_far=ordered.running_sum("total_spent_eur")
+    by_spend = ordered.in_order(spend, [], [F.desc("total_spent_eur"), "customer_id"])
+    ranked = by_spend.scan(
+        rn_spend=ordered.row_number(), so_far=ordered.running_sum("total_spent_eur")
     )
-    customers = sliced.agg(F.count("*")).scalar()
-    return ranked.select(
+    customers = by_spend.rows.agg(F.count("*")).scalar()
+    return ranked.rows.select(
         "customer_id",
         "total_spent_eur",
         "rn_spend",
@@ -123,18 +123,19 @@ def signup_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_ticket_delta(spark: SparkSession, source: Source) -> DataFrame:
-    """How each completed booking's total differs from the same customer's previous one."""
+    """How each completed booking's total differs from the same customer's previous one.
+
+    Rows come in the order in which they are compared: by customer, booking date and id.
+    """
     tables = open_tables(spark, source)
     tickets = with_dates(tables["fact_rental"].where(is_completed()), tables, "booking").select(
         "rental_id", "customer_id", "booking_date", "total_amount"
     )
-    sliced = ordered.in_slices(tickets, ["customer_id"], ["booking_date", "rental_id"])
-    delta = F.col("total_amount") - F.col("prev_total_amount")
-    return (
-        ordered.scan(sliced, ["customer_id"], prev_total_amount=ordered.previous("total_amount"))
-        .select(*tickets.columns, "prev_total_amount", delta.cast(MONEY).alias("delta_vs_prev"))
-        .orderBy("customer_id", "booking_date", "rental_id")
+    history = ordered.in_order(tickets, ["customer_id"], ["booking_date", "rental_id"]).scan(
+        prev_total_amount=ordered.previous("total_amount")
     )
+    delta = F.col("total_amount") - F.col("prev_total_amount")
+    return history.rows.withColumn("delta_vs_prev", delta.cast(MONEY))
 
 
 def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:

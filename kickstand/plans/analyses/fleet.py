@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions import measures
 from kickstand.functions.arithmetic import ratio
 from kickstand.operators import ordered
 from kickstand.operators.dimensions import with_dates, with_motorcycle
-from kickstand.operators.hires import hire_periods, hire_timeline
 from kickstand.sources.tables import Source, Tables, open_tables
 
 
@@ -88,26 +87,37 @@ def above_category_average(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def hire_periods(tables: Tables) -> DataFrame:
+    """Bookings that hold a motorcycle from ``pickup_date`` until the day before ``return_date``."""
+    held = tables["fact_rental"].where(F.col("status").isin(*measures.ON_HIRE_STATUSES))
+    return with_dates(held, tables, "pickup", "return").where("pickup_date < return_date")
+
+
 def double_booked_motorcycles(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings that hold a motorcycle on the same day as other bookings, and how many.
 
     No pairs are formed: a hire overlaps all that began before its end, except those that were
-    over by its start.
+    over by its start. Both are running counts over a motorcycle's distinct periods, whose number
+    is bounded by the calendar rather than by its bookings.
     """
-    hires = hire_periods(open_tables(spark, source)).select(
-        "rental_id", "motorcycle_id", "pickup_date", "return_date"
-    )
-    timeline = hire_timeline(hires, "motorcycle_id")
-    at_pickup = timeline.selectExpr("motorcycle_id", "day AS pickup_date", "ended AS over")
-    at_return = timeline.selectExpr(
-        "motorcycle_id", "day AS return_date", "started - starts AS begun"
-    )
-    return (
-        hires.join(at_pickup, ["motorcycle_id", "pickup_date"])
-        .join(at_return, ["motorcycle_id", "return_date"])
-        .selectExpr(*hires.columns, "begun - over - 1 AS clashes")
+    period = ["motorcycle_id", "pickup_date", "return_date"]
+    hires = hire_periods(open_tables(spark, source)).select("rental_id", *period)
+    events = hires.groupBy(*period).count().withColumn("is_pickup", F.explode(F.lit([True, False])))
+    is_pickup = F.col("is_pickup")
+
+    # On any day, returns come before pickups.
+    day = F.when(is_pickup, F.col("pickup_date")).otherwise(F.col("return_date"))
+    so_far = Window.partitionBy("motorcycle_id").orderBy(day, is_pickup)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begun = F.expr("sum(IF(is_pickup, count, 0))").over(so_far)
+    over = F.expr("sum(IF(is_pickup, 0, count))").over(so_far)
+    clashing = (
+        events.withColumn("overlapping", F.when(is_pickup, -over).otherwise(begun))
+        .groupBy(*period)
+        .agg((F.sum("overlapping") - 1).alias("clashes"))
         .where("clashes > 0")
     )
+    return hires.join(clashing, period).select(*hires.columns, "clashes")
 
 
 def motorcycle_idle_and_transfers(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,14 +135,11 @@ def motorcycle_idle_and_transfers(spark: SparkSession, source: Source) -> DataFr
         "branch_pickup_id",
         "branch_return_id",
     )
-    in_turn = ordered.scan(
-        ordered.in_slices(rentals, ["motorcycle_id"], ["pickup_date", "rental_id"]),
-        ["motorcycle_id"],
-        free_since=ordered.max_before("return_date"),
-        left_at=ordered.previous("branch_return_id"),
+    in_turn = ordered.in_order(rentals, ["motorcycle_id"], ["pickup_date", "rental_id"]).scan(
+        free_since=ordered.max_before("return_date"), left_at=ordered.previous("branch_return_id")
     )
     idle = F.datediff(F.greatest("pickup_date", "free_since"), "free_since")
-    usage = in_turn.groupBy("motorcycle_id").agg(
+    usage = in_turn.rows.groupBy("motorcycle_id").agg(
         F.count("*").alias("rentals"),
         F.count_if(F.col("branch_pickup_id") != F.col("left_at")).alias("transfers"),
         F.sum(idle).alias("idle_days"),

@@ -9,7 +9,7 @@ from kickstand.functions.measures import is_completed
 from kickstand.operators import ordered
 from kickstand.operators.components import connected_components
 from kickstand.operators.dimensions import with_branch, with_dates
-from kickstand.operators.hires import hire_periods, hire_timeline
+from kickstand.plans.analyses.fleet import hire_periods
 from kickstand.session import checkpointed
 from kickstand.sources.tables import Source, Tables, open_tables
 
@@ -49,13 +49,22 @@ def branch_peak_demand(spark: SparkSession, source: Source) -> DataFrame:
     The load changes only when a hire starts or ends, so the work is done on stretches of equal
     load, cut at month ends, rather than on each day of each booking.
     """
-    timeline = hire_timeline(hire_periods(open_tables(spark, source)), "branch_pickup_id")
-    next_change = F.lead("day").over(Window.partitionBy("branch_pickup_id").orderBy("day"))
-    stretches = timeline.select(
-        F.col("branch_pickup_id").alias("branch_id"),
-        F.col("day").alias("first_day"),
-        F.date_sub(next_change, 1).alias("final_day"),
-        (F.col("started") - F.col("ended")).alias("on_hire"),
+    load_changes = (
+        hire_periods(open_tables(spark, source))
+        .selectExpr(
+            "branch_pickup_id AS branch_id",
+            "stack(2, pickup_date, 1, return_date, -1) AS (first_day, step)",
+        )
+        .groupBy("branch_id", "first_day")
+        .agg(F.sum("step").alias("step"))
+    )
+    # The window sees at most one row per calendar day, however busy the branch.
+    day_by_day = Window.partitionBy("branch_id").orderBy("first_day")
+    stretches = load_changes.withColumns(
+        {
+            "on_hire": F.sum("step").over(day_by_day),
+            "final_day": F.date_sub(F.lead("first_day").over(day_by_day), 1),
+        }
     ).where("on_hire > 0")
 
     months = "sequence(trunc(first_day, 'month'), final_day, INTERVAL 1 MONTH)"
@@ -112,22 +121,17 @@ def fleet_rebalancing_plan(spark: SparkSession, source: Source) -> DataFrame:
         .where("quantity > 0")
     )
     queue = ["province_id", "gives"]
-    ends = ordered.scan(
-        ordered.in_slices(balances, queue, [F.desc("quantity"), "branch_id"]),
-        queue,
-        place=ordered.running_sum("quantity"),
-    ).select(*queue, "branch_id", "place")
+    queued = ordered.in_order(balances, queue, [F.desc("quantity"), "branch_id"])
+    ends = queued.scan(place=ordered.running_sum("quantity")).rows
 
     # Walking back from the far end, a place belongs to the nearest end passed in each queue.
     end = F.struct("place", "branch_id")
-    stretches = ordered.scan(
-        ordered.in_slices(ends, ["province_id"], [F.desc("place"), "gives"]),
-        ["province_id"],
+    stretches = ordered.in_order(ends, ["province_id"], [F.desc("place"), "gives"]).scan(
         giver=ordered.min_so_far(F.when(F.col("gives"), end)),
         taker=ordered.min_so_far(F.when(~F.col("gives"), end)),
         next_place=ordered.following("place"),
     )
-    return stretches.selectExpr(
+    return stretches.rows.selectExpr(
         "province_id",
         "giver.branch_id AS from_branch_id",
         "taker.branch_id AS to_branch_id",

@@ -66,16 +66,16 @@ def deposit_shortfall(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(excess).alias("excess"),
         )
     )
-    sliced = ordered.in_slices(per_cost, group, ["cost"])
-    totals = sliced.groupBy(*group).agg(
+    by_cost = ordered.in_order(per_cost, group, ["cost"])
+    totals = by_cost.rows.groupBy(*group).agg(
         F.sum("cases").alias("incidents"),
         money_total(F.col("cost") * F.col("cases")).alias("cost_eur"),
         F.sum("cases_uncovered").alias("uncovered"),
         money_total("excess").alias("shortfall_eur"),
     )
+    cumulative = by_cost.scan(covered=ordered.running_sum("cases")).rows
     return (
-        ordered.scan(sliced, group, covered=ordered.running_sum("cases"))
-        .join(totals, group)
+        cumulative.join(totals, group)
         .where("covered * 100 >= incidents * 95 AND (covered - cases) * 100 < incidents * 95")
         .selectExpr(*totals.columns, "cost AS cost_p95_eur")
     )

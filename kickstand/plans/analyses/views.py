@@ -91,7 +91,11 @@ def enriched_preview(spark: SparkSession, source: Source, n: int = 10) -> DataFr
     of them lack a dimension row, the whole view is searched instead.
     """
     tables = open_tables(spark, source)
-    lowest = tables["fact_rental"].orderBy("rental_id").limit(n)
+    bookings = tables["fact_rental"]
+    # Finding the ids first reads one column in full, and of the others only the pages they are on.
+    ids = [row.rental_id for row in bookings.select("rental_id").orderBy("rental_id").take(n)]
+    # The limit tells Spark how few rows this is, so that it never shuffles a dimension for them.
+    lowest = bookings.where(F.col("rental_id").isin(ids)).limit(n)
     view = checkpointed(rental_enriched(spark, tables.replace(fact_rental=lowest)))
     if view.count() < n:
         view = rental_enriched(spark, tables)

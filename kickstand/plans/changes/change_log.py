@@ -123,22 +123,19 @@ def booking_status_history(spark: SparkSession, source: Source) -> DataFrame:
         .where("state IS NOT NULL")
         .distinct()
     )
-    booking = ["rental_id"]
-    last_of_each_period = ordered.scan(
-        ordered.in_slices(states, booking, CHANGE_ORDER),
-        booking,
+    changes = ordered.in_order(states, ["rental_id"], CHANGE_ORDER).scan(
         change_no=ordered.row_number(),
         first_seen=ordered.min_so_far("changed_at"),
         next_state=ordered.following("state"),
         valid_to=ordered.following("changed_at"),
-    ).where("next_state IS DISTINCT FROM state")
-    return ordered.scan(
-        last_of_each_period,
-        booking,
+    )
+    # A period is represented by its last change.
+    periods = changes.where("next_state IS DISTINCT FROM state").scan(
         period_no=ordered.row_number(),
         earlier_end=ordered.previous("valid_to"),
         earlier_changes=ordered.previous("change_no"),
-    ).selectExpr(
+    )
+    return periods.rows.selectExpr(
         "rental_id",
         "period_no",
         "state",

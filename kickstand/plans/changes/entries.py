@@ -1,4 +1,8 @@
-"""Hand-keyed rows entering the warehouse under its rules."""
+"""Hand-keyed rows entering the warehouse under its rules.
+
+Entries are few beside the tables that they enter. They are checked once into a scratch table,
+whose size Spark then knows, so that a stored table is only scanned for them, not shuffled.
+"""
 
 from __future__ import annotations
 
@@ -11,31 +15,20 @@ from kickstand.operators.rules import with_broken_rules
 from kickstand.plans.changes.revisions import publish_revision
 from kickstand.schema import CUSTOMER, PROMO, RENTAL, Table
 from kickstand.session import checkpointed
+from kickstand.sources.files import scratch_copy
 from kickstand.sources.rows import typed_entries
 from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, Tables, open_tables
 
 
-def _checked_entries(tables: Tables, table: Table) -> DataFrame:
-    """The table's entries with their ``fault``: unreadable, invalid or null.
+def append_promo(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Insert hand-keyed promotions under the table's rules, telling each entry's fate."""
+    return append_entries(open_tables(spark, source), PROMO, Store(spark, out_dir))
 
-    The typed columns and ``broken_rules`` of an unreadable entry are null.
-    """
-    entries = with_broken_rules(typed_entries(tables["manual_rows"], table), table, tables)
-    readable = "unreadable_column IS NULL"
-    return checkpointed(
-        entries.selectExpr(
-            "entry_id",
-            "entered_at",
-            "cells",
-            "unreadable_column",
-            *[f"IF({readable}, {c}, NULL) AS {c}" for c in (*table.columns, "broken_rules")],
-            f"""CASE
-                WHEN NOT {readable} THEN 'unreadable'
-                WHEN size(broken_rules) > 0 THEN 'invalid'
-            END AS fault""",
-        )
-    )
+
+def append_bookings(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Insert hand-keyed bookings under the fact's rules, telling each entry's fate."""
+    return append_entries(open_tables(spark, source), RENTAL, Store(spark, out_dir))
 
 
 def append_entries(tables: Tables, table: Table, store: Store) -> DataFrame:
@@ -46,32 +39,12 @@ def append_entries(tables: Tables, table: Table, store: Store) -> DataFrame:
     earlier entry of none of those kinds claimed; else *inserted*. The outcomes are also stored,
     with their reasons, as ``<table>_entries``.
     """
-    entries = _checked_entries(tables, table)
-    identifiers = [table.key, table.natural_key]
-    for column in identifiers:
-        taken = tables[table.name].selectExpr(column, f"'exists' AS {column}_fault").distinct()
-        entries = entries.join(taken, column, "left").withColumn(
-            "fault", F.coalesce("fault", f"{column}_fault")
-        )
-    claims = entries.where("fault IS NULL").unpivot(
-        "entry_id", [F.col(c).cast("string").alias(c) for c in identifiers], "claimed", "value"
-    )
-    latecomers = (
-        sharing(claims, ["claimed", "value"], "entry_id")
-        .where("entry_id <> first_id")
-        .selectExpr("entry_id", "'repeated' AS lateness")
-        .distinct()
-    )
-    judged = entries.join(latecomers, "entry_id", "left").selectExpr(
-        "entry_id",
-        *table.columns,
-        "coalesce(fault, lateness, 'inserted') AS outcome",
-        "unreadable_column",
-        "broken_rules",
-    )
-
     log = f"{table.name}_entries"
-    parts = store.stage_parts(log, judged, F.expr("IF(outcome = 'inserted', outcome, 'refused')"))
+    with scratch_copy(store.spark, _checked_entries(tables, table)) as entries:
+        judged = _judge_inserts(entries, tables[table.name], table)
+        folder = F.expr("IF(outcome = 'inserted', outcome, 'refused')")
+        parts = store.stage_parts(log, judged, folder)
+
     # The new version is the old files plus the new ones; no stored row is rewritten.
     before = tables.stored(table.name) or store.stage(table.name, tables[table.name])
     outcomes = parts["inserted"].plus(parts["refused"])
@@ -79,16 +52,6 @@ def append_entries(tables: Tables, table: Table, store: Store) -> DataFrame:
     return outcomes.select(["entry_id", *table.columns, "outcome"]).read(store.spark)
 
 
-def append_promo(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Insert hand-keyed promotions under the table's rules, telling each entry's fate."""
-    return append_entries(open_tables(spark, source), PROMO, Store(spark, out_dir))
-
-
-def append_bookings(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Insert hand-keyed bookings under the fact's rules, telling each entry's fate."""
-    return append_entries(open_tables(spark, source), RENTAL, Store(spark, out_dir))
-
-
 def customer_upsert(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Merge hand-keyed new customers and corrections into the dimension, keeping emails unique.
 
@@ -99,31 +62,74 @@ def customer_upsert(spark: SparkSession, source: Source, out_dir: str | None = N
     """
     tables, store = open_tables(spark, source), Store(spark, out_dir)
     customers = tables["dim_customer"]
-    entries = _checked_entries(tables, CUSTOMER)
+    with scratch_copy(spark, _checked_entries(tables, CUSTOMER)) as entries:
+        folder = F.expr("IF(outcome IN ('accepted', 'superseded'), outcome, 'quarantine')")
+        parts = store.stage_parts("dim_customer_entries", _judge_upserts(entries, customers), folder)
 
+    accepted = parts["accepted"].select(CUSTOMER.columns).read(spark)
+    replaced = customers.join(accepted, "customer_id", "left_semi")
+    replacements = accepted.join(
+        replaced.selectExpr("customer_id", "'updated' AS outcome"), "customer_id", "left"
+    ).fillna("inserted", ["outcome"])
+    kept = customers.withColumn("outcome", F.lit("kept"))
+    merged = store.stage("dim_customer", upsert(kept, replacements, "customer_id"))
+    revised = {
+        "dim_customer": merged.select(CUSTOMER.columns),
+        "customer_quarantine": parts["quarantine"],
+    }
+    publish_revision(store, tables, revised)
+    return merged.read(spark)
+
+
+def _checked_entries(tables: Tables, table: Table) -> DataFrame:
+    """The table's entries with their ``fault``: unreadable, invalid or null.
+
+    The typed columns and ``broken_rules`` of an unreadable entry are null.
+    """
+    readable = "unreadable_column IS NULL"
+    return with_broken_rules(typed_entries(tables["manual_rows"], table), table, tables).selectExpr(
+        "entry_id",
+        "entered_at",
+        "cells",
+        "unreadable_column",
+        *[f"IF({readable}, {name}, NULL) AS {name}" for name in (*table.columns, "broken_rules")],
+        f"""CASE
+            WHEN NOT {readable} THEN 'unreadable'
+            WHEN size(broken_rules) > 0 THEN 'invalid'
+        END AS fault""",
+    )
+
+
+def _judge_inserts(entries: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Entries with their ``outcome``. Each sound one claims its key and its unique value."""
+    claim = ["column_name", "value"]
+    identifiers = [F.col(name).cast("string").alias(name) for name in (table.key, table.natural_key)]
+    claims = entries.where("fault IS NULL").unpivot("entry_id", identifiers, *claim)
+    taken = stored.unpivot([], identifiers, *claim).join(claims, claim, "left_semi")
+    existing = checkpointed(claims.join(taken, claim, "left_semi").select("entry_id"))
+    rivals = sharing(claims.join(existing, "entry_id", "left_anti"), claim, "entry_id")
+    refusals = existing.selectExpr("entry_id", "'exists' AS refusal").union(
+        rivals.where("entry_id <> first_id").selectExpr("entry_id", "'repeated'")
+    )
+    return (
+        entries.join(refusals.distinct(), "entry_id", "left")
+        .withColumn("outcome", F.expr("coalesce(fault, refusal, 'inserted')"))
+        .drop("fault", "refusal")
+    )
+
+
+def _judge_upserts(entries: DataFrame, customers: DataFrame) -> DataFrame:
+    """Entries with their ``outcome``: their fault, or else superseded, email_taken or accepted."""
     holding = ["customer_id", "email"]
     candidates = entries.where("fault IS NULL").select(*holding, "entered_at", "entry_id")
     winners = latest(candidates, "customer_id", ["entered_at", "entry_id"])
-    holders = customers.select(holding).union(winners.select(holding)).distinct()
+    stored_holders = customers.join(candidates, "email", "left_semi").select(holding)
+    holders = stored_holders.union(winners.select(holding)).distinct()
     fates = winners.join(sharing(holders, ["email"], "customer_id"), holding, "left").selectExpr(
         "entry_id", "IF(group_size IS NULL, 'accepted', 'email_taken') AS fate"
     )
-    judged = (
+    return (
         entries.join(fates, "entry_id", "left")
         .withColumn("outcome", F.expr("coalesce(fault, fate, 'superseded')"))
         .drop("fault", "fate")
     )
-    folder = F.expr("IF(outcome IN ('accepted', 'superseded'), outcome, 'quarantine')")
-    parts = store.stage_parts("dim_customer_entries", judged, folder)
-
-    known = customers.selectExpr("customer_id", "'updated' AS outcome")
-    accepted = parts["accepted"].select(CUSTOMER.columns).read(spark)
-    replacements = accepted.join(known, "customer_id", "left").fillna("inserted", ["outcome"])
-    kept = customers.withColumn("outcome", F.lit("kept"))
-    merged = store.stage("dim_customer", upsert(kept, replacements, "customer_id"))
-    revised = {
-        "dim_customer": merged.select(CUSTOMER.columns),
-        "customer_quarantine": parts["quarantine"],
-    }
-    publish_revision(store, tables, revised)
-    return merged.read(spark)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kickstand.operators.rules import audit
 from kickstand.schema import CUSTOMER, RENTAL, STAR, Kind, Table, rules_of
-from kickstand.sources.deliveries import delivered_rows, delivery_ids
+from kickstand.sources.deliveries import delivered_rows
 from kickstand.sources.tables import Source, open_tables
 
 
@@ -19,7 +19,7 @@ def _count_breaches(spark: SparkSession, source: Source, kind: Kind) -> DataFram
     rules = rules_of(kind)
     involved = {rule.table for rule in rules} | {rule.parent for rule in rules if rule.parent}
     delivered = {name: delivered_rows(lines, STAR[name]) for name in involved}
-    return audit(delivered, rules, delivery_ids(lines)).drop("kind")
+    return audit(delivered, rules, lines.select("delivery_id").distinct()).drop("kind")
 
 
 def _list_breaches(spark: SparkSession, source: Source, table: Table, kind: Kind) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.operators.frames import union_all
+from kickstand.operators.frames import literal_rows, union_all
 from kickstand.operators.groups import digest
 from kickstand.plans.loading.staging import StagedTable, lines_set_aside
 from kickstand.schema import CUSTOMER, RENTAL, STAR, Table
@@ -66,12 +68,11 @@ def delivery_diff(spark: SparkSession, source: Source) -> DataFrame:
         for table in STAR.values()
     ).where("key IS NOT NULL")
 
-    offered = deliveries.delivery_ids(lines)
-    # The window sees one row per delivery.
-    next_id = F.lead("delivery_id").over(Window.orderBy("delivery_id"))
+    ids = deliveries.delivery_ids(lines)
+    successors = literal_rows(spark, list(pairwise([*ids, None])), "delivery_id long, next_id long")
     report = ["delivery_id", "table_name"]
     keys = (
-        rows.join(offered.withColumn("next_id", next_id), "delivery_id")
+        rows.join(successors, "delivery_id")
         .selectExpr(
             "stack(2, delivery_id, true, next_id, false) AS (delivery_id, is_new)",
             "table_name",
@@ -94,7 +95,7 @@ def delivery_diff(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        keys.unionByName(deliveries.for_each_table(offered), allowMissingColumns=True)
+        keys.unionByName(deliveries.all_files(spark, ids), allowMissingColumns=True)
         .groupBy(*report)
         .agg(
             *[

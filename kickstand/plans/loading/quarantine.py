@@ -59,10 +59,10 @@ def quarantine_load(spark: SparkSession, source: Source, out_dir: str | None = N
         staged.update(concurrently(spark, load, ready))
         order.done(*ready)
 
-    offered = deliveries.delivery_ids(lines)
+    ids = deliveries.delivery_ids(lines)
     stars = {
         f"{delivery}/{name}": table.kept_of(delivery)
-        for (delivery,) in offered.collect()
+        for delivery in ids
         for name, table in staged.items()
     }
     quarantine = lines_set_aside(staged.values(), QUARANTINE_COLUMNS)
@@ -71,7 +71,7 @@ def quarantine_load(spark: SparkSession, source: Source, out_dir: str | None = N
     first, *others = (table.everything() for table in staged.values())
     outcomes = first.select(["delivery_id", "table_name", "outcome"]).plus(*others).read(spark)
     return (
-        outcomes.unionByName(deliveries.for_each_table(offered), allowMissingColumns=True)
+        outcomes.unionByName(deliveries.all_files(spark, ids), allowMissingColumns=True)
         .groupBy("delivery_id", "table_name")
         .agg(
             F.count("outcome").alias("data_lines"),

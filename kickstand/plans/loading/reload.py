@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ class Offer:
     reason; ``rejects`` holds those lines.
     """
 
-    def __init__(self, store: Store, lines: DataFrame, offered: DataFrame):
+    def __init__(self, store: Store, lines: DataFrame, ids: Sequence[int]):
         spark = store.spark
 
         def stage(name: str) -> StagedTable:
@@ -41,7 +43,7 @@ class Offer:
             .agg(F.count("*").alias("rows_checked"), F.count("*").alias("violations"))
             .withColumn("kind", F.lit("unreadable"))
         )
-        findings = audit(typed, scopes=offered).unionByName(unreadable)
+        findings = audit(typed, scopes=deliveries.as_scopes(spark, ids)).unionByName(unreadable)
         self.findings = store.stage("load_findings", findings)
 
         faultless = F.expr("every(violations = 0)")
@@ -100,8 +102,7 @@ def load_export(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
     """Replace the stored tables from a folder of nine ``<table>.csv`` files, or raise an error."""
     store = Store(spark, out_dir)
     delivery = store.version().number + 1
-    offered = literal_rows(spark, [(delivery,)], "delivery_id bigint")
-    offer = Offer(store, deliveries.read_export(spark, csv_dir, delivery), offered)
+    offer = Offer(store, deliveries.read_export(spark, csv_dir, delivery), [delivery])
     if not offer.verdicts[delivery]:
         store.publish(offer.reasons())
         breaches = offer.findings.read(spark).where("violations > 0").collect()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.operators.frames import literal_rows
 from kickstand.plans.loading.reload import Offer, empty_star
 from kickstand.plans.reports import catalog
 from kickstand.plans.reports.exploration import FINAL_REPORT, write_analyses
@@ -36,13 +35,12 @@ def warehouse_run(spark: SparkSession, source: Source, out_dir: str | None = Non
 
 def _stage_newest_faultless(lines: DataFrame, store: Store) -> dict[str, Stored]:
     """That delivery's tables, if there is one, and the findings on all that were judged."""
-    newest_first = sorted((row[0] for row in deliveries.delivery_ids(lines).collect()), reverse=True)
+    newest_first = deliveries.delivery_ids(lines)[::-1]
     reasons: dict[str, Stored] = {}
     for start in range(0, len(newest_first), DELIVERIES_PER_PASS):
         ids = newest_first[start : start + DELIVERIES_PER_PASS]
         files = deliveries.land(lines.where(F.col("delivery_id").isin(ids)), store.new_folder("csv"))
-        offered = literal_rows(store.spark, [(delivery,) for delivery in ids], "delivery_id bigint")
-        offer = Offer(store, files, offered)
+        offer = Offer(store, files, ids)
         for name, found in offer.reasons().items():
             reasons[name] = reasons[name].plus(found) if name in reasons else found
         for delivery in ids:

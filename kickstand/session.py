@@ -16,8 +16,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
-    # No join carries a broadcast hint: Spark broadcasts a side whose measured size allows it,
-    # and otherwise splits the partitions of hot keys.
+    # No table carries a broadcast hint: Spark broadcasts one whose measured size allows it, and
+    # otherwise splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

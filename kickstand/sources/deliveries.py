@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions import csv
-from kickstand.operators.frames import union_all
+from kickstand.functions.literals import read_literal
+from kickstand.operators.frames import literal_rows, union_all
 from kickstand.schema import STAR, Table
 from kickstand.sources.files import Files
 
@@ -52,14 +53,19 @@ def land(lines: DataFrame, folder: str, tables: Iterable[str] = STAR) -> DataFra
     return files.text(folder, lineSep="\n").select(LINE_COLUMNS)
 
 
-def delivery_ids(lines: DataFrame) -> DataFrame:
-    """Every ``delivery_id``, also of deliveries without a single data line."""
-    return lines.select("delivery_id").distinct()
+def delivery_ids(lines: DataFrame) -> list[int]:
+    """One id per export, in ascending order, also for those without a single data line."""
+    return sorted(row.delivery_id for row in lines.select("delivery_id").distinct().collect())
 
 
-def for_each_table(deliveries: DataFrame) -> DataFrame:
-    """Each row nine times, once per ``table_name``: the frame of a report that shows zeros."""
-    return deliveries.withColumn("table_name", F.explode(F.lit(list(STAR))))
+def as_scopes(spark: SparkSession, ids: Iterable[int]) -> DataFrame:
+    """A row per ``delivery_id``, for auditing each delivery by itself."""
+    return literal_rows(spark, [(delivery,) for delivery in ids], "delivery_id bigint")
+
+
+def all_files(spark: SparkSession, ids: Iterable[int]) -> DataFrame:
+    """A row per ``delivery_id`` and ``table_name``: the frame of a report that shows zeros."""
+    return as_scopes(spark, ids).withColumn("table_name", F.explode(F.lit(list(STAR))))
 
 
 def delivered_rows(lines: DataFrame, table: Table, *keep: str) -> DataFrame:
@@ -83,7 +89,7 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     reason = f"""CASE
         WHEN {csv.is_readable("line_text", types)} THEN NULL
         WHEN NOT {csv.is_well_quoted("line_text")} THEN 'quoting'
-        WHEN size({fields}) <> {len(types)} THEN 'field_count'
+        WHEN {csv.field_count("line_text")} <> {len(types)} THEN 'field_count'
         ELSE 'value'
     END"""
     at_fault = f"get(array{tuple(table.columns)}, {csv.readable_field_count('line_text', types)})"
@@ -106,6 +112,6 @@ def _is_data_line(table: Table) -> str:
 
 def _typed_columns(table: Table) -> list[str]:
     return [
-        f"{csv.field_value('fields', position, field.type)} AS {field.name}"
+        f"{read_literal(f'get(fields, {position})', field.type)} AS {field.name}"
         for position, field in enumerate(table.fields)
     ]

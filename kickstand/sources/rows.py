@@ -23,6 +23,7 @@ def typed_entries(manual_rows: DataFrame, table: Table) -> DataFrame:
     """
     first_cell = "get(cells, CAST(array_position(cells.column_name, name) AS int) - 1)"
     literals = f"transform(array{tuple(table.columns)}, name -> {first_cell}.literal)"
+    literals = f"transform({literals}, text -> IF(text = '', NULL, text))"
 
     values, faults = [], []
     for position, field in enumerate(table.fields):

@@ -46,8 +46,6 @@ def test_mean_of_nothing_is_null(spark):
 
 def python_value(text: str, sql_type: str):
     bits = {"smallint": 15, "int": 31, "bigint": 63}.get(sql_type)
-    if text == "":
-        return None
     if bits and re.fullmatch(r"-?[0-9]+(\.0+)?", text):
         number = int(text.partition(".")[0])
         return number if -(2**bits) <= number < 2**bits else UNREADABLE
@@ -106,23 +104,17 @@ def test_every_short_line_is_split_as_it_was_written(spark):
             if len(line) + len(spelling) < 6
         }
 
-    values = ", ".join(csv.field_value("fields", position, "string") for position in range(7))
-    read = (
-        literal_rows(spark, [(line,) for line in contents], "line string")
-        .where(csv.is_well_quoted("line"))
-        .selectExpr("line", f"{csv.split_fields('line')} AS fields")
-        .selectExpr("line", f"slice(array({values}), 1, size(fields))")
-    )
+    lines = literal_rows(spark, [(line,) for line in contents], "line string")
+    read = lines.where(csv.is_well_quoted("line")).selectExpr("line", csv.split_fields("line"))
     expected = {line: [text or None for text in fields] for line, fields in written.items()}
     assert dict(rows(read)) == expected
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     line = '7,"' + 'say ""hi"", ' * 100_000 + '"'
-    value = csv.field_value(csv.split_fields("line"), 1, "string")
-    read = literal_rows(spark, [(line,)], "line string")
-    read = read.where(csv.is_readable("line", ["int", "string"])).selectExpr(value)
-    assert rows(read) == [('say "hi", ' * 100_000,)]
+    lines = literal_rows(spark, [(line,)], "line string")
+    read = lines.where(csv.is_readable("line", ["int", "string"]))
+    assert rows(read.selectExpr(csv.split_fields("line"))) == [(["7", 'say "hi", ' * 100_000],)]
 
 
 def test_only_real_eight_digit_keys_are_dates(spark):

@@ -40,9 +40,7 @@ def skewed() -> list[tuple[int, int, int]]:
 
 def test_scan_equals_a_walk_through_each_key(spread, skewed):
     frame = literal_rows(spread, skewed, "key int, id int, value int")
-    scanned = ordered.scan(
-        ordered.in_slices(frame, ["key"], ["id"]),
-        ["key"],
+    scanned = ordered.in_order(frame, ["key"], ["id"]).scan(
         number=ordered.row_number(),
         total=ordered.running_sum("value"),
         high=ordered.max_before("value"),
@@ -50,21 +48,20 @@ def test_scan_equals_a_walk_through_each_key(spread, skewed):
         before=ordered.previous("value"),
         after=ordered.following("value"),
     )
-    expected = set()
+    expected = []
     for _, group in itertools.groupby(sorted(skewed), key=lambda row: row[0]):
         _, ids, values = zip(*group)
         padded = [None, *values, None]
         for n, row_id in enumerate(ids, 1):
             high = max(values[: n - 1], default=None)
             neighbours = padded[n - 1], padded[n + 1]
-            expected.add((row_id, n, sum(values[:n]), high, min(values[:n]), *neighbours))
-    found = rows(scanned, "id", "number", "total", "high", "low", "before", "after")
-    assert len(found) == len(skewed) and set(found) == expected
+            expected.append((row_id, n, sum(values[:n]), high, min(values[:n]), *neighbours))
+    assert rows(scanned.rows, "id", "number", "total", "high", "low", "before", "after") == expected
 
 
 def test_slices_split_a_hot_key_evenly(spread, skewed):
     frame = literal_rows(spread, skewed, "key int, id int, value int")
-    sizes = Counter(rows(ordered.in_slices(frame, ["key"], ["id"]), ordered.SLICE))
+    sizes = Counter(rows(ordered.in_order(frame, ["key"], ["id"]).marked, ordered.SLICE))
     assert max(sizes.values()) < len(skewed) / 8
 
 
