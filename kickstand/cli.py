@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from kickstand import jobs
 from kickstand.operators.edits import RuleViolation
 from kickstand.plans.loading.reload import load_export
-from kickstand.plans.reports import catalog
+from kickstand.plans.reports import catalog, metastore
 from kickstand.session import build_session
 from kickstand.sources.store import Store
 
@@ -49,6 +49,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("source", help="folder of the warehouse")
     sql.add_argument("statement")
 
+    publish = command("publish", _publish)
+    publish.add_argument("source", help="folder of the warehouse")
+    publish.add_argument("database")
+
     restore = command("restore", _restore)
     restore.add_argument("out_dir")
     restore.add_argument("version", type=int)
@@ -67,7 +71,8 @@ def _run(arguments: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     if arguments.trigger and "trigger" not in accepted:
         raise SystemExit(f"{arguments.job} is not a streaming job")
-    options = {name: getattr(arguments, name) for name in ("out_dir", "trigger") if name in accepted}
+    given = {"out_dir": arguments.out_dir, "trigger": arguments.trigger}
+    options = {name: value for name, value in given.items() if name in accepted}
 
     spark = build_session(arguments.master)
     result = job(spark, arguments.source, **options)
@@ -89,6 +94,12 @@ def _sql(arguments: argparse.Namespace) -> None:
     spark.sql(arguments.statement).show(arguments.rows, truncate=False)
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    """Define a warehouse's tables, views and function as a database in the metastore."""
+    spark = build_session(arguments.master)
+    metastore.publish_database(spark, arguments.source, arguments.database)
+
+
 def _restore(arguments: argparse.Namespace) -> None:
     """Roll an output folder back to an earlier version."""
     version = Store(build_session(arguments.master), arguments.out_dir).restore(arguments.version)

@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.operators.groups import latest
-from kickstand.operators.rules import Frames, with_broken_rules
+from kickstand.operators.rules import with_broken_rules
 from kickstand.schema import RENTAL
+from kickstand.sources.tables import Tables
 
 # Changes take effect in the order in which they happened, not in which they arrived.
 CHANGE_ORDER = ["changed_at", "change_id"]
 
 
-def judge_changes(changes: DataFrame, dimensions: Frames) -> DataFrame:
+def judge_changes(changes: DataFrame, dimensions: Tables) -> DataFrame:
     """Add ``broken_rules`` and ``is_sound`` to changes.
 
     A delete is always sound. An insert or update is sound if its booking keeps the fact's row
     rules and foreign keys. Any other ``op`` is not.
     """
-    verdict = """CASE
-        WHEN op = 'delete' THEN array()
-        WHEN op IN ('insert', 'update') THEN broken_rules
-        ELSE concat(array('domain:op'), broken_rules)
-    END"""
-    return (
-        with_broken_rules(changes, RENTAL, dimensions)
-        .withColumn("broken_rules", F.expr(verdict))
-        .withColumn("is_sound", F.size("broken_rules") == 0)
+    has_booking = "op IN ('insert', 'update')"
+    return with_broken_rules(changes, RENTAL, dimensions).selectExpr(
+        *changes.columns,
+        f"""CASE
+            WHEN op = 'delete' THEN array()
+            WHEN {has_booking} THEN broken_rules
+            ELSE concat(array('domain:op'), broken_rules)
+        END AS broken_rules""",
+        f"op = 'delete' OR {has_booking} AND size(broken_rules) = 0 AS is_sound",
     )
 
 

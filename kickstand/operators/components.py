@@ -30,8 +30,8 @@ def connected_components(
     """
     links = checkpointed(links.toDF("a", "b").where("a <> b"))
     # A node has at most one row per task, which bounds this window.
-    sightings = Window.partitionBy("node").orderBy("root")
-    marks = {"survivor": F.first("root").over(sightings), "sighting": F.row_number().over(sightings)}
+    by_root = Window.partitionBy("node").orderBy("root")
+    marks = {"survivor": F.first("root").over(by_root), "sighting": F.row_number().over(by_root)}
     merges = []
     while remaining := links.count():
         seen = _merge_within_tasks(links, math.ceil(remaining / links_per_task), seed=len(merges))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.rules import audit
+from kickstand.operators.audit import audit
 from kickstand.schema import TIME_OF_ENTRY, Table
 from kickstand.sources.tables import Tables
 

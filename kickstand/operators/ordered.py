@@ -125,7 +125,7 @@ class Ordered:
                 for name, running in columns.items()
             }
             carried = F.broadcast(self._carried(columns))
-            scanned = scanned.join(carried, piece, "left").withColumns(whole).select(scanned.columns)
+            scanned = scanned.join(carried, piece, "left").withColumns(whole).drop("_carried")
         return replace(self, marked=scanned)
 
     def _carried(self, columns: Mapping[str, Running]) -> DataFrame:
@@ -136,12 +136,15 @@ class Ordered:
         """
         parts = Window.partitionBy(*self.keys).orderBy(SLICE)
         neighbour = F.coalesce(F.lag(SLICE).over(parts), F.lead(SLICE).over(parts))
-        carried = [running.across_slices(name, parts).alias(name) for name, running in columns.items()]
+        carried = F.struct(
+            *[running.across_slices(name, parts).alias(name) for name, running in columns.items()]
+        )
         return (
             self.marked.groupBy(SLICE, *self.keys)
             .agg(*[running.slice_summary.alias(name) for name, running in columns.items()])
-            .select(SLICE, *self.keys, F.struct(*carried).alias("_carried"), neighbour.alias("_other"))
-            .where("_other IS NOT NULL")
+            .withColumns({"_carried": carried, "_is_cut": neighbour.isNotNull()})
+            .where("_is_cut")
+            .select(SLICE, *self.keys, "_carried")
         )
 
 

@@ -1,21 +1,18 @@
-"""Evaluation of the declared integrity rules: as counts per rule, or as verdicts per row."""
+"""The declared integrity rules as verdicts on single rows."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.frames import union_all
-from kickstand.schema import RULES, STAR, Kind, Rule, Table
+from kickstand.schema import STAR, Rule, Table
 
-Frames = Mapping[str, DataFrame]
 
-# Rules and tables travel through shuffles as numbers.
-_RULE_NO = {rule: number for number, rule in enumerate(RULES)}
-_TABLE_NO = {name: number for number, name in enumerate(STAR)}
+def labels_where(predicates: Mapping[Rule, str]) -> str:
+    """A SQL argument list with each rule's label where its predicate holds, and otherwise null."""
+    return ", ".join(f"IF({holds}, '{rule.label}', NULL)" for rule, holds in predicates.items())
 
 
 def breaks_row_rule(table: Table) -> Column:
@@ -25,150 +22,23 @@ def breaks_row_rule(table: Table) -> Column:
 
 
 def with_broken_rules(
-    rows: DataFrame, table: Table, parents: Frames, scope: Sequence[str] = ()
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], scope: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``broken_rules``: the labels of the row rules and foreign keys that each row breaks.
 
     Foreign keys are looked up in ``parents``, among rows with equal ``scope`` columns. The
     parents' keys must be unique there.
     """
-    verdicts, markers = [], []
+    looked_up, broken = rows, {}
     for rule in table.rules:
-        broken = rule.broken_when
         if rule.parent:
-            marker = f"_{rule.name}_found"
+            found = f"_{rule.name}_found"
             keys = parents[rule.parent].selectExpr(
-                *scope, f"{STAR[rule.parent].key} AS {rule.name}", f"true AS {marker}"
+                *scope, f"{STAR[rule.parent].key} AS {rule.name}", f"true AS {found}"
             )
-            markers.append((keys, [*scope, rule.name]))
-            broken = f"{rule.name} IS NOT NULL AND {marker} IS NULL"
-        if broken:
-            verdicts.append(f"IF({broken}, '{rule.label}', NULL)")
-
-    looked_up = rows
-    for keys, on in markers:
-        looked_up = looked_up.join(keys, on, "left")
-    labels = f"regexp_extract_all(concat_ws(' ', {', '.join(verdicts)}), '[^ ]+', 0)"
+            looked_up = looked_up.join(keys, [*scope, rule.name], "left")
+            broken[rule] = f"{rule.name} IS NOT NULL AND {found} IS NULL"
+        elif rule.broken_when:
+            broken[rule] = rule.broken_when
+    labels = f"array_compact(array({labels_where(broken)}))"
     return looked_up.selectExpr(*rows.columns, f"{labels} AS broken_rules")
-
-
-def audit(
-    tables: Frames, rules: Sequence[Rule] = RULES, scopes: DataFrame | None = None
-) -> DataFrame:
-    """Count the rows that break each rule.
-
-    Returns ``table_name``, ``kind``, ``rule``, ``rows_checked`` and ``violations``, zeros
-    included. With ``scopes``, such as a list of delivery ids, the tables carry its columns and
-    each of its rows is judged as a warehouse of its own.
-    """
-    if scopes is None:
-        scopes = tables[rules[0].table].sparkSession.range(1).drop("id")
-    scope = scopes.columns
-
-    families = defaultdict(list)
-    for rule in rules:
-        families[_COUNTERS.get(rule.kind, _count_row_rules)].append(rule)
-    zeros = scopes.selectExpr(
-        *scope, _row_per_rule({rule: "0L, 0L" for rule in rules}, "rows_checked, violations")
-    )
-    counts = [count(tables, family, scope) for count, family in families.items()]
-
-    def spelled(names: Iterable[str]) -> str:
-        return f"array({', '.join(map(repr, names))})[rule_no]"
-
-    return (
-        union_all([zeros, *counts])
-        .groupBy(*scope, "rule_no")
-        .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("violations").alias("violations"))
-        .selectExpr(
-            *scope,
-            f"{spelled(rule.table for rule in RULES)} AS table_name",
-            f"{spelled(rule.kind.value for rule in RULES)} AS kind",
-            f"{spelled(rule.name for rule in RULES)} AS rule",
-            "rows_checked",
-            "violations",
-        )
-    )
-
-
-def _by_table(rules: Iterable[Rule]) -> dict[str, list[Rule]]:
-    grouped = defaultdict(list)
-    for rule in rules:
-        grouped[rule.table].append(rule)
-    return grouped
-
-
-def _row_per_rule(values: Mapping[Rule, str], names: str) -> str:
-    """SQL that turns a row into one per rule: ``rule_no`` and the rule's values, as ``names``."""
-    rows = ", ".join(f"{_RULE_NO[rule]}, {row}" for rule, row in values.items())
-    return f"stack({len(values)}, {rows}) AS (rule_no, {names})"
-
-
-def _count_row_rules(tables: Frames, rules: Sequence[Rule], scope: Sequence[str]) -> DataFrame:
-    """One pass over each table, however many rules it has."""
-
-    def count(name: str, own: list[Rule]) -> DataFrame:
-        breaches = ", ".join(f"count_if({rule.broken_when})" for rule in own)
-        figures = {rule: f"total, breaches[{position}]" for position, rule in enumerate(own)}
-        return (
-            tables[name]
-            .groupBy(*scope)
-            .agg(F.expr("count(*) AS total"), F.expr(f"array({breaches}) AS breaches"))
-            .selectExpr(*scope, _row_per_rule(figures, "rows_checked, violations"))
-        )
-
-    return union_all(count(name, own) for name, own in _by_table(rules).items())
-
-
-def _count_repeats(tables: Frames, rules: Sequence[Rule], scope: Sequence[str]) -> DataFrame:
-    """One shuffle for the keys of all tables. A null breaks a primary key but not a unique one."""
-    values = union_all(
-        tables[name].selectExpr(
-            *scope, _row_per_rule({rule: f"CAST({rule.name} AS string)" for rule in own}, "value")
-        )
-        for name, own in _by_table(rules).items()
-    )
-    primary_keys = [_RULE_NO[rule] for rule in rules if rule.kind == Kind.PRIMARY_KEY]
-    broken = F.when(F.isnull("value"), F.col("rule_no").isin(primary_keys)).otherwise(
-        F.col("count") > 1
-    )
-    return _tally(values.groupBy(*scope, "rule_no", "value").count(), scope, broken)
-
-
-def _count_orphans(tables: Frames, rules: Sequence[Rule], scope: Sequence[str]) -> DataFrame:
-    """One join for all foreign keys, made on the distinct values and their counts."""
-    wanted = union_all(
-        tables[name].selectExpr(
-            *scope,
-            _row_per_rule(
-                {rule: f"{_TABLE_NO[rule.parent]}, {rule.name}" for rule in own}, "parent, value"
-            ),
-        )
-        for name, own in _by_table(rules).items()
-    )
-    present = union_all(
-        tables[name].selectExpr(*scope, f"{_TABLE_NO[name]} AS parent", f"{STAR[name].key} AS value")
-        for name in sorted({rule.parent for rule in rules})
-    )
-    looked_up = (
-        wanted.groupBy(*scope, "rule_no", "parent", "value")
-        .count()
-        .join(present.distinct().withColumn("found", F.lit(True)), present.columns, "left")
-    )
-    return _tally(looked_up, scope, F.expr("value IS NOT NULL AND found IS NULL"))
-
-
-def _tally(value_counts: DataFrame, scope: Sequence[str], broken: Column) -> DataFrame:
-    return value_counts.select(
-        *scope,
-        "rule_no",
-        F.col("count").alias("rows_checked"),
-        F.when(broken, F.col("count")).otherwise(0).alias("violations"),
-    )
-
-
-_COUNTERS = {
-    Kind.PRIMARY_KEY: _count_repeats,
-    Kind.UNIQUE: _count_repeats,
-    Kind.FOREIGN_KEY: _count_orphans,
-}

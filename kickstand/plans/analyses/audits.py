@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.measures import VAT_RATE, expected_tax, net_before_tax
 from kickstand.operators.dimensions import with_dates
 from kickstand.operators.groups import sharing
-from kickstand.operators.rules import audit
+from kickstand.operators.audit import audit
 from kickstand.schema import MONEY
 from kickstand.sources.tables import Source, open_tables
 

@@ -9,13 +9,11 @@ from kickstand.functions.measures import is_completed
 from kickstand.operators import ordered
 from kickstand.operators.components import connected_components
 from kickstand.operators.dimensions import with_branch, with_dates
+from kickstand.operators.walks import random_walk
 from kickstand.plans.analyses.fleet import hire_periods
 from kickstand.session import checkpointed
 from kickstand.sources.tables import Source, Tables, open_tables
 
-# How many steps of the drift projection may pile up in one plan before it is checkpointed.
-STEPS_PER_CHECKPOINT = 5
-
 
 def _routes(bookings: DataFrame, tables: Tables) -> DataFrame:
     """Bookings per pickup and return branch, where both are known."""
@@ -172,31 +170,6 @@ def fleet_drift(spark: SparkSession, source: Source, rentals: int = 20) -> DataF
     share on in the proportions of its past returns; a branch without pickups keeps its share.
     """
     tables = open_tables(spark, source)
-    routes = checkpointed(_completed_routes(tables).select("origin", "target", "bookings"))
-    pickups = routes.groupBy("origin").agg(F.sum("bookings").alias("pickups"))
-    all_pickups = routes.agg(F.sum("bookings")).scalar()
-    branches = checkpointed(
-        tables["dim_branch"]
-        .selectExpr("branch_id AS origin")
-        .join(pickups, "origin", "left")
-        .withColumn("start_share", F.coalesce(F.col("pickups") / all_pickups, F.lit(0.0)))
-    )
-    moves = checkpointed(
-        branches.join(routes, "origin")
-        .selectExpr("origin", "target", "bookings / pickups AS chance")
-        .union(branches.where("pickups IS NULL").selectExpr("origin", "origin", "1D"))
-    )
-
-    shares = branches.selectExpr("origin", "start_share AS share")
-    for step in range(rentals):
-        if step and step % STEPS_PER_CHECKPOINT == 0:
-            shares = checkpointed(shares)
-        shares = (
-            moves.join(shares, "origin")
-            .groupBy("target")
-            .agg(F.expr("sum(share * chance)"))
-            .toDF("origin", "share")
-        )
-    return branches.join(shares, "origin", "left").selectExpr(
-        "origin AS branch_id", "start_share", "coalesce(share, 0D) AS final_share"
-    )
+    routes = _completed_routes(tables).select("origin", "target", "bookings")
+    shares = random_walk(tables["dim_branch"].select("branch_id"), routes, steps=rentals)
+    return shares.toDF("branch_id", "start_share", "final_share")

@@ -13,7 +13,9 @@ WITH RECURSIVE
         UNION ALL
         SELECT customer_id, 'phone ' || digits FROM normalised WHERE length(digits) >= 7
     ),
-    spoke AS (SELECT customer_id AS a, min(customer_id) OVER (PARTITION BY detail) AS b FROM contact),
+    spoke AS (
+        SELECT customer_id AS a, min(customer_id) OVER (PARTITION BY detail) AS b FROM contact
+    ),
     link AS (SELECT a, b FROM spoke UNION SELECT b, a FROM spoke),
     -- A group's lowest id reaches every member without passing a lower one.
     reached (start, customer_id) AS (

@@ -3,8 +3,9 @@ WITH turn AS (
         motorcycle_id,
         rental_id,
         branch_pickup_id <> lag(branch_return_id) OVER in_order AS moved,
-        pickup_date
-            - max(return_date) OVER (in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap
+        pickup_date - max(return_date) OVER (
+            in_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS gap
     FROM ({{dated_bookings}})
     WHERE status = 'completed' AND pickup_date IS NOT NULL AND return_date IS NOT NULL
     WINDOW in_order AS (PARTITION BY motorcycle_id ORDER BY pickup_date, rental_id)

@@ -9,9 +9,12 @@ WITH
     ),
     levelled AS (
         SELECT 'branch' AS level, * FROM sale
-        UNION ALL BY NAME SELECT 'province' AS level, * EXCLUDE (branch_id) FROM sale
-        UNION ALL BY NAME SELECT 'community' AS level, autonomous_community, y, total_amount FROM sale
-        UNION ALL BY NAME SELECT 'total' AS level, y, total_amount FROM sale
+        UNION ALL BY NAME
+        SELECT 'province' AS level, * EXCLUDE (branch_id) FROM sale
+        UNION ALL BY NAME
+        SELECT 'community' AS level, autonomous_community, y, total_amount FROM sale
+        UNION ALL BY NAME
+        SELECT 'total' AS level, y, total_amount FROM sale
     ),
     yearly AS (
         SELECT

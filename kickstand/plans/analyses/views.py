@@ -14,6 +14,48 @@ from kickstand.schema import MONEY
 from kickstand.session import checkpointed
 from kickstand.sources.tables import Source, Tables, open_tables
 
+ENRICHED_COLUMNS = [
+    "rental_id",
+    "booking_reference",
+    "status AS rental_status",
+    "deposit_status",
+    "created_at",
+    "customer_id",
+    "first_name",
+    "last_name",
+    "nationality",
+    "is_tourist",
+    "motorcycle_id",
+    "brand",
+    "motorcycle_model",
+    "motorcycle_category",
+    "engine_cc",
+    "branch_pickup_id AS pickup_branch_id",
+    "pickup_branch_name",
+    "pickup_city",
+    "pickup_province",
+    "pickup_autonomous_community",
+    "branch_return_id AS return_branch_id",
+    "return_branch_name",
+    "channel_name",
+    "payment_method",
+    "promo_code",
+    "booking_date",
+    "pickup_date",
+    "return_date",
+    "rental_days",
+    "daily_rate",
+    "subtotal",
+    "discount_amount",
+    "net_before_tax",
+    "tax_amount",
+    "total_amount",
+    "deposit_amount",
+    "damage_fee",
+    "traffic_fines",
+    "has_incident",
+]
+
 SUMMARY_KEY = ["pickup_autonomous_community", "pickup_province", "booking_month"]
 SUMMARY_COUNTS = [
     "total_bookings",
@@ -41,47 +83,7 @@ def rental_enriched(spark: SparkSession, source: Source) -> DataFrame:
     rows = dimensions.with_dates(rows, tables, "booking", "pickup", "return")
     rows = dimensions.with_promo_code(rows, tables)
     derived = {"net_before_tax": measures.net_before_tax(), "has_incident": measures.has_incident()}
-    return rows.withColumns(derived).selectExpr(
-        "rental_id",
-        "booking_reference",
-        "status AS rental_status",
-        "deposit_status",
-        "created_at",
-        "customer_id",
-        "first_name",
-        "last_name",
-        "nationality",
-        "is_tourist",
-        "motorcycle_id",
-        "brand",
-        "motorcycle_model",
-        "motorcycle_category",
-        "engine_cc",
-        "branch_pickup_id AS pickup_branch_id",
-        "pickup_branch_name",
-        "pickup_city",
-        "pickup_province",
-        "pickup_autonomous_community",
-        "branch_return_id AS return_branch_id",
-        "return_branch_name",
-        "channel_name",
-        "payment_method",
-        "promo_code",
-        "booking_date",
-        "pickup_date",
-        "return_date",
-        "rental_days",
-        "daily_rate",
-        "subtotal",
-        "discount_amount",
-        "net_before_tax",
-        "tax_amount",
-        "total_amount",
-        "deposit_amount",
-        "damage_fee",
-        "traffic_fines",
-        "has_incident",
-    )
+    return rows.withColumns(derived).selectExpr(*ENRICHED_COLUMNS)
 
 
 def enriched_preview(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:

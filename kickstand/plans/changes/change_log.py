@@ -101,7 +101,8 @@ def summary_refresh(spark: SparkSession, source: Source, out_dir: str | None = N
         bookings = bookings.join(applied, "rental_id", "left_anti").union(standing(applied))
     taken_out = bookings.join(fresh, "rental_id", "left_semi").withColumn("sign", F.lit(-1))
     put_in = standing(fresh).withColumn("sign", F.lit(1))
-    corrections = views.summary_totals(taken_out.union(put_in), tables, also_by=["sign"]).selectExpr(
+    by_sign = views.summary_totals(taken_out.union(put_in), tables, also_by=["sign"])
+    corrections = by_sign.selectExpr(
         *views.SUMMARY_KEY,
         *[f"sign * {name} AS {name}" for name in views.SUMMARY_COUNTS + views.SUMMARY_AMOUNTS],
     )

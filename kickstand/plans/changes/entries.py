@@ -28,16 +28,18 @@ def append_promo(spark: SparkSession, source: Source, out_dir: str | None = None
 
 def append_bookings(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Insert hand-keyed bookings under the fact's rules, telling each entry's fate."""
-    return append_entries(open_tables(spark, source), RENTAL, Store(spark, out_dir))
+    return append_entries(open_tables(spark, source), RENTAL, Store(spark, out_dir), rewrite=False)
 
 
-def append_entries(tables: Tables, table: Table, store: Store) -> DataFrame:
+def append_entries(tables: Tables, table: Table, store: Store, rewrite: bool = True) -> DataFrame:
     """Insert a table's hand-keyed entries, and return each with its ``outcome``.
 
     That is the first that applies: *unreadable*; *invalid*, breaking a row rule or foreign key;
     *exists*, with a key or unique value that is stored already; *repeated*, with one that an
     earlier entry of none of those kinds claimed; else *inserted*. The outcomes are also stored,
     with their reasons, as ``<table>_entries``.
+
+    Without ``rewrite``, meant for a large table, the new version shares the old one's files.
     """
     log = f"{table.name}_entries"
     with scratch_copy(store.spark, _checked_entries(tables, table)) as entries:
@@ -45,10 +47,13 @@ def append_entries(tables: Tables, table: Table, store: Store) -> DataFrame:
         folder = F.expr("IF(outcome = 'inserted', outcome, 'refused')")
         parts = store.stage_parts(log, judged, folder)
 
-    # The new version is the old files plus the new ones; no stored row is rewritten.
-    before = tables.stored(table.name) or store.stage(table.name, tables[table.name])
+    inserted = parts["inserted"].select(table.columns)
+    if not rewrite and (old_files := tables.stored(table.name)):
+        grown = old_files.plus(inserted)
+    else:
+        grown = store.stage(table.name, tables[table.name].unionByName(inserted.read(store.spark)))
     outcomes = parts["inserted"].plus(parts["refused"])
-    publish_revision(store, tables, {table.name: before.plus(parts["inserted"]), log: outcomes})
+    publish_revision(store, tables, {table.name: grown, log: outcomes})
     return outcomes.select(["entry_id", *table.columns, "outcome"]).read(store.spark)
 
 
@@ -63,8 +68,9 @@ def customer_upsert(spark: SparkSession, source: Source, out_dir: str | None = N
     tables, store = open_tables(spark, source), Store(spark, out_dir)
     customers = tables["dim_customer"]
     with scratch_copy(spark, _checked_entries(tables, CUSTOMER)) as entries:
+        judged = _judge_upserts(entries, customers)
         folder = F.expr("IF(outcome IN ('accepted', 'superseded'), outcome, 'quarantine')")
-        parts = store.stage_parts("dim_customer_entries", _judge_upserts(entries, customers), folder)
+        parts = store.stage_parts("dim_customer_entries", judged, folder)
 
     accepted = parts["accepted"].select(CUSTOMER.columns).read(spark)
     replaced = customers.join(accepted, "customer_id", "left_semi")
@@ -103,7 +109,7 @@ def _checked_entries(tables: Tables, table: Table) -> DataFrame:
 def _judge_inserts(entries: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Entries with their ``outcome``. Each sound one claims its key and its unique value."""
     claim = ["column_name", "value"]
-    identifiers = [F.col(name).cast("string").alias(name) for name in (table.key, table.natural_key)]
+    identifiers = [F.expr(f"string({name}) AS {name}") for name in (table.key, table.natural_key)]
     claims = entries.where("fault IS NULL").unpivot("entry_id", identifiers, *claim)
     taken = stored.unpivot([], identifiers, *claim).join(claims, claim, "left_semi")
     existing = checkpointed(claims.join(taken, claim, "left_semi").select("entry_id"))

@@ -83,7 +83,9 @@ def what_if_session(spark: SparkSession, source: Source) -> DataFrame:
     }
     phases = ("before", "during", "after")
     sightings = union_all(
-        tables[name].selectExpr(f"'{trial}' AS trial", f"{measure} AS measure", f"'{phase}' AS phase")
+        tables[name].selectExpr(
+            f"'{trial}' AS trial", f"{measure} AS measure", f"'{phase}' AS phase"
+        )
         for trial, (change, name, measure) in trials.items()
         for phase, tables in zip(phases, (stored, change(stored), stored))
     )

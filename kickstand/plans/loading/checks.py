@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.operators.rules import audit
+from kickstand.operators.audit import audit
 from kickstand.schema import CUSTOMER, RENTAL, STAR, Kind, Table, rules_of
 from kickstand.sources.deliveries import delivered_rows
 from kickstand.sources.tables import Source, open_tables

@@ -1,4 +1,4 @@
-"""Typed reads of the delivered CSV files, the lines that fail, and differences between deliveries."""
+"""Typed reads of delivered CSV files, the lines that fail, and how deliveries differ."""
 
 from __future__ import annotations
 

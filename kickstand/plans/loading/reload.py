@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kickstand.operators.edits import RuleViolation
 from kickstand.operators.frames import literal_rows
-from kickstand.operators.rules import audit
+from kickstand.operators.audit import audit
 from kickstand.plans.loading.staging import StagedTable, lines_set_aside
 from kickstand.schema import STAR, Kind
 from kickstand.session import concurrently
@@ -17,6 +17,9 @@ from kickstand.sources import deliveries
 from kickstand.sources.store import Store, Stored
 from kickstand.sources.tables import Source, Tables, open_tables
 
+# The kind of the findings on lines that never reached a rule.
+UNREADABLE = "unreadable"
+
 
 class Offer:
     """Deliveries that have been parsed, staged and audited together, but not yet published.
@@ -27,7 +30,7 @@ class Offer:
     """
 
     def __init__(self, store: Store, lines: DataFrame, ids: Sequence[int]):
-        spark = store.spark
+        spark = self._spark = store.spark
 
         def stage(name: str) -> StagedTable:
             parsed = deliveries.parse_lines(lines, STAR[name])
@@ -41,7 +44,7 @@ class Offer:
             self.rejects.read(spark)
             .groupBy("delivery_id", "table_name", F.col("reason").alias("rule"))
             .agg(F.count("*").alias("rows_checked"), F.count("*").alias("violations"))
-            .withColumn("kind", F.lit("unreadable"))
+            .withColumn("kind", F.lit(UNREADABLE))
         )
         findings = audit(typed, scopes=deliveries.as_scopes(spark, ids)).unionByName(unreadable)
         self.findings = store.stage("load_findings", findings)
@@ -50,6 +53,15 @@ class Offer:
         verdicts = self.findings.read(spark).groupBy("delivery_id").agg(faultless)
         self.verdicts: dict[int, bool] = dict(sorted(verdicts.collect()))
 
+    def data_lines(self) -> DataFrame:
+        """``rows_offered`` per delivery and table: those checked for a key, and the unreadable."""
+        return (
+            self.findings.read(self._spark)
+            .where(F.col("kind").isin(Kind.PRIMARY_KEY.value, UNREADABLE))
+            .groupBy("delivery_id", "table_name")
+            .agg(F.sum("rows_checked").alias("rows_offered"))
+        )
+
     def star(self, delivery_id: int) -> dict[str, Stored]:
         """The nine tables of one delivery."""
         return {name: table.kept_of(delivery_id) for name, table in self._staged.items()}
@@ -71,30 +83,19 @@ def full_reload(spark: SparkSession, source: Source, out_dir: str | None = None)
     files = deliveries.land(lines, store.new_folder("csv"))
     offer = Offer(store, files, deliveries.delivery_ids(lines))
 
-    # Every data line was either checked for its primary key or found unreadable.
-    line_counts = (
-        offer.findings.read(spark)
-        .where(F.col("kind").isin(Kind.PRIMARY_KEY.value, "unreadable"))
-        .groupBy("delivery_id", "table_name")
-        .sum("rows_checked")
-    )
-    offered = {(delivery, name): count for delivery, name, count in line_counts.collect()}
-
-    current = store.publish({**empty_star(), **store.version().tables, **offer.reasons()}).tables
-    stored = {name: current[name].read(spark).count() if current[name].paths else 0 for name in STAR}
-    attempts = []
-    for delivery, accepted in offer.verdicts.items():
-        if accepted:
-            store.publish(offer.star(delivery), delivery_id=delivery)
-            stored = {name: offered[delivery, name] for name in STAR}
-        attempts += [
-            (delivery, name, offered[delivery, name], accepted, stored[name]) for name in STAR
-        ]
-    return literal_rows(
-        spark,
-        attempts,
-        "delivery_id bigint, table_name string, rows_offered bigint, accepted boolean,"
-        " rows_stored bigint",
+    before = store.publish({**empty_star(), **store.version().tables, **offer.reasons()}).tables
+    accepted = [delivery for delivery, faultless in offer.verdicts.items() if faultless]
+    for delivery in accepted:
+        store.publish(offer.star(delivery), delivery_id=delivery)
+
+    # The audit counted the very files that were published, so they needn't be counted again.
+    attempts = Window.partitionBy("table_name").orderBy("delivery_id")
+    last_loaded = F.last(F.expr("IF(accepted, rows_offered, NULL)"), True).over(attempts)
+    sizes = ", ".join(f"'{name}', {before[name].count(spark)}L" for name in STAR)
+    return (
+        offer.data_lines()
+        .withColumn("accepted", F.col("delivery_id").isin(accepted))
+        .withColumn("rows_stored", F.coalesce(last_loaded, F.expr(f"map({sizes})[table_name]")))
     )
 
 

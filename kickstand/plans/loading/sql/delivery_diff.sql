@@ -8,7 +8,8 @@ WITH
     ),
     older AS (
         SELECT
-            (SELECT min(delivery_id) FROM file WHERE delivery_id > newer.delivery_id) AS delivery_id,
+            (SELECT min(delivery_id) FROM file WHERE delivery_id > newer.delivery_id)
+                AS delivery_id,
             table_name,
             key_value,
             new_rows AS old_rows

@@ -17,8 +17,8 @@ cell AS MATERIALIZED (
             CASE
                 WHEN kind = 'flag' THEN 'False'
                 WHEN kind = 'time' THEN strftime(entered_at, '%Y-%m-%d %H:%M:%S')
-                WHEN kind = 'money' AND column_name NOT IN ('daily_rate', 'subtotal', 'total_amount')
-                    THEN '0'
+                WHEN column_name IN ('daily_rate', 'subtotal', 'total_amount') THEN NULL
+                WHEN kind = 'money' THEN '0'
                 WHEN column_name = 'timezone' THEN 'Europe/Madrid'
                 WHEN column_name = 'deposit_status' THEN 'held'
                 WHEN column_name = 'status' AND table_name = 'dim_motorcycle' THEN 'available'

@@ -35,7 +35,7 @@ MAX_ITERATIONS = 30
 
 
 def _log_of(expression: str) -> str:
-    """SQL for a count on a coarse logarithmic scale; anything negative or missing counts as zero."""
+    """SQL for a count on a coarse logarithmic scale; a negative or missing one is zero."""
     return f"round(ln(1D + greatest({expression}, 0)), 1)"
 
 

@@ -1 +1 @@
-"""What people get from the warehouse: SQL names, the exploratory report and the management report."""
+"""What people get from the warehouse: SQL names, and the exploratory and management reports."""

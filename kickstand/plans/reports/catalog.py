@@ -3,6 +3,7 @@
 The definitions belong to the session and point at the source's files, so defining or dropping
 them never touches data. ``DESCRIBE`` shows the descriptions of columns and of the function.
 Spark keeps none for a session's views themselves, so ``warehouse_descriptions`` lists them all.
+For definitions that outlast the session, see ``metastore``.
 """
 
 from __future__ import annotations
@@ -44,19 +45,21 @@ FUNCTION = "fn_rental_net_revenue"
 FUNCTION_DESCRIPTION = "Net revenue of a booking before tax; zero if it is lost or unknown."
 DESCRIPTIONS = "warehouse_descriptions"
 
-# Catalyst turns the lookup into a join, so the function can be applied to a whole table.
-_CREATE_FUNCTION = f"""
-    CREATE TEMPORARY FUNCTION {FUNCTION}(wanted_id bigint) RETURNS {MONEY}
-    COMMENT '{FUNCTION_DESCRIPTION}'
-    RETURN coalesce(
-        (
-            SELECT max(subtotal - discount_amount)
-            FROM fact_rental
-            WHERE rental_id = wanted_id AND status NOT IN {LOST_STATUSES}
-        ),
-        0
-    )
-"""
+
+def function_sql(bookings: str = "fact_rental") -> str:
+    """The function's definition. Its lookup becomes a join, so it suits whole tables."""
+    return f"""
+        FUNCTION {FUNCTION}(wanted_id bigint) RETURNS {MONEY}
+        COMMENT '{FUNCTION_DESCRIPTION}'
+        RETURN coalesce(
+            (
+                SELECT max(subtotal - discount_amount)
+                FROM {bookings}
+                WHERE rental_id = wanted_id AND status NOT IN {LOST_STATUSES}
+            ),
+            0
+        )
+    """
 
 
 def undefine(spark: SparkSession) -> None:
@@ -82,7 +85,7 @@ def define(spark: SparkSession, source: Source) -> None:
     for name, view in VIEWS.items():
         view.rows(spark, tables).createTempView(name)
         descriptions.append((name, None, view.description))
-    spark.sql(_CREATE_FUNCTION)
+    spark.sql(f"CREATE TEMPORARY {function_sql()}")
     columns = "object_name string, column_name string, description string"
     literal_rows(spark, descriptions, columns).createTempView(DESCRIPTIONS)
 

@@ -1,0 +1,108 @@
+"""The warehouse as a database in Spark's catalog, for other sessions and for BI tools.
+
+Unlike the definitions of ``catalog``, these last as long as the metastore does, and ``DESCRIBE``
+shows every description. The nine tables are defined as views of their files, so that replacing or
+dropping them can never delete data. Publish again after a load to move them to the new version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from kickstand.functions.arithmetic import MONEY_TOTAL
+from kickstand.functions.measures import LOST_STATUSES, NO_PROMO
+from kickstand.plans.analyses.views import ENRICHED_COLUMNS
+from kickstand.plans.reports.catalog import VIEWS, function_sql
+from kickstand.schema import STAR, Table
+from kickstand.sources.store import Stored
+from kickstand.sources.tables import Source, open_tables
+
+# A metastore keeps a view as SQL text. The tests hold these to the DataFrame definitions.
+VIEW_SQL = {
+    "vw_rental_enriched": f"""
+        SELECT {", ".join(ENRICHED_COLUMNS)}
+        FROM (
+            SELECT
+                *,
+                method_name AS payment_method,
+                coalesce(code, '{NO_PROMO}') AS promo_code,
+                subtotal - discount_amount AS net_before_tax,
+                greatest(damage_fee, traffic_fines) > 0 AS has_incident
+            FROM fact_rental
+            JOIN dim_customer USING (customer_id)
+            JOIN (SELECT motorcycle_id, brand, model, category, engine_cc FROM dim_motorcycle)
+                AS fleet (motorcycle_id, brand, motorcycle_model, motorcycle_category, engine_cc)
+                USING (motorcycle_id)
+            JOIN (SELECT branch_id, branch_name FROM dim_branch)
+                AS target (branch_return_id, return_branch_name) USING (branch_return_id)
+            JOIN origin USING (branch_pickup_id)
+            JOIN dim_channel USING (channel_id)
+            JOIN dim_payment_method USING (payment_method_id)
+            JOIN days AS booked (booking_date_key, booking_date) USING (booking_date_key)
+            JOIN days AS taken (pickup_date_key, pickup_date) USING (pickup_date_key)
+            JOIN days AS returned (return_date_key, return_date) USING (return_date_key)
+            LEFT JOIN dim_promo USING (promo_id)
+        )
+    """,
+    "vw_rental_summary": f"""
+        SELECT
+            pickup_autonomous_community,
+            pickup_province,
+            trunc(date_value, 'month') AS booking_month,
+            count(*) AS total_bookings,
+            count_if(status = 'completed') AS completed_bookings,
+            count_if(status IN {LOST_STATUSES}) AS lost_bookings,
+            (lost_bookings * 100000 div count(*) * 0.001)::decimal(5,2) AS lost_booking_rate_pct,
+            sum(total_amount) AS revenue_gross_eur,
+            sum(subtotal - discount_amount)::{MONEY_TOTAL} AS revenue_net_before_tax_eur,
+            (sum(rental_days) * 1000 div count(*) * 0.001)::decimal(10,2) AS avg_rental_days,
+            count_if(greatest(damage_fee, traffic_fines) > 0) AS incident_count
+        FROM fact_rental
+        JOIN origin USING (branch_pickup_id)
+        JOIN days ON date_key = booking_date_key
+        GROUP BY 1, 2, 3
+    """,
+}
+
+_ROLES_SQL = """
+    WITH
+        days AS (SELECT date_key, date_value FROM dim_calendar),
+        origin (
+            branch_pickup_id, pickup_branch_name, pickup_city,
+            pickup_province, pickup_autonomous_community
+        ) AS (
+            SELECT branch_id, branch_name, city, province_name, autonomous_community
+            FROM dim_branch JOIN dim_province USING (province_id)
+        )
+"""
+
+
+def publish_database(spark: SparkSession, source: Source, database: str) -> None:
+    """Define or redefine the nine tables, both views and the function in ``database``."""
+    tables = open_tables(spark, source)
+    if unstored := [name for name in STAR if not tables.stored(name)]:
+        raise ValueError(f"Only stored tables can be published, and not {', '.join(unstored)}.")
+
+    # Views remember the database that is current, so they are made in a session of their own.
+    session = spark.newSession()
+    session.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    session.catalog.setCurrentDatabase(database)
+    for name, table in STAR.items():
+        session.sql(_table_definition(table, tables.stored(name)))
+    for name, view in VIEWS.items():
+        header = f"CREATE OR REPLACE VIEW {name} {_comment(view.description)}"
+        session.sql(f"{header} AS {_ROLES_SQL} {VIEW_SQL[name]}")
+    session.sql(f"CREATE OR REPLACE {function_sql(f'{database}.fact_rental')}")
+
+
+def _table_definition(table: Table, stored: Stored) -> str:
+    described = ", ".join(f"{field.name} {_comment(field.description)}" for field in table.fields)
+    nulls = ", ".join(f"NULL::{field.type} AS {field.name}" for field in table.fields)
+    no_rows = f"SELECT {nulls} WHERE false"
+    files = [f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`" for path in stored.paths]
+    header = f"CREATE OR REPLACE VIEW {table.name} ({described}) {_comment(table.description)}"
+    return f"{header} AS {' UNION ALL '.join(files) or no_rows}"
+
+
+def _comment(description: str | None) -> str:
+    return f"COMMENT {description!r}" if description else ""

@@ -6,7 +6,9 @@ WITH
         GROUP BY 2
         UNION ALL
         SELECT 'province', province_name, sum(total_amount), 0
-        FROM sale JOIN dim_branch ON branch_id = branch_pickup_id JOIN dim_province USING (province_id)
+        FROM sale
+        JOIN dim_branch ON branch_id = branch_pickup_id
+        JOIN dim_province USING (province_id)
         GROUP BY 2
         UNION ALL
         SELECT 'month', strftime(date_value, '%Y-%m'), sum(total_amount), 0

@@ -39,8 +39,8 @@ def _stage_newest_faultless(lines: DataFrame, store: Store) -> dict[str, Stored]
     reasons: dict[str, Stored] = {}
     for start in range(0, len(newest_first), DELIVERIES_PER_PASS):
         ids = newest_first[start : start + DELIVERIES_PER_PASS]
-        files = deliveries.land(lines.where(F.col("delivery_id").isin(ids)), store.new_folder("csv"))
-        offer = Offer(store, files, ids)
+        chosen = lines.where(F.col("delivery_id").isin(ids))
+        offer = Offer(store, deliveries.land(chosen, store.new_folder("csv")), ids)
         for name, found in offer.reasons().items():
             reasons[name] = reasons[name].plus(found) if name in reasons else found
         for delivery in ids:

@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from kickstand.operators.frames import literal_rows
 from kickstand.schema import ddl
 from kickstand.session import new_scratch_folder
 from kickstand.sources.files import Files
@@ -38,9 +39,12 @@ class Stored:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
-            return spark.createDataFrame([], ddl(self.types)).limit(0)
+            return literal_rows(spark, [], ddl(self.types))
         return spark.read.load(list(self.paths), self.format, ddl(self.types))
 
+    def count(self, spark: SparkSession) -> int:
+        return self.read(spark).count() if self.paths else 0
+
     def select(self, columns: Iterable[str]) -> Stored:
         return replace(self, types={name: self.types[name] for name in columns})
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.operators.changes import judge_changes
 from kickstand.sources.files import scratch_copy
 from kickstand.sources.store import Store, Stored
-from kickstand.sources.tables import open_tables
+from kickstand.sources.tables import Source, open_tables
 from kickstand.streaming.live_table import LiveTable
 from kickstand.streaming.runner import read_changes, run
 
@@ -16,7 +16,7 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def stream_change_ingest(
-    spark: SparkSession, source: str, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
 ) -> DataFrame:
     """Store each change once: in ``accepted_changes``, or with reasons in ``quarantined_changes``.
 

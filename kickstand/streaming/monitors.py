@@ -12,7 +12,7 @@ from kickstand.functions.measures import has_incident
 from kickstand.operators.changes import CHANGE_ORDER
 from kickstand.operators.dimensions import with_channel
 from kickstand.sources.store import Store
-from kickstand.sources.tables import open_tables
+from kickstand.sources.tables import Source, open_tables
 from kickstand.streaming.live_table import LiveTable
 from kickstand.streaming.runner import once_each, read_changes, run
 
@@ -26,7 +26,7 @@ def _keep_current(
 
 
 def stream_booking_state(
-    spark: SparkSession, source: str, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
 ) -> DataFrame:
     """Keep ``booking_state``: each changed booking's status and total as of its latest change.
 
@@ -56,7 +56,7 @@ def stream_booking_state(
 
 
 def stream_channel_revenue(
-    spark: SparkSession, source: str, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
 ) -> DataFrame:
     """Keep ``channel_revenue``: new bookings and their revenue per day and channel.
 
@@ -74,7 +74,7 @@ def stream_channel_revenue(
 
 
 def stream_maintenance_alerts(
-    spark: SparkSession, source: str, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
 ) -> DataFrame:
     """Keep ``maintenance_alerts``: motorcycles for which a change has reported damage or a fine.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.arithmetic import MONEY_TOTAL, money_total
 from kickstand.sources.files import scratch_copy
 from kickstand.sources.store import Store, Stored
+from kickstand.sources.tables import Source
 from kickstand.streaming.live_table import LiveTable
 from kickstand.streaming.runner import once_each, read_changes, run
 
@@ -22,7 +23,7 @@ SESSION_TYPES = {
 
 
 def stream_quick_cancellations(
-    spark: SparkSession, source: str, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
 ) -> DataFrame:
     """Append to ``quick_cancellations`` each new booking and a cancellation within 24 hours of it.
 
@@ -66,7 +67,7 @@ def stream_quick_cancellations(
 
 
 def stream_booking_sessions(
-    spark: SparkSession, source: str, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
 ) -> DataFrame:
     """Keep ``booking_sessions``: each customer's bursts of new bookings, open ones included.
 
@@ -83,7 +84,8 @@ def stream_booking_sessions(
             return sessions.stage(_merge_close(bursts.unionByName(affected)), batch_id)
 
     inserts = read_changes(spark, source).where("op = 'insert' AND customer_id IS NOT NULL")
-    run(once_each(inserts, "customer_id", "changed_at", "total_amount"), store, stage_batch, trigger)
+    inserts = once_each(inserts, "customer_id", "changed_at", "total_amount")
+    run(inserts, store, stage_batch, trigger)
     return sessions.read()
 
 

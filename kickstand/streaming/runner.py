@@ -7,8 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.schema import RAW_INPUTS, ddl
+from kickstand.schema import ddl
 from kickstand.sources.store import Store, Stored
+from kickstand.sources.tables import Source, open_tables
 
 # A backlog is worked off in batches of at most this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -22,13 +23,20 @@ STATE_SETTINGS = {
 }
 
 
-def read_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The change log of a folder as a stream, redeliveries included."""
-    reader = spark.readStream.schema(ddl(RAW_INPUTS["rental_changes"]))
+def read_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """The source's change log as a stream, redeliveries included.
+
+    A log that is given as a DataFrame must be a stream already, such as one read from a queue.
+    """
+    tables = open_tables(spark, source)
+    stored = tables.stored("rental_changes")
+    if not stored:
+        return tables["rental_changes"]
+    (path,) = stored.paths
+    folder, _, name = path.rpartition("/")
+    reader = spark.readStream.schema(ddl(stored.types))
     # As a pattern the path may name a single file as well as a directory that receives files.
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(
-        f"{folder}/{{rental_changes.parquet}}"
-    )
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(f"{folder}/{{{name}}}")
 
 
 def once_each(changes: DataFrame, *columns: str) -> DataFrame:
@@ -59,7 +67,9 @@ def run(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     writer = writer.option("checkpointLocation", f"{store.root}/_checkpoint")
     pace = {"processingTime": trigger} if trigger else {"availableNow": True}
-    with _unless_set(store.spark, STATE_SETTINGS):
+    # Every state partition is a database to open and commit, so the default is one per core.
+    partitions = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
+    with _unless_set(store.spark, STATE_SETTINGS | partitions):
         query = writer.trigger(**pace).start()
     try:
         query.awaitTermination()

@@ -121,7 +121,9 @@ def _changes(rng: Random) -> list[dict]:
     changes = []
     for n in range(700):
         op = rng.choices(["insert", "update", "delete", "Insert"], [10, 10, 3, 1])[0]
-        minutes = rng.choice([30 * rng.randint(0, 150), 1440 * rng.randint(0, 3), rng.random() * 99])
+        minutes = rng.choice(
+            [30 * rng.randint(0, 150), 1440 * rng.randint(0, 3), rng.random() * 99]
+        )
         row = make.change(n, op, _key(rng, 120), minutes)
         row["received_at"] += timedelta(hours=rng.choice([0, 24, 24.01, 700]))
         if op != "delete":

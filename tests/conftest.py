@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -81,7 +81,8 @@ def test_idle_motorcycles_count_as_zero_but_stay_out_of_the_category_mean(run):
 
 
 def test_ticket_delta_skips_a_cancellation(run):
-    tickets = [{"total_amount": 10}, {"total_amount": 99, "status": "cancelled"}, {"total_amount": 4}]
+    cancelled = {"total_amount": 99, "status": "cancelled"}
+    tickets = [{"total_amount": 10}, cancelled, {"total_amount": 4}]
     result = run(jobs.customer_ticket_delta, *tickets)
     assert rows(result, "rental_id", "delta_vs_prev") == [(1, None), (3, -6)]
 

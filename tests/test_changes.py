@@ -83,7 +83,8 @@ def test_the_log_may_come_in_overlapping_batches_and_twice(spark, tmp_path, out_
 def test_a_late_update_does_not_revive_a_deleted_booking(spark, tmp_path, out_dir):
     store = Store(spark, out_dir)
     unsound = change(3, "update", 2, minutes=9, customer_id=404)
-    first = write_source(tmp_path / "1", rental_changes=[change(1, "delete", 1, minutes=5), unsound])
+    delete = change(1, "delete", 1, minutes=5)
+    first = write_source(tmp_path / "1", rental_changes=[delete, unsound])
     jobs.merge_rental_changes(spark, first, out_dir)
     files = store.version().tables["fact_rental"]
 

@@ -65,13 +65,14 @@ def python_value(text: str, sql_type: str):
 
 def candidate_literals() -> list[str]:
     limits = [2**15, 2**31, 2**63, 10**8, 10**10]
-    wholes = {abs(limit + step * 10**p) for limit in limits for step in (-1, 0, 1) for p in range(19)}
+    offsets = [sign * 10**power for sign in (-1, 0, 1) for power in range(19)]
+    wholes = {abs(limit + offset) for limit in limits for offset in offsets}
     fractions = ["", ".0", ".000", ".994", ".995", ".99" + "4" + "9" * 50]
     numbers = itertools.product(["", "-"], ["", "00"], map(str, wholes), fractions)
     years = ["0000", "0004", "1900", "2000", "2023", "2024", "2096", "2100", "9999"]
     dates = [f"{y}-{m:02}-{d:02}" for y in years for m in range(14) for d in (0, 1, *range(28, 33))]
     times = ["00:00:00", "23:59:59", "24:00:00", "12:60:00", "12:00:60", "1:00:00", "12:00:00.5"]
-    moments = [f"{day}{gap}{t}" for day in ("2024-02-29", "2025-02-29") for gap in " T" for t in times]
+    moments = map("".join, itertools.product(["2024-02-29", "2025-02-29"], " T", times))
     return [*ODD_LITERALS, "1\n", "False", *map("".join, numbers), *dates, *moments]
 
 

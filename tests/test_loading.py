@@ -45,8 +45,8 @@ def test_typed_load_sets_unreadable_lines_aside(spark, tmp_path, out_dir):
 
 def test_reload_explains_a_refusal_and_a_rerun_adds_nothing(spark, samples, out_dir):
     source, store = str(samples / "sf0.001"), Store(spark, out_dir)
-    first = rows(jobs.full_reload(spark, source, out_dir))
-    assert rows(jobs.full_reload(spark, source, out_dir)) == first
+    first = sorted(rows(jobs.full_reload(spark, source, out_dir)))
+    assert sorted(rows(jobs.full_reload(spark, source, out_dir))) == first
 
     finally_stored = {name: stored for delivery, name, _, _, stored in first if delivery == 3}
     assert {name: store.read(name).count() for name in STAR} == finally_stored

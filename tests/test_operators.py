@@ -8,6 +8,7 @@ from datetime import datetime
 from decimal import Decimal
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from kickstand.operators import edits, ordered
 from kickstand.operators.components import connected_components
 from kickstand.operators.frames import literal_rows
 from kickstand.operators.groups import digest, latest, sharing
+from kickstand.operators.walks import random_walk
 from kickstand.schema import PROMO, RENTAL
 from kickstand.sources.rows import from_rows
 from tests.building import write_source
@@ -105,6 +107,19 @@ def test_components_join_up_across_tasks(spark, links):
     assert sorted(rows(found)) == [(node, min(group), len(group)) for node, group in groups.items()]
 
 
+def test_random_walk_equals_a_matrix_power_when_a_hub_is_split(spark):
+    weights = np.random.default_rng(0).poisson(0.1, (30, 30))
+    weights[0], weights[25:] = 3, 0
+    links = [(int(a), int(b), int(weights[a, b])) for a, b in np.argwhere(weights)]
+    links = literal_rows(spark, links, "a bigint, b bigint, weight bigint")
+    found = sorted(rows(random_walk(spark.range(30), links, steps=7, links_per_lane=4)))
+
+    start = weights.sum(axis=1) / weights.sum()
+    weights += np.diag(start == 0)
+    final = start @ np.linalg.matrix_power(weights / weights.sum(axis=1, keepdims=True), 7)
+    np.testing.assert_allclose(found, np.column_stack([range(30), start, final]), atol=1e-14)
+
+
 def test_delete_keeps_rows_whose_condition_is_null(spark):
     frame = literal_rows(spark, [(1,), (2,), (None,)], "n int")
     assert rows(edits.delete_where(frame, F.col("n") == 1)) == [(2,), (None,)]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from kickstand import Store, cli, jobs
-from kickstand.plans.reports import catalog, exploration
+from kickstand.plans.loading.reload import empty_star
+from kickstand.plans.reports import catalog, exploration, metastore
 from kickstand.schema import STAR
+from tests.awkward import awkward_tables
 from tests.building import booking, csv_lines, customer, star, write_export, write_source
-from tests.comparing import rows
+from tests.comparing import assert_matches_sql, rows
 
 
 def test_sql_users_get_tables_views_function_and_descriptions(spark, tmp_path):
@@ -26,17 +28,33 @@ def test_sql_users_get_tables_views_function_and_descriptions(spark, tmp_path):
 
     comments = dict(rows(session.sql("DESCRIBE fact_rental"), "col_name", "comment"))
     assert "VAT" in comments["total_amount"]
-    described = session.sql("SELECT object_name FROM warehouse_descriptions WHERE column_name IS NULL")
-    assert {name for (name,) in rows(described)} == {*STAR, *catalog.VIEWS, catalog.FUNCTION}
+    described = session.table(catalog.DESCRIPTIONS).where("column_name IS NULL")
+    assert {row[0] for row in rows(described)} == {*STAR, *catalog.VIEWS, catalog.FUNCTION}
 
     catalog.undefine(session)
     assert not session.catalog.tableExists("fact_rental")
     assert not session.catalog.functionExists(catalog.FUNCTION)
 
 
+def test_a_published_database_serves_other_sessions_with_descriptions(spark, tmp_path, out_dir):
+    Store(spark, out_dir).publish(empty_star())
+    metastore.publish_database(spark, out_dir, "rentals")
+    assert spark.table("rentals.fact_rental").dtypes == list(STAR["fact_rental"].types.items())
+
+    source = write_source(tmp_path, **awkward_tables(seed=6))
+    metastore.publish_database(spark, source, "rentals")
+    other = spark.newSession()
+    for job in "rental_enriched", "rental_summary":
+        assert_matches_sql(other.table(f"rentals.vw_{job}").toArrow(), job, source)
+    assert rows(other.sql("SELECT rentals.fn_rental_net_revenue(-404)")) == [(0,)]
+    for name, declared in (STAR | catalog.VIEWS).items():
+        assert other.catalog.getTable(f"rentals.{name}").description == declared.description
+
+
 def test_the_management_report_reads_as_markdown(spark, tmp_path, out_dir):
     accounts = [customer(1, first_name="*Sam*\n"), customer(2)]
-    source = write_source(tmp_path, dim_customer=accounts, fact_rental=[booking(1, total_amount=1234)])
+    fact = [booking(1, total_amount=1234)]
+    source = write_source(tmp_path, dim_customer=accounts, fact_rental=fact)
     jobs.executive_report(spark, source, out_dir)
     lines = [line for (line,) in rows(Store(spark, out_dir).read("executive_report"))]
     assert {

@@ -31,7 +31,8 @@ def test_batches_and_crashes_lose_and_repeat_nothing(spark, tmp_path, out_dir, m
     def crash_before_publishing(*arguments, **notes):
         raise InterruptedError
 
-    for batch, crash in (log[:300], crash_after_publishing), (log[200:700], crash_before_publishing):
+    mishaps = [(log[:300], crash_after_publishing), (log[200:700], crash_before_publishing)]
+    for batch, crash in mishaps:
         write_table(tmp_path, "rental_changes", batch)
         with monkeypatch.context() as patch:
             patch.setattr(Store, "publish", crash)
