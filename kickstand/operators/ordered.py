@@ -124,8 +124,8 @@ class Ordered:
                 name: running.combine(F.col(name), F.col(f"_carried.{name}"))
                 for name, running in columns.items()
             }
-            carried = F.broadcast(self._carried(columns))
-            scanned = scanned.join(carried, piece, "left").withColumns(whole).drop("_carried")
+            carrying = scanned.join(F.broadcast(self._carried(columns)), piece, "left")
+            scanned = carrying.withColumns(whole).select(scanned.columns)
         return replace(self, marked=scanned)
 
     def _carried(self, columns: Mapping[str, Running]) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kickstand.operators.edits import RuleViolation
-from kickstand.operators.frames import literal_rows
 from kickstand.operators.audit import audit
 from kickstand.plans.loading.staging import StagedTable, lines_set_aside
 from kickstand.schema import STAR, Kind
