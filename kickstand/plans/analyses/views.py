@@ -141,8 +141,8 @@ def add_up_summary(totals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def summary_figures(totals: DataFrame) -> DataFrame:
-    """The published columns of the summary, from its additive form."""
+def summary_figures(totals: DataFrame, *keep: str) -> DataFrame:
+    """The published columns of the summary, from its additive form, and any to ``keep``."""
     bookings = F.col("total_bookings")
     return totals.select(
         *SUMMARY_KEY,
@@ -153,6 +153,7 @@ def summary_figures(totals: DataFrame) -> DataFrame:
         *SUMMARY_AMOUNTS,
         ratio(F.col("rental_days"), bookings, digits=10).alias("avg_rental_days"),
         "incident_count",
+        *keep,
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from kickstand.operators.edits import upsert
 from kickstand.plans.analyses import views
 from kickstand.plans.changes.revisions import publish_revision
 from kickstand.schema import RENTAL
+from kickstand.sources.files import scratch_copy
 from kickstand.sources.store import Store, Stored
 from kickstand.sources.tables import Source, open_tables
 
@@ -29,19 +32,22 @@ SUMMARY_INPUTS = [
 ]
 
 
-def _record(
-    store: Store, ledger: str, sound: DataFrame
-) -> tuple[DataFrame, DataFrame | None, Stored]:
-    """Stage a ledger of applied changes with ``sound`` taken in.
+@dataclass(frozen=True)
+class _Ledger:
+    """The deciding change of every booking: from ``earlier`` runs, ``fresh``, and all together."""
 
-    Returns the changes that now take effect, the ledger as it was, and the staged ledger.
-    """
-    applied = store.read(ledger) if ledger in store.version().tables else None
-    staged = store.stage(ledger, deciding_changes(sound, applied))
+    earlier: DataFrame | None
+    fresh: DataFrame
+    staged: Stored
+
+
+def _stage_ledger(store: Store, name: str, sound: DataFrame) -> _Ledger:
+    earlier = store.read(name) if name in store.version().tables else None
+    staged = store.stage(name, deciding_changes(sound, earlier))
     fresh = staged.read(store.spark)
-    if applied is not None:
-        staged = store.stage(ledger, upsert(applied, fresh, "rental_id"))
-    return fresh, applied, staged
+    if earlier is not None:
+        staged = store.stage(name, upsert(earlier, fresh, "rental_id"))
+    return _Ledger(earlier, fresh, staged)
 
 
 def merge_rental_changes(
@@ -49,30 +55,28 @@ def merge_rental_changes(
 ) -> DataFrame:
     """Merge the change log into the fact; returns it with each booking's ``last_change_id``.
 
-    A booking's latest sound change deletes, replaces or adds it. Unsound changes are stored with
-    their broken rules as ``quarantined_changes``. Later runs into the same ``out_dir`` continue
+    A booking's latest sound change deletes, replaces or adds it. Unsound ones are quarantined
+    with their broken rules as ``unsound_changes``. Later runs into the same ``out_dir`` continue
     from the merged fact, so the log may come in any number of batches, in any order, or twice.
     """
     tables, store = open_tables(spark, source), Store(spark, out_dir)
-    judged = judge_changes(tables["rental_changes"], tables)
-    parts = store.stage_parts("changes", judged, F.expr("IF(is_sound, 'sound', 'unsound')"))
-    sound = parts["sound"].select(["op", *CHANGE_ORDER, *RENTAL.columns]).read(spark)
-    unsound = parts["unsound"].read(spark).drop("is_sound")
-
-    fresh, applied, ledger = _record(store, "merged_changes", sound)
-    if applied is None:
-        bookings = tables["fact_rental"].withColumn("last_change_id", F.lit(None).cast("bigint"))
-    else:
-        bookings = store.read("fact_rental")
-        unsound = unsound.unionByName(store.read("quarantined_changes"))
-    revised = {
-        "merged_changes": ledger,
-        "quarantined_changes": store.stage("quarantined_changes", unsound.distinct()),
-    }
-    if applied is None or not fresh.isEmpty():
-        survivors = fresh.where("op <> 'delete'").withColumnRenamed("change_id", "last_change_id")
-        untouched = bookings.join(fresh, "rental_id", "left_anti")
-        merged = untouched.union(survivors.select(untouched.columns))
+    with scratch_copy(spark, judge_changes(tables["rental_changes"], tables)) as judged:
+        sound = judged.where("is_sound").select("op", *CHANGE_ORDER, *RENTAL.columns)
+        ledger = _stage_ledger(store, "merged_changes", sound)
+        is_first_run = ledger.earlier is None
+        unsound = judged.where("NOT is_sound").drop("is_sound")
+        if not is_first_run:
+            unsound = unsound.unionByName(store.read("unsound_changes"))
+        quarantine = store.stage("unsound_changes", unsound.distinct())
+
+    revised = {"merged_changes": ledger.staged, "unsound_changes": quarantine}
+    if is_first_run or not ledger.fresh.isEmpty():
+        bookings = tables["fact_rental"] if is_first_run else store.read("fact_rental")
+        untouched = bookings.join(ledger.fresh, "rental_id", "left_anti")
+        changed = ledger.fresh.where("op <> 'delete'").selectExpr(
+            *RENTAL.columns, "change_id AS last_change_id"
+        )
+        merged = untouched.unionByName(changed, allowMissingColumns=True)
         revised["fact_rental"] = store.stage("fact_rental", merged)
     publish_revision(store, tables, revised)
     return store.read("fact_rental")
@@ -81,35 +85,47 @@ def merge_rental_changes(
 def summary_refresh(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Keep the stored province-by-month summary in step with the change log.
 
-    The first run stores the summary of the fact. From then on only changed bookings are
-    aggregated: what each contributed is taken out, and what it contributes now is put in. That
-    also corrects old months, and groups left without bookings vanish.
+    The first run stores the summary of the fact as ``rental_summary``. From then on only changed
+    bookings are aggregated: what each contributed is taken out, and what it contributes now is
+    put in. That also corrects old months, and groups left without bookings vanish. Later runs
+    into the same ``out_dir`` take further changes, but the same unchanged fact.
     """
     tables, store = open_tables(spark, source), Store(spark, out_dir)
     bookings = tables["fact_rental"].select(SUMMARY_INPUTS)
     if "summary_totals" not in store.version().tables:
-        store.save("summary_totals", views.summary_totals(bookings, tables))
+        store.publish(_stage_summary(store, views.summary_totals(bookings, tables)))
 
     judged = judge_changes(tables["rental_changes"], tables)
     sound = judged.where("is_sound").select("op", *CHANGE_ORDER, *SUMMARY_INPUTS)
-    fresh, applied, ledger = _record(store, "summarised_changes", sound)
+    ledger = _stage_ledger(store, "summarised_changes", sound)
 
     def standing(changes: DataFrame) -> DataFrame:
         return changes.where("op <> 'delete'").select(SUMMARY_INPUTS)
 
-    if applied is not None:
-        bookings = bookings.join(applied, "rental_id", "left_anti").union(standing(applied))
-    taken_out = bookings.join(fresh, "rental_id", "left_semi").withColumn("sign", F.lit(-1))
-    put_in = standing(fresh).withColumn("sign", F.lit(1))
+    if ledger.earlier is not None:
+        untouched = bookings.join(ledger.earlier, "rental_id", "left_anti")
+        bookings = untouched.union(standing(ledger.earlier))
+    taken_out = bookings.join(ledger.fresh, "rental_id", "left_semi").withColumn("sign", F.lit(-1))
+    put_in = standing(ledger.fresh).withColumn("sign", F.lit(1))
     by_sign = views.summary_totals(taken_out.union(put_in), tables, also_by=["sign"])
     corrections = by_sign.selectExpr(
         *views.SUMMARY_KEY,
         *[f"sign * {name} AS {name}" for name in views.SUMMARY_COUNTS + views.SUMMARY_AMOUNTS],
     )
-    corrected = views.add_up_summary(store.read("summary_totals").unionByName(corrections))
-    totals = store.stage("summary_totals", corrected.where("total_bookings > 0"))
-    store.publish({"summary_totals": totals, "summarised_changes": ledger})
-    return views.summary_figures(totals.read(spark))
+    totals = views.add_up_summary(store.read("summary_totals").unionByName(corrections))
+    refreshed = _stage_summary(store, totals.where("total_bookings > 0"))
+    store.publish({**refreshed, "summarised_changes": ledger.staged})
+    return store.read("rental_summary")
+
+
+def _stage_summary(store: Store, totals: DataFrame) -> dict[str, Stored]:
+    """One set of files with two faces: figures for readers, additive totals for the next run."""
+    staged = store.stage("rental_summary", views.summary_figures(totals, "rental_days"))
+    figures = [name for name in staged.types if name != "rental_days"]
+    return {
+        "rental_summary": staged.select(figures),
+        "summary_totals": staged.select(totals.columns),
+    }
 
 
 def booking_status_history(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kickstand.operators.frames import literal_rows, union_all
 from kickstand.operators.groups import digest
-from kickstand.plans.loading.staging import StagedTable, lines_set_aside
+from kickstand.plans.loading.staging import stage_lines
 from kickstand.schema import CUSTOMER, RENTAL, STAR, Table
 from kickstand.sources import deliveries
 from kickstand.sources.store import Store
@@ -23,8 +23,8 @@ def load_table(lines: DataFrame, table: Table, store: Store) -> DataFrame:
     No integrity rule is checked.
     """
     files = deliveries.land(lines, store.new_folder("csv"), [table.name])
-    staged = StagedTable(store, table, deliveries.parse_lines(files, table), F.isnull("reason"))
-    rejects = lines_set_aside([staged], deliveries.REJECT_COLUMNS)
+    staged = stage_lines(store, table, deliveries.parse_lines(files, table), F.isnull("reason"))
+    rejects = staged.set_aside.select(deliveries.REJECT_COLUMNS)
     store.publish({table.name: staged.kept(), f"{table.name}_rejects": rejects})
     return store.read(table.name)
 

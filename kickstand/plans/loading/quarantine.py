@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from kickstand.operators.frames import union_all
 from kickstand.operators.groups import digest, sharing
 from kickstand.operators.rules import breaks_row_rule, with_broken_rules
-from kickstand.plans.loading.staging import StagedTable, lines_set_aside
+from kickstand.plans.loading.staging import StagedTable, lines_set_aside, stage_lines
 from kickstand.schema import STAR
 from kickstand.session import checkpointed, concurrently
 from kickstand.sources import deliveries
+from kickstand.sources.files import scratch_copy
 from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, Tables, open_tables
 
@@ -33,31 +34,8 @@ def quarantine_load(spark: SparkSession, source: Source, out_dir: str | None = N
     """
     store = Store(spark, out_dir)
     lines = open_tables(spark, source)["csv_lines"]
-    clashes = store.stage("clashes", _clashes(lines)).read(spark)
-    staged: dict[str, StagedTable] = {}
-
-    def load(name: str) -> StagedTable:
-        table = STAR[name]
-        parents = {parent: staged[parent].kept().read(spark) for parent in table.parents}
-        rows = deliveries.parse_lines(lines, table).join(clashes, "line_id", "left")
-        outcome = (
-            F.when(F.isnotnull("reason"), "unreadable")
-            .when(F.isnotnull("clash"), F.col("clash"))
-            .when(breaks_row_rule(table), "invalid")
-            .when(F.size("broken_rules") > 0, "orphaned")
-            .otherwise("loaded")
-        )
-        judged = with_broken_rules(rows, table, parents, ["delivery_id"]).withColumns(
-            {"outcome": outcome, "broken_rules": F.when(F.isnull("reason"), F.col("broken_rules"))}
-        )
-        return StagedTable(store, table, judged.drop("clash"), F.col("outcome") == "loaded")
-
-    # Parents load first, so that losses cascade from provinces to branches to bookings.
-    order = TopologicalSorter({name: table.parents for name, table in STAR.items()})
-    order.prepare()
-    while ready := order.get_ready():
-        staged.update(concurrently(spark, load, ready))
-        order.done(*ready)
+    with scratch_copy(spark, _clashes(lines)) as clashes:
+        staged = _stage_parents_first(store, lines, clashes)
 
     ids = deliveries.delivery_ids(lines)
     stars = {
@@ -68,8 +46,8 @@ def quarantine_load(spark: SparkSession, source: Source, out_dir: str | None = N
     quarantine = lines_set_aside(staged.values(), QUARANTINE_COLUMNS)
     store.publish({**stars, "quarantine": quarantine}, keep_others=False)
 
-    first, *others = (table.everything() for table in staged.values())
-    outcomes = first.select(["delivery_id", "table_name", "outcome"]).plus(*others).read(spark)
+    kept = [table.kept() for table in staged.values()]
+    outcomes = quarantine.select(["delivery_id", "table_name", "outcome"]).plus(*kept).read(spark)
     return (
         outcomes.unionByName(deliveries.all_files(spark, ids), allowMissingColumns=True)
         .groupBy("delivery_id", "table_name")
@@ -86,6 +64,36 @@ def loaded_star(spark: SparkSession, out_dir: str, delivery_id: int) -> Tables:
     return Tables(spark, {name: stored[f"{delivery_id}/{name}"] for name in STAR})
 
 
+def _stage_parents_first(
+    store: Store, lines: DataFrame, clashes: DataFrame
+) -> dict[str, StagedTable]:
+    """Give each line its outcome, in an order that lets losses cascade down the foreign keys."""
+    staged: dict[str, StagedTable] = {}
+
+    def stage(name: str) -> StagedTable:
+        table = STAR[name]
+        parents = {parent: staged[parent].kept().read(store.spark) for parent in table.parents}
+        rows = deliveries.parse_lines(lines.join(clashes, "line_id", "left"), table)
+        outcome = (
+            F.when(F.isnotnull("reason"), "unreadable")
+            .when(F.isnotnull("clash"), F.col("clash"))
+            .when(breaks_row_rule(table), "invalid")
+            .when(F.size("broken_rules") > 0, "orphaned")
+            .otherwise("loaded")
+        )
+        judged = with_broken_rules(rows, table, parents, ["delivery_id"]).withColumns(
+            {"outcome": outcome, "broken_rules": F.when(F.isnull("reason"), F.col("broken_rules"))}
+        )
+        return stage_lines(store, table, judged.drop("clash"), kept=F.col("outcome") == "loaded")
+
+    order = TopologicalSorter({name: table.parents for name, table in STAR.items()})
+    order.prepare()
+    while ready := order.get_ready():
+        staged.update(concurrently(store.spark, stage, ready))
+        order.done(*ready)
+    return staged
+
+
 def _clashes(lines: DataFrame) -> DataFrame:
     """``line_id`` and ``clash`` of the lines that are repeated or conflicting.
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kickstand.operators.edits import RuleViolation
 from kickstand.operators.audit import audit
-from kickstand.plans.loading.staging import StagedTable, lines_set_aside
+from kickstand.operators.edits import RuleViolation
+from kickstand.plans.loading.staging import StagedTable, lines_set_aside, stage_lines
 from kickstand.schema import STAR, Kind
 from kickstand.session import concurrently
 from kickstand.sources import deliveries
@@ -20,56 +21,57 @@ from kickstand.sources.tables import Source, Tables, open_tables
 UNREADABLE = "unreadable"
 
 
+@dataclass(frozen=True)
 class Offer:
-    """Deliveries that have been parsed, staged and audited together, but not yet published.
+    """Deliveries that have been staged and audited, but not yet published.
 
-    ``verdicts`` tells for each delivery id, in ascending order, whether it is faultless.
-    ``findings`` holds the count of breaches per delivery and rule, and of unreadable lines per
-    reason; ``rejects`` holds those lines.
+    ``findings`` counts the breaches per delivery and rule, and the unreadable lines per reason;
+    ``rejects`` holds those lines. ``faultless`` lists the deliveries with neither, oldest first.
     """
 
-    def __init__(self, store: Store, lines: DataFrame, ids: Sequence[int]):
-        spark = self._spark = store.spark
-
-        def stage(name: str) -> StagedTable:
-            parsed = deliveries.parse_lines(lines, STAR[name])
-            return StagedTable(store, STAR[name], parsed, F.isnull("reason"))
-
-        self._staged = concurrently(spark, stage, STAR)
-        self.rejects = lines_set_aside(self._staged.values(), deliveries.REJECT_COLUMNS)
-
-        typed = {name: table.kept().read(spark) for name, table in self._staged.items()}
-        unreadable = (
-            self.rejects.read(spark)
-            .groupBy("delivery_id", "table_name", F.col("reason").alias("rule"))
-            .agg(F.count("*").alias("rows_checked"), F.count("*").alias("violations"))
-            .withColumn("kind", F.lit(UNREADABLE))
-        )
-        findings = audit(typed, scopes=deliveries.as_scopes(spark, ids)).unionByName(unreadable)
-        self.findings = store.stage("load_findings", findings)
-
-        faultless = F.expr("every(violations = 0)")
-        verdicts = self.findings.read(spark).groupBy("delivery_id").agg(faultless)
-        self.verdicts: dict[int, bool] = dict(sorted(verdicts.collect()))
-
-    def data_lines(self) -> DataFrame:
-        """``rows_offered`` per delivery and table: those checked for a key, and the unreadable."""
-        return (
-            self.findings.read(self._spark)
-            .where(F.col("kind").isin(Kind.PRIMARY_KEY.value, UNREADABLE))
-            .groupBy("delivery_id", "table_name")
-            .agg(F.sum("rows_checked").alias("rows_offered"))
-        )
+    staged: dict[str, StagedTable]
+    findings: Stored
+    rejects: Stored
+    faultless: list[int]
 
     def star(self, delivery_id: int) -> dict[str, Stored]:
         """The nine tables of one delivery."""
-        return {name: table.kept_of(delivery_id) for name, table in self._staged.items()}
+        return {name: table.kept_of(delivery_id) for name, table in self.staged.items()}
 
     def reasons(self) -> dict[str, Stored]:
-        """The tables that explain the verdicts, by the names under which they are published."""
+        """The tables that explain refusals, by the names under which they are published."""
         return {"load_findings": self.findings, "load_rejects": self.rejects}
 
 
+def stage_and_audit(store: Store, lines: DataFrame, ids: Sequence[int]) -> Offer:
+    """Parse the lines of some deliveries once, and check all rules on the typed copy."""
+    spark = store.spark
+
+    def stage(name: str) -> StagedTable:
+        parsed = deliveries.parse_lines(lines, STAR[name])
+        return stage_lines(store, STAR[name], parsed, kept=F.isnull("reason"))
+
+    staged = concurrently(spark, stage, reversed(STAR))
+    rejects = lines_set_aside(staged.values(), deliveries.REJECT_COLUMNS)
+
+    typed = {name: table.kept().read(spark) for name, table in staged.items()}
+    breaches = audit(typed, scopes=deliveries.as_scopes(spark, ids))
+    unreadable = (
+        rejects.read(spark)
+        .groupBy("delivery_id", "table_name", F.col("reason").alias("rule"))
+        .agg(F.count("*").alias("rows_checked"), F.count("*").alias("violations"))
+        .withColumn("kind", F.lit(UNREADABLE))
+    )
+    findings = store.stage("load_findings", breaches.unionByName(unreadable))
+    refused = deliveries.delivery_ids(findings.read(spark).where("violations > 0"))
+    return Offer(staged, findings, rejects, sorted(set(ids) - set(refused)))
+
+
+def empty_star() -> dict[str, Stored]:
+    """The nine tables, defined but without rows."""
+    return {name: Stored([], table.types) for name, table in STAR.items()}
+
+
 def full_reload(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Offer each delivery in turn; a faultless one replaces all nine stored tables at once.
 
@@ -80,21 +82,24 @@ def full_reload(spark: SparkSession, source: Source, out_dir: str | None = None)
     store = Store(spark, out_dir)
     lines = open_tables(spark, source)["csv_lines"]
     files = deliveries.land(lines, store.new_folder("csv"))
-    offer = Offer(store, files, deliveries.delivery_ids(lines))
+    offer = stage_and_audit(store, files, deliveries.delivery_ids(lines))
 
     before = store.publish({**empty_star(), **store.version().tables, **offer.reasons()}).tables
-    accepted = [delivery for delivery, faultless in offer.verdicts.items() if faultless]
-    for delivery in accepted:
+    for delivery in offer.faultless:
         store.publish(offer.star(delivery), delivery_id=delivery)
 
-    # The audit counted the very files that were published, so they needn't be counted again.
+    # Every data line was either checked for its key or found unreadable. The audit read the very
+    # files that were published, so they needn't be counted again.
     attempts = Window.partitionBy("table_name").orderBy("delivery_id")
-    last_loaded = F.last(F.expr("IF(accepted, rows_offered, NULL)"), True).over(attempts)
-    sizes = ", ".join(f"'{name}', {before[name].count(spark)}L" for name in STAR)
+    loaded = F.last(F.expr("IF(accepted, rows_offered, NULL)"), ignorenulls=True).over(attempts)
+    at_first = ", ".join(f"'{name}', {before[name].count(spark)}L" for name in STAR)
     return (
-        offer.data_lines()
-        .withColumn("accepted", F.col("delivery_id").isin(accepted))
-        .withColumn("rows_stored", F.coalesce(last_loaded, F.expr(f"map({sizes})[table_name]")))
+        offer.findings.read(spark)
+        .where(F.col("kind").isin(Kind.PRIMARY_KEY.value, UNREADABLE))
+        .groupBy("delivery_id", "table_name")
+        .agg(F.sum("rows_checked").alias("rows_offered"))
+        .withColumn("accepted", F.col("delivery_id").isin(offer.faultless))
+        .withColumn("rows_stored", F.coalesce(loaded, F.expr(f"map({at_first})[table_name]")))
     )
 
 
@@ -102,15 +107,10 @@ def load_export(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
     """Replace the stored tables from a folder of nine ``<table>.csv`` files, or raise an error."""
     store = Store(spark, out_dir)
     delivery = store.version().number + 1
-    offer = Offer(store, deliveries.read_export(spark, csv_dir, delivery), [delivery])
-    if not offer.verdicts[delivery]:
+    offer = stage_and_audit(store, deliveries.read_export(spark, csv_dir, delivery), [delivery])
+    if not offer.faultless:
         store.publish(offer.reasons())
         breaches = offer.findings.read(spark).where("violations > 0").collect()
         summary = sorted(f"{r.table_name} {r.kind}:{r.rule} ({r.violations})" for r in breaches)
         raise RuleViolation(f"The export was refused: {', '.join(summary)}")
     return Tables(spark, store.publish({**offer.star(delivery), **offer.reasons()}).tables)
-
-
-def empty_star() -> dict[str, Stored]:
-    """The nine tables, defined but without rows."""
-    return {name: Stored([], table.types) for name, table in STAR.items()}

@@ -3,46 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.schema import Table
+from kickstand.schema import ID, Table
 from kickstand.sources.store import Store, Stored
 
 _SET_ASIDE = "set_aside"
 
 
+@dataclass(frozen=True)
 class StagedTable:
-    """One table's parsed lines, staged with a folder per delivery and one for those not ``kept``.
+    """One table of several deliveries: the rows kept of each, and the lines set aside."""
 
-    A delivery's folder can be published as it lies, so loading never copies rows a second time.
-    """
-
-    def __init__(self, store: Store, table: Table, parsed: DataFrame, kept: Column):
-        self._table = table
-        rows = parsed.withColumn("line_text", F.when(~kept, F.col("line_text")))
-        folder = F.when(kept, F.col("delivery_id").cast("string")).otherwise(_SET_ASIDE)
-        self._parts = store.stage_parts(table.name, rows, folder)
-        self._nothing = Stored([], dict(rows.dtypes))
-
-    def everything(self) -> Stored:
-        return self._nothing.plus(*self._parts.values())
+    table: Table
+    deliveries: dict[int, Stored]
+    set_aside: Stored
 
     def kept(self) -> Stored:
         """The typed rows of all deliveries, with their ``delivery_id``."""
-        parts = [part for name, part in self._parts.items() if name != _SET_ASIDE]
-        return self._nothing.plus(*parts).select(["delivery_id", *self._table.columns])
+        return Stored([], {"delivery_id": ID, **self.table.types}).plus(*self.deliveries.values())
 
     def kept_of(self, delivery_id: int) -> Stored:
         """The table as one delivery has it."""
-        return self._parts[str(delivery_id)].select(self._table.columns)
+        paths = self.deliveries[delivery_id].paths if delivery_id in self.deliveries else []
+        return Stored(paths, self.table.types)
 
-    def set_aside(self) -> Stored:
-        return self._parts[_SET_ASIDE]
+
+def stage_lines(store: Store, table: Table, parsed: DataFrame, kept: Column) -> StagedTable:
+    """Write parsed lines with a folder per delivery, and one for those that are not ``kept``.
+
+    A delivery's folder can be published as it lies, so loading never copies rows a second time.
+    """
+    rows = parsed.withColumn("line_text", F.when(~kept, F.col("line_text")))
+    folder = F.when(kept, F.col("delivery_id").cast("string")).otherwise(_SET_ASIDE)
+    parts = store.stage_parts(table.name, rows, folder)
+    deliveries = {int(name): part for name, part in parts.items() if name != _SET_ASIDE}
+    return StagedTable(table, deliveries, parts[_SET_ASIDE])
 
 
 def lines_set_aside(staged: Iterable[StagedTable], columns: Sequence[str]) -> Stored:
     """The lines set aside from several tables as one table, in columns that they all have."""
-    first, *others = (table.set_aside() for table in staged)
+    first, *others = (table.set_aside for table in staged)
     return first.select(columns).plus(*others)

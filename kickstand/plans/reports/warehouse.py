@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.plans.loading.reload import Offer, empty_star
+from kickstand.plans.loading.reload import empty_star, stage_and_audit
 from kickstand.plans.reports import catalog
 from kickstand.plans.reports.exploration import FINAL_REPORT, write_analyses
 from kickstand.sources import deliveries
@@ -40,10 +40,9 @@ def _stage_newest_faultless(lines: DataFrame, store: Store) -> dict[str, Stored]
     for start in range(0, len(newest_first), DELIVERIES_PER_PASS):
         ids = newest_first[start : start + DELIVERIES_PER_PASS]
         chosen = lines.where(F.col("delivery_id").isin(ids))
-        offer = Offer(store, deliveries.land(chosen, store.new_folder("csv")), ids)
+        offer = stage_and_audit(store, deliveries.land(chosen, store.new_folder("csv")), ids)
         for name, found in offer.reasons().items():
             reasons[name] = reasons[name].plus(found) if name in reasons else found
-        for delivery in ids:
-            if offer.verdicts[delivery]:
-                return {**reasons, **offer.star(delivery)}
+        if offer.faultless:
+            return {**reasons, **offer.star(offer.faultless[-1])}
     return reasons

@@ -19,12 +19,11 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._system.makeQualified(self._path(root)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it doesn't exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(path))
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -31,11 +32,15 @@ _PART = "part"
 
 @dataclass(frozen=True)
 class Stored:
-    """Where the files of one table lie, and the columns to read from them."""
+    """Where the files of one table lie, and the columns to read from them.
+
+    ``batches`` is the number of batches that a stream has put into the table.
+    """
 
     paths: Sequence[str]
     types: dict[str, str]
     format: str = "parquet"
+    batches: int = 0
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
@@ -73,9 +78,7 @@ class Store:
     def version(self, number: int | None = None) -> Version:
         """The given version, or else the current one."""
         if number is None:
-            names = self._files.names_in(f"{self.root}/_versions")
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            number = max(numbers, default=0)
+            number = self._current_number()
         if number == 0:
             return Version(0, {}, {})
         content = json.loads(self._files.read_text(self._version_file(number)))
@@ -138,5 +141,16 @@ class Store:
         """Roll back: publish the tables of an earlier version again."""
         return self.publish(self.version(number).tables, keep_others=False, restored=number)
 
+    def _current_number(self) -> int:
+        """Versions have no gaps, so a few probes find the last among a stream's many thousands."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=is_free)
+
     def _version_file(self, number: int) -> str:
         return f"{self.root}/_versions/{number:08d}.json"

@@ -29,14 +29,14 @@ def stream_change_ingest(
     accepted = LiveTable(store, "accepted_changes", types)
     quarantined = LiveTable(store, "quarantined_changes", types | {"broken_rules": "array<string>"})
 
-    def stage_batch(batch: DataFrame, batch_id: int) -> dict[str, Stored]:
+    def stage_batch(batch: DataFrame) -> dict[str, Stored]:
         # Spark doesn't adapt a stream's own plans, and these joins need that for hot customers.
         with scratch_copy(spark, batch) as arrived:
             judged = judge_changes(arrived, open_tables(spark, source))
             parts = store.stage_parts("changes", judged, F.expr("IF(is_sound, 'sound', 'unsound')"))
-        return accepted.add(parts["sound"], batch_id) | quarantined.add(parts["unsound"], batch_id)
+        return accepted.add(parts["sound"]) | quarantined.add(parts["unsound"])
 
-    run(changes, store, stage_batch, trigger)
+    run(changes, accepted, trigger, stage_batch)
     return (
         accepted.read()
         .unionByName(quarantined.read(), allowMissingColumns=True)

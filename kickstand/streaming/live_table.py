@@ -29,31 +29,28 @@ class LiveTable:
     types: dict[str, str]
     key: Sequence[str] = ()
 
+    def published(self) -> Stored:
+        return self.store.version().tables.get(self.name, Stored([], self.types))
+
     def read(self) -> DataFrame:
-        return self._current_rows(self._stored())
+        return self._current_rows(self.published())
 
-    def stage(self, rows: DataFrame, batch_id: int) -> dict[str, Stored]:
+    def stage(self, rows: DataFrame) -> dict[str, Stored]:
         """Write a batch's rows and ``add`` them."""
-        return self.add(self.store.stage(self.name, rows), batch_id)
+        return self.add(self.store.stage(self.name, rows))
 
-    def add(self, staged: Stored, batch_id: int) -> dict[str, Stored]:
-        """The table with a batch taken in, ready to be published. Call this for every batch."""
+    def add(self, staged: Stored) -> dict[str, Stored]:
+        """The table with one more batch taken in, ready to be published."""
         if not staged.paths:
-            staged = self.store.stage(self.name, staged.read(self.store.spark))
-        table = self._stored().plus(staged)
-        batches, due = batch_id + 1, 1
-        while batches % FOLDERS_PER_COMPACTION == 0:
-            batches //= FOLDERS_PER_COMPACTION
-            due += FOLDERS_PER_COMPACTION - 1
-        if due > 1:
+            return self.stage(staged.read(self.store.spark))
+        before = self.published()
+        table = replace(before.plus(staged), batches=before.batches + 1)
+        if (due := _folders_to_compact(table.batches)) > 1:
             recent = self._current_rows(replace(table, paths=table.paths[-due:]))
             compacted = self.store.stage(self.name, recent)
             table = replace(table, paths=table.paths[:-due]).plus(compacted)
         return {self.name: table}
 
-    def _stored(self) -> Stored:
-        return self.store.version().tables.get(self.name, Stored([], self.types))
-
     def _current_rows(self, table: Stored) -> DataFrame:
         spark = self.store.spark
         if not self.key or len(table.paths) <= 1:
@@ -63,4 +60,13 @@ class LiveTable:
             for layer, path in enumerate(table.paths)
         )
         recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
-        return layers.withColumn("_layer", recency).where("_layer = 1").drop("_layer")
+        return layers.withColumn("_recency", recency).where("_recency = 1").select(*self.types)
+
+
+def _folders_to_compact(batches: int) -> int:
+    """How many of the newest folders become one, much as digits carry in counting."""
+    due = 1
+    while batches % FOLDERS_PER_COMPACTION == 0:
+        batches //= FOLDERS_PER_COMPACTION
+        due += FOLDERS_PER_COMPACTION - 1
+    return due

@@ -21,7 +21,7 @@ def _keep_current(
     figures: DataFrame, store: Store, name: str, key: Sequence[str], trigger: str | None
 ) -> DataFrame:
     table = LiveTable(store, name, dict(figures.dtypes), key)
-    run(figures, store, table.stage, trigger, output_mode="update")
+    run(figures, table, trigger, output_mode="update")
     return table.read()
 
 

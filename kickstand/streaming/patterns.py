@@ -60,9 +60,8 @@ def stream_quick_cancellations(
             "total_amount",
         )
     )
-    store = Store(spark, out_dir)
-    table = LiveTable(store, "quick_cancellations", dict(pairs.dtypes))
-    run(pairs, store, table.stage, trigger)
+    table = LiveTable(Store(spark, out_dir), "quick_cancellations", dict(pairs.dtypes))
+    run(pairs, table, trigger)
     return table.read()
 
 
@@ -75,17 +74,16 @@ def stream_booking_sessions(
     windows would either wait for a watermark or emit every session in every batch. Here a batch
     is merged into the stored sessions of its own customers, and only those are written again.
     """
-    store = Store(spark, out_dir)
-    sessions = LiveTable(store, "booking_sessions", SESSION_TYPES, ["customer_id"])
+    sessions = LiveTable(Store(spark, out_dir), "booking_sessions", SESSION_TYPES, ["customer_id"])
 
-    def stage_batch(batch: DataFrame, batch_id: int) -> dict[str, Stored]:
+    def stage_batch(batch: DataFrame) -> dict[str, Stored]:
         with scratch_copy(spark, _bursts(batch)) as bursts:
             affected = sessions.read().join(bursts, "customer_id", "left_semi")
-            return sessions.stage(_merge_close(bursts.unionByName(affected)), batch_id)
+            return sessions.stage(_merge_close(bursts.unionByName(affected)))
 
     inserts = read_changes(spark, source).where("op = 'insert' AND customer_id IS NOT NULL")
     inserts = once_each(inserts, "customer_id", "changed_at", "total_amount")
-    run(inserts, store, stage_batch, trigger)
+    run(inserts, sessions, trigger, stage_batch)
     return sessions.read()
 
 

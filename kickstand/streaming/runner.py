@@ -8,8 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.schema import ddl
-from kickstand.sources.store import Store, Stored
+from kickstand.sources.store import Stored
 from kickstand.sources.tables import Source, open_tables
+from kickstand.streaming.live_table import LiveTable
 
 # A backlog is worked off in batches of at most this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -46,26 +47,31 @@ def once_each(changes: DataFrame, *columns: str) -> DataFrame:
 
 def run(
     stream: DataFrame,
-    store: Store,
-    stage_batch: Callable[[DataFrame, int], Mapping[str, Stored]],
+    table: LiveTable,
     trigger: str | None = None,
+    stage_batch: Callable[[DataFrame], Mapping[str, Stored]] | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Run until the input is used up, or for good at a ``trigger`` interval like "1 minute".
+    """Feed a table until the input is used up, or for good at a ``trigger`` like "1 minute".
 
-    The tables that ``stage_batch`` returns are published together with the batch's number. If
-    Spark repeats a batch after a stop, that number shows whether it has already taken effect.
+    ``stage_batch`` replaces the plain staging of each batch, and may stage other tables too.
+    The table's count of batches is published with its rows. If Spark repeats a batch after a
+    stop, that count shows whether it has already taken effect.
     """
+    store = table.store
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.version().notes.get("batch_id", -1):
-            store.publish(stage_batch(batch, batch_id), batch_id=batch_id)
+        expected = table.published().batches
+        if batch_id > expected:
+            raise RuntimeError(f"{table.name} was rolled back behind its stream's checkpoint.")
+        if batch_id == expected:
+            store.publish((stage_batch or table.stage)(batch))
         else:
             # The stream's state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
-    writer = writer.option("checkpointLocation", f"{store.root}/_checkpoint")
+    writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{table.name}")
     pace = {"processingTime": trigger} if trigger else {"availableNow": True}
     # Every state partition is a database to open and commit, so the default is one per core.
     partitions = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}

@@ -214,7 +214,9 @@ def write_table(folder: Path, name: str, rows: Iterable[dict]) -> None:
     records = [{column: typed(column, value) for column, value in row.items()} for row in rows]
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in types.items()})
     file = directory / f"part-{len(list(directory.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(records, schema), directory / "_incomplete")
+    (directory / "_incomplete").rename(file)
 
 
 def write_source(folder: Path, **tables: list[dict]) -> str:

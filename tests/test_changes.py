@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -92,10 +94,28 @@ def test_a_late_update_does_not_revive_a_deleted_booking(spark, tmp_path, out_di
     merged = jobs.merge_rental_changes(spark, late, out_dir)
     assert rows(merged, "rental_id", "last_change_id") == [(2, None)]
     assert store.version().tables["fact_rental"] == files
-    quarantined = rows(store.read("quarantined_changes"), "change_id", "broken_rules")
+    quarantined = rows(store.read("unsound_changes"), "change_id", "broken_rules")
     assert quarantined == [(3, ["foreign_key:customer_id"])]
 
 
+def test_refresh_moves_a_booking_to_another_month_and_drops_the_emptied(spark, tmp_path, out_dir):
+    log = [change(1, "update", 1, booking_date_key=20240301), change(2, "delete", 2)]
+    jobs.summary_refresh(spark, write_source(tmp_path, rental_changes=log), out_dir)
+    before, after = (Store(spark, out_dir).read("rental_summary", n) for n in (1, 2))
+    assert rows(before, "booking_month", "total_bookings") == [(date(2024, 1, 1), 2)]
+    assert rows(after, "booking_month", "total_bookings") == [(date(2024, 3, 1), 1)]
+
+
+def test_appended_bookings_join_the_old_files_without_a_rewrite(spark, tmp_path, out_dir):
+    keyed_in = [booking(3), booking(4, motorcycle_id=404), booking(5, booking_reference="B1")]
+    entries = [entry(n, "fact_rental", row) for n, row in enumerate(keyed_in)]
+    fates = jobs.append_bookings(spark, write_source(tmp_path, manual_rows=entries), out_dir)
+    assert dict(rows(fates, "rental_id", "outcome")) == {3: "inserted", 4: "invalid", 5: "exists"}
+    before, after = (Store(spark, out_dir).read("fact_rental", n) for n in (1, 2))
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert sorted(rows(after)) == [*sorted(rows(before)), tuple(booking(3).values())]
+
+
 def test_clustered_copy_is_complete_and_sorted_within_months(spark, samples, out_dir):
     source = str(samples / "sf0.001")
     for _ in range(2):

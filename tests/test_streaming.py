@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -40,7 +42,40 @@ def test_batches_and_crashes_lose_and_repeat_nothing(spark, tmp_path, out_dir, m
                 job(spark, source, out_dir)
     write_table(tmp_path, "rental_changes", log[:50] + log[700:])
     assert_matches_sql(job(spark, source, out_dir).toArrow(), name, source)
-    assert Store(spark, out_dir).version().notes == {"batch_id": 2}
+    assert {table.batches for table in Store(spark, out_dir).version().tables.values()} == {3}
+
+
+def test_streams_share_a_folder_but_notice_a_rollback(spark, tmp_path, out_dir):
+    source = write_source(tmp_path, rental_changes=[change(1, "insert", 7)])
+    assert jobs.stream_booking_state(spark, source, out_dir).count() == 1
+    assert jobs.stream_channel_revenue(spark, source, out_dir).count() == 1
+
+    Store(spark, out_dir).restore(1)
+    write_table(tmp_path, "rental_changes", [change(2, "insert", 8)])
+    with pytest.raises(StreamingQueryException, match="rolled back"):
+        jobs.stream_channel_revenue(spark, source, out_dir)
+
+
+def test_with_a_trigger_a_stream_keeps_running_until_it_is_stopped(spark, tmp_path, out_dir):
+    session, store = spark.newSession(), Store(spark, out_dir)
+    source = write_source(tmp_path, rental_changes=[change(1, "insert", 7)])
+
+    def wait_for_version(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while store.version().number < number:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_booking_state, session, source, out_dir, "1 second")
+        try:
+            wait_for_version(1)
+            write_table(tmp_path, "rental_changes", [change(2, "update", 7, 1, status="no_show")])
+            wait_for_version(2)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert rows(running.result(), "status", "changes") == [("no_show", 2)]
 
 
 def test_a_late_insert_joins_two_sessions(spark, tmp_path, out_dir):
@@ -64,7 +99,7 @@ def test_compaction_keeps_folders_few_and_rows_right(spark, out_dir, monkeypatch
     expected = []
     for batch_id, keys in enumerate([[0, 0, 1], [2], [], [1, 1], [3], [2, 3], [0]]):
         batch = [(k, batch_id) for k in keys]
-        store.publish(table.stage(literal_rows(spark, batch, "key int, batch int"), batch_id))
+        store.publish(table.stage(literal_rows(spark, batch, "key int, batch int")))
         expected = [row for row in expected if not (key and row[0] in keys)] + batch
         assert sorted(rows(table.read())) == sorted(expected)
         assert len(store.version().tables["live"].paths) == (batch_id + 1).bit_count()
