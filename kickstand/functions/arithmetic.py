@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 MONEY_TOTAL = "decimal(22,2)"
 
 
-def whole_part(dividend: Column, divisor: Column) -> Column:
-    """The exact quotient with its fraction dropped, as a bigint."""
-    return F.call_function("div", dividend, divisor)
-
-
 def ratio(dividend: Column, divisor: Column, digits: int, places: int = 2) -> Column:
     """The quotient as ``decimal(digits, places)``; null when the divisor is zero or null.
 
@@ -22,7 +17,8 @@ def ratio(dividend: Column, divisor: Column, digits: int, places: int = 2) -> Co
     below a half over it. Truncating to one extra place cannot.
     """
     shift = 10 ** (places + 1)
-    truncated = whole_part(dividend.cast("decimal(28,2)") * shift, F.nullif(divisor, F.lit(0)))
+    shifted, divisor = dividend.cast("decimal(26,2)") * shift, F.when(divisor != 0, divisor)
+    truncated = ((shifted - shifted % divisor) / divisor).cast("decimal(29,0)")
     return (truncated * F.lit(1 / Decimal(shift))).cast(f"decimal({digits},{places})")
 
 

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.functions.arithmetic import MONEY_TOTAL, mean, money_total, percent, whole_part
+from kickstand.functions.arithmetic import MONEY_TOTAL, mean, money_total, percent
 from kickstand.functions.measures import is_completed
 from kickstand.operators import ordered
 from kickstand.operators.components import connected_components
@@ -66,11 +66,11 @@ def customer_value_deciles(spark: SparkSession, source: Source) -> DataFrame:
         rn_spend=ordered.row_number(), so_far=ordered.running_sum("total_spent_eur")
     )
     customers = by_spend.rows.agg(F.count("*")).scalar()
-    return ranked.rows.select(
+    return ranked.rows.withColumn("customers", customers).select(
         "customer_id",
         "total_spent_eur",
         "rn_spend",
-        (whole_part((F.col("rn_spend") - 1) * 10, customers) + 1).cast("int").alias("decile"),
+        F.expr("int(1 + 10 * (rn_spend - 1) div customers)").alias("decile"),
         F.col("so_far").cast(MONEY_TOTAL).alias("cumulative_spent_eur"),
     )
 

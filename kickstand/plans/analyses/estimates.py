@@ -76,9 +76,7 @@ def approx_ticket_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_frequent_routes(
-    spark: SparkSession, source: Source, one_in: int = 1000
-) -> DataFrame:
+def approx_frequent_routes(spark: SparkSession, source: Source, one_in: int = 1000) -> DataFrame:
     """The routes that carry at least one booking in ``one_in``, found in a single pass.
 
     A frequent-items sketch replaces the count per route. It never undercounts a route that it

@@ -31,9 +31,11 @@ SETTINGS = {
 CONCURRENT_ACTIONS = 12
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Jobs also run on any session of your own."""
-    builder = SparkSession.builder.appName("kickstand").config(map={**SETTINGS, **settings})
+    builder = SparkSession.builder.appName("kickstand").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "6g",
+            # Lets the many sessions of the tests share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

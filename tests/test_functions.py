@@ -35,8 +35,9 @@ def test_ratio_rounds_the_exact_quotient_once(spark):
     pairs = [(Decimal(rng.randint(-9999, 9999)) / 100, rng.randint(1, 40)) for _ in range(500)]
     pairs += [(Decimal("0.03"), 2), (Decimal("-0.03"), 2), (Decimal("0.03"), -2)]
     pairs += [(Decimal(10**15), 2 * 10**17 + 1), (Decimal("100.00"), 20001)]
+    pairs += [(Decimal("99999999999999999999.99"), 7)]
     frame = literal_rows(spark, pairs, "a decimal(22,2), b bigint")
-    found = rows(frame.select(ratio(F.col("a"), F.col("b"), digits=12)))
+    found = rows(frame.select(ratio(F.col("a"), F.col("b"), digits=22)))
     assert found == [(to_cents(Fraction(a) / b),) for a, b in pairs]
 
 
