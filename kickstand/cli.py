@@ -61,8 +61,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list(arguments: argparse.Namespace) -> None:
     """List the jobs."""
-    for name in jobs.__all__:
-        print(f"{name:31}{inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(getattr(jobs, name)).splitlines()[0] for name in jobs.__all__}
+    print("\n".join(f"{name:31}{purpose}" for name, purpose in purposes.items()))
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -21,6 +21,9 @@ HLL_LOG_REGISTERS = 14
 QUANTILE_ACCURACY = 1000
 TICKET_PERCENTILES = (50, 90, 99)
 
+# Route sketches are merged in two steps, so that no task receives one from every scan task.
+SKETCH_MERGERS = 512
+
 
 def approx_distinct_customers(
     spark: SparkSession, source: Source, out_dir: str | None = None
@@ -86,11 +89,19 @@ def approx_frequent_routes(spark: SparkSession, source: Source, one_in: int = 10
     # The sketch overcounts by at most 3.5 times the bookings over the routes that it tracks.
     tracked = math.ceil(3.5 * 2 * one_in)
     route = "concat_ws('>', branch_pickup_id, branch_return_id)"
-    return (
+    sketches = (
         open_tables(spark, source)["fact_rental"]
-        .selectExpr(
-            f"approx_top_k({route}, {2 * one_in}, {tracked}) AS routes", "count(*) AS all_bookings"
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate({route}, {tracked}) AS sketch"),
+            F.count("*").alias("bookings"),
         )
+    )
+    routes = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})"
+    # Without a group, an empty partition would yield an empty sketch, which Spark can't combine.
+    return (
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(routes).alias("routes"), F.sum("bookings").alias("all_bookings"))
         .selectExpr("inline(routes) AS (route, approx_bookings)", "all_bookings")
         .where(f"approx_bookings * {one_in} >= all_bookings")
         .selectExpr(

@@ -13,13 +13,14 @@ def publish_revision(
 ) -> None:
     """Publish ``revised`` tables as the version after the one that they were made from.
 
-    A new store first gets the source's tables as version 1, by pointing at their files where
-    they have any. The store is then a whole warehouse: later jobs can take it as their source,
-    and ``Store.restore`` undoes the change.
+    A store that lacks them first gets the source's tables as a version of their own, by pointing
+    at their files where they have any. The store is then a whole warehouse: later jobs can take
+    it as their source, and ``Store.restore`` undoes the change.
     """
-    if store.version().number == 0:
-        original = {name: before.stored(name) for name in before if before.stored(name)}
-        for name in revised.keys() & before.keys() - original.keys():
-            original[name] = store.stage(name, before[name])
-        store.publish(original)
+    held = store.version().tables
+    lacking = {name: before.stored(name) for name in before if name not in held}
+    if first_revised := lacking.keys() & revised.keys():
+        for name in first_revised:
+            lacking[name] = lacking[name] or store.stage(name, before[name])
+        store.publish({name: files for name, files in lacking.items() if files})
     store.publish(revised, **notes)

@@ -2,7 +2,8 @@
 
 Deliveries are handled as *lines*, rows of ``delivery_id``, ``table_name`` and ``line_text``,
 whether they come from files or from the ``csv_lines`` table. No row spans lines, so files of any
-size split freely over tasks.
+size split freely over tasks. Each table is read by a scan of its own, whose filter on the table's
+name skips the folders or row groups of the others.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 Each job takes in the files that have arrived in ``rental_changes.parquet`` since its last run into
 the same ``out_dir``, and returns its stored result. Given a ``trigger`` interval, it keeps running.
 
-Changes come up to weeks late and none may be dropped, so there are no watermarks. The price is
-state that grows with the log, which is why it is kept in RocksDB rather than on the heap.
+Changes come up to weeks late and none may be dropped, so no watermark is set on when they happened.
+The price is state that grows with the log, which is why it is kept in RocksDB rather than on the
+heap. Most of it is the ids of past changes, which ``forget_after`` lets expire.
 """

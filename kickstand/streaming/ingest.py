@@ -10,13 +10,17 @@ from kickstand.sources.files import scratch_copy
 from kickstand.sources.store import Store, Stored
 from kickstand.sources.tables import Source, open_tables
 from kickstand.streaming.live_table import LiveTable
-from kickstand.streaming.runner import read_changes, run
+from kickstand.streaming.runner import once_each, read_changes, run
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def stream_change_ingest(
-    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    trigger: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Store each change once: in ``accepted_changes``, or with reasons in ``quarantined_changes``.
 
@@ -24,7 +28,7 @@ def stream_change_ingest(
     late. Every batch is checked against the dimensions as they are at that moment.
     """
     store = Store(spark, out_dir)
-    changes = read_changes(spark, source).dropDuplicates(["change_id"])
+    changes = once_each(read_changes(spark, source), forget_after)
     types = dict(changes.dtypes)
     accepted = LiveTable(store, "accepted_changes", types)
     quarantined = LiveTable(store, "quarantined_changes", types | {"broken_rules": "array<string>"})

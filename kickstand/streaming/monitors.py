@@ -26,7 +26,11 @@ def _keep_current(
 
 
 def stream_booking_state(
-    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    trigger: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep ``booking_state``: each changed booking's status and total as of its latest change.
 
@@ -34,11 +38,10 @@ def stream_booking_state(
     a newer one nor revives a deleted booking. Deleted bookings stay in the stored table, marked
     ``is_deleted``, and are not returned.
     """
-    latest = F.max(F.struct(*CHANGE_ORDER, "op", "status", "total_amount"))
+    details = [*CHANGE_ORDER, "op", "status", "total_amount"]
+    latest = F.max(F.struct(*details))
     state = (
-        once_each(
-            read_changes(spark, source), "rental_id", "changed_at", "op", "status", "total_amount"
-        )
+        once_each(read_changes(spark, source).select("rental_id", *details), forget_after)
         .groupBy("rental_id")
         .agg(latest.alias("latest"), F.count("*").alias("changes"))
         .selectExpr(
@@ -56,16 +59,20 @@ def stream_booking_state(
 
 
 def stream_channel_revenue(
-    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    trigger: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep ``channel_revenue``: new bookings and their revenue per day and channel.
 
     A late insert corrects the day on which it happened.
     """
     inserts = read_changes(spark, source).where("op = 'insert'")
-    inserts = once_each(inserts, "changed_at", "channel_id", "total_amount")
+    inserts = inserts.select("change_id", "changed_at", "channel_id", "total_amount")
     daily = (
-        with_channel(inserts, open_tables(spark, source))
+        with_channel(once_each(inserts, forget_after), open_tables(spark, source))
         .groupBy(F.col("changed_at").cast("date").alias("change_date"), "channel_name")
         .agg(F.count("*").alias("inserts"), money_total("total_amount").alias("revenue_gross_eur"))
     )

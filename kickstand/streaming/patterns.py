@@ -23,16 +23,23 @@ SESSION_TYPES = {
 
 
 def stream_quick_cancellations(
-    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    trigger: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Append to ``quick_cancellations`` each new booking and a cancellation within 24 hours of it.
 
     Either of the two may arrive first.
     """
     changes = read_changes(spark, source)
-    inserts = changes.where("op = 'insert'")
+    change = ["change_id", "rental_id", "changed_at"]
+    inserts = changes.where("op = 'insert'").select(*change, "channel_id", "total_amount")
+    cancellations = changes.where("op = 'update' AND status = 'cancelled'").select(*change)
+
     # The day is part of the join key, so changes of one booking meet only if they are close.
-    booked = once_each(inserts, "rental_id", "changed_at", "channel_id", "total_amount").selectExpr(
+    booked = once_each(inserts, forget_after).selectExpr(
         "change_id AS insert_change_id",
         "rental_id",
         "changed_at AS booked_at",
@@ -40,8 +47,7 @@ def stream_quick_cancellations(
         "total_amount",
         "date(changed_at) AS booking_day",
     )
-    cancellations = changes.where("op = 'update' AND status = 'cancelled'")
-    cancelled = once_each(cancellations, "rental_id", "changed_at").selectExpr(
+    cancelled = once_each(cancellations, forget_after).selectExpr(
         "change_id AS cancel_change_id",
         "rental_id",
         "changed_at AS cancelled_at",
@@ -66,7 +72,11 @@ def stream_quick_cancellations(
 
 
 def stream_booking_sessions(
-    spark: SparkSession, source: Source, out_dir: str | None = None, trigger: str | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    trigger: str | None = None,
+    forget_after: str | None = None,
 ) -> DataFrame:
     """Keep ``booking_sessions``: each customer's bursts of new bookings, open ones included.
 
@@ -82,8 +92,8 @@ def stream_booking_sessions(
             return sessions.stage(_merge_close(bursts.unionByName(affected)))
 
     inserts = read_changes(spark, source).where("op = 'insert' AND customer_id IS NOT NULL")
-    inserts = once_each(inserts, "customer_id", "changed_at", "total_amount")
-    run(inserts, sessions, trigger, stage_batch)
+    inserts = inserts.select("change_id", "customer_id", "changed_at", "total_amount")
+    run(once_each(inserts, forget_after), sessions, trigger, stage_batch)
     return sessions.read()
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kickstand.schema import ddl
 from kickstand.sources.store import Stored
@@ -40,9 +41,20 @@ def read_changes(spark: SparkSession, source: Source) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(f"{folder}/{{{name}}}")
 
 
-def once_each(changes: DataFrame, *columns: str) -> DataFrame:
-    """Drop redeliveries, keeping ``change_id`` and ``columns``. Filter first: state is per id."""
-    return changes.select("change_id", *columns).dropDuplicates(["change_id"])
+def once_each(changes: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """Drop redeliveries. Filter and narrow the changes first: every id is shuffled and remembered.
+
+    ``forget_after``, such as "45 days", bounds that memory if no redelivery comes later than
+    that. It counts from when a change was first read, so a change is never dropped for its age.
+    """
+    if not forget_after:
+        return changes.dropDuplicates(["change_id"])
+    return (
+        changes.withColumn("read_at", F.current_timestamp())
+        .withWatermark("read_at", forget_after)
+        .dropDuplicatesWithinWatermark(["change_id"])
+        .drop("read_at")
+    )
 
 
 def run(

@@ -5,12 +5,14 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kickstand import Store, jobs
 from kickstand.operators.frames import literal_rows
+from kickstand.schema import RAW_INPUTS, ddl
 from kickstand.streaming import live_table
 from tests.awkward import awkward_tables
 from tests.building import NOON, change, write_source, write_table
@@ -45,6 +47,19 @@ def test_batches_and_crashes_lose_and_repeat_nothing(spark, tmp_path, out_dir, m
     assert {table.batches for table in Store(spark, out_dir).version().tables.values()} == {3}
 
 
+@pytest.mark.parametrize("name", ["stream_booking_state", "stream_quick_cancellations"])
+def test_expiring_ids_drops_no_old_change_of_a_stream_of_your_own(spark, tmp_path, out_dir, name):
+    a_year = 365 * 24 * 60
+    log = [change(1, "update", 7, 5, status="cancelled"), change(2, "insert", 8, a_year)]
+    source = write_source(tmp_path, rental_changes=log)
+    stream = spark.readStream.schema(ddl(RAW_INPUTS["rental_changes"]))
+    tables = {"rental_changes": stream.parquet(f"{source}/rental_changes.parquet")}
+    job = partial(getattr(jobs, name), spark, tables, out_dir, forget_after="1 day")
+    job()
+    write_table(tmp_path, "rental_changes", [*log, change(3, "insert", 7)])
+    assert_matches_sql(job().toArrow(), name, source)
+
+
 def test_streams_share_a_folder_but_notice_a_rollback(spark, tmp_path, out_dir):
     source = write_source(tmp_path, rental_changes=[change(1, "insert", 7)])
     assert jobs.stream_booking_state(spark, source, out_dir).count() == 1
