@@ -11,7 +11,10 @@ are split over tasks like any others.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,19 +62,18 @@ def connected_components(
 def _merge_within_tasks(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """One ``(node, root)`` row per task and node; nodes connected in the task share a root."""
 
-    def merge(batches):
-        # Self-contained, so that executors need numpy and Arrow but not this package.
-        import numpy as np
-        import pyarrow as pa
-
+    # Nested, so that it is sent to the executors whole and they needn't have this package.
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
+        # Number the nodes in the order of their hashes; the lowest number becomes the root.
         a, b, a_rank, b_rank = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
         ids, first, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
         by_rank = np.argsort(np.append(a_rank, b_rank)[first])
         ids, ends = ids[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
 
+        # Hang each root under its lowest neighbour and flatten, until no link joins two roots.
         root = np.arange(len(ids))
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

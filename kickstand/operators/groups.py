@@ -22,8 +22,8 @@ def sharing(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """The rows whose non-null ``keys`` occur more than once.
 
     Adds ``group_size`` and ``first_id``, the lowest ``row_id`` of the group. Rows meet their
-    group's totals under a salt, which spreads a huge group over many tasks. The totals are
-    copied only to the salts that the group uses, so small groups cost nothing extra.
+    group's totals under a salt, which spreads a huge group over 64 tasks that adaptive execution
+    can split further. Totals are copied only to the salts that their group uses.
     """
     salted = rows.withColumn("_salt", F.expr(f"CAST(pmod(xxhash64({row_id}), {_SALTS}) AS int)"))
     totals = (

@@ -30,7 +30,7 @@ def quarantine_load(spark: SparkSession, source: Source, out_dir: str | None = N
     with a different row; *orphaned*, referring to a row that wasn't loaded; else *loaded*.
 
     Stores nine tables per delivery, which ``loaded_star`` opens, and all other lines as
-    ``quarantine``.
+    ``quarantine``. They replace all that ``out_dir`` held before.
     """
     store = Store(spark, out_dir)
     lines = open_tables(spark, source)["csv_lines"]

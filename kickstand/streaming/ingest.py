@@ -10,7 +10,8 @@ from kickstand.sources.files import scratch_copy
 from kickstand.sources.store import Store, Stored
 from kickstand.sources.tables import Source, open_tables
 from kickstand.streaming.live_table import LiveTable
-from kickstand.streaming.runner import once_each, read_changes, run
+from kickstand.streaming.repeats import once_each
+from kickstand.streaming.runner import read_changes, run
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 

@@ -14,7 +14,8 @@ from kickstand.operators.dimensions import with_channel
 from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, open_tables
 from kickstand.streaming.live_table import LiveTable
-from kickstand.streaming.runner import once_each, read_changes, run
+from kickstand.streaming.repeats import once_each
+from kickstand.streaming.runner import read_changes, run
 
 
 def _keep_current(
@@ -95,7 +96,8 @@ def stream_maintenance_alerts(
     )
     # A stream can't count distinct values, so each booking is let through once to be counted.
     # The earliest report is unaffected by redeliveries and needs no such state.
-    bookings = reports.select("motorcycle_id", "rental_id").dropDuplicates()
+    booking = ["motorcycle_id", "rental_id"]
+    bookings = once_each(reports.select(booking), ids=booking)
     plates = open_tables(spark, source)["dim_motorcycle"].select("motorcycle_id", "plate")
     alerts = (
         reports.drop("rental_id")

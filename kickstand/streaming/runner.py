@@ -6,9 +6,9 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kickstand.schema import ddl
+from kickstand.sources.files import Files
 from kickstand.sources.store import Stored
 from kickstand.sources.tables import Source, open_tables
 from kickstand.streaming.live_table import LiveTable
@@ -41,22 +41,6 @@ def read_changes(spark: SparkSession, source: Source) -> DataFrame:
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(f"{folder}/{{{name}}}")
 
 
-def once_each(changes: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Drop redeliveries. Filter and narrow the changes first: every id is shuffled and remembered.
-
-    ``forget_after``, such as "45 days", bounds that memory if no redelivery comes later than
-    that. It counts from when a change was first read, so a change is never dropped for its age.
-    """
-    if not forget_after:
-        return changes.dropDuplicates(["change_id"])
-    return (
-        changes.withColumn("read_at", F.current_timestamp())
-        .withWatermark("read_at", forget_after)
-        .dropDuplicatesWithinWatermark(["change_id"])
-        .drop("read_at")
-    )
-
-
 def run(
     stream: DataFrame,
     table: LiveTable,
@@ -71,6 +55,9 @@ def run(
     stop, that count shows whether it has already taken effect.
     """
     store = table.store
+    checkpoint = f"{store.root}/_checkpoints/{table.name}"
+    if table.published().batches and not Files(store.spark, checkpoint).exists(checkpoint):
+        raise RuntimeError(f"{table.name} can't be continued without its stream's checkpoint.")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         expected = table.published().batches
@@ -83,7 +70,7 @@ def run(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
-    writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{table.name}")
+    writer = writer.option("checkpointLocation", checkpoint)
     pace = {"processingTime": trigger} if trigger else {"availableNow": True}
     # Every state partition is a database to open and commit, so the default is one per core.
     partitions = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}

@@ -13,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 from kickstand import Store, jobs
 from kickstand.operators.frames import literal_rows
 from kickstand.schema import RAW_INPUTS, ddl
+from kickstand.sources.store import Stored
 from kickstand.streaming import live_table
+from kickstand.streaming.repeats import thin_out
 from tests.awkward import awkward_tables
 from tests.building import NOON, change, write_source, write_table
 from tests.comparing import assert_matches_sql, rows
@@ -60,6 +62,19 @@ def test_expiring_ids_drops_no_old_change_of_a_stream_of_your_own(spark, tmp_pat
     assert_matches_sql(job().toArrow(), name, source)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_is_shuffled(spark):
+    flood = spark.range(0, 90_000, numPartitions=3).selectExpr("IF(id % 3 = 0, 0, id) AS change_id")
+    thinned = thin_out(flood, ["change_id"])
+    copies, rest = thinned.selectExpr("count_if(change_id = 0)", "count_if(change_id > 0)").first()
+    assert 1 <= copies < 20 and rest == 60_000
+
+
+def test_a_stream_refuses_to_continue_a_table_without_its_checkpoint(spark, tmp_path, out_dir):
+    Store(spark, out_dir).publish({"booking_state": Stored([], {"n": "int"}, batches=1)})
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        jobs.stream_booking_state(spark, write_source(tmp_path), out_dir)
+
+
 def test_streams_share_a_folder_but_notice_a_rollback(spark, tmp_path, out_dir):
     source = write_source(tmp_path, rental_changes=[change(1, "insert", 7)])
     assert jobs.stream_booking_state(spark, source, out_dir).count() == 1
