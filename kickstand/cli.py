@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from kickstand import jobs
-from kickstand.operators.edits import RuleViolation
+from kickstand.operators.audit import RuleViolation
 from kickstand.plans.loading.reload import load_export
 from kickstand.plans.reports import catalog, metastore
 from kickstand.session import build_session

@@ -30,6 +30,17 @@ _IS_BREACH = f"""CASE kind
 END"""
 
 
+class RuleViolation(ValueError):
+    """Rows were refused because they break declared rules."""
+
+
+def refuse_breaches(findings: DataFrame) -> None:
+    """Raise ``RuleViolation`` if an audit found anything, naming each rule and its count."""
+    breaches = findings.where("violations > 0").collect()
+    if named := sorted(f"{r.table_name} {r.kind}:{r.rule} ({r.violations})" for r in breaches):
+        raise RuleViolation("\n  ".join(["Refused, because rows break these rules:", *named]))
+
+
 def audit(
     tables: Mapping[str, DataFrame], rules: Sequence[Rule] = RULES, scopes: DataFrame | None = None
 ) -> DataFrame:

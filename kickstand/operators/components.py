@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from kickstand.operators.groups import sharing
 from kickstand.session import checkpointed
 
+# A task holds at most this many links, and idle cores take over shares down to the second size.
 LINKS_PER_TASK = 500_000
+LINKS_WORTH_A_TASK = 20_000
 
 
 def connected_components(
@@ -35,10 +37,12 @@ def connected_components(
     # A node has at most one row per task, which bounds this window.
     by_root = Window.partitionBy("node").orderBy("root")
     marks = {"survivor": F.first("root").over(by_root), "sighting": F.row_number().over(by_root)}
+    cores = links.sparkSession.sparkContext.defaultParallelism
     merges = []
     while remaining := links.count():
-        seen = _merge_within_tasks(links, math.ceil(remaining / links_per_task), seed=len(merges))
-        seen = checkpointed(seen.withColumns(marks))
+        worthwhile = min(cores, remaining // LINKS_WORTH_A_TASK)
+        tasks = max(worthwhile, math.ceil(remaining / links_per_task))
+        seen = checkpointed(_merge_within_tasks(links, tasks, seed=len(merges)).withColumns(marks))
         merges.append(seen.where("sighting = 1").select("node", "root"))
         ties = seen.where("root <> survivor").selectExpr("root AS a", "survivor AS b")
         links = checkpointed(ties.distinct())

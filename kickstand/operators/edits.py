@@ -7,15 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.audit import audit
+from kickstand.operators.audit import audit, refuse_breaches
 from kickstand.schema import TIME_OF_ENTRY, Table
 from kickstand.sources.tables import Tables
 
 
-class RuleViolation(ValueError):
-    """Rows were refused because they break declared rules."""
-
-
 def update_matching(rows: DataFrame, keys: DataFrame, **values: Column) -> DataFrame:
     """Set ``values`` in the rows that agree with some row of ``keys`` in its columns."""
     matches = keys.distinct().withColumn("_matched", F.lit(True))
@@ -66,8 +62,5 @@ def insert(tables: Tables, table: Table, rows: DataFrame) -> Tables:
     """The tables with ``rows`` added to one, all or nothing: a broken rule raises an error."""
     grown = tables[table.name].unionByName(with_defaults(rows, table))
     changed = tables.replace(**{table.name: grown})
-    breaches = audit(changed, table.rules).where("violations > 0").collect()
-    if breaches:
-        labels = sorted(f"{row.kind}:{row.rule}" for row in breaches)
-        raise RuleViolation(f"{table.name} would break {', '.join(labels)}")
+    refuse_breaches(audit(changed, table.rules))
     return changed

@@ -56,6 +56,18 @@ ENRICHED_COLUMNS = [
     "has_incident",
 ]
 
+# The largest dimensions come first, so that rows are still narrow if they have to be shuffled.
+_ENRICHED_JOINS = [
+    dimensions.with_customer,
+    dimensions.with_motorcycle,
+    lambda rows, tables: dimensions.with_branch(rows, tables, "return"),
+    dimensions.with_pickup_province,
+    dimensions.with_channel,
+    dimensions.with_payment_method,
+    lambda rows, tables: dimensions.with_dates(rows, tables, "booking", "pickup", "return"),
+    dimensions.with_promo_code,
+]
+
 SUMMARY_KEY = ["pickup_autonomous_community", "pickup_province", "booking_month"]
 SUMMARY_COUNTS = [
     "total_bookings",
@@ -67,23 +79,24 @@ SUMMARY_COUNTS = [
 SUMMARY_AMOUNTS = ["revenue_gross_eur", "revenue_net_before_tax_eur"]
 
 
-def rental_enriched(spark: SparkSession, source: Source) -> DataFrame:
+def rental_enriched(
+    spark: SparkSession, source: Source, columns: Sequence[str] | None = None
+) -> DataFrame:
     """The wide view: each booking with its customer, motorcycle, places, sale, dates and risk.
 
-    A booking is left out if any key other than its promotion matches no dimension row.
+    A booking is left out if any key other than its promotion matches no dimension row. Naming
+    the ``columns`` skips the joins that add none of them, which Spark would otherwise still make.
+    In a warehouse that keeps its foreign keys, the rows are the same.
     """
     tables = open_tables(spark, source)
-    # The largest dimensions come first, so that rows are still narrow if they have to shuffle.
-    rows = dimensions.with_customer(tables["fact_rental"], tables)
-    rows = dimensions.with_motorcycle(rows, tables)
-    rows = dimensions.with_branch(rows, tables, "return")
-    rows = dimensions.with_pickup_province(rows, tables)
-    rows = dimensions.with_channel(rows, tables)
-    rows = dimensions.with_payment_method(rows, tables)
-    rows = dimensions.with_dates(rows, tables, "booking", "pickup", "return")
-    rows = dimensions.with_promo_code(rows, tables)
+    rows = tables["fact_rental"]
+    for attach in _ENRICHED_JOINS:
+        joined = attach(rows, tables)
+        if not columns or set(columns) & (set(joined.columns) - set(rows.columns)):
+            rows = joined
     derived = {"net_before_tax": measures.net_before_tax(), "has_incident": measures.has_incident()}
-    return rows.withColumns(derived).selectExpr(*ENRICHED_COLUMNS)
+    by_name = {expression.split()[-1]: expression for expression in ENRICHED_COLUMNS}
+    return rows.withColumns(derived).selectExpr(*[by_name[name] for name in columns or by_name])
 
 
 def enriched_preview(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kickstand.operators.audit import audit
-from kickstand.operators.edits import RuleViolation
+from kickstand.operators.audit import audit, refuse_breaches
+from kickstand.operators.edits import with_defaults
 from kickstand.plans.loading.staging import StagedTable, lines_set_aside, stage_lines
 from kickstand.schema import STAR, Kind
 from kickstand.session import concurrently
@@ -51,6 +51,7 @@ def stage_and_audit(store: Store, lines: DataFrame, ids: Sequence[int]) -> Offer
         parsed = deliveries.parse_lines(lines, STAR[name])
         return stage_lines(store, STAR[name], parsed, kept=F.isnull("reason"))
 
+    # The fact takes longest, so it starts first.
     staged = concurrently(spark, stage, reversed(STAR))
     rejects = lines_set_aside(staged.values(), deliveries.REJECT_COLUMNS)
 
@@ -110,7 +111,21 @@ def load_export(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
     offer = stage_and_audit(store, deliveries.read_export(spark, csv_dir, delivery), [delivery])
     if not offer.faultless:
         store.publish(offer.reasons())
-        breaches = offer.findings.read(spark).where("violations > 0").collect()
-        summary = sorted(f"{r.table_name} {r.kind}:{r.rule} ({r.violations})" for r in breaches)
-        raise RuleViolation(f"The export was refused: {', '.join(summary)}")
+        refuse_breaches(offer.findings.read(spark))
     return Tables(spark, store.publish({**offer.star(delivery), **offer.reasons()}).tables)
+
+
+def load_tables(spark: SparkSession, source: Source, out_dir: str | None = None) -> Tables:
+    """Replace the stored tables from nine typed ones, or raise an error.
+
+    Omitted columns take their defaults. The source may be the store itself with some tables
+    changed, which is how a trial is kept.
+    """
+    tables, store = open_tables(spark, source), Store(spark, out_dir)
+
+    def stage(name: str) -> Stored:
+        return store.stage(name, with_defaults(tables[name], STAR[name]))
+
+    staged = concurrently(spark, stage, STAR)
+    refuse_breaches(audit(Tables(spark, staged)))
+    return Tables(spark, store.publish(staged).tables)

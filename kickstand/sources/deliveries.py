@@ -25,14 +25,16 @@ REJECT_COLUMNS = ["delivery_id", "table_name", "reason", "column_name", "line_te
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_export(spark: SparkSession, folder: str, delivery_id: int = 1) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A table's CSV file, or folder of files, in its declared types. An unreadable line raises."""
+    fault = "concat_ws(' ', 'Unreadable line, at fault:', reason, column_name, 'in', line_text)"
+    parsed = parse_lines(_file_lines(spark, path, table.name, delivery_id=1), table)
+    return parsed.where(f"assert_true(reason IS NULL, {fault}) IS NULL").select(table.columns)
+
+
+def read_export(spark: SparkSession, folder: str, delivery_id: int) -> DataFrame:
     """The lines of one delivery that lies in a folder as nine ``<table>.csv`` files."""
-    return union_all(
-        spark.read.text(f"{folder}/{name}.csv").selectExpr(
-            f"{delivery_id:d}L AS delivery_id", f"'{name}' AS table_name", "value AS line_text"
-        )
-        for name in STAR
-    )
+    return union_all(_file_lines(spark, f"{folder}/{name}.csv", name, delivery_id) for name in STAR)
 
 
 def land(lines: DataFrame, folder: str, tables: Iterable[str] = STAR) -> DataFrame:
@@ -106,6 +108,12 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _file_lines(spark: SparkSession, path: str, name: str, delivery_id: int) -> DataFrame:
+    return spark.read.text(path).selectExpr(
+        f"{delivery_id:d}L AS delivery_id", f"'{name}' AS table_name", "value AS line_text"
+    )
+
+
 def _is_data_line(table: Table) -> str:
     """Null and empty lines are skipped, and so are headers, wherever they stand."""
     return f"table_name = '{table.name}' AND line_text NOT IN ('', '{','.join(table.columns)}')"

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from kickstand import Store, jobs, open_tables
-from kickstand.operators.edits import RuleViolation
+from kickstand.operators.audit import RuleViolation
 from kickstand.plans.loading import reload
 from kickstand.plans.loading.quarantine import loaded_star
 from kickstand.schema import RULES, STAR
+from kickstand.sources.deliveries import read_csv
 from tests.building import booking, csv_lines, province, star, write_export, write_source
 from tests.comparing import rows
 
@@ -30,6 +32,28 @@ def test_one_bad_row_refuses_an_export_and_keeps_the_old_tables(spark, tmp_path,
     assert sorted(rows(open_tables(spark, out_dir)["fact_rental"], "rental_id")) == [(1,), (2,)]
 
 
+def test_a_single_file_is_read_strictly(spark, tmp_path):
+    def read(promo_id: str) -> list[tuple]:
+        folder = write_export(tmp_path / promo_id, {"fact_rental": [booking(1, promo_id=promo_id)]})
+        return rows(read_csv(spark, f"{folder}/fact_rental.csv", STAR["fact_rental"]))
+
+    assert read("2.0") == [tuple(booking(1, promo_id=2).values())]
+    with pytest.raises(PySparkException, match="value promo_id in 1,B1,"):
+        read("2.5")
+
+
+def test_a_changed_warehouse_is_stored_only_if_it_keeps_the_rules(spark, tmp_path, out_dir):
+    tables = open_tables(spark, write_source(tmp_path))
+    changed = tables.replace(fact_rental=tables["fact_rental"].drop("deposit_status"))
+    stored = reload.load_tables(spark, changed, out_dir)
+    assert rows(stored["fact_rental"], "deposit_status") == [("held",), ("held",)]
+
+    orphaning = stored.replace(dim_promo=stored["dim_promo"].where("promo_id = 1"))
+    with pytest.raises(RuleViolation, match=r"fact_rental foreign_key:promo_id \(1\)"):
+        reload.load_tables(spark, orphaning, out_dir)
+    assert open_tables(spark, out_dir)["dim_promo"].count() == 2
+
+
 def test_typed_load_sets_unreadable_lines_aside(spark, tmp_path, out_dir):
     lines = [booking(n, promo_id=text) for n, text in enumerate(["", "2.0", "2.5"])] + ["1,2", '"']
     source = write_source(tmp_path, csv_lines=csv_lines({1: {"fact_rental": lines}}))

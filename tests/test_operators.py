@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kickstand import open_tables
 from kickstand.operators import edits, ordered
+from kickstand.operators.audit import RuleViolation
 from kickstand.operators.components import connected_components
 from kickstand.operators.frames import literal_rows
 from kickstand.operators.groups import digest, latest, sharing
@@ -140,5 +141,5 @@ def test_insert_is_all_or_nothing(spark, tmp_path):
 
     grown = edits.insert(tables, PROMO, from_rows(spark, PROMO, columns, [sound]))
     assert (grown["dim_promo"].count(), tables["dim_promo"].count()) == (3, 2)
-    with pytest.raises(edits.RuleViolation, match="range:discount_value, unique:code"):
+    with pytest.raises(RuleViolation, match="(?s)range:discount_value.*unique:code"):
         edits.insert(tables, PROMO, from_rows(spark, PROMO, columns, [sound, unsound]))

@@ -61,6 +61,14 @@ def test_bookings_are_totalled_before_the_join_and_ranked_after_the_cut(as_if_hu
     assert "SinglePartition" not in plan
 
 
+def test_naming_columns_prunes_the_joins_of_the_wide_view(spark, sample):
+    columns = ["rental_id", "pickup_province", "net_before_tax", "customer_id"]
+    pruned = jobs.rental_enriched(spark, sample, columns)
+    assert plan_of(pruned).count("FileScan") == 3
+    whole = jobs.rental_enriched(spark, sample).select(columns)
+    assert sorted(pruned.collect()) == sorted(whole.collect())
+
+
 def test_all_rules_are_audited_in_one_scan_of_each_table(as_if_huge, sample):
     plan = plan_of(jobs.warehouse_audit(as_if_huge, sample))
     assert plan.count("FileScan") == 9 and "SortMergeJoin" not in plan
