@@ -20,22 +20,31 @@ def warehouse_run(spark: SparkSession, source: Source, out_dir: str | None = Non
     """Load the newest faultless CSV delivery, write the 24 analyses and return the final report.
 
     The nine tables are published together, and later the analyses. A stage that fails raises its
-    error and publishes nothing; running again completes the work. If no delivery is faultless,
-    the stored tables stay as they are, which in a new ``out_dir`` is empty. Afterwards the
-    session has the loaded tables, views and function defined for SQL.
+    error and publishes nothing. Running again resumes after a finished load, unless deliveries
+    have come since. If no delivery is faultless, the stored tables stay as they are, which in a
+    new ``out_dir`` is empty. Afterwards the session has the loaded warehouse defined for SQL.
     """
     store = Store(spark, out_dir)
-    loaded = _stage_newest_faultless(open_tables(spark, source)["csv_lines"], store)
-    version = store.publish({**empty_star(), **store.version().tables, **loaded})
+    lines = open_tables(spark, source)["csv_lines"]
+    ids = deliveries.delivery_ids(lines)
+
+    # Only a run that stopped between its load and its analyses leaves this as the latest note.
+    half_way = {"loaded_best_of_deliveries": " ".join(map(str, ids))}
+    version = store.version()
+    if version.notes != half_way:
+        loaded = _stage_newest_faultless(store, lines, newest_first=ids[::-1])
+        version = store.publish({**empty_star(), **version.tables, **loaded}, **half_way)
+
     tables = Tables(spark, version.tables)
     catalog.define(spark, tables)
     report = write_analyses(tables, store)[FINAL_REPORT].read(spark)
     return report.orderBy("line_no").drop("line_no")
 
 
-def _stage_newest_faultless(lines: DataFrame, store: Store) -> dict[str, Stored]:
+def _stage_newest_faultless(
+    store: Store, lines: DataFrame, newest_first: list[int]
+) -> dict[str, Stored]:
     """That delivery's tables, if there is one, and the findings on all that were judged."""
-    newest_first = deliveries.delivery_ids(lines)[::-1]
     reasons: dict[str, Stored] = {}
     for start in range(0, len(newest_first), DELIVERIES_PER_PASS):
         ids = newest_first[start : start + DELIVERIES_PER_PASS]

@@ -77,8 +77,10 @@ def test_a_failed_stage_publishes_nothing_and_a_restart_finishes(
         patch.setitem(exploration.ANALYSES, "table_row_counts", fail)
         jobs.warehouse_run(spark, source, out_dir)
     assert not store.version().tables.keys() & exploration.ANALYSES.keys()
+    loaded_files = store.version().tables["fact_rental"]
 
     assert rows(jobs.warehouse_run(spark, source, out_dir), "total_bookings") == [(2,)]
+    assert store.version().tables["fact_rental"] == loaded_files
     assert store.version().tables.keys() >= {*STAR, *exploration.ANALYSES}
     assert store.read("fact_rental").count() == store.read("gross_vs_net_revenue").count() == 2
 
