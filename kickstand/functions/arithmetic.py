@@ -13,7 +13,7 @@ MONEY_TOTAL = "decimal(22,2)"
 def ratio(dividend: Column, divisor: Column, digits: int, places: int = 2) -> Column:
     """The quotient as ``decimal(digits, places)``; null when the divisor is zero or null.
 
-    Spark's ``avg`` and ``/`` round to a scale of their own first, which can push a value just
+    Spark's ``avg`` and ``/`` do some rounding of their own first, which can push a value just
     below a half over it. Truncating to one extra place cannot.
     """
     shift = 10 ** (places + 1)

@@ -11,6 +11,12 @@ from kickstand.functions.dates import month_of_key
 from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, open_tables
 
+# A customer's bookings are scattered over branches, so sorting alone can't find them.
+CUSTOMER_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#customer_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 def write_clustered(
     bookings: DataFrame, store: Store, order: Sequence[str] = ("branch_pickup_id", "customer_id")
@@ -27,7 +33,7 @@ def write_clustered(
         .repartitionByRange(*layout)
         .sortWithinPartitions(*layout)
     )
-    stored = store.stage("clustered_rentals", rows, partition_by=["booking_month"])
+    stored = store.stage("clustered_rentals", rows, ["booking_month"], **CUSTOMER_BLOOM_FILTER)
     store.publish({"clustered_rentals": stored})
     return stored.read(store.spark)
 

@@ -39,7 +39,8 @@ def _log_of(expression: str) -> str:
     return f"round(ln(1D + greatest({expression}, 0)), 1)"
 
 
-# Features by name, as SQL. Strings and booleans are categories, doubles are quantities.
+# Features by name, as SQL. Strings and booleans are categories, doubles are quantities. An unknown
+# motorcycle is taken for an ordinary scooter of 125 cc from 2020.
 LOSS_FEATURES = {
     "days_ahead": _log_of("datediff(pickup_date, booking_date)"),
     "channel": "string(channel_id)",

@@ -51,19 +51,16 @@ class Tables(Mapping[str, DataFrame]):
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Resolve a job's input.
 
-    A folder that a job has published to gives its current version. Any other folder holds one
-    ``<table>.parquet`` file or directory per table, which is read with the declared types.
+    A folder holds one ``<table>.parquet`` file or directory per table, which is read with the
+    declared types. Tables that jobs have published to the folder take precedence.
     """
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):
         return Tables(spark, source)
     store = Store(spark, source)
-    version = store.version()
-    if version.number:
-        return Tables(spark, version.tables)
     files = {
         name: Stored([f"{store.root}/{name}.parquet"], types)
         for name, types in DECLARED_TYPES.items()
     }
-    return Tables(spark, files)
+    return Tables(spark, files | store.version().tables)

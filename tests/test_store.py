@@ -11,17 +11,25 @@ from pyspark.sql import functions as F
 from kickstand import Store, open_tables
 from kickstand.session import concurrently, shared_folder
 from kickstand.sources.files import Files
+from tests.building import write_source
 
 
 def test_staged_tables_stay_invisible_until_they_are_published_together(spark, out_dir):
     store = Store(spark, out_dir)
     store.save("a", spark.range(1))
     staged = {"a": store.stage("a", spark.range(2)), "b": store.stage("b", spark.range(3))}
-    assert {name: rows.count() for name, rows in open_tables(spark, out_dir).items()} == {"a": 1}
-
+    before = open_tables(spark, out_dir)
     store.publish(staged)
-    sizes = {name: rows.count() for name, rows in open_tables(spark, out_dir).items()}
-    assert sizes == {"a": 2, "b": 3}
+    after = open_tables(spark, out_dir)
+    assert before["a"].count() == 1 and "b" not in before
+    assert (after["a"].count(), after["b"].count()) == (2, 3)
+
+
+def test_publishing_into_a_folder_of_plain_tables_leaves_them_readable(spark, tmp_path):
+    source = write_source(tmp_path)
+    Store(spark, source).save("a", spark.range(1))
+    tables = open_tables(spark, source)
+    assert (tables["a"].count(), tables["fact_rental"].count()) == (1, 2)
 
 
 def test_a_write_that_fails_half_way_changes_nothing(spark, out_dir):
