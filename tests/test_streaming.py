@@ -75,6 +75,14 @@ def test_a_stream_refuses_to_continue_a_table_without_its_checkpoint(spark, tmp_
         jobs.stream_booking_state(spark, write_source(tmp_path), out_dir)
 
 
+def test_a_stream_leaves_the_settings_of_its_session_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    before = session.conf.getAll
+    jobs.stream_booking_state(session, write_source(tmp_path))
+    assert session.conf.getAll == before
+
+
 def test_streams_share_a_folder_but_notice_a_rollback(spark, tmp_path, out_dir):
     source = write_source(tmp_path, rental_changes=[change(1, "insert", 7)])
     assert jobs.stream_booking_state(spark, source, out_dir).count() == 1
