@@ -2,7 +2,7 @@
 
 A plain window sends all rows of a key to one task. Here the rows are first cut into evenly
 sized, consecutive *slices* of the sort order, so a large key spans many slices. Windows run
-within a key's part of a slice. A second, small window over one summary row per key and slice
+within a key's part of a slice. A second, small window over each slice's first and last key
 supplies what has to be carried across the cuts.
 
     history = in_order(bookings, ["customer_id"], ["booking_date", "rental_id"])
@@ -21,6 +21,7 @@ from kickstand.session import checkpointed
 
 SLICE = "_slice"
 POSITION = "_position"
+AT_EDGE = "_at_edge"
 
 
 @dataclass(frozen=True)
@@ -98,25 +99,36 @@ def following(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows marked with their slice and position. Made by ``in_order``."""
+    """Rows marked with their slice and position. Made by ``in_order``.
+
+    ``is_dealt`` says that Spark knows each slice to be one partition, as it does after a scan.
+    """
 
     marked: DataFrame
     keys: Sequence[str]
     slices: int
+    is_dealt: bool = False
 
     @property
     def rows(self) -> DataFrame:
         """The rows in order, a slice per partition, without another shuffle."""
-        return self.marked.sortWithinPartitions(SLICE, *self.keys, POSITION).drop(SLICE, POSITION)
+        return self.marked.sortWithinPartitions(*self._piece, POSITION).drop(
+            SLICE, AT_EDGE, POSITION
+        )
+
+    @property
+    def _piece(self) -> list[str]:
+        """A key's part of a slice. Naming the edge mark lets a filter on it pass under windows."""
+        return [SLICE, *self.keys, AT_EDGE]
 
     def where(self, condition: Column | str) -> Ordered:
         return replace(self, marked=self.marked.where(condition))
 
     def scan(self, **columns: Running) -> Ordered:
         """Add running ``columns``, which start anew for each key."""
-        piece = [SLICE, *self.keys]
-        rows_in_order = Window.partitionBy(*piece).orderBy(POSITION)
-        scanned = self.marked.repartitionById(self.slices, SLICE).withColumns(
+        rows_in_order = Window.partitionBy(*self._piece).orderBy(POSITION)
+        dealt = self.marked if self.is_dealt else self.marked.repartitionById(self.slices, SLICE)
+        scanned = dealt.withColumns(
             {name: running.within_slice(rows_in_order) for name, running in columns.items()}
         )
         if self.slices > 1:
@@ -124,9 +136,10 @@ class Ordered:
                 name: running.combine(F.col(name), F.col(f"_carried.{name}"))
                 for name, running in columns.items()
             }
-            carrying = scanned.join(F.broadcast(self._carried(columns)), piece, "left")
+            carried = F.broadcast(self._carried(columns))
+            carrying = scanned.join(carried, [SLICE, *self.keys], "left")
             scanned = carrying.withColumns(whole).select(scanned.columns)
-        return replace(self, marked=scanned)
+        return replace(self, marked=scanned, is_dealt=True)
 
     def _carried(self, columns: Mapping[str, Running]) -> DataFrame:
         """What a key's part of a slice takes over from its other parts.
@@ -135,16 +148,14 @@ class Ordered:
         rows per slice.
         """
         parts = Window.partitionBy(*self.keys).orderBy(SLICE)
-        neighbour = F.coalesce(F.lag(SLICE).over(parts), F.lead(SLICE).over(parts))
         carried = F.struct(
             *[running.across_slices(name, parts).alias(name) for name, running in columns.items()]
         )
         return (
-            self.marked.groupBy(SLICE, *self.keys)
+            self.marked.where(AT_EDGE)
+            .groupBy(SLICE, *self.keys)
             .agg(*[running.slice_summary.alias(name) for name, running in columns.items()])
-            .withColumns({"_carried": carried, "_is_cut": neighbour.isNotNull()})
-            .where("_is_cut")
-            .select(SLICE, *self.keys, "_carried")
+            .select(SLICE, *self.keys, carried.alias("_carried"))
         )
 
 
@@ -157,7 +168,20 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     marks = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
     marked = checkpointed(ranged.withColumns(marks))
-    return Ordered(marked, keys, max(marked.rdd.getNumPartitions(), 1))
+    slices = max(marked.rdd.getNumPartitions(), 1)
+    marked = _mark_edges(marked, keys) if slices > 1 else marked.withColumn(AT_EDGE, F.lit(False))
+    return Ordered(marked, keys, slices)
+
+
+def _mark_edges(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mark the rows of each slice's first and last key. One row per slice is broadcast."""
+    key = F.xxhash64(SLICE, *keys)
+    edges = marked.groupBy(SLICE).agg(
+        F.array(F.min_by(key, POSITION), F.max_by(key, POSITION)).alias("_edges")
+    )
+    return marked.join(F.broadcast(edges), SLICE).select(
+        *marked.columns, F.array_contains("_edges", key).alias(AT_EDGE)
+    )
 
 
 def top(rows: DataFrame, n: int, order: Sequence[Column | str], rank: str) -> DataFrame:
