@@ -33,6 +33,19 @@ def connected_components(
 
     Returns ``node``, ``component`` (its lowest node) and ``component_size``.
     """
+    return (
+        nodes.toDF("node")
+        .join(sharing(component_roots(links, links_per_task), ["root"], "node"), "node", "left")
+        .selectExpr(
+            "node",
+            "coalesce(first_id, node) AS component",
+            "coalesce(group_size, 1) AS component_size",
+        )
+    )
+
+
+def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``root`` for every linked node; a component's root is any one of its nodes."""
     links = checkpointed(links.toDF("a", "b").where("a <> b"))
     # A node has at most one row per task, which bounds this window.
     by_root = Window.partitionBy("node").orderBy("root")
@@ -51,16 +64,7 @@ def connected_components(
     for earlier in reversed(merges):
         followed = earlier.join(roots.toDF("root", "final"), "root", "left")
         roots = followed.selectExpr("node", "coalesce(final, root) AS root")
-
-    return (
-        nodes.toDF("node")
-        .join(sharing(roots, ["root"], "node"), "node", "left")
-        .selectExpr(
-            "node",
-            "coalesce(first_id, node) AS component",
-            "coalesce(group_size, 1) AS component_size",
-        )
-    )
+    return roots
 
 
 def _merge_within_tasks(links: DataFrame, tasks: int, seed: int) -> DataFrame:
@@ -88,9 +92,8 @@ def _merge_within_tasks(links: DataFrame, tasks: int, seed: int) -> DataFrame:
         yield pa.record_batch({"node": ids, "root": ids[root]})
 
     # With both directions present, a task sees all neighbours of the nodes in its range.
-    return (
-        links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .repartitionByRange(tasks, "a", "b")
-        .selectExpr("a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
-        .mapInArrow(merge, "node bigint, root bigint")
-    )
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    shares = both_ways.repartitionByRange(tasks, "a", "b") if tasks > 1 else both_ways.coalesce(1)
+    return shares.selectExpr(
+        "a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank"
+    ).mapInArrow(merge, "node bigint, root bigint")

@@ -18,26 +18,39 @@ def latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(last.alias("last")).select(key, "last.*")
 
 
+def group_totals(
+    rows: DataFrame, keys: Sequence[str], row_id: str, **aggregates: Column
+) -> DataFrame:
+    """One row of ``aggregates`` per group, which ``join_totals`` can bring back to the rows."""
+    salts_used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _salt(row_id)))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.groupBy(*keys).agg(*named, salts_used.alias("_salts_used"))
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to their ``group_totals``, which may have been filtered or extended since.
+
+    They meet under a salt, which spreads a huge group over 64 tasks that adaptive execution can
+    split further. Totals are copied only to the salts that their group uses.
+    """
+    copies = totals.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    copies = copies.where("getbit(_salts_used, _salt) = 1").drop("_salts_used")
+    return rows.withColumn("_salt", _salt(row_id)).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt(row_id: str) -> Column:
+    return F.pmod(F.xxhash64(row_id), F.lit(_SALTS)).cast("int")
+
+
 def sharing(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """The rows whose non-null ``keys`` occur more than once.
 
-    Adds ``group_size`` and ``first_id``, the lowest ``row_id`` of the group. Rows meet their
-    group's totals under a salt, which spreads a huge group over 64 tasks that adaptive execution
-    can split further. Totals are copied only to the salts that their group uses.
+    Adds ``group_size`` and ``first_id``, the lowest ``row_id`` of the group.
     """
-    salted = rows.withColumn("_salt", F.expr(f"CAST(pmod(xxhash64({row_id}), {_SALTS}) AS int)"))
-    totals = (
-        salted.groupBy(*keys)
-        .agg(
-            F.count("*").alias("group_size"),
-            F.min(row_id).alias("first_id"),
-            F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts_used"),
-        )
-        .where("group_size > 1")
-        .withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-        .where("getbit(_salts_used, _salt) = 1")
-    )
-    return salted.join(totals, [*keys, "_salt"]).drop("_salt", "_salts_used")
+    totals = group_totals(rows, keys, row_id, group_size=F.count("*"), first_id=F.min(row_id))
+    return join_totals(rows, totals.where("group_size > 1"), keys, row_id)
 
 
 def digest(columns: Sequence[str]) -> Column:

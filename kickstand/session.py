@@ -72,6 +72,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, whose true size Spark knows when it plans a join.
+
+    A small table is then broadcast before the other side has been shuffled for nothing.
+    """
+    spark = rows.sparkSession
+    folder = new_scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
