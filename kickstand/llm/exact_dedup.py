@@ -37,41 +37,37 @@ def chunks_of(text: Column, shortest: int = MIN_CHUNK, longest: int = MAX_CHUNK)
 def chunk_recipes(
     docs: DataFrame, chunk_hash: Callable[[Column], Column] = F.xxhash64
 ) -> DataFrame:
-    """``doc_key``, ``text_sha256`` and ``recipe`` of every document.
+    """``doc_key``, ``text_sha256`` and ``recipe`` of every row.
 
     A chunk's identifier is its hash, once a comparison of the chunks themselves has shown that no
     other chunk of the corpus has that hash. The rare chunks that do clash are spelled out in the
     recipe, so equal recipes mean equal texts whatever ``chunk_hash`` is.
     """
-    text = whole_text()
-    chunks = (
-        docs.select(document_key(), F.sha2(text, 256).alias("text_sha256"), text.alias("text"))
-        .select(
-            "doc_key",
-            "text_sha256",
-            F.posexplode_outer(chunks_of(F.col("text"))).alias("position", "chunk"),
-        )
-        .withColumn("hash", chunk_hash(F.col("chunk")))
-    )
+    digest = F.sha2(whole_text(), 256).alias("text_sha256")
+    cut = docs.select(document_key(), digest, chunks_of(whole_text()).alias("chunks"))
+    chunks = cut.select("doc_key", F.posexplode_outer("chunks").alias("position", "chunk"))
+    chunks = chunks.withColumn("hash", chunk_hash(F.col("chunk")))
     variants = chunks.select("hash", "chunk").distinct().groupBy("hash").count()
-    clashes = measured(variants.where("count > 1").select("hash", F.lit(True).alias("clashes")))
+    clashes = measured(variants.where("count > 1").select("hash"))
+    spelled_out = measured(
+        chunks.join(clashes, "hash")
+        .groupBy("doc_key")
+        .agg(F.sort_array(F.collect_set(F.struct("position", "chunk"))).alias("spelled_out"))
+    )
 
-    entry = F.struct("position", "hash", F.when(F.col("clashes"), F.col("chunk")).alias("chunk"))
-    recipe = F.struct(F.col("entries.hash"), F.array_compact("entries.chunk").alias("spelled_out"))
     return (
-        chunks.join(clashes, "hash", "left")
-        .groupBy("doc_key", "text_sha256")
-        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
-        .select("doc_key", "text_sha256", recipe.alias("recipe"))
+        cut.withColumn("hashes", F.transform("chunks", lambda chunk: chunk_hash(chunk)))
+        .join(spelled_out, "doc_key", "left")
+        .select("doc_key", "text_sha256", F.struct("hashes", "spelled_out").alias("recipe"))
     )
 
 
 def find_copies(docs: DataFrame, chunk_hash: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Group documents with identical texts; of each group, the one with the largest id stays.
 
-    Returns one row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
+    Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
     ``text_sha256`` and ``doc_key``. Null and empty texts are equal. Rows that repeat both id and
-    text are one document. A document without an id stays only if no copy has one.
+    text all count, and share their verdict. A document without an id stays only if no copy has one.
     """
     recipes = checkpointed(chunk_recipes(docs, chunk_hash))
     doc_id = F.col("doc_key.doc_id")
@@ -90,4 +86,4 @@ def find_copies(docs: DataFrame, chunk_hash: Callable[[Column], Column] = F.xxha
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each distinct text, with all its columns unchanged."""
-    return fetch_documents(docs, find_copies(docs).where("kept"))
+    return fetch_documents(docs, find_copies(docs).where("kept").select("doc_key").distinct())
