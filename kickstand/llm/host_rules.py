@@ -20,6 +20,17 @@ from kickstand.session import measured
 REPEAT_WINDOW = 3
 
 
+@dataclass(frozen=True)
+class Limits:
+    """What the rules allow; a value right at its limit passes."""
+
+    min_words: int = 50
+    repeat_percent: int = 50
+    symbol_percent: int = 10
+    duplicate_line_percent: int = 30
+    host_failure_percent: int = 50
+
+
 @dataclass(frozen=True)
 class BetaPrior:
     """A beta distribution of hosts' failure rates.
@@ -43,42 +54,54 @@ def host_of(url: Column | str) -> Column:
 
 
 def judge_documents(
-    docs: DataFrame,
-    host: Column | str = "source",
-    min_words: int = 50,
-    max_repeat_percent: int = 50,
-    max_host_failure_rate: float = 0.5,
+    docs: DataFrame, host: Column | str = "source", limits: Limits = Limits()
 ) -> DataFrame:
     """Apply the document rules and the host verdicts; one row per input row, repeats included.
 
     Returns ``doc_id``, the measures of ``measure_documents`` and:
 
-    - ``base_failed``: fewer than ``min_words`` words, as in a null or empty text, or more than
-      ``max_repeat_percent`` of them repeated;
+    - ``base_failed``: too few words, as in a null or empty text, or too many of them repeated;
     - ``kept``: neither that nor ``host_failed``;
-    - ``host``, its shrunk ``host_failure_rate``, and ``host_failed`` if that rate is above
-      ``max_host_failure_rate``. A document with a null host is judged on its own.
+    - ``rule_failed``: ``base_failed``, or too many symbols or duplicate lines. Code and tables have
+      those too, so they don't condemn a document, but they count against its host;
+    - ``host``, its shrunk ``host_failure_rate``, and ``host_failed`` if that rate is too high. A
+      document with a null host is judged on its own.
     """
-    too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    failed = (F.col("n_words") < min_words) | too_repetitive
-    measures = measured(measure_documents(docs, host).withColumn("base_failed", failed))
+    measures = measured(_apply_rules(measure_documents(docs, host), limits))
 
-    counts = {"documents": F.count("*"), "failures": F.count_if("base_failed")}
+    counts = {"documents": F.count("*"), "failures": F.count_if("rule_failed")}
     hosts = measured(group_totals(measures.dropna(subset="host"), ["host"], "doc_key", **counts))
     rate = fit_prior(hosts).shrink(F.col("failures"), F.col("documents"))
     rated = hosts.withColumn("host_failure_rate", rate)
 
-    host_failed = F.coalesce(F.col("host_failure_rate") > max_host_failure_rate, F.lit(False))
+    too_high = 100 * F.col("host_failure_rate") > limits.host_failure_percent
+    host_failed = F.coalesce(too_high, F.lit(False))
     return join_totals(measures, rated, ["host"], "doc_key", "left").select(
         "doc_key.doc_id",
-        *measures.drop("doc_key", "host").columns,
+        *measures.drop("doc_key", "host", "n_lines", "rule_failed").columns,
         (~F.col("base_failed") & ~host_failed).alias("kept"),
+        "n_lines",
+        "rule_failed",
         "host",
         "host_failure_rate",
         host_failed.alias("host_failed"),
     )
 
 
+def _apply_rules(measures: DataFrame, limits: Limits) -> DataFrame:
+    def exceeds(part: str, percent: int, whole: str) -> Column:
+        return 100 * F.col(part) > percent * F.col(whole)
+
+    too_short = F.col("n_words") < limits.min_words
+    base_failed = too_short | exceeds("n_repeat_words", limits.repeat_percent, "n_words")
+    rule_failed = (
+        base_failed
+        | exceeds("n_symbols", limits.symbol_percent, "n_words")
+        | exceeds("n_dup_lines", limits.duplicate_line_percent, "n_lines")
+    )
+    return measures.withColumns({"base_failed": base_failed, "rule_failed": rule_failed})
+
+
 def fit_prior(hosts: DataFrame) -> BetaPrior:
     """Match the moments of the hosts' ``failures`` out of ``documents``.
 
@@ -98,11 +121,11 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
 
 
 def measure_documents(docs: DataFrame, host: Column | str = "source") -> DataFrame:
-    """``doc_key``, ``host`` and five counts, each computed within the row.
+    """``doc_key``, ``host`` and six counts, each computed within the row.
 
     - ``n_words``, and ``word_chars``, the code points in them;
     - ``n_symbols``: the characters ``#*$%&|<>``;
-    - ``n_dup_lines``: lines with a word that equal an earlier line;
+    - ``n_lines`` that have a word, and ``n_dup_lines`` of them that equal an earlier one;
     - ``n_repeat_words``: words inside any run of three that the text holds twice or more.
     """
     text = F.col("text")
@@ -111,6 +134,7 @@ def measure_documents(docs: DataFrame, host: Column | str = "source") -> DataFra
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
