@@ -28,13 +28,13 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     ends included. A null text comes back empty, and a text with too few lines unchanged. Rows that
     repeat both id and text are one occurrence and get the same result.
     """
-    lines = docs.select(document_key(), F.split(whole_text(), "\n").alias("lines"))
-    removals = measured(_covered_lines(measured(_windows(lines, window_lines))))
+    texts = docs.select(document_key(), whole_text().alias("text"))
+    removals = measured(_covered_lines(measured(_windows(_with_lines(texts), window_lines))))
 
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
     text = F.concat_ws("\n", F.transform(remaining, lambda number: F.col("lines")[number]))
-    return lines.join(removals, "doc_key", "left").select(
+    return _with_lines(texts.join(removals, "doc_key", "left")).select(
         "doc_key.doc_id",
         text.alias("text"),
         F.size("lines").cast("bigint").alias("n_lines"),
@@ -43,6 +43,10 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     )
 
 
+def _with_lines(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("lines", F.split("text", "\n"))
+
+
 def _windows(lines: DataFrame, size: int) -> DataFrame:
     """The ``digest`` and ``place`` of every window."""
     filled = F.col("filled")
