@@ -34,8 +34,9 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHARD_SIZE = 1024
 
-# Blocks are made finer until a bucket holds at most this many fingerprints by mere chance.
-CHANCE_BUCKET_SIZE = 8
+# Comparing a fingerprint with this many others costs less than shuffling it once more. So blocks
+# are made finer only when a bucket would hold more than this by mere chance.
+CHANCE_BUCKET_SIZE = 1024
 
 
 def find_near_copies(
