@@ -62,17 +62,21 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
-    The languages share ``max_training_rows`` and the ``landmarks`` equally, with at least one of
-    each, so a rare language is learned too. Rows are chosen by hash, and their texts read whole.
+    The languages share ``max_training_rows`` and the ``landmarks`` equally, so a rare language is
+    learned too, and there can't be more languages than either. Rows are chosen by hash, and their
+    texts read whole.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    sizes = dict(usable.groupBy("lang").count().collect())
+    most_languages = min(landmarks, max_training_rows)
+    sizes = dict(usable.groupBy("lang").count().take(most_languages + 1))
+    if len(sizes) > most_languages:
+        raise ValueError(f"Over {most_languages} languages need more landmarks and training rows.")
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32), longest_ngram)
 
-    sample = training_set(_sample(usable, sizes, max(max_training_rows // len(sizes), 1)))
-    chosen = sample.where(F.col("rank") <= max(landmarks // len(sizes), 1))
+    sample = training_set(_sample(usable, sizes, max_training_rows // len(sizes)))
+    chosen = sample.where(F.col("rank") <= landmarks // len(sizes))
     kernel = _LandmarkKernel(_landmark_slots(chosen, longest_ngram))
 
     def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
