@@ -25,6 +25,7 @@ from kickstand.session import checkpointed, measured
 
 # A single line out of a longer paragraph links only if it has this many words.
 MIN_EXCERPT_WORDS = 3
+MESSAGES_PER_PART = 64
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió) ?:\s*$")
@@ -41,8 +42,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     then the latest original. A message that quotes nothing known begins a thread.
 
     Returns one row per message: ``conv_id``, ``turn``, ``role``, its own ``text``, ``parent_turn``,
-    ``thread_turn`` (of the thread's first message), ``depth`` from 0, and ``position`` from 1
-    within ``conv_id``: thread by thread, then by depth, then by turn.
+    ``thread_turn`` and ``thread_hash`` (which name the thread's first message), ``depth`` from 0,
+    and ``position`` from 1 within the thread: by depth, so after its parent, and then by turn.
 
     Repeated rows are one message. A null ``conv_id`` is a board like any other, a null ``turn``
     comes first, and messages with the same turn are ordered by a hash of role and text. A null text
@@ -61,13 +62,12 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         .join(replies, "message", "left")
         .select(
             "message",
-            F.struct("message.conv_id").alias("board"),
             F.col("parent.turn").alias("parent_turn"),
             F.coalesce("ancestor", "message").alias("thread"),
             F.coalesce("depth", F.lit(0)).alias("depth"),
         )
     )
-    ordered = in_order(placed, ["board"], ["thread", "depth", "message"])
+    ordered = in_order(placed, ["thread"], ["depth", "message"])
     bodies = parsed.drop("passages").dropDuplicates(["message"])
     return bodies.join(ordered.scan(position=row_number()).rows, "message").select(
         "message.conv_id",
@@ -76,13 +76,34 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         "text",
         "parent_turn",
         F.col("thread.turn").alias("thread_turn"),
+        F.col("thread.content").alias("thread_hash"),
         "depth",
         "position",
     )
 
 
+def transcripts(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+    """Gather the result of ``thread_messages`` into one ChatML conversation per thread.
+
+    A long thread goes on in further rows, numbered by ``part`` from 0, so no row grows without
+    bound and no message is left out. Besides the ``chat``, a row has its ``n_messages`` and, in the
+    same order, their ``turns`` and ``parent_turns``.
+    """
+    part = F.expr(f"(position - 1) div {messages_per_part:d}").alias("part")
+    message = F.struct("position", "turn", "parent_turn", chat_turn().alias("chat"))
+    parts = threaded.groupBy("conv_id", "thread_turn", "thread_hash", part).agg(
+        F.count("*").alias("n_messages"), F.sort_array(F.collect_list(message)).alias("messages")
+    )
+    return parts.select(
+        *parts.drop("messages").columns,
+        F.col("messages.turn").alias("turns"),
+        F.col("messages.parent_turn").alias("parent_turns"),
+        F.concat_ws("", "messages.chat").alias("chat"),
+    )
+
+
 def chat_turn(role: str = "role", text: str = "text") -> Column:
-    """A message in ChatML; in the order of ``position`` they form the transcript.
+    """A message in ChatML.
 
     A null role is ``user``. Markers that a message spells out are broken up, so that it cannot
     pose as another turn.
