@@ -7,6 +7,8 @@ under any name, and an empty table stays empty. A null text counts as an empty o
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.llm import jobs
@@ -15,6 +17,7 @@ from kickstand.llm.mixing import plan_mix, take_mix
 from kickstand.llm.quality_classifier import drop_low_quality
 from kickstand.llm.simhash import drop_near_copies
 from kickstand.session import measured
+from kickstand.sources.files import scratch_copy
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages.
 
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read back, so a lost
-    executor never makes an earlier stage run again.
+    executor never makes an earlier stage run again. Only the last one stays afterwards.
     """
+    *earlier, (_, last) = STAGES
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = measured(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as scratch:
+        for _, stage in earlier:
+            docs = scratch.enter_context(scratch_copy(spark, stage(spark, docs, sf_dir)))
+        return measured(last(spark, docs, sf_dir))
