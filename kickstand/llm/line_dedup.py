@@ -1,7 +1,7 @@
 """Removing passages that the corpus has already said, by overlapping windows of lines.
 
-Only digests and line numbers are shuffled to find the repeats. The texts move at most once, to
-meet the list of lines that they lose.
+Only digests and line numbers are shuffled to find the repeats. The texts move once, to meet the
+list of lines that they lose.
 """
 
 from __future__ import annotations
@@ -29,12 +29,13 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     repeat both id and text are one occurrence and get the same result.
     """
     texts = docs.select(document_key(), whole_text().alias("text"))
-    removals = measured(_covered_lines(measured(_windows(_with_lines(texts), window_lines))))
+    removals = _covered_lines(measured(_windows(_with_lines(texts), window_lines)))
 
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
     text = F.concat_ws("\n", F.transform(remaining, lambda number: F.col("lines")[number]))
-    return _with_lines(texts.join(removals, "doc_key", "left")).select(
+    # Removals grow with the corpus, so they are never broadcast; hashing them spares texts a sort.
+    return _with_lines(texts.join(removals.hint("shuffle_hash"), "doc_key", "left")).select(
         "doc_key.doc_id",
         text.alias("text"),
         F.size("lines").cast("bigint").alias("n_lines"),
