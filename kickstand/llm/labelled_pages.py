@@ -2,7 +2,8 @@
 
 The classifier sees counts and structure but no wording, so the pages are common layouts filled
 with two placeholder words: ``main`` for the article and ``other`` for everything else. In a layout,
-``[main 5-80]`` stands for between 5 and 80 such words.
+``[paragraph 1-8]`` stands for between one and eight parts of that kind, each drawn at random. Every
+part thus meets all sorts of neighbours, and a tree can't learn one page's order by heart.
 """
 
 from __future__ import annotations
@@ -14,73 +15,87 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.operators.frames import literal_rows
 
-PAGES_PER_LAYOUT = 12
+PAGES_PER_LAYOUT = 40
 
-_LINKS = "<ul>" + "<li><a href=/>[other 1-4]</a></li>" * 3 + "</ul>"
-_LINK_BAR = "<div><a href=/>[other 1-3]</a> | <a href=/>[other 2-30]</a></div>"
-_PARAGRAPHS = "<p>[main 1-200]</p>" * 4
-_MARKED_STORY = (
-    f"<h1>[main 1-14]</h1>{_PARAGRAPHS}<h2>[main 1-6]</h2>"
-    "<p>[main 3-40] <a href=/>[main 1-6]</a> [main 1-30]</p><div>[main 1-90]</div>"
-    "<ul><li>[main 1-12]</li><li>[main 1-12]</li></ul><blockquote>[main 2-40]</blockquote>"
-)
-_UNMARKED_STORY = (
-    "<h1>[main 2-14]</h1><p>[main 8-200]</p><p>[main 1-60]</p><h2>[main 1-6]</h2>"
-    f"<p>[main 12-60] <a href=/>[main 1-5]</a> [main 8-60]</p>{_PARAGRAPHS}"
-)
-_BARE_STORY = (
-    "<div>[main 22-200]</div><div>[main 1-20]</div><div>[main 22-200]</div>"
-    "<div>[main 12-60] <a href=/>[main 1-5]</a> [main 8-60]</div><div>[main 14-120]</div>"
-)
-_COMMENTS = "<h3>[other 1-3]</h3>" + "<div>[other 1-6]</div><p>[other 1-200]</p>" * 3
+PARTS = {
+    "main": ["main"],
+    "other": ["other"],
+    "menu_item": ["<li><a href=/>[other 1-6]</a></li>"],
+    "comment": ["<div>[other 1-6]</div><p>[other 1-200]</p>"],
+    "paragraph": [
+        "<p>[main 20-200]</p>",
+        "<p>[main 12-60] <a href=/>[main 1-5]</a> [main 8-60]</p>",
+        "<p>[main 1-20]</p><p>[main 20-200]</p>",
+        "<h2>[main 1-8]</h2><p>[main 20-200]</p>",
+    ],
+    "bare_paragraph": [
+        "<div>[main 24-200]</div>",
+        "<div>[main 12-60] <a href=/>[main 1-5]</a> [main 12-60]</div>",
+        "<div>[main 24-200]</div><div>[main 1-20]</div><div>[main 24-200]</div>",
+    ],
+    "article_part": [
+        "<h1>[main 1-14]</h1>",
+        "<p>[main 1-200]</p>",
+        "<p>[main 1-40] <a href=/>[main 1-6]</a> [main 1-30]</p>",
+        "<div>[main 1-200]</div>",
+        "<ul><li>[main 1-12]</li><li>[main 1-30]</li></ul>",
+        "<blockquote>[main 2-40]</blockquote>",
+        "[links 1-1]<p>[main 1-200]</p>",
+    ],
+    "links": [
+        "<ul>[menu_item 2-5]</ul>",
+        "<div><a href=/>[other 1-3]</a> | <a href=/>[other 2-30]</a></div>",
+    ],
+    "clutter": [
+        "[links 1-1]",
+        "<div>[other 1-18]</div>[links 1-1]",
+        "<h3>[other 1-3]</h3>[links 1-1]",
+        "<p><a href=/>[other 4-12]</a> [other 1-3]</p>",
+    ],
+    "small_print": ["<div>[other 2-18]</div>", "<p>[other 2-16]</p>"],
+    "stray_text": ["<div>[other 1-200]</div>", "[comment 1-2]", "[clutter 1-1]"],
+    "furniture": [
+        "<nav>[links 1-1]</nav>",
+        "<aside><h3>[other 1-4]</h3><p>[other 3-200]</p></aside>",
+        "<footer>[other 2-200]</footer>",
+        "<form><p>[other 1-60]</p></form>",
+        "<div class=masthead><h1>[other 1-5]</h1></div>",
+        "<div class=advert>[other 1-200]</div>",
+        "<div class=cookie-notice><p>[other 5-120]</p></div>",
+        "<section id=comments>[comment 1-3]</section>",
+    ],
+}
 
 LAYOUTS = {
-    "semantic tags": (
-        f"<header><h1>[other 1-5]</h1><p>[other 2-20]</p></header><nav>{_LINKS}</nav>"
-        f"<article>{_MARKED_STORY}</article><aside><h3>[other 1-4]</h3><p>[other 3-200]</p></aside>"
-        f"<section id=comments>{_COMMENTS}</section><footer><p>[other 2-90]</p></footer>"
-    ),
+    "everything is marked": "[furniture 0-3]<article>[article_part 1-12]</article>[furniture 0-3]",
     "furniture inside the article": (
-        f"<main><div class=breadcrumbs>[other 2-8]</div><article>{_MARKED_STORY}"
-        f"<div class=advert><p>[other 1-200]</p></div>{_PARAGRAPHS}<div class=share>[other 1-9]</div>"
-        f"<div class=comments>{_COMMENTS}</div><form><p>[other 1-60]</p></form></article></main>"
-    ),
-    "named containers": (
-        f"<div class=cookie-notice><p>[other 5-120]</p></div><div id=menu>{_LINK_BAR}</div>"
-        f"<div class=post>{_MARKED_STORY}</div><div id=sidebar>{_COMMENTS}</div>"
-        f"<div class=replies>{_COMMENTS}</div><div id=footer>[other 2-200]</div>"
-    ),
-    "short note": (
-        f"<nav>{_LINK_BAR}</nav><div class=banner>[other 1-120]</div>"
-        "<article><h1>[main 1-10]</h1><p>[main 1-30]</p></article><footer>[other 2-120]</footer>"
+        "<main>[furniture 0-1][article_part 1-6][furniture 1-2][article_part 0-6][links 0-2]</main>"
     ),
     "only the article is marked": (
-        f"{_LINK_BAR}<div>[other 2-60]</div><article>{_MARKED_STORY}{_LINKS}</article>"
-        f"<div>{_COMMENTS}</div><div>[other 2-60]</div>"
-    ),
-    "plain paragraphs": (
-        f"<div>[other 1-8]</div>{_LINKS}<div>[other 2-14]</div><div>{_UNMARKED_STORY}</div>"
-        f"{_LINKS}<p><a href=/>[other 4-12]</a> [other 1-3]</p><div>[other 2-18]</div>"
+        "[stray_text 0-3]<div class=post>[article_part 1-12]</div>[stray_text 0-3]"
     ),
-    "plain paragraphs between link lists": (
-        f"{_LINK_BAR}{_UNMARKED_STORY}{_LINK_BAR}<h3>[other 1-3]</h3>{_LINKS}<p>[other 2-16]</p>"
+    "only the furniture is marked": "[furniture 0-3]<div>[paragraph 1-8]</div>[furniture 0-3]",
+    "plain paragraphs": "[clutter 0-3][paragraph 1-8][clutter 1-3][small_print 0-2]",
+    "a title below the menu": (
+        "[clutter 1-2]<h1>[main 1-14]</h1>[paragraph 1-6][clutter 1-2][small_print 0-1]"
     ),
     "layout table": (
-        f"<table><tr><td>[other 1-8]</td><td>{_LINKS}</td><td>{_BARE_STORY}</td>"
-        f"<td>{_LINK_BAR}<div>[other 1-16]</div>{_LINK_BAR}</td></tr></table><div>[other 2-18]</div>"
+        "<table><td>[clutter 1-3]<td>[bare_paragraph 1-5]<td>[links 1-2]</table>[small_print 0-2]"
     ),
 }
 
-_PLACEHOLDER = re.compile(r"\[(main|other) (\d+)-(\d+)\]")
+_PLACEHOLDER = re.compile(r"\[(\w+) (\d+)-(\d+)\]")
 
 
-def labelled_pages(spark: SparkSession) -> DataFrame:
-    """``html`` and ``main_text`` of a few pages per layout; the same on every call."""
-    random = Random(0)
+def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
+    """``html`` and ``main_text`` of a few pages per layout; the same for the same ``seed``."""
+    random = Random(seed)
 
     def fill(placeholder: re.Match) -> str:
-        word, fewest, most = placeholder[1], int(placeholder[2]), int(placeholder[3])
-        return " ".join([word] * round(fewest * (most / fewest) ** random.random()))
+        # Counts are even on a log scale, so that short blocks are as common as long ones.
+        low, high = int(placeholder[2]) + 1, int(placeholder[3]) + 2
+        count = int(low * (high / low) ** random.random()) - 1
+        return _PLACEHOLDER.sub(fill, " ".join(random.choices(PARTS[placeholder[1]], k=count)))
 
     pages = [_PLACEHOLDER.sub(fill, layout) for layout in [*LAYOUTS.values()] * PAGES_PER_LAYOUT]
     rows = [(html, " ".join(re.findall(r"(?<![</])\bmain\b", html))) for html in pages]
