@@ -55,10 +55,10 @@ WITH
     shrunk AS (
         SELECT
             host,
-            (SELECT 1 / least(spread, 1) - 1 FROM prior WHERE spread > 0) AS prior_documents,
+            if(spread > 0, 1 / least(spread, 1) - 1, NULL) AS prior_documents,
             ifnull((n * rate + prior_documents * mean) / (n + prior_documents), mean)
                 AS host_failure_rate
-        FROM hosts
+        FROM (SELECT *, (FROM prior) AS spread FROM hosts)
     )
 SELECT
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
