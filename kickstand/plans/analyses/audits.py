@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.measures import VAT_RATE, expected_tax, net_before_tax
+from kickstand.operators.audit import audit
 from kickstand.operators.dimensions import with_dates
 from kickstand.operators.groups import sharing
-from kickstand.operators.audit import audit
 from kickstand.schema import MONEY
 from kickstand.sources.tables import Source, open_tables
 
@@ -31,7 +31,7 @@ def warehouse_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def tax_audit(
-    spark: SparkSession, source: Source, rate: Decimal = VAT_RATE, n: int = 10
+    spark: SparkSession, source: Source, rate: Decimal | float = VAT_RATE, n: int = 10
 ) -> DataFrame:
     """The ``n`` bookings whose stored tax is furthest from what the rate gives.
 
@@ -63,7 +63,7 @@ def rental_days_between(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def booking_reconciliation(
-    spark: SparkSession, source: Source, rate: Decimal = VAT_RATE
+    spark: SparkSession, source: Source, rate: Decimal | float = VAT_RATE
 ) -> DataFrame:
     """Every booking whose tax, total or charged days disagree with its other columns.
 

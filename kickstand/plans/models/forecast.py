@@ -12,9 +12,6 @@ from kickstand.sources.tables import Source, open_tables
 # Each year further back counts this much of the year after it.
 YEARLY_DECAY = 0.5
 
-# Growth beyond these factors is taken for a one-off, such as opening, and not projected.
-GROWTH_LIMITS = (0.5, 1.5)
-
 
 def demand_forecast(spark: SparkSession, source: Source, year: int = 2025) -> DataFrame:
     """Forecast each branch's monthly pickups in ``year`` from all earlier ones.
@@ -68,7 +65,6 @@ def _network_forecast(history: DataFrame) -> DataFrame:
     # The window sees one row per month of the year.
     all_months = Window.partitionBy()
     growth = F.percentile(F.try_divide("last_year", "year_before"), 0.5).over(all_months)
-    low, high = map(F.lit, GROWTH_LIMITS)
-    growth = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), low), high)
+    growth = F.coalesce(growth, F.lit(1.0))
     expected = F.try_divide(F.col("last_year") * growth, F.sum("weight").over(all_months))
     return months.select("month", expected.alias("pickups_per_weight"))

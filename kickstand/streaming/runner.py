@@ -8,17 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.schema import ddl
-from kickstand.session import is_local
 from kickstand.sources.files import Files
-from kickstand.sources.store import Stored
+from kickstand.sources.stored import Stored
 from kickstand.sources.tables import Source, open_tables
 from kickstand.streaming.live_table import LiveTable
 
 # A backlog is worked off in batches of at most this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
+# Used unless the session says otherwise. The state has the session's number of shuffle partitions.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,7 +73,7 @@ def run(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     writer = writer.option("checkpointLocation", checkpoint)
     pace = {"processingTime": trigger} if trigger else {"availableNow": True}
-    with _temporarily(store.spark, _state_settings(store.spark)):
+    with _as_defaults(store.spark, STATE_SETTINGS):
         query = writer.trigger(**pace).start()
     try:
         query.awaitTermination()
@@ -83,33 +81,14 @@ def run(
         query.stop()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Those of ``STATE_SETTINGS`` that the session has no opinion on, and the state's partitions.
-
-    Every partition is a database to open and commit in each batch. So there is one per core,
-    unless a cluster's session asks for a number of its own.
-    """
-
-    def is_unset(key: str) -> bool:
-        return spark.conf.get(key, None) is None
-
-    settings = {key: value for key, value in STATE_SETTINGS.items() if is_unset(key)}
-    if is_local(spark) or is_unset(_PARTITIONS):
-        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
 @contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block. A query copies them as it starts."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def _as_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a block, apply the settings that the session lacks. A query copies them as it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)

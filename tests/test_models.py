@@ -104,6 +104,17 @@ def test_forecast_does_not_see_the_future(spark, sample):
     np.testing.assert_allclose(with_future, without)
 
 
+def test_a_network_that_doubles_every_year_is_forecast_to_double(spark, tmp_path):
+    keys = [
+        year * 10000 + month * 100 + 1
+        for year, pickups in [(2022, 1), (2023, 2), (2024, 4)]
+        for month in [*range(1, 13)] * pickups
+    ]
+    fact = [booking(n, pickup_date_key=key) for n, key in enumerate(keys)]
+    forecast = jobs.demand_forecast(spark, write_source(tmp_path, fact_rental=fact))
+    assert rows(forecast, "forecast_bookings") == [(pytest.approx(8),)] * 12
+
+
 def test_forecast_covers_branches_with_only_old_or_impossible_history(spark, tmp_path):
     keys = [20190501, 20241399, -7]
     fact = [booking(n, branch_pickup_id=n, pickup_date_key=key) for n, key in enumerate(keys)]
