@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from kickstand import jobs
 from kickstand.operators.audit import RuleViolation
 from kickstand.plans.loading.reload import load_export
-from kickstand.plans.reports import catalog, metastore
+from kickstand.plans.reports import catalog
 from kickstand.session import build_session
 from kickstand.sources.store import Store
 
@@ -96,8 +96,7 @@ def _sql(arguments: argparse.Namespace) -> None:
 
 def _publish(arguments: argparse.Namespace) -> None:
     """Define a warehouse's tables, views and function as a database in the metastore."""
-    spark = build_session(arguments.master)
-    metastore.publish_database(spark, arguments.source, arguments.database)
+    catalog.define(build_session(arguments.master), arguments.source, arguments.database)
 
 
 def _restore(arguments: argparse.Namespace) -> None:

@@ -7,9 +7,9 @@ a quoted field, so lines are matched against the declared column types instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from kickstand.functions.literals import literal_forms
+from kickstand.functions.literals import literal_forms, write_literal
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is. The
 # patterns are applied to the line plus a comma, so that every field ends in one.
@@ -54,3 +54,15 @@ def readable_field_count(line: str, types: Sequence[str]) -> str:
     as_many_as_match = "".join(f"(?:{_field(sql_type)}" for sql_type in types) + ")?" * len(types)
     prefix = rf"regexp_extract({line} || ',', r'\A{as_many_as_match}', 0)"
     return f"regexp_count({prefix}, r'{_ANY_FIELD}')"
+
+
+def spell_line(types: Mapping[str, str]) -> str:
+    """The line for a row of these columns. Text is quoted only if it must be; null is empty."""
+
+    def field(name: str, sql_type: str) -> str:
+        if sql_type != "string":
+            return write_literal(name, sql_type)
+        return f"""IF({name} RLIKE '[,"]', '"' || replace({name}, '"', '""') || '"', {name})"""
+
+    fields = ", ".join(f"coalesce({field(*column)}, '')" for column in types.items())
+    return f"concat_ws(',', {fields})"

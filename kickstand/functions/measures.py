@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kickstand.functions.arithmetic import money_total
 from kickstand.schema import MONEY
 
 VAT_RATE = Decimal("0.21")
@@ -46,30 +45,12 @@ def net_revenue() -> Column:
     return F.when(is_lost(), 0).otherwise(net_before_tax()).cast(MONEY)
 
 
-def expected_tax(rate: Decimal = VAT_RATE) -> Column:
-    """The unrounded tax due on the discounted subtotal."""
-    return net_before_tax() * F.lit(rate)
+def expected_tax(rate: Decimal | float = VAT_RATE) -> Column:
+    """The unrounded tax due on the discounted subtotal. A float rate is taken as it is spelled."""
+    return net_before_tax() * F.lit(Decimal(str(rate)))
 
 
-def duration_band(names: tuple[str, str, str]) -> Column:
-    """The name of the short, medium or long band that the charged days fall in."""
-    short, medium, long = names
+def duration_band() -> Column:
+    """0, 1 or 2, for charged days that make a short, medium or long rental."""
     days = F.col("rental_days")
-    return (
-        F.when(days <= SHORT_RENTAL_DAYS, short)
-        .when(days <= MEDIUM_RENTAL_DAYS, medium)
-        .otherwise(long)
-    )
-
-
-def volume_and_revenue() -> list[Column]:
-    """Aggregates over bookings: ``bookings`` and ``revenue_gross_eur``."""
-    return [F.count("*").alias("bookings"), F.sum("total_amount").alias("revenue_gross_eur")]
-
-
-def volume_and_revenue_rolled_up() -> list[Column]:
-    """The same two figures, added up from groups that already carry them."""
-    return [
-        F.sum("bookings").alias("bookings"),
-        money_total("revenue_gross_eur").alias("revenue_gross_eur"),
-    ]
+    return F.when(days <= SHORT_RENTAL_DAYS, 0).when(days <= MEDIUM_RENTAL_DAYS, 1).otherwise(2)

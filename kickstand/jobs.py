@@ -38,6 +38,8 @@ from kickstand.plans.analyses.network import (
     fleet_rebalancing_plan,
 )
 from kickstand.plans.analyses.overview import headline_kpis, status_distribution, table_row_counts
+from kickstand.plans.analyses.profile import column_profile
+from kickstand.plans.analyses.promotions import promo_impact
 from kickstand.plans.analyses.revenue import (
     completed_revenue_by_channel,
     completed_revenue_by_province,
@@ -65,7 +67,7 @@ from kickstand.plans.changes.change_log import (
     summary_refresh,
 )
 from kickstand.plans.changes.entries import append_bookings, append_promo, customer_upsert
-from kickstand.plans.changes.layout import clustered_write
+from kickstand.plans.changes.layout import booking_drilldown, clustered_write
 from kickstand.plans.changes.maintenance import flag_maintenance, purge_cancelled, what_if_session
 from kickstand.plans.loading.checks import (
     check_date_order,
@@ -97,7 +99,8 @@ from kickstand.plans.models.segments import customer_clusters
 from kickstand.plans.reports.catalog import register_views
 from kickstand.plans.reports.executive import executive_report
 from kickstand.plans.reports.exploration import eda_report_run, province_month_report
-from kickstand.plans.reports.warehouse import warehouse_run
+from kickstand.plans.reports.export import masked_csv_export
+from kickstand.plans.reports.warehouse import warehouse_lifecycle, warehouse_run
 from kickstand.streaming.ingest import stream_change_ingest
 from kickstand.streaming.monitors import (
     stream_booking_state,
@@ -106,98 +109,4 @@ from kickstand.streaming.monitors import (
 )
 from kickstand.streaming.patterns import stream_booking_sessions, stream_quick_cancellations
 
-__all__ = [
-    "above_average_customers",
-    "above_category_average",
-    "append_bookings",
-    "append_promo",
-    "apply_defaults",
-    "approx_distinct_customers",
-    "approx_frequent_routes",
-    "approx_ticket_quantiles",
-    "booking_reconciliation",
-    "booking_status_history",
-    "branch_exchange_zones",
-    "branch_flows",
-    "branch_imbalance",
-    "branch_peak_demand",
-    "brand_category_revenue",
-    "calendar_dimension",
-    "check_date_order",
-    "check_domains",
-    "check_foreign_keys",
-    "check_lengths",
-    "check_not_null",
-    "check_primary_keys",
-    "check_ranges",
-    "check_unique",
-    "clustered_write",
-    "completed_revenue_by_channel",
-    "completed_revenue_by_province",
-    "csv_customer_load",
-    "csv_rejects",
-    "csv_typed_load",
-    "customer_clusters",
-    "customer_identity_groups",
-    "customer_ticket_delta",
-    "customer_upsert",
-    "customer_value_deciles",
-    "daily_rate_model",
-    "date_key_to_date",
-    "delivery_diff",
-    "demand_forecast",
-    "deposit_outcomes",
-    "deposit_shortfall",
-    "double_booked_motorcycles",
-    "duplicate_bookings",
-    "duration_segments",
-    "eda_report_run",
-    "enriched_preview",
-    "executive_report",
-    "flag_maintenance",
-    "fleet_drift",
-    "fleet_rebalancing_plan",
-    "fleet_utilization",
-    "full_reload",
-    "gross_vs_net_revenue",
-    "headline_kpis",
-    "incident_rates",
-    "incident_risk_model",
-    "lost_booking_model",
-    "merge_rental_changes",
-    "month_revenue_rank",
-    "monthly_running_revenue",
-    "most_booked_models",
-    "motorcycle_idle_and_transfers",
-    "net_revenue_lookup",
-    "promo_usage",
-    "province_month_report",
-    "purge_cancelled",
-    "quarantine_load",
-    "rate_by_duration",
-    "register_views",
-    "rental_days_between",
-    "rental_enriched",
-    "rental_summary",
-    "repeat_customer_cohorts",
-    "revenue_by_channel",
-    "revenue_by_province",
-    "revenue_rollup",
-    "signup_cohort_retention",
-    "status_distribution",
-    "stream_booking_sessions",
-    "stream_booking_state",
-    "stream_change_ingest",
-    "stream_channel_revenue",
-    "stream_maintenance_alerts",
-    "stream_quick_cancellations",
-    "summary_refresh",
-    "table_row_counts",
-    "tax_audit",
-    "top_customers",
-    "values_load",
-    "warehouse_audit",
-    "warehouse_run",
-    "weekend_vs_weekday",
-    "what_if_session",
-]
+__all__ = sorted(name for name, job in vars().items() if callable(job))

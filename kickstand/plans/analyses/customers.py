@@ -13,6 +13,7 @@ from kickstand.operators import ordered
 from kickstand.operators.components import connected_components
 from kickstand.operators.dimensions import with_customer, with_dates
 from kickstand.operators.groups import sharing
+from kickstand.operators.totals import totals_by
 from kickstand.schema import MONEY
 from kickstand.sources.tables import Source, Tables, open_tables
 
@@ -21,12 +22,8 @@ MIN_PHONE_DIGITS = 7
 
 
 def _completed_spend(tables: Tables) -> DataFrame:
-    return (
-        tables["fact_rental"]
-        .where(is_completed())
-        .groupBy("customer_id")
-        .agg(F.sum("total_amount").alias("total_spent_eur"), F.count("*").alias("bookings"))
-    )
+    totals = totals_by(tables, "customer_id", status="completed")
+    return totals.withColumnRenamed("revenue", "total_spent_eur")
 
 
 def top_customers(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
@@ -78,13 +75,13 @@ def customer_value_deciles(spark: SparkSession, source: Source) -> DataFrame:
 def repeat_customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """How many tourists and locals have booked, and how often on average."""
     tables = open_tables(spark, source)
-    per_customer = tables["fact_rental"].groupBy("customer_id").count()
+    per_customer = totals_by(tables, "customer_id", measures=["bookings"])
     return (
         with_customer(per_customer, tables)
         .groupBy("is_tourist")
         .agg(
             F.count("*").alias("customers"),
-            mean("count", digits=10).alias("avg_bookings_per_customer"),
+            mean("bookings", digits=10).alias("avg_bookings_per_customer"),
         )
         .orderBy(F.desc("is_tourist"))
     )

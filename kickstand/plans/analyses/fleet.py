@@ -9,19 +9,19 @@ from kickstand.functions import measures
 from kickstand.functions.arithmetic import ratio
 from kickstand.operators import ordered
 from kickstand.operators.dimensions import with_dates, with_motorcycle
+from kickstand.operators.groups import group_totals, join_totals
+from kickstand.operators.totals import totals_by, volume_and_revenue
 from kickstand.sources.tables import Source, Tables, open_tables
 
 
 def _completed_per_motorcycle(tables: Tables) -> DataFrame:
-    completed = tables["fact_rental"].where(measures.is_completed())
-    totals = completed.groupBy("motorcycle_id").agg(*measures.volume_and_revenue())
-    return with_motorcycle(totals, tables)
+    return with_motorcycle(totals_by(tables, "motorcycle_id", status="completed"), tables)
 
 
 def fleet_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings of every motorcycle, least used first, to find idle assets."""
     tables = open_tables(spark, source)
-    counts = tables["fact_rental"].groupBy("motorcycle_id").count()
+    counts = totals_by(tables, "motorcycle_id", measures=["bookings"])
     return (
         tables["dim_motorcycle"]
         .join(counts, "motorcycle_id", "left")
@@ -31,7 +31,7 @@ def fleet_utilization(spark: SparkSession, source: Source) -> DataFrame:
             "model",
             "category",
             "status AS motorcycle_status",
-            "coalesce(count, 0) AS bookings",
+            "coalesce(bookings, 0) AS bookings",
         )
         .orderBy("bookings", "motorcycle_id")
     )
@@ -42,7 +42,7 @@ def brand_category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _completed_per_motorcycle(open_tables(spark, source))
         .groupBy("brand", "motorcycle_category")
-        .agg(*measures.volume_and_revenue_rolled_up())
+        .agg(*volume_and_revenue())
         .orderBy(F.desc("revenue_gross_eur"), "brand", "motorcycle_category")
     )
 
@@ -68,12 +68,12 @@ def above_category_average(spark: SparkSession, source: Source) -> DataFrame:
     Motorcycles without a completed booking stay out of the mean.
     """
     motorcycles = _completed_per_motorcycle(open_tables(spark, source))
-    categories = motorcycles.groupBy("motorcycle_category").agg(
-        F.sum("bookings").alias("category_bookings"), F.count("*").alias("category_size")
-    )
+    category = ["motorcycle_category"]
+    sums = {"category_bookings": F.sum("bookings"), "category_size": F.count("*")}
+    categories = group_totals(motorcycles, category, "motorcycle_id", **sums)
     average = ratio(F.col("category_bookings"), F.col("category_size"), digits=18, places=6)
     return (
-        motorcycles.join(categories, "motorcycle_category")
+        join_totals(motorcycles, categories, category, "motorcycle_id")
         .where("bookings > category_bookings div category_size")
         .select(
             "motorcycle_id",

@@ -9,22 +9,22 @@ from kickstand.functions.measures import is_completed
 from kickstand.operators import ordered
 from kickstand.operators.components import connected_components
 from kickstand.operators.dimensions import with_branch, with_dates
+from kickstand.operators.totals import totals_by
 from kickstand.operators.walks import random_walk
 from kickstand.plans.analyses.fleet import hire_periods
 from kickstand.session import checkpointed
 from kickstand.sources.tables import Source, Tables, open_tables
 
 
-def _routes(bookings: DataFrame, tables: Tables) -> DataFrame:
+def _routes(tables: Tables, status: str | None = None) -> DataFrame:
     """Bookings per pickup and return branch, where both are known."""
-    counts = bookings.groupBy("branch_pickup_id", "branch_return_id").agg(
-        F.count("*").alias("bookings")
-    )
+    ends = ["branch_pickup_id", "branch_return_id"]
+    counts = totals_by(tables, *ends, measures=["bookings"], status=status)
     return with_branch(counts, tables, "pickup", "return")
 
 
 def _completed_routes(tables: Tables) -> DataFrame:
-    return _routes(tables["fact_rental"].where(is_completed()), tables).withColumnsRenamed(
+    return _routes(tables, "completed").withColumnsRenamed(
         {"branch_pickup_id": "origin", "branch_return_id": "target"}
     )
 
@@ -34,7 +34,7 @@ def branch_flows(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     names = ["pickup_branch_name", "return_branch_name"]
     return (
-        _routes(tables["fact_rental"], tables)
+        _routes(tables)
         .groupBy(*names)
         .agg(F.sum("bookings").alias("bookings"))
         .orderBy(F.desc("bookings"), *names)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.arithmetic import money_total, percent
 from kickstand.functions.measures import has_incident, is_completed, is_lost
 from kickstand.operators.frames import union_all
+from kickstand.operators.totals import totals_by
 from kickstand.sources.tables import Source, open_tables
 
 MAIN_TABLES = ("dim_branch", "dim_calendar", "dim_customer", "dim_motorcycle", "fact_rental")
@@ -25,12 +26,11 @@ def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def status_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """The booking funnel: each status's count and share."""
-    bookings = open_tables(spark, source)["fact_rental"]
     # The window sees one row per status.
     all_bookings = F.sum("bookings").over(Window.partitionBy())
     return (
-        bookings.groupBy(F.col("status").alias("rental_status"))
-        .agg(F.count("*").alias("bookings"))
+        totals_by(open_tables(spark, source), "status", measures=["bookings"])
+        .withColumnRenamed("status", "rental_status")
         .withColumn("pct", percent(F.col("bookings"), all_bookings))
         .orderBy(F.desc("bookings"), "rental_status")
     )

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions import measures
-from kickstand.functions.arithmetic import MONEY_TOTAL, mean, percent, ratio
+from kickstand.functions.arithmetic import MONEY_TOTAL, percent
 from kickstand.functions.dates import is_weekend
+from kickstand.functions.measures import BAND_NAMES, BAND_NAMES_WITH_DAYS, is_completed, net_revenue
 from kickstand.operators import dimensions
+from kickstand.operators.totals import per_booking, total, totals_by, volume_and_revenue
 from kickstand.sources.tables import Source, Tables, open_tables
 
 
-def _bookings(tables: Tables, status: str | None) -> DataFrame:
-    bookings = tables["fact_rental"]
-    return bookings.where(F.col("status") == status) if status else bookings
-
-
 def revenue_by_channel(spark: SparkSession, source: Source, status: str | None = None) -> DataFrame:
     """Volume, booked revenue and mean ticket per sales channel, over one status or all."""
     tables = open_tables(spark, source)
     return (
-        dimensions.with_channel(_bookings(tables, status), tables)
+        dimensions.with_channel(totals_by(tables, "channel_id", status=status), tables)
         .groupBy("channel_name")
-        .agg(*measures.volume_and_revenue(), mean("total_amount").alias("avg_ticket_eur"))
+        .agg(*volume_and_revenue(), per_booking("revenue").alias("avg_ticket_eur"))
         .orderBy(F.desc("revenue_gross_eur"), "channel_name")
     )
 
@@ -38,18 +34,12 @@ def revenue_by_province(
 ) -> DataFrame:
     """Volume, booked revenue and mean duration per pickup province, over one status or all."""
     tables = open_tables(spark, source)
-    per_branch = (
-        _bookings(tables, status)
-        .groupBy("branch_pickup_id")
-        .agg(*measures.volume_and_revenue(), F.sum("rental_days").alias("days"))
-    )
+    measures = ["bookings", "revenue", "days"]
+    per_branch = totals_by(tables, "branch_pickup_id", measures=measures, status=status)
     return (
         dimensions.with_pickup_province(per_branch, tables)
         .groupBy("pickup_autonomous_community", "pickup_province")
-        .agg(
-            *measures.volume_and_revenue_rolled_up(),
-            ratio(F.sum("days"), F.sum("bookings"), digits=10).alias("avg_days"),
-        )
+        .agg(*volume_and_revenue(), per_booking("days", digits=10).alias("avg_days"))
         .orderBy(F.desc("revenue_gross_eur"), "pickup_province")
     )
 
@@ -66,9 +56,9 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     per_branch = (
-        dimensions.with_dates(_bookings(tables, "completed"), tables, "booking")
+        dimensions.with_dates(tables["fact_rental"].where(is_completed()), tables, "booking")
         .groupBy("branch_pickup_id", F.year("booking_date").alias("booking_year"))
-        .agg(*measures.volume_and_revenue())
+        .agg(F.count("*").alias("bookings"), F.sum("total_amount").alias("revenue"))
     )
     placed = dimensions.with_pickup_province(per_branch, tables).withColumnsRenamed(
         {
@@ -83,7 +73,7 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
         [[*columns, "booking_year"] for columns in levels.values()], *place, "booking_year"
     ).agg(
         F.lit(list(levels))[F.bit_count(F.grouping_id())].alias("level"),
-        *measures.volume_and_revenue_rolled_up(),
+        *volume_and_revenue(),
     )
 
     revenue = F.col("revenue_gross_eur")
@@ -102,13 +92,14 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def promo_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Uptake, discount given and revenue per promotion code, and for bookings without one."""
     tables = open_tables(spark, source)
+    per_promo = totals_by(tables, "promo_id", measures=["bookings", "discounts", "revenue"])
     return (
-        dimensions.with_promo_code(tables["fact_rental"], tables)
+        dimensions.with_promo_code(per_promo, tables)
         .groupBy("promo_code")
         .agg(
-            F.count("*").alias("bookings"),
-            F.sum("discount_amount").alias("total_discount_given_eur"),
-            F.sum("total_amount").alias("revenue_gross_eur"),
+            total("bookings").alias("bookings"),
+            total("discounts").alias("total_discount_given_eur"),
+            total("revenue").alias("revenue_gross_eur"),
         )
         .orderBy(F.desc("bookings"), "promo_code")
     )
@@ -116,14 +107,14 @@ def promo_usage(spark: SparkSession, source: Source) -> DataFrame:
 
 def duration_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Demand, mean ticket and mean length of short, medium and long rentals."""
-    band = measures.duration_band(measures.BAND_NAMES_WITH_DAYS)
+    measures = ["bookings", "revenue", "days"]
     return (
-        open_tables(spark, source)["fact_rental"]
-        .groupBy(band.alias("duration_segment"))
+        totals_by(open_tables(spark, source), "duration_band", measures=measures)
+        .groupBy(_segment(BAND_NAMES_WITH_DAYS))
         .agg(
-            F.count("*").alias("bookings"),
-            mean("total_amount").alias("avg_ticket_eur"),
-            mean("rental_days", digits=10).alias("avg_days"),
+            total("bookings").alias("bookings"),
+            per_booking("revenue").alias("avg_ticket_eur"),
+            per_booking("days", digits=10).alias("avg_days"),
         )
         .orderBy(F.desc("bookings"), "duration_segment")
     )
@@ -131,32 +122,41 @@ def duration_segments(spark: SparkSession, source: Source) -> DataFrame:
 
 def rate_by_duration(spark: SparkSession, source: Source) -> DataFrame:
     """Whether longer rentals get lower rates: mean daily rate and total of completed bookings."""
+    tables, measures = open_tables(spark, source), ["bookings", "daily_rates", "revenue"]
     return (
-        _bookings(open_tables(spark, source), "completed")
-        .groupBy(measures.duration_band(measures.BAND_NAMES).alias("duration_segment"))
-        .agg(mean("daily_rate").alias("avg_daily_rate"), mean("total_amount").alias("avg_total"))
+        totals_by(tables, "duration_band", measures=measures, status="completed")
+        .groupBy(_segment(BAND_NAMES))
+        .agg(
+            per_booking("daily_rates").alias("avg_daily_rate"),
+            per_booking("revenue").alias("avg_total"),
+        )
         .orderBy(F.desc("avg_daily_rate"), "duration_segment")
     )
 
 
+def _segment(names: tuple[str, str, str]) -> Column:
+    return F.lit(list(names))[F.col("duration_band")].alias("duration_segment")
+
+
 def weekend_vs_weekday(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings made at weekends against the rest, going by the date, not the calendar's flag."""
     tables = open_tables(spark, source)
     day_type = F.when(is_weekend("booking_date"), "Weekend").otherwise("Weekday")
     return (
-        dimensions.with_dates(tables["fact_rental"], tables, "booking")
+        dimensions.with_dates(totals_by(tables, "booking_date_key"), tables, "booking")
         .groupBy(day_type.alias("day_type"))
-        .agg(F.count("*").alias("bookings"), mean("total_amount").alias("avg_ticket_eur"))
+        .agg(total("bookings").alias("bookings"), per_booking("revenue").alias("avg_ticket_eur"))
         .orderBy(F.desc("bookings"), "day_type")
     )
 
 
 def monthly_revenue(tables: Tables) -> DataFrame:
     """Completed volume and revenue per booking month: few enough rows for a global window."""
+    per_day = totals_by(tables, "booking_date_key", status="completed")
     return (
-        dimensions.with_dates(_bookings(tables, "completed"), tables, "booking")
+        dimensions.with_dates(per_day, tables, "booking")
         .groupBy(F.trunc("booking_date", "month").alias("month"))
-        .agg(*measures.volume_and_revenue())
+        .agg(*volume_and_revenue())
     )
 
 
@@ -186,5 +186,5 @@ def gross_vs_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
         "rental_id",
         F.col("status").alias("rental_status"),
         F.col("total_amount").alias("revenue_gross_eur"),
-        measures.net_revenue().alias("revenue_net_before_tax_eur"),
+        net_revenue().alias("revenue_net_before_tax_eur"),
     )

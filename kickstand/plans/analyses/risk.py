@@ -9,19 +9,17 @@ from kickstand.functions.arithmetic import money_total, percent
 from kickstand.functions.measures import has_incident
 from kickstand.operators import ordered
 from kickstand.operators.dimensions import with_channel, with_motorcycle, with_pickup_province
+from kickstand.operators.totals import totals_by
+from kickstand.session import measured
 from kickstand.sources.tables import Source, open_tables
 
 
 def deposit_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings, damages and fines for each deposit status."""
+    tables = open_tables(spark, source)
     return (
-        open_tables(spark, source)["fact_rental"]
-        .groupBy("deposit_status")
-        .agg(
-            F.count("*").alias("bookings"),
-            F.sum("damage_fee").alias("damage_eur"),
-            F.sum("traffic_fines").alias("fines_eur"),
-        )
+        totals_by(tables, "deposit_status", measures=["bookings", "damages", "fines"])
+        .withColumnsRenamed({"damages": "damage_eur", "fines": "fines_eur"})
         .orderBy(F.desc("bookings"), "deposit_status")
     )
 
@@ -29,11 +27,8 @@ def deposit_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def incident_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The share of bookings with damage or fines, by pickup province and channel."""
     tables = open_tables(spark, source)
-    per_branch = (
-        tables["fact_rental"]
-        .groupBy("branch_pickup_id", "channel_id")
-        .agg(F.count_if(has_incident()).alias("incidents"), F.count("*").alias("bookings"))
-    )
+    measures = ["bookings", "incidents"]
+    per_branch = totals_by(tables, "branch_pickup_id", "channel_id", measures=measures)
     incidents, bookings = F.sum("incidents"), F.sum("bookings")
     return (
         with_channel(with_pickup_province(per_branch, tables), tables)
@@ -75,7 +70,7 @@ def deposit_shortfall(spark: SparkSession, source: Source) -> DataFrame:
     )
     cumulative = by_cost.scan(covered=ordered.running_sum("cases")).rows
     return (
-        cumulative.join(totals, group)
+        cumulative.join(measured(totals), group)
         .where("covered * 100 >= incidents * 95 AND (covered - cases) * 100 < incidents * 95")
         .selectExpr(*totals.columns, "cost AS cost_p95_eur")
     )

@@ -1,7 +1,9 @@
 SELECT
-    ['Corta (1-2 dias)', 'Media (3-7 dias)', 'Larga (+7 dias)'][
-        1 + (rental_days > 2)::INTEGER + (rental_days > 7)::INTEGER
-    ] AS duration_segment,
+    CASE
+        WHEN rental_days <= 2 THEN 'Corta (1-2 dias)'
+        WHEN rental_days <= 7 THEN 'Media (3-7 dias)'
+        ELSE 'Larga (+7 dias)'
+    END AS duration_segment,
     count(*) AS bookings,
     ((sum(total_amount) * 1000)::BIGINT // bookings * 0.001)::DECIMAL(12, 2) AS avg_ticket_eur,
     (sum(rental_days)::BIGINT * 1000 // bookings * 0.001)::DECIMAL(10, 2) AS avg_days

@@ -11,7 +11,6 @@ from kickstand.functions import measures
 from kickstand.functions.arithmetic import money_total, percent, ratio
 from kickstand.operators import dimensions
 from kickstand.schema import MONEY
-from kickstand.session import checkpointed
 from kickstand.sources.tables import Source, Tables, open_tables
 
 ENRICHED_COLUMNS = [
@@ -102,18 +101,15 @@ def rental_enriched(
 def enriched_preview(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """The first ``n`` rows of the wide view, by booking id.
 
-    In a sound warehouse those are the ``n`` lowest bookings, so only they are joined. Should one
-    of them lack a dimension row, the whole view is searched instead.
+    Only keys are matched to find them, and only those rows are then widened.
     """
     tables = open_tables(spark, source)
-    bookings = tables["fact_rental"]
-    # Finding the ids first reads one column in full, and of the others only the pages they are on.
-    ids = [row.rental_id for row in bookings.select("rental_id").orderBy("rental_id").take(n)]
-    # The limit tells Spark how few rows this is, so that it never shuffles a dimension for them.
-    lowest = bookings.where(F.col("rental_id").isin(ids)).limit(n)
-    view = checkpointed(rental_enriched(spark, tables.replace(fact_rental=lowest)))
-    if view.count() < n:
-        view = rental_enriched(spark, tables)
+    first = rental_enriched(spark, tables).select("rental_id").orderBy("rental_id").take(n)
+    # The ids reach the scan, which reads only their pages. The limit tells Spark how few rows
+    # these are, so that it never shuffles a dimension for them.
+    wanted = F.col("rental_id").isin([row.rental_id for row in first])
+    bookings = tables["fact_rental"].where(wanted).limit(n)
+    view = rental_enriched(spark, tables.replace(fact_rental=bookings))
     return view.orderBy("rental_id").limit(n)
 
 
@@ -172,7 +168,9 @@ def summary_figures(totals: DataFrame, *keep: str) -> DataFrame:
 
 def net_revenue_of(ids: DataFrame, bookings: DataFrame) -> DataFrame:
     """Add ``net_revenue`` for each ``rental_id``: zero if the booking is lost or unknown."""
-    revenue = bookings.select("rental_id", measures.net_revenue().alias("net_revenue"))
+    # A left join can't broadcast its left side, so few ids would still shuffle all bookings.
+    wanted = bookings.join(ids.select("rental_id").distinct(), "rental_id", "left_semi")
+    revenue = wanted.select("rental_id", measures.net_revenue().alias("net_revenue"))
     return ids.join(revenue, "rental_id", "left").withColumn(
         "net_revenue", F.coalesce("net_revenue", F.lit(0).cast(MONEY))
     )

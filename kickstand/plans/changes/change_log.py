@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,12 @@ from kickstand.plans.analyses import views
 from kickstand.plans.changes.revisions import publish_revision
 from kickstand.schema import RENTAL
 from kickstand.sources.files import scratch_copy
-from kickstand.sources.store import Store, Stored
+from kickstand.sources.store import Store
+from kickstand.sources.stored import Stored
 from kickstand.sources.tables import Source, open_tables
 
-# The columns of a booking that the summary is made from.
+# The tables that the summary is made from, and the columns of a booking that it reads.
+SUMMARY_TABLES = ("fact_rental", "dim_branch", "dim_province", "dim_calendar")
 SUMMARY_INPUTS = [
     "rental_id",
     "branch_pickup_id",
@@ -58,6 +60,7 @@ def merge_rental_changes(
     A booking's latest sound change deletes, replaces or adds it. Unsound ones are quarantined
     with their broken rules as ``unsound_changes``. Later runs into the same ``out_dir`` continue
     from the merged fact, so the log may come in any number of batches, in any order, or twice.
+    A load into that folder forgets the merges, and the next run starts from the source again.
     """
     tables, store = open_tables(spark, source), Store(spark, out_dir)
     with scratch_copy(spark, judge_changes(tables["rental_changes"], tables)) as judged:
@@ -78,7 +81,10 @@ def merge_rental_changes(
         )
         merged = untouched.unionByName(changed, allowMissingColumns=True)
         revised["fact_rental"] = store.stage("fact_rental", merged)
-    publish_revision(store, tables, revised)
+    if is_first_run:
+        publish_revision(store, tables, revised)
+    else:
+        store.publish(revised)
     return store.read("fact_rental")
 
 
@@ -87,13 +93,16 @@ def summary_refresh(spark: SparkSession, source: Source, out_dir: str | None = N
 
     The first run stores the summary of the fact as ``rental_summary``. From then on only changed
     bookings are aggregated: what each contributed is taken out, and what it contributes now is
-    put in. That also corrects old months, and groups left without bookings vanish. Later runs
-    into the same ``out_dir`` take further changes, but the same unchanged fact.
+    put in. That also corrects old months, and groups left without bookings vanish.
+
+    Later runs into the same ``out_dir`` take further changes. If the fact or a dimension of the
+    summary has changed meanwhile, it is summarised anew and corrected for all changes so far.
     """
     tables, store = open_tables(spark, source), Store(spark, out_dir)
     bookings = tables["fact_rental"].select(SUMMARY_INPUTS)
-    if "summary_totals" not in store.version().tables:
-        store.publish(_stage_summary(store, views.summary_totals(bookings, tables)))
+    inputs = tables.fingerprint(*SUMMARY_TABLES)
+    stored = store.version().tables.get("summary_totals")
+    is_current = stored is not None and stored.made_from == inputs
 
     judged = judge_changes(tables["rental_changes"], tables)
     sound = judged.where("is_sound").select("op", *CHANGE_ORDER, *SUMMARY_INPUTS)
@@ -102,29 +111,36 @@ def summary_refresh(spark: SparkSession, source: Source, out_dir: str | None = N
     def standing(changes: DataFrame) -> DataFrame:
         return changes.where("op <> 'delete'").select(SUMMARY_INPUTS)
 
-    if ledger.earlier is not None:
+    pending = ledger.fresh if is_current else ledger.staged.read(spark)
+    if not is_current:
+        unchanged = _stage_summary(store, views.summary_totals(bookings, tables), inputs)
+        stored = unchanged["summary_totals"]
+        # Once changes have been summarised, readers must never see a summary without them.
+        if ledger.earlier is None:
+            store.publish(unchanged)
+    elif ledger.earlier is not None:
         untouched = bookings.join(ledger.earlier, "rental_id", "left_anti")
         bookings = untouched.union(standing(ledger.earlier))
-    taken_out = bookings.join(ledger.fresh, "rental_id", "left_semi").withColumn("sign", F.lit(-1))
-    put_in = standing(ledger.fresh).withColumn("sign", F.lit(1))
+    taken_out = bookings.join(pending, "rental_id", "left_semi").withColumn("sign", F.lit(-1))
+    put_in = standing(pending).withColumn("sign", F.lit(1))
     by_sign = views.summary_totals(taken_out.union(put_in), tables, also_by=["sign"])
     corrections = by_sign.selectExpr(
         *views.SUMMARY_KEY,
         *[f"sign * {name} AS {name}" for name in views.SUMMARY_COUNTS + views.SUMMARY_AMOUNTS],
     )
-    totals = views.add_up_summary(store.read("summary_totals").unionByName(corrections))
-    refreshed = _stage_summary(store, totals.where("total_bookings > 0"))
+    totals = views.add_up_summary(stored.read(spark).unionByName(corrections))
+    refreshed = _stage_summary(store, totals.where("total_bookings > 0"), inputs)
     store.publish({**refreshed, "summarised_changes": ledger.staged})
     return store.read("rental_summary")
 
 
-def _stage_summary(store: Store, totals: DataFrame) -> dict[str, Stored]:
+def _stage_summary(store: Store, totals: DataFrame, inputs: str) -> dict[str, Stored]:
     """One set of files with two faces: figures for readers, additive totals for the next run."""
     staged = store.stage("rental_summary", views.summary_figures(totals, "rental_days"))
     figures = [name for name in staged.types if name != "rental_days"]
     return {
         "rental_summary": staged.select(figures),
-        "summary_totals": staged.select(totals.columns),
+        "summary_totals": replace(staged.select(totals.columns), made_from=inputs),
     }
 
 

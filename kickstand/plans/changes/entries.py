@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.operators.edits import upsert
+from kickstand.operators.frames import union_all
 from kickstand.operators.groups import latest, sharing
 from kickstand.operators.rules import with_broken_rules
 from kickstand.plans.changes.revisions import publish_revision
@@ -39,7 +40,8 @@ def append_entries(tables: Tables, table: Table, store: Store, rewrite: bool = T
     earlier entry of none of those kinds claimed; else *inserted*. The outcomes are also stored,
     with their reasons, as ``<table>_entries``.
 
-    Without ``rewrite``, meant for a large table, the new version shares the old one's files.
+    Without ``rewrite``, meant for a large table, the new version shares the old one's files. A
+    clustered table is rewritten all the same, and loses its layout.
     """
     log = f"{table.name}_entries"
     with scratch_copy(store.spark, _checked_entries(tables, table)) as entries:
@@ -48,10 +50,12 @@ def append_entries(tables: Tables, table: Table, store: Store, rewrite: bool = T
         parts = store.stage_parts(log, judged, folder)
 
     inserted = parts["inserted"].select(table.columns)
-    if not rewrite and (old_files := tables.stored(table.name)):
+    old_files = tables.stored(table.name)
+    if not rewrite and old_files and not old_files.layout:
         grown = old_files.plus(inserted)
     else:
-        grown = store.stage(table.name, tables[table.name].unionByName(inserted.read(store.spark)))
+        rows = tables[table.name].unionByName(inserted.read(store.spark), allowMissingColumns=True)
+        grown = store.stage(table.name, rows)
     outcomes = parts["inserted"].plus(parts["refused"])
     publish_revision(store, tables, {table.name: grown, log: outcomes})
     return outcomes.select(["entry_id", *table.columns, "outcome"]).read(store.spark)
@@ -108,14 +112,22 @@ def _checked_entries(tables: Tables, table: Table) -> DataFrame:
 
 def _judge_inserts(entries: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """Entries with their ``outcome``. Each sound one claims its key and its unique value."""
-    claim = ["column_name", "value"]
-    identifiers = [F.expr(f"string({name}) AS {name}") for name in (table.key, table.natural_key)]
-    claims = entries.where("fault IS NULL").unpivot("entry_id", identifiers, *claim)
-    taken = stored.unpivot([], identifiers, *claim).join(claims, claim, "left_semi")
-    existing = checkpointed(claims.join(taken, claim, "left_semi").select("entry_id"))
-    rivals = sharing(claims.join(existing, "entry_id", "left_anti"), claim, "entry_id")
-    refusals = existing.selectExpr("entry_id", "'exists' AS refusal").union(
-        rivals.where("entry_id <> first_id").selectExpr("entry_id", "'repeated'")
+    identifiers = [table.key, table.natural_key]
+    claims = entries.where("fault IS NULL").select("entry_id", *identifiers)
+
+    def stored_already(column: str) -> DataFrame:
+        taken = stored.join(claims.select(column).distinct(), column, "left_semi")
+        return claims.join(taken.select(column).distinct(), column, "left_semi").select("entry_id")
+
+    existing = checkpointed(union_all(map(stored_already, identifiers)))
+    open_claims = claims.join(existing, "entry_id", "left_anti")
+
+    def claimed_earlier(column: str) -> DataFrame:
+        rivals = sharing(open_claims, [column], "entry_id")
+        return rivals.where("entry_id <> first_id").selectExpr("entry_id", "'repeated' AS refusal")
+
+    refusals = union_all(
+        [existing.withColumn("refusal", F.lit("exists")), *map(claimed_earlier, identifiers)]
     )
     return (
         entries.join(refusals.distinct(), "entry_id", "left")
@@ -129,7 +141,8 @@ def _judge_upserts(entries: DataFrame, customers: DataFrame) -> DataFrame:
     holding = ["customer_id", "email"]
     candidates = entries.where("fault IS NULL").select(*holding, "entered_at", "entry_id")
     winners = latest(candidates, "customer_id", ["entered_at", "entry_id"])
-    stored_holders = customers.join(candidates, "email", "left_semi").select(holding)
+    emails = candidates.select("email").distinct()
+    stored_holders = customers.join(emails, "email", "left_semi").select(holding)
     holders = stored_holders.union(winners.select(holding)).distinct()
     fates = winners.join(sharing(holders, ["email"], "customer_id"), holding, "left").selectExpr(
         "entry_id", "IF(group_size IS NULL, 'accepted', 'email_taken') AS fate"

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.dates import month_of_key
+from kickstand.operators.frames import union_all
+from kickstand.operators.totals import totals_by
+from kickstand.plans.analyses.views import rental_summary
+from kickstand.plans.changes.revisions import publish_revision
 from kickstand.sources.store import Store
-from kickstand.sources.tables import Source, open_tables
+from kickstand.sources.tables import Source, Tables, open_tables
+
+MONTH = "booking_month"
+
+# The first and last booking day of the season that a drill-down looks at by default.
+SUMMER_SEASON = (20250604, 20250915)
 
 # A customer's bookings are scattered over branches, so sorting alone can't find them.
 CUSTOMER_BLOOM_FILTER = {
@@ -19,32 +29,98 @@ CUSTOMER_BLOOM_FILTER = {
 
 
 def write_clustered(
-    bookings: DataFrame, store: Store, order: Sequence[str] = ("branch_pickup_id", "customer_id")
-) -> DataFrame:
-    """Store bookings as ``clustered_rentals``: a folder per ``booking_month``, sorted by ``order``.
+    tables: Tables, store: Store, order: Sequence[str] = ("branch_pickup_id", "customer_id")
+) -> Tables:
+    """Publish ``fact_rental`` with a folder per booking month, sorted by ``order``.
 
-    A filter on the month opens no other folder, and Parquet's page statistics skip by the sort
-    columns. Ranges that end in the booking id keep tasks and files even in size, however large
-    one month, branch or customer is.
+    Returns the tables with that copy, a source for any job and for ``narrowed``. Ranges that end in
+    the booking id keep tasks and files even in size, however large one month, branch or customer is.
     """
-    layout = ["booking_month", *order, "rental_id"]
+    layout = [MONTH, *order, "rental_id"]
+    bookings = tables["fact_rental"]
     rows = (
-        bookings.withColumn("booking_month", month_of_key("booking_date_key"))
+        bookings.withColumn(MONTH, month_of_key("booking_date_key"))
         .repartitionByRange(*layout)
         .sortWithinPartitions(*layout)
     )
-    stored = store.stage("clustered_rentals", rows, ["booking_month"], **CUSTOMER_BLOOM_FILTER)
-    store.publish({"clustered_rentals": stored})
-    return stored.read(store.spark)
+    staged = store.stage("fact_rental", rows, [MONTH], **CUSTOMER_BLOOM_FILTER)
+    clustered = replace(staged.select(bookings.columns), layout={MONTH: staged.types[MONTH]})
+    publish_revision(store, tables, {"fact_rental": clustered})
+    return tables.replace(fact_rental=clustered)
+
+
+def narrowed(
+    spark: SparkSession,
+    source: Source,
+    period: tuple[int, int] | None = None,
+    branch_id: int | None = None,
+    customer_id: int | None = None,
+) -> Tables:
+    """The source with only some bookings, to ask any analysis about them.
+
+    ``period`` is the first and the last booking date key, and ``branch_id`` the pickup branch. In
+    clustered bookings, a period opens no other month's folder, and Parquet's statistics and Bloom
+    filters skip other branches and customers. The layout never changes the rows.
+    """
+    tables = open_tables(spark, source)
+    bookings, stored = tables["fact_rental"], tables.stored("fact_rental")
+    if period:
+        if stored and MONTH in stored.layout:
+            first, last = period
+            bookings = stored.read(spark, f"{MONTH} BETWEEN {first:d} div 100 AND {last:d} div 100")
+        bookings = bookings.where(F.col("booking_date_key").between(*period))
+    for column, wanted in (("branch_pickup_id", branch_id), ("customer_id", customer_id)):
+        if wanted is not None:
+            bookings = bookings.where(F.col(column) == wanted)
+    return tables.replace(fact_rental=bookings)
 
 
 def clustered_write(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Store the bookings for fast access, and return control totals from the stored copy."""
-    stored = write_clustered(open_tables(spark, source)["fact_rental"], Store(spark, out_dir))
-    return stored.groupBy("booking_month", "branch_pickup_id").agg(
+    stored = write_clustered(open_tables(spark, source), Store(spark, out_dir))["fact_rental"]
+    return stored.groupBy(month_of_key("booking_date_key").alias(MONTH), "branch_pickup_id").agg(
         F.count("*").alias("bookings"),
         F.count_distinct("customer_id").alias("customers"),
         F.sum("total_amount").alias("revenue_gross_eur"),
         F.min("booking_date_key").alias("first_date_key"),
         F.max("booking_date_key").alias("last_date_key"),
     )
+
+
+def booking_drilldown(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    period: tuple[int, int] = SUMMER_SEASON,
+    branch_id: int | None = None,
+    customer_id: int | None = None,
+) -> DataFrame:
+    """Cluster the bookings, then summarise one period, one pickup branch and one customer.
+
+    Each ``scope`` is a question of its own, answered from the stored copy by province and month.
+    Unless given, the branch and the customer are those with the most completed revenue, ties to
+    the lower id; without completed bookings there is no such question. To ask more of the same
+    copy, pass ``narrowed(spark, out_dir, ...)`` to any analysis.
+    """
+    tables = write_clustered(open_tables(spark, source), Store(spark, out_dir))
+
+    def answer(scope: str, scope_id: int | None, **question) -> DataFrame:
+        return rental_summary(spark, narrowed(spark, tables, **question)).select(
+            F.lit(scope).alias("scope"), F.lit(scope_id).cast("bigint").alias("scope_id"), "*"
+        )
+
+    def given_or_best(given: int | None, key: str) -> list[int]:
+        if given is not None:
+            return [given]
+        earners = totals_by(tables, key, status="completed")
+        return [row[key] for row in earners.orderBy(F.desc("revenue"), key).select(key).take(1)]
+
+    branches = given_or_best(branch_id, "branch_pickup_id")
+    customers = given_or_best(customer_id, "customer_id")
+    return union_all(
+        [
+            answer("period", None, period=period),
+            *[answer("branch", branch, branch_id=branch) for branch in branches],
+            *[answer("customer", customer, customer_id=customer) for customer in customers],
+        ]
+    )

@@ -11,7 +11,7 @@ from kickstand.functions.measures import has_incident
 from kickstand.operators.edits import delete_where, insert_missing, update_matching
 from kickstand.operators.frames import literal_rows, union_all
 from kickstand.plans.changes.revisions import publish_revision
-from kickstand.schema import PROMO
+from kickstand.schema import PROMO, RENTAL
 from kickstand.sources.rows import from_rows
 from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, Tables, open_tables
@@ -57,7 +57,7 @@ def purge_cancelled(spark: SparkSession, source: Source, out_dir: str | None = N
     """Delete the cancelled bookings. The new version's notes give ``rentals_remaining``."""
     tables, store = open_tables(spark, source), Store(spark, out_dir)
     staged = store.stage("fact_rental", without_cancelled(tables)["fact_rental"])
-    remaining = staged.read(spark)
+    remaining = staged.select(RENTAL.columns).read(spark)
     publish_revision(store, tables, {"fact_rental": staged}, rentals_remaining=remaining.count())
     return remaining
 
@@ -66,7 +66,8 @@ def what_if_session(spark: SparkSession, source: Source) -> DataFrame:
     """Try an update, a delete and an insert, and count rows before, during and after each.
 
     A trial works on its own copy of the table definitions and writes nothing. Undoing it is
-    letting go of that copy, so not even a crash can leave a change behind.
+    letting go of that copy, so not even a crash can leave a change behind. The counts after it
+    come from opening the source afresh.
     """
     stored = open_tables(spark, source)
     promo_id = TRIAL_PROMO["promo_id"]
@@ -87,7 +88,7 @@ def what_if_session(spark: SparkSession, source: Source) -> DataFrame:
             f"'{trial}' AS trial", f"{measure} AS measure", f"'{phase}' AS phase"
         )
         for trial, (change, name, measure) in trials.items()
-        for phase, tables in zip(phases, (stored, change(stored), stored))
+        for phase, tables in zip(phases, (stored, change(stored), open_tables(spark, source)))
     )
     always_reported = literal_rows(
         spark,

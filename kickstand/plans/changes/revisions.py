@@ -1,12 +1,27 @@
-"""Publishing a changed table so that the change can be rolled back."""
+"""Publishing loaded and changed tables, so that nothing stale stays and all can be rolled back."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from kickstand.sources.store import Store, Stored
+from kickstand.sources.store import Store, Version
+from kickstand.sources.stored import Stored
 from kickstand.sources.tables import Tables
 
+# What the change log has done to one line of bookings. It says nothing about any others.
+CHANGE_HISTORY = (
+    "merged_changes",
+    "unsound_changes",
+    "summarised_changes",
+    "summary_totals",
+    "rental_summary",
+)
+
+
+def publish_load(store: Store, loaded: Mapping[str, Stored], **notes: int | str) -> Version:
+    """Publish tables that don't descend from the stored ones. A new fact starts without history."""
+    return store.publish(loaded, drop=CHANGE_HISTORY if "fact_rental" in loaded else (), **notes)
+
 
 def publish_revision(
     store: Store, before: Tables, revised: Mapping[str, Stored], **notes: int | str
@@ -15,12 +30,16 @@ def publish_revision(
 
     A store that lacks them first gets the source's tables as a version of their own, by pointing
     at their files where they have any. The store is then a whole warehouse: later jobs can take
-    it as their source, and ``Store.restore`` undoes the change.
+    it as their source, and ``Store.restore`` undoes the change. Bookings that were revised from
+    another source than the store replace the stored ones as a load does.
     """
     held = store.version().tables
     lacking = {name: before.stored(name) for name in before if name not in held}
     if first_revised := lacking.keys() & revised.keys():
         for name in first_revised:
             lacking[name] = lacking[name] or store.stage(name, before[name])
-        store.publish({name: files for name, files in lacking.items() if files})
-    store.publish(revised, **notes)
+        held = store.publish({name: files for name, files in lacking.items() if files}).tables
+    if "fact_rental" in revised and before.stored("fact_rental") != held["fact_rental"]:
+        publish_load(store, revised, **notes)
+    else:
+        store.publish(revised, **notes)

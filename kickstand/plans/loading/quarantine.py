@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import ExitStack
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.functions.csv import spell_line
 from kickstand.operators.frames import union_all
 from kickstand.operators.groups import digest, sharing
 from kickstand.operators.rules import breaks_row_rule, with_broken_rules
 from kickstand.plans.loading.staging import StagedTable, lines_set_aside, stage_lines
-from kickstand.schema import STAR
+from kickstand.schema import STAR, Table
 from kickstand.session import checkpointed, concurrently
 from kickstand.sources import deliveries
 from kickstand.sources.files import scratch_copy
@@ -31,11 +34,20 @@ def quarantine_load(spark: SparkSession, source: Source, out_dir: str | None = N
 
     Stores nine tables per delivery, which ``loaded_star`` opens, and all other lines as
     ``quarantine``. They replace all that ``out_dir`` held before.
+
+    Each line is parsed once. The text of a line that is sound by itself goes no further, so if
+    other rows bring it down, the quarantine has its ``line_id`` and its values spelled out again.
     """
     store = Store(spark, out_dir)
     lines = open_tables(spark, source)["csv_lines"]
-    with scratch_copy(spark, _clashes(lines)) as clashes:
-        staged = _stage_parents_first(store, lines, clashes)
+    with ExitStack() as scratch:
+
+        def parse(name: str) -> DataFrame:
+            return scratch.enter_context(scratch_copy(spark, _judged_alone(lines, STAR[name])))
+
+        parsed = concurrently(spark, parse, reversed(STAR))
+        clashes = scratch.enter_context(scratch_copy(spark, _clashes(parsed), ["table_name"]))
+        staged = _stage_parents_first(store, parsed, clashes)
 
     ids = deliveries.delivery_ids(lines)
     stars = {
@@ -44,7 +56,7 @@ def quarantine_load(spark: SparkSession, source: Source, out_dir: str | None = N
         for name, table in staged.items()
     }
     quarantine = lines_set_aside(staged.values(), QUARANTINE_COLUMNS)
-    store.publish({**stars, "quarantine": quarantine}, keep_others=False)
+    store.publish({**stars, "quarantine": quarantine}, drop=store.version().tables)
 
     kept = [table.kept() for table in staged.values()]
     outcomes = quarantine.select(["delivery_id", "table_name", "outcome"]).plus(*kept).read(spark)
@@ -64,8 +76,15 @@ def loaded_star(spark: SparkSession, out_dir: str, delivery_id: int) -> Tables:
     return Tables(spark, {name: stored[f"{delivery_id}/{name}"] for name in STAR})
 
 
+def _judged_alone(lines: DataFrame, table: Table) -> DataFrame:
+    """The table's typed lines with their ``fault``, unreadable or invalid; only those keep text."""
+    fault = F.when(F.isnotnull("reason"), "unreadable").when(breaks_row_rule(table), "invalid")
+    judged = deliveries.parse_lines(lines, table).withColumn("fault", fault)
+    return judged.withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
+
+
 def _stage_parents_first(
-    store: Store, lines: DataFrame, clashes: DataFrame
+    store: Store, parsed: Mapping[str, DataFrame], clashes: DataFrame
 ) -> dict[str, StagedTable]:
     """Give each line its outcome, in an order that lets losses cascade down the foreign keys."""
     staged: dict[str, StagedTable] = {}
@@ -73,18 +92,18 @@ def _stage_parents_first(
     def stage(name: str) -> StagedTable:
         table = STAR[name]
         parents = {parent: staged[parent].kept().read(store.spark) for parent in table.parents}
-        rows = deliveries.parse_lines(lines.join(clashes, "line_id", "left"), table)
-        outcome = (
-            F.when(F.isnotnull("reason"), "unreadable")
-            .when(F.isnotnull("clash"), F.col("clash"))
-            .when(breaks_row_rule(table), "invalid")
-            .when(F.size("broken_rules") > 0, "orphaned")
-            .otherwise("loaded")
-        )
+        own_clashes = clashes.where(F.col("table_name") == name).drop("table_name")
+        rows = parsed[name].join(own_clashes, "line_id", "left")
+        outcome = F.expr("coalesce(clash, fault, IF(size(broken_rules) > 0, 'orphaned', 'loaded'))")
         judged = with_broken_rules(rows, table, parents, ["delivery_id"]).withColumns(
-            {"outcome": outcome, "broken_rules": F.when(F.isnull("reason"), F.col("broken_rules"))}
+            {
+                "outcome": outcome,
+                "broken_rules": F.when(F.isnull("reason"), F.col("broken_rules")),
+                "line_text": F.coalesce("line_text", F.expr(spell_line(table.types))),
+            }
         )
-        return stage_lines(store, table, judged.drop("clash"), kept=F.col("outcome") == "loaded")
+        is_loaded = F.col("outcome") == "loaded"
+        return stage_lines(store, table, judged.drop("clash", "fault"), kept=is_loaded)
 
     order = TopologicalSorter({name: table.parents for name, table in STAR.items()})
     order.prepare()
@@ -94,21 +113,23 @@ def _stage_parents_first(
     return staged
 
 
-def _clashes(lines: DataFrame) -> DataFrame:
-    """``line_id`` and ``clash`` of the lines that are repeated or conflicting.
+def _clashes(parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """``line_id``, ``clash`` and ``table_name`` of the lines that are repeated or conflicting.
 
     All tables are reduced to one narrow shape, so they share the same shuffles.
     """
     rows = checkpointed(
         union_all(
-            deliveries.delivered_rows(lines, table, "line_id", "table_name").select(
+            parsed[table.name]
+            .where("reason IS NULL")
+            .select(
                 "line_id",
                 "delivery_id",
                 "table_name",
                 digest(table.columns).alias("content"),
                 F.col(table.key).cast("string").alias("key"),
                 F.col(table.natural_key).cast("string").alias("natural_key"),
-                breaks_row_rule(table).alias("invalid"),
+                "fault",
             )
             for table in STAR.values()
         )
@@ -116,11 +137,11 @@ def _clashes(lines: DataFrame) -> DataFrame:
     file = ["delivery_id", "table_name"]
     repeated = sharing(rows, [*file, "content"], "line_id").where("line_id <> first_id")
     claims = (
-        rows.where("NOT invalid")
+        rows.where("fault IS NULL")
         .join(repeated, "line_id", "left_anti")
         .unpivot([*file, "line_id"], ["key", "natural_key"], "claimed", "value")
     )
     conflicting = sharing(claims, [*file, "claimed", "value"], "line_id")
-    return repeated.selectExpr("line_id", "'repeated' AS clash").union(
-        conflicting.selectExpr("line_id", "'conflicting'").distinct()
+    return repeated.selectExpr("line_id", "'repeated' AS clash", "table_name").union(
+        conflicting.selectExpr("line_id", "'conflicting'", "table_name").distinct()
     )

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 
 from kickstand.operators.audit import audit, refuse_breaches
 from kickstand.operators.edits import with_defaults
+from kickstand.plans.changes.revisions import publish_load
 from kickstand.plans.loading.staging import StagedTable, lines_set_aside, stage_lines
 from kickstand.schema import STAR, Kind
 from kickstand.session import concurrently
 from kickstand.sources import deliveries
-from kickstand.sources.store import Store, Stored
+from kickstand.sources.store import Store
+from kickstand.sources.stored import Stored
 from kickstand.sources.tables import Source, Tables, open_tables
 
 # The kind of the findings on lines that never reached a rule.
 UNREADABLE = "unreadable"
 
+# A delivery and its fallback are judged in one pass; older ones are read only if both fail.
+DELIVERIES_PER_PASS = 2
+
 
 @dataclass(frozen=True)
 class Offer:
@@ -68,6 +73,21 @@ def stage_and_audit(store: Store, lines: DataFrame, ids: Sequence[int]) -> Offer
     return Offer(staged, findings, rejects, sorted(set(ids) - set(refused)))
 
 
+def stage_newest_faultless(store: Store, lines: DataFrame) -> dict[str, Stored]:
+    """That delivery's tables, if there is one, and the findings on all that were judged."""
+    newest_first = deliveries.delivery_ids(lines)[::-1]
+    reasons: dict[str, Stored] = {}
+    for start in range(0, len(newest_first), DELIVERIES_PER_PASS):
+        ids = newest_first[start : start + DELIVERIES_PER_PASS]
+        chosen = lines.where(F.col("delivery_id").isin(ids))
+        offer = stage_and_audit(store, deliveries.land(chosen, store.new_folder("csv")), ids)
+        for name, found in offer.reasons().items():
+            reasons[name] = reasons[name].plus(found) if name in reasons else found
+        if offer.faultless:
+            return reasons | offer.star(offer.faultless[-1])
+    return reasons
+
+
 def empty_star() -> dict[str, Stored]:
     """The nine tables, defined but without rows."""
     return {name: Stored([], table.types) for name, table in STAR.items()}
@@ -87,7 +107,7 @@ def full_reload(spark: SparkSession, source: Source, out_dir: str | None = None)
 
     before = store.publish({**empty_star(), **store.version().tables, **offer.reasons()}).tables
     for delivery in offer.faultless:
-        store.publish(offer.star(delivery), delivery_id=delivery)
+        publish_load(store, offer.star(delivery), delivery_id=delivery)
 
     # Every data line was either checked for its key or found unreadable. The audit read the very
     # files that were published, so they needn't be counted again.
@@ -112,11 +132,13 @@ def load_export(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -
     if not offer.faultless:
         store.publish(offer.reasons())
         refuse_breaches(offer.findings.read(spark))
-    return Tables(spark, store.publish({**offer.star(delivery), **offer.reasons()}).tables)
+    return Tables(spark, publish_load(store, offer.star(delivery) | offer.reasons()).tables)
 
 
-def load_tables(spark: SparkSession, source: Source, out_dir: str | None = None) -> Tables:
-    """Replace the stored tables from nine typed ones, or raise an error.
+def load_tables(
+    spark: SparkSession, source: Source, out_dir: str | None = None, check: bool = True
+) -> Tables:
+    """Replace the stored tables from nine typed ones, or raise an error if the ``check`` fails.
 
     Omitted columns take their defaults. The source may be the store itself with some tables
     changed, which is how a trial is kept.
@@ -126,6 +148,7 @@ def load_tables(spark: SparkSession, source: Source, out_dir: str | None = None)
     def stage(name: str) -> Stored:
         return store.stage(name, with_defaults(tables[name], STAR[name]))
 
-    staged = concurrently(spark, stage, STAR)
-    refuse_breaches(audit(Tables(spark, staged)))
-    return Tables(spark, store.publish(staged).tables)
+    staged = concurrently(spark, stage, reversed(STAR))
+    if check:
+        refuse_breaches(audit(Tables(spark, staged)))
+    return Tables(spark, publish_load(store, staged).tables)

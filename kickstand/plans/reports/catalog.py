@@ -1,98 +1,75 @@
-"""The warehouse for SQL users: its tables, views and function under their own names.
+"""The warehouse for SQL users: nine tables, two views and a function, each with its description.
 
-The definitions belong to the session and point at the source's files, so defining or dropping
-them never touches data. ``DESCRIBE`` shows the descriptions of columns and of the function.
-Spark keeps none for a session's views themselves, so ``warehouse_descriptions`` lists them all.
-For definitions that outlast the session, see ``metastore``.
+They are defined once, in a database of the session's catalog, and from then on show whatever a job
+of that catalog publishes to the warehouse's folder. Defining or dropping them never touches data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.functions.arithmetic import MONEY_TOTAL
-from kickstand.functions.measures import LOST_STATUSES
-from kickstand.operators.frames import literal_rows
-from kickstand.plans.analyses.views import rental_enriched, rental_summary
-from kickstand.schema import MONEY, STAR
+from kickstand.plans.reports.definitions import FUNCTION, VIEWS, function_sql
+from kickstand.schema import STAR
+from kickstand.session import concurrently
+from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, open_tables
 
 
-@dataclass(frozen=True)
-class View:
-    rows: Callable[[SparkSession, Source], DataFrame]
-    description: str
-    net_column: str
-
-
-VIEWS = {
-    "vw_rental_enriched": View(
-        rental_enriched,
-        "Each booking with its dimensions, net amount and incident flag.",
-        "net_before_tax",
-    ),
-    "vw_rental_summary": View(
-        rental_summary,
-        "Volume, losses, revenue and incidents by pickup province and booking month.",
-        "revenue_net_before_tax_eur",
-    ),
-}
-
-FUNCTION = "fn_rental_net_revenue"
-FUNCTION_DESCRIPTION = "Net revenue of a booking before tax; zero if it is lost or unknown."
-DESCRIPTIONS = "warehouse_descriptions"
-
-
-def function_sql(bookings: str = "fact_rental") -> str:
-    """The function's definition. Its lookup becomes a join, so it suits whole tables."""
-    return f"""
-        FUNCTION {FUNCTION}(wanted_id bigint) RETURNS {MONEY}
-        COMMENT '{FUNCTION_DESCRIPTION}'
-        RETURN coalesce(
-            (
-                SELECT max(subtotal - discount_amount)
-                FROM {bookings}
-                WHERE rental_id = wanted_id AND status NOT IN {LOST_STATUSES}
-            ),
-            0
-        )
-    """
-
+def define(spark: SparkSession, source: Source, database: str | None = None) -> str:
+    """Define the twelve names in place of any earlier ones, and return their database.
 
-def undefine(spark: SparkSession) -> None:
-    """Drop the definitions, whether or not they exist."""
-    spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {FUNCTION}")
-    for name in (DESCRIPTIONS, *VIEWS, *STAR):
+    It becomes the session's current one, and is named after the folder unless given. A catalog can
+    only point at files, so tables that come as DataFrames are first stored in the shared folder.
+    """
+    if isinstance(source, Mapping):
+        store, given = Store(spark), open_tables(spark, source)
+        store.publish({name: given.stored(name) or store.stage(name, given[name]) for name in STAR})
+    else:
+        store = Store(spark, source)
+    store.pointers.point_at(store.tables())
+
+    database = database or store.pointers.warehouse
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    spark.catalog.setCurrentDatabase(database)
+    # A temporary view of the same name would hide a definition.
+    for name in (*STAR, *VIEWS):
         spark.catalog.dropTempView(name)
 
+    files = store.pointers.database
+    tables = [
+        f"""CREATE OR REPLACE VIEW {name}
+            ({", ".join(f"{f.name} {_comment(f.description)}" for f in table.fields)})
+            {_comment(table.description)} AS SELECT * FROM {files}.{name}"""
+        for name, table in STAR.items()
+    ]
+    views = [
+        f"CREATE OR REPLACE VIEW {name} {_comment(view.description)} AS {view.query}"
+        for name, view in VIEWS.items()
+    ]
+    function = f"CREATE OR REPLACE {function_sql(f'{files}.fact_rental')}"
+    for statements in (tables, [*views, function]):
+        concurrently(spark, spark.sql, statements)
+    return database
+
 
-def define(spark: SparkSession, source: Source) -> None:
-    """Define the nine tables, both views and the function, in place of any earlier definitions."""
-    tables = open_tables(spark, source)
-    undefine(spark)
-    descriptions = [(FUNCTION, None, FUNCTION_DESCRIPTION)]
-    for name, table in STAR.items():
-        rows = tables[name]
-        descriptions.append((name, None, table.description))
-        for field in table.fields:
-            if field.description:
-                rows = rows.withMetadata(field.name, {"comment": field.description})
-                descriptions.append((name, field.name, field.description))
-        rows.createTempView(name)
-    for name, view in VIEWS.items():
-        view.rows(spark, tables).createTempView(name)
-        descriptions.append((name, None, view.description))
-    spark.sql(f"CREATE TEMPORARY {function_sql()}")
-    columns = "object_name string, column_name string, description string"
-    literal_rows(spark, descriptions, columns).createTempView(DESCRIPTIONS)
+def undefine(spark: SparkSession) -> None:
+    """Drop the twelve names from the current database, whether or not they exist."""
+    spark.sql(f"DROP FUNCTION IF EXISTS {FUNCTION}")
+    for name in (*VIEWS, *STAR):
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
 
 
 def register_views(spark: SparkSession, source: Source) -> DataFrame:
     """Define the warehouse for SQL users, and query every name for its size and net revenue."""
     define(spark, source)
+    return probe_names(spark)
+
+
+def probe_names(spark: SparkSession) -> DataFrame:
+    """What each of the twelve names gives just now: its number of rows and its net revenue."""
 
     def probe(name: str, kind: str, rows: str, net: str | None, relation: str) -> str:
         total = f"coalesce(sum({net}), 0)" if net else "NULL"
@@ -102,15 +79,14 @@ def register_views(spark: SparkSession, source: Source) -> DataFrame:
             FROM {relation}
         """
 
+    lookups = f"(SELECT {FUNCTION}(rental_id) AS net FROM fact_rental)"
     probes = [
         *[probe(name, "table", "count(*)", None, name) for name in STAR],
         *[probe(name, "view", "count(*)", view.net_column, name) for name, view in VIEWS.items()],
-        probe(
-            FUNCTION,
-            "function",
-            "NULL",
-            "net",
-            f"(SELECT {FUNCTION}(rental_id) AS net FROM fact_rental)",
-        ),
+        probe(FUNCTION, "function", "NULL", "net", lookups),
     ]
     return spark.sql("UNION ALL".join(probes))
+
+
+def _comment(description: str | None) -> str:
+    return f"COMMENT {description!r}" if description else ""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.arithmetic import MONEY_TOTAL
 from kickstand.operators.frames import literal_rows, union_all
+from kickstand.operators.totals import sharing_totals
 from kickstand.plans.analyses import (
     audits,
     customers,
@@ -18,7 +19,8 @@ from kickstand.plans.analyses import (
     views,
 )
 from kickstand.session import concurrently
-from kickstand.sources.store import Store, Stored
+from kickstand.sources.store import Store
+from kickstand.sources.stored import Stored
 from kickstand.sources.tables import Source, Tables, open_tables
 
 FINAL_REPORT = "province_month_report"
@@ -72,12 +74,16 @@ def province_month_report(
 
 
 def write_analyses(tables: Tables, store: Store) -> dict[str, Stored]:
-    """Run all analyses side by side, each into its own folder, and publish them together."""
+    """Run all analyses side by side, each into its own folder, and publish them together.
+
+    The eighteen that only add bookings up share two passes over the fact.
+    """
 
     def write(name: str) -> Stored:
-        return store.stage(name, ANALYSES[name](store.spark, tables))
+        return store.stage(name, ANALYSES[name](store.spark, shared))
 
-    results = concurrently(store.spark, write, ANALYSES)
+    with sharing_totals(store.spark, tables) as shared:
+        results = concurrently(store.spark, write, ANALYSES)
     store.publish(results)
     return results
 

@@ -1,23 +1,2 @@
-WITH
-    {{parsed_deliveries}},
-    {{line_outcomes}},
-    loaded AS MATERIALIZED (
-        FROM delivered WHERE delivery_id = (SELECT max(delivery_id) FROM faultless)
-    ),
-    bookings AS (SELECT {{booking_columns}} FROM loaded WHERE table_name = 'fact_rental'),
-    branches AS (
-        SELECT v[1]::BIGINT AS branch_id, v[4] AS province_id
-        FROM loaded
-        WHERE table_name = 'dim_branch'
-    ),
-    provinces AS (
-        SELECT v[1] AS province_id, v[2] AS province_name, v[3] AS autonomous_community
-        FROM loaded
-        WHERE table_name = 'dim_province'
-    ),
-    days AS (
-        SELECT v[1]::BIGINT AS date_key, v[2]::DATE AS date_value
-        FROM loaded
-        WHERE table_name = 'dim_calendar'
-    )
-{{summary_of_bookings}}
+WITH {{loaded_tables}}
+FROM ({{rental_summary}})

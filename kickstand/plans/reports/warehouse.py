@@ -1,57 +1,85 @@
-"""The whole workload from one entry point: define, load, analyse."""
+"""Whole workloads from one entry point: define, load, change, analyse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kickstand.plans.loading.reload import empty_star, stage_and_audit
+from kickstand.functions.arithmetic import MONEY_TOTAL
+from kickstand.operators.frames import literal_rows
+from kickstand.plans.changes.change_log import merge_rental_changes
+from kickstand.plans.changes.maintenance import purge_cancelled
+from kickstand.plans.changes.revisions import publish_load
+from kickstand.plans.loading.reload import empty_star, load_tables, stage_newest_faultless
 from kickstand.plans.reports import catalog
 from kickstand.plans.reports.exploration import FINAL_REPORT, write_analyses
-from kickstand.sources import deliveries
-from kickstand.sources.store import Store, Stored
+from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, Tables, open_tables
 
-# A delivery and its fallback are judged in one pass; older ones are read only if both fail.
-DELIVERIES_PER_PASS = 2
-
 
 def warehouse_run(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Load the newest faultless CSV delivery, write the 24 analyses and return the final report.
 
     The nine tables are published together, and later the analyses. A stage that fails raises its
-    error and publishes nothing. Running again resumes after a finished load, unless deliveries
-    have come since. If no delivery is faultless, the stored tables stay as they are, which in a
-    new ``out_dir`` is empty. Afterwards the session has the loaded warehouse defined for SQL.
+    error and publishes nothing. Running again resumes after a finished load, provided that the
+    files of the deliveries are still the same. If no delivery is faultless, the stored tables stay
+    as they are and no rows are returned. Afterwards the session has the warehouse defined for SQL.
     """
-    store = Store(spark, out_dir)
-    lines = open_tables(spark, source)["csv_lines"]
-    ids = deliveries.delivery_ids(lines)
+    given, store = open_tables(spark, source), Store(spark, out_dir)
 
     # Only a run that stopped between its load and its analyses leaves this as the latest note.
-    half_way = {"loaded_best_of_deliveries": " ".join(map(str, ids))}
+    half_way = {"loaded_from": given.fingerprint("csv_lines")}
     version = store.version()
     if version.notes != half_way:
-        loaded = _stage_newest_faultless(store, lines, newest_first=ids[::-1])
-        version = store.publish({**empty_star(), **version.tables, **loaded}, **half_way)
-
-    tables = Tables(spark, version.tables)
-    catalog.define(spark, tables)
-    report = write_analyses(tables, store)[FINAL_REPORT].read(spark)
-    return report.orderBy("line_no").drop("line_no")
-
-
-def _stage_newest_faultless(
-    store: Store, lines: DataFrame, newest_first: list[int]
-) -> dict[str, Stored]:
-    """That delivery's tables, if there is one, and the findings on all that were judged."""
-    reasons: dict[str, Stored] = {}
-    for start in range(0, len(newest_first), DELIVERIES_PER_PASS):
-        ids = newest_first[start : start + DELIVERIES_PER_PASS]
-        chosen = lines.where(F.col("delivery_id").isin(ids))
-        offer = stage_and_audit(store, deliveries.land(chosen, store.new_folder("csv")), ids)
-        for name, found in offer.reasons().items():
-            reasons[name] = reasons[name].plus(found) if name in reasons else found
-        if offer.faultless:
-            return {**reasons, **offer.star(offer.faultless[-1])}
-    return reasons
+        staged = stage_newest_faultless(store, given["csv_lines"])
+        lacking = {name: new for name, new in empty_star().items() if name not in version.tables}
+        notes = half_way if "fact_rental" in staged else {}
+        version = publish_load(store, lacking | staged, **notes)
+
+    catalog.define(spark, store.root)
+    written = write_analyses(Tables(spark, version.tables), store)
+    report = written[FINAL_REPORT].read(spark).orderBy("line_no").drop("line_no")
+    return report if version.notes == half_way else report.limit(0)
+
+
+def warehouse_lifecycle(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Rehearse loads, merges and a purge, and record what SQL users see after each.
+
+    The warehouse in ``out_dir`` is emptied and its twelve SQL names are defined once. It then takes
+    the newest faultless delivery, the source's own tables, the change log and a purge of cancelled
+    bookings, and once more the tables and the log. A load forgets all merges and deletes before
+    it, so the last two stages must show the same figures as the second and third.
+    """
+    given, store = open_tables(spark, source), Store(spark, out_dir)
+    publish_load(store, empty_star())
+    catalog.define(spark, store.root)
+
+    def deliver() -> None:
+        publish_load(store, stage_newest_faultless(store, given["csv_lines"]))
+
+    def replace() -> None:
+        load_tables(spark, given, store.root, check=False)
+
+    def merge() -> None:
+        stored = open_tables(spark, store.root).replace(rental_changes=given["rental_changes"])
+        merge_rental_changes(spark, stored, store.root)
+
+    def purge() -> None:
+        purge_cancelled(spark, store.root, store.root)
+
+    stages = {
+        "delivery": deliver,
+        "replace": replace,
+        "merge": merge,
+        "purge": purge,
+        "reload": replace,
+        "remerge": merge,
+    }
+    seen = []
+    for number, (name, stage) in enumerate(stages.items(), 1):
+        stage()
+        figures = catalog.probe_names(spark).drop("object_kind").collect()
+        seen += [(number, name, *row) for row in figures]
+    columns = "stage_no int, stage string, object_name string, row_count bigint"
+    return literal_rows(spark, seen, f"{columns}, net_eur {MONEY_TOTAL}")

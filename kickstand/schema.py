@@ -335,6 +335,8 @@ RAW_INPUTS = {
     },
 }
 
+DECLARED_TYPES = {name: table.types for name, table in STAR.items()} | RAW_INPUTS
+
 
 def rules_of(kind: Kind) -> list[Rule]:
     """The declared rules of one family, over all tables."""

@@ -71,13 +71,13 @@ def all_files(spark: SparkSession, ids: Iterable[int]) -> DataFrame:
     return as_scopes(spark, ids).withColumn("table_name", F.explode(F.lit(list(STAR))))
 
 
-def delivered_rows(lines: DataFrame, table: Table, *keep: str) -> DataFrame:
-    """The table's readable lines, repeats included: ``delivery_id``, ``keep``, typed columns."""
+def delivered_rows(lines: DataFrame, table: Table) -> DataFrame:
+    """The table's readable lines, repeats included, as ``delivery_id`` and the typed columns."""
     readable = csv.is_readable("line_text", list(table.types.values()))
     return (
         lines.where(f"{_is_data_line(table)} AND {readable}")
-        .selectExpr("delivery_id", *keep, f"{csv.split_fields('line_text')} AS fields")
-        .selectExpr("delivery_id", *keep, *_typed_columns(table))
+        .selectExpr("delivery_id", f"{csv.split_fields('line_text')} AS fields")
+        .selectExpr("delivery_id", *_typed_columns(table))
     )
 
 

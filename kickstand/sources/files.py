@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,11 @@ class Files:
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those that a glob matches; only it leaves the JVM."""
+        in_order = self._system.globStatus(self._path(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -40,10 +45,12 @@ class Files:
 
 
 @contextmanager
-def scratch_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_copy(
+    spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """``rows`` as a Parquet table of ``spark``, in a new folder that goes when the block ends."""
     scratch = Files(spark, new_scratch_folder(spark))
-    rows.write.parquet(scratch.root)
+    rows.write.partitionBy(*partition_by).parquet(scratch.root)
     try:
         yield spark.read.schema(rows.schema).parquet(scratch.root)
     finally:

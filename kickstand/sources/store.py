@@ -15,49 +15,21 @@ from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from kickstand.operators.frames import literal_rows
-from kickstand.schema import ddl
+from kickstand.schema import DECLARED_TYPES, STAR
 from kickstand.session import new_scratch_folder
 from kickstand.sources.files import Files
+from kickstand.sources.pointers import Pointers
+from kickstand.sources.stored import Stored
 
 _PART = "part"
 
 
-@dataclass(frozen=True)
-class Stored:
-    """Where the files of one table lie, and the columns to read from them.
-
-    ``batches`` is the number of batches that a stream has put into the table.
-    """
-
-    paths: Sequence[str]
-    types: dict[str, str]
-    format: str = "parquet"
-    batches: int = 0
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        if not self.paths:
-            return literal_rows(spark, [], ddl(self.types))
-        return spark.read.load(list(self.paths), self.format, ddl(self.types))
-
-    def count(self, spark: SparkSession) -> int:
-        return self.read(spark).count() if self.paths else 0
-
-    def select(self, columns: Iterable[str]) -> Stored:
-        return replace(self, types={name: self.types[name] for name in columns})
-
-    def plus(self, *others: Stored) -> Stored:
-        """This table with the rows of others that have at least its columns."""
-        return replace(self, paths=[path for part in (self, *others) for path in part.paths])
-
-
 @dataclass(frozen=True)
 class Version:
     """One published state of a store. Number 0 is the empty store."""
@@ -74,6 +46,7 @@ class Store:
         self.spark = spark
         self._files = Files(spark, str(root or new_scratch_folder(spark)))
         self.root = self._files.root
+        self.pointers = Pointers(spark, self.root)
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or else the current one."""
@@ -85,6 +58,14 @@ class Store:
         tables = {name: Stored(**entry) for name, entry in content["tables"].items()}
         return Version(number, tables, content["notes"])
 
+    def tables(self) -> dict[str, Stored]:
+        """The current tables. An input that was never published lies in ``<table>.parquet``."""
+        plain = {
+            name: Stored([f"{self.root}/{name}.parquet"], types)
+            for name, types in DECLARED_TYPES.items()
+        }
+        return plain | self.version().tables
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         return self.version(version).tables[name].read(self.spark)
 
@@ -98,20 +79,21 @@ class Store:
         """Write rows where no reader looks until they are published."""
         folder = self.new_folder(name)
         rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
-        return Stored([folder], dict(rows.dtypes))
+        has_files = not partition_by or self._files.last_name(f"{folder}/*=*")
+        return Stored([folder] if has_files else [], dict(rows.dtypes))
 
     def stage_parts(self, name: str, rows: DataFrame, part: Column) -> dict[str, Stored]:
         """Stage rows in one pass as one table per value of ``part``, a word or a number.
 
         A value that no row has gives an empty table.
         """
-        (folder,) = self.stage(name, rows.withColumn(_PART, part), [_PART]).paths
         types = dict(rows.dtypes)
         parts = defaultdict(lambda: Stored([], types))
-        for entry in self._files.names_in(folder):
-            column, _, value = entry.partition("=")
-            if column == _PART:
-                parts[value] = Stored([f"{folder}/{entry}"], types)
+        for folder in self.stage(name, rows.withColumn(_PART, part), [_PART]).paths:
+            for entry in self._files.names_in(folder):
+                column, _, value = entry.partition("=")
+                if column == _PART:
+                    parts[value] = Stored([f"{folder}/{entry}"], types)
         return parts
 
     def stage_document(self, name: str, file_name: str, text: str) -> Stored:
@@ -121,14 +103,19 @@ class Store:
         return Stored([path], {"value": "string"}, "text")
 
     def publish(
-        self, tables: Mapping[str, Stored], *, keep_others: bool = True, **notes: int | str
+        self, tables: Mapping[str, Stored], *, drop: Collection[str] = (), **notes: int | str
     ) -> Version:
-        """Make staged tables current together, with notes on how they came about."""
+        """Make staged tables current together, with notes on how they came about.
+
+        Other tables stay, but for those to ``drop``. SQL users of the folder see the new version.
+        """
         current = self.version()
-        others = current.tables if keep_others else {}
+        others = {name: table for name, table in current.tables.items() if name not in drop}
         version = Version(current.number + 1, {**others, **tables}, notes)
         content = json.dumps(asdict(version), indent=1)
         self._files.create_text(self._version_file(version.number), content)
+        if STAR.keys() & {*tables, *drop} and self.pointers.exist():
+            self.pointers.point_at(self.tables())
         return version
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -139,18 +126,12 @@ class Store:
 
     def restore(self, number: int) -> Version:
         """Roll back: publish the tables of an earlier version again."""
-        return self.publish(self.version(number).tables, keep_others=False, restored=number)
+        return self.publish(self.version(number).tables, drop=self.tables(), restored=number)
 
     def _current_number(self) -> int:
-        """Versions have no gaps, so a few probes find the last among a stream's many thousands."""
-
-        def is_free(number: int) -> bool:
-            return not self._files.exists(self._version_file(number))
-
-        limit = 1
-        while not is_free(limit):
-            limit *= 2
-        return bisect_left(range(1, limit), True, key=is_free)
+        """The highest version there is; earlier ones may have been expired."""
+        name = self._files.last_name(f"{self.root}/_versions/[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _version_file(self, number: int) -> str:
         return f"{self.root}/_versions/{number:08d}.json"

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.schema import RAW_INPUTS, STAR
-from kickstand.sources.store import Store, Stored
+from kickstand.sources.store import Store
+from kickstand.sources.stored import Stored
 
 # What every job accepts as its input: a folder, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
 
-DECLARED_TYPES = {**{name: table.types for name, table in STAR.items()}, **RAW_INPUTS}
-
 
 class Tables(Mapping[str, DataFrame]):
     """An unchanging set of named tables. Files are opened only when their table is asked for."""
@@ -43,7 +42,19 @@ class Tables(Mapping[str, DataFrame]):
         table = self._tables[name]
         return table if isinstance(table, Stored) else None
 
-    def replace(self, **tables: DataFrame) -> Tables:
+    def fingerprint(self, *names: str) -> str:
+        """A mark that changes whenever a file of these tables comes, goes or is written again.
+
+        Nothing is known of a DataFrame's content, so its mark is new every time.
+        """
+        tables = [self.stored(name) for name in names]
+        if not all(tables):
+            return uuid.uuid4().hex
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([path for table in tables for path in table.paths])
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+    def replace(self, **tables: Stored | DataFrame) -> Tables:
         """A copy with some tables swapped, for trying a change without storing it."""
         return Tables(self._spark, {**self._tables, **tables})
 
@@ -58,9 +69,4 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return source
     if isinstance(source, Mapping):
         return Tables(spark, source)
-    store = Store(spark, source)
-    files = {
-        name: Stored([f"{store.root}/{name}.parquet"], types)
-        for name, types in DECLARED_TYPES.items()
-    }
-    return Tables(spark, files | store.version().tables)
+    return Tables(spark, Store(spark, source).tables())

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.operators.frames import union_all
-from kickstand.sources.store import Store, Stored
+from kickstand.sources.store import Store
+from kickstand.sources.stored import Stored
 
 # This many folders of similar size are compacted into one.
 FOLDERS_PER_COMPACTION = 8
@@ -22,22 +23,29 @@ class LiveTable:
     Without a ``key`` the rows accumulate. With one, a batch's rows replace all earlier rows of
     the same key, which is settled on reading. Every 8th batch compacts the last 8, every 64th
     the last 64, and so on, so folders stay few and a row is rewritten only a few times.
+
+    Folders are written in the given ``order``, so that reading a range of it skips the rest.
     """
 
     store: Store
     name: str
     types: dict[str, str]
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     def published(self) -> Stored:
         return self.store.version().tables.get(self.name, Stored([], self.types))
 
-    def read(self) -> DataFrame:
-        return self._current_rows(self.published())
+    def read(self, condition: Column | str = "true") -> DataFrame:
+        """The current rows that meet ``condition``, which is tested as the files are scanned.
+
+        Where it holds for a row, it must also hold for any that replaced that row.
+        """
+        return self._current_rows(self.published(), condition)
 
     def stage(self, rows: DataFrame) -> dict[str, Stored]:
         """Write a batch's rows and ``add`` them."""
-        return self.add(self.store.stage(self.name, rows))
+        return self.add(self._write(rows))
 
     def add(self, staged: Stored) -> dict[str, Stored]:
         """The table with one more batch taken in, ready to be published."""
@@ -47,18 +55,20 @@ class LiveTable:
         table = replace(before.plus(staged), batches=before.batches + 1)
         if (due := _folders_to_compact(table.batches)) > 1:
             recent = self._current_rows(replace(table, paths=table.paths[-due:]))
-            compacted = self.store.stage(self.name, recent)
-            table = replace(table, paths=table.paths[:-due]).plus(compacted)
+            table = replace(table, paths=table.paths[:-due]).plus(self._write(recent))
         return {self.name: table}
 
-    def _current_rows(self, table: Stored) -> DataFrame:
+    def _write(self, rows: DataFrame) -> Stored:
+        return self.store.stage(self.name, rows.orderBy(*self.order) if self.order else rows)
+
+    def _current_rows(self, table: Stored, condition: Column | str = "true") -> DataFrame:
         spark = self.store.spark
         if not self.key or len(table.paths) <= 1:
-            return table.read(spark)
+            return table.read(spark).where(condition)
         layers = union_all(
             replace(table, paths=[path]).read(spark).withColumn("_layer", F.lit(layer))
             for layer, path in enumerate(table.paths)
-        )
+        ).where(condition)
         recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
         return layers.withColumn("_recency", recency).where("_recency = 1").select(*self.types)
 

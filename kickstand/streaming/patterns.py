@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.arithmetic import MONEY_TOTAL, money_total
 from kickstand.sources.files import scratch_copy
-from kickstand.sources.store import Store, Stored
+from kickstand.sources.store import Store
+from kickstand.sources.stored import Stored
 from kickstand.sources.tables import Source
 from kickstand.streaming.live_table import LiveTable
 from kickstand.streaming.repeats import once_each
 from kickstand.streaming.runner import read_changes, run
 
 SESSION_GAP_MINUTES = 30
+SESSION_KEY = ["customer_id", "session_start"]
 SESSION_TYPES = {
     "customer_id": "bigint",
     "session_start": "timestamp_ntz",
@@ -83,19 +85,40 @@ def stream_booking_sessions(
 
     A gap of more than 30 minutes ends a session, and a late insert may join two. Spark's session
     windows would either wait for a watermark or emit every session in every batch. Here a batch
-    is merged into the stored sessions of its own customers, and only those are written again.
+    reads only the stored sessions near it in time, and writes only those of its own customers. A
+    session that is absorbed into an earlier one is overwritten by a row without inserts.
     """
-    sessions = LiveTable(Store(spark, out_dir), "booking_sessions", SESSION_TYPES, ["customer_id"])
+    store = Store(spark, out_dir)
+    sessions = LiveTable(store, "booking_sessions", SESSION_TYPES, SESSION_KEY, ["session_start"])
 
     def stage_batch(batch: DataFrame) -> dict[str, Stored]:
         with scratch_copy(spark, _bursts(batch)) as bursts:
-            affected = sessions.read().join(bursts, "customer_id", "left_semi")
-            return sessions.stage(_merge_close(bursts.unionByName(affected)))
+            nearby = sessions.read(near_in_time(bursts)).where("inserts > 0")
+            affected = nearby.join(bursts.select("customer_id").distinct(), "customer_id", "semi")
+            merged = _merge_close(bursts.unionByName(affected))
+            absorbed = affected.join(merged, SESSION_KEY, "anti").withColumn("inserts", F.lit(0))
+            return sessions.stage(merged.unionByName(absorbed))
 
     inserts = read_changes(spark, source).where("op = 'insert' AND customer_id IS NOT NULL")
     inserts = inserts.select("change_id", "customer_id", "changed_at", "total_amount")
     run(once_each(inserts, forget_after), sessions, trigger, stage_batch)
-    return sessions.read()
+    return sessions.read().where("inserts > 0")
+
+
+def near_in_time(spans: DataFrame) -> str:
+    """SQL that holds for every session within the gap of one of the spans: a range per month.
+
+    A session that is written again only ends later, so it never drops out of a range.
+    """
+    gap = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+    months = spans.groupBy(F.trunc("session_start", "month")).agg(
+        F.expr(f"string(min(session_start) - {gap})"), F.expr(f"string(max(session_end) + {gap})")
+    )
+    ranges = [
+        f"session_end >= timestamp_ntz'{first}' AND session_start <= timestamp_ntz'{last}'"
+        for _, first, last in months.collect()
+    ]
+    return " OR ".join(ranges) or "false"
 
 
 def _bursts(inserts: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from kickstand.schema import RENTAL, STAR
-from kickstand.sources.tables import DECLARED_TYPES
+from kickstand.schema import DECLARED_TYPES, RENTAL, STAR
 
 NOON = datetime(2026, 1, 5, 12)
 

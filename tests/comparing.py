@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from kickstand.sources.tables import DECLARED_TYPES
+from kickstand.schema import DECLARED_TYPES
 from kickstand.sql_text import sql_for
 
 

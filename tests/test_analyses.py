@@ -11,7 +11,7 @@ from kickstand import jobs, open_tables
 from kickstand.operators.frames import literal_rows
 from kickstand.plans.analyses.views import net_revenue_of
 from kickstand.schema import RULES
-from tests.building import booking, branch, customer, write_source
+from tests.building import booking, branch, customer, days, promo, write_source
 from tests.comparing import rows
 
 
@@ -160,3 +160,96 @@ def test_warehouse_audit_reports_every_rule_and_only_real_breaches(run):
         ("fact_rental", "foreign_key", "customer_id", 3, 1),
         ("fact_rental", "primary_key", "rental_id", 3, 2),
     ]
+
+
+@pytest.mark.parametrize("job", [jobs.tax_audit, jobs.booking_reconciliation])
+def test_a_float_rate_gives_the_rows_of_the_decimal_that_it_spells(spark, samples, job):
+    source = str(samples / "sf0.001")
+    exact, spelled = job(spark, source, Decimal("0.21")), job(spark, source, 0.21)
+    assert sorted(rows(spelled)) == sorted(rows(exact))
+
+
+def test_months_with_equal_revenue_share_a_rank_and_leave_no_gap(run):
+    earnings = [(20240105, 10), (20240201, 4), (20240229, 6), (20240301, 3), (20250101, 99)]
+    bookings = [{"booking_date_key": key, "total_amount": total} for key, total in earnings]
+    assert rows(run(jobs.month_revenue_rank, *bookings, {"status": "active"})) == [
+        (date(2024, 1, 1), 10, 1),
+        (date(2024, 2, 1), 10, 1),
+        (date(2024, 3, 1), 3, 2),
+    ]
+
+
+def test_growth_is_null_after_a_gap_year_or_one_without_revenue(run):
+    earnings = {2020: 8, 2021: 7, 2023: 0, 2024: 5}
+    calendar = [day for year in earnings for day in days(date(year, 1, 1), 1)]
+    bookings = [
+        {"booking_date_key": day["date_key"], "total_amount": earnings[day["year"]]}
+        for day in calendar
+    ]
+    result = run(jobs.revenue_rollup, *bookings, dim_calendar=calendar)
+    assert sorted(rows(result, "level", "booking_year", "growth_pct")) == [
+        (level, year, Decimal("-12.5") if year == 2021 else None)
+        for level in ("branch", "community", "province", "total")
+        for year in earnings
+    ]
+
+
+def test_equal_spends_straddle_the_edges_of_deciles(run):
+    bookings = [{"customer_id": n, "total_amount": 10} for n in range(1, 16)]
+    result = run(jobs.customer_value_deciles, *bookings, {"customer_id": 15, "total_amount": 1})
+    ranked = sorted(rows(result, "rn_spend", "customer_id", "decile", "cumulative_spent_eur"))
+    _, customers, deciles, cumulative = map(list, zip(*ranked))
+    assert customers == [15, *range(1, 15)]
+    assert deciles == [1, 1, 2, 3, 3, 4, 5, 5, 6, 7, 7, 8, 9, 9, 10]
+    assert cumulative == list(range(11, 152, 10))
+
+
+def test_a_cohort_counts_all_its_members_and_no_booking_before_sign_up(run):
+    members = [customer(n, created_date_key=20240229) for n in (1, 2, 3)]
+    booked = [(1, 20240131), (1, 20240201), (1, 20240202), (1, 20240401), (2, 20240430)]
+    bookings = [{"customer_id": n, "booking_date_key": key} for n, key in booked]
+    assert sorted(rows(run(jobs.signup_cohort_retention, *bookings, dim_customer=members))) == [
+        (date(2024, 2, 1), False, 0, 3, 1, Decimal("33.33"), 242),
+        (date(2024, 2, 1), False, 2, 3, 2, Decimal("66.67"), 242),
+    ]
+
+
+@pytest.mark.parametrize(("incidents", "percentile"), [(19, 19), (20, 19), (21, 20)])
+def test_the_95th_percentile_is_a_real_cost_and_a_cost_at_the_deposit_is_covered(
+    run, incidents, percentile
+):
+    costs = range(1, incidents + 1)
+    bookings = [{"damage_fee": n - 1, "traffic_fines": 1, "deposit_amount": 18} for n in costs]
+    result = run(jobs.deposit_shortfall, *bookings, {})
+    excess = [n - 18 for n in costs if n > 18]
+    assert rows(result) == [
+        ("scooter", "Channel 1", incidents, sum(costs), len(excess), sum(excess), percentile)
+    ]
+
+
+def test_every_promoted_booking_weighs_the_mean_of_its_own_peers(run):
+    january, march = {"booking_date_key": 20240102}, {"booking_date_key": 20240301}
+    peers = [january | {"rental_days": 1, "status": "no_show"}, january | {"rental_days": 3}]
+    peers += [march | {"rental_days": 8, "branch_pickup_id": 2}]
+    promoted = [january, january | {"discount_amount": 130}, march, {"channel_id": 2}]
+    promoted = [values | {"promo_id": 1} for values in promoted]
+    result = run(jobs.promo_impact, *peers, *promoted, {"promo_id": 404})
+    assert sorted(rows(result)) == [
+        pytest.approx((1, "CODE1", 4, 3, 0, 100 / 3, 2, 4, 170 / 3, 200 / 3)),
+        (2, "CODE2", 0, 0, *[None] * 6),
+    ]
+
+
+def test_a_profile_compares_values_in_their_own_type(run):
+    values = [{"rental_days": n, "subtotal": -0.5 * n} for n in (10, 9, 10, 9, 11)]
+    promos = [promo(1, description=""), promo(2)]
+    result = run(jobs.column_profile, *values, dim_promo=promos, dim_channel=[])
+    profile = {f"{table}.{column}": figures for table, column, *figures in rows(result)}
+    assert len(profile) == 68
+    assert profile["fact_rental.rental_days"] == [5, 0, 3, "9", "11", "9", 2]
+    assert profile["fact_rental.subtotal"] == [5, 0, 3, "-5.50", "-4.50", "-5.00", 2]
+    assert profile["fact_rental.created_at"] == [5, 0, 1, *["2024-01-02 09:00:00"] * 3, 5]
+    assert profile["fact_rental.promo_id"] == [5, 5, 0, None, None, None, 0]
+    assert profile["dim_promo.description"] == [2, 1, 1, "", "", "", 1]
+    assert profile["dim_motorcycle.has_gps"] == [3, 0, 1, "True", "True", "True", 3]
+    assert profile["dim_channel.channel_id"] == [0, 0, 0, None, None, None, 0]

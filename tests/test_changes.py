@@ -120,7 +120,7 @@ def test_clustered_copy_is_complete_and_sorted_within_months(spark, samples, out
     source = str(samples / "sf0.001")
     for _ in range(2):
         jobs.clustered_write(spark, source, out_dir)
-    stored = Store(spark, out_dir).read("clustered_rentals")
+    stored = Store(spark, out_dir).read("fact_rental")
     original = open_tables(spark, source)["fact_rental"]
     assert sorted(rows(stored, *RENTAL.columns)) == sorted(rows(original))
 

@@ -5,14 +5,19 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from kickstand import Store, jobs, open_tables
 from kickstand.operators.changes import judge_changes
-from kickstand.plans.changes.layout import write_clustered
+from kickstand.operators.frames import literal_rows
+from kickstand.plans.analyses.views import net_revenue_of
+from kickstand.plans.changes.layout import narrowed, write_clustered
 from kickstand.plans.reports.exploration import ANALYSES
+from kickstand.schema import STAR
+from kickstand.sources import deliveries
 
 
 @pytest.fixture(scope="module")
@@ -87,9 +92,58 @@ def test_row_level_joins_split_a_customer_with_a_third_of_the_rows(as_if_huge, s
     assert "SortMergeJoin(skew=true) [customer_id" in plan_of(joined)
 
 
-def test_one_month_of_the_clustered_copy_is_read_without_the_others(as_if_huge, sample, out_dir):
-    bookings = open_tables(as_if_huge, sample)["fact_rental"]
-    stored = write_clustered(bookings, Store(as_if_huge, out_dir))
-    plan = plan_of(stored.where("booking_month = 202407 AND branch_pickup_id = 1"))
-    assert re.search(r"PartitionFilters: \[[^]]*booking_month#\d+L = 202407", plan)
-    assert "EqualTo(branch_pickup_id,1)" in plan
+def test_a_report_on_one_month_opens_no_file_of_another(as_if_huge, sample, out_dir):
+    def report(source: str) -> DataFrame:
+        july = narrowed(as_if_huge, source, period=(20240701, 20240731), branch_id=branch_id)
+        return jobs.revenue_by_channel(as_if_huge, july)
+
+    stored = write_clustered(open_tables(as_if_huge, sample), Store(as_if_huge, out_dir))
+    branch_id = stored["fact_rental"].where("booking_date_key = 20240715").first().branch_pickup_id
+    plan = plan_of(report(out_dir))
+    assert re.search(r"PartitionFilters: \[[^]]*booking_month#\d+L >= 202407", plan)
+    assert f"EqualTo(branch_pickup_id,{branch_id})" in plan
+
+    # The other months are deliberately corrupted, so that opening one would fail.
+    for file in Path(out_dir).glob("fact_rental/*/booking_month=*/*.parquet"):
+        if file.parent.name != "booking_month=202407":
+            file.write_bytes(b"no longer Parquet")
+    assert report(out_dir).collect() == report(sample).collect() != []
+
+
+def test_the_exploratory_report_makes_at_most_ten_passes_over_the_fact(spark, sample):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    tables = open_tables(spark, sample)
+    fact = tables["fact_rental"]
+    jobs.eda_report_run(spark, tables.replace(fact_rental=fact.mapInArrow(counted, fact.schema)))
+    assert fact.count() <= rows_read.value <= 10 * fact.count()
+
+
+def test_the_lenient_load_parses_each_table_once(spark, samples, monkeypatch):
+    parse, parsed = deliveries.parse_lines, []
+    monkeypatch.delattr(deliveries, "delivered_rows")
+    monkeypatch.setattr(
+        deliveries, "parse_lines", lambda lines, table: parsed.append(table) or parse(lines, table)
+    )
+    jobs.quarantine_load(spark, str(samples / "sf0.001"))
+    assert sorted(table.name for table in parsed) == sorted(STAR)
+
+
+def test_chained_scans_shuffle_the_rows_once(as_if_huge, sample):
+    plan = plan_of(jobs.booking_status_history(as_if_huge, sample))
+    # What is carried across the cuts hangs below the joins, and so comes after the rows' own scan.
+    assert plan.partition("Scan ExistingRDD")[0].count("Exchange") == 1
+
+
+def test_a_short_list_of_ids_never_shuffles_the_fact(spark, sample):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    ids = literal_rows(session, [(1,), (2,), (3,)], "rental_id bigint")
+    plan = plan_of(net_revenue_of(ids, open_tables(session, sample)["fact_rental"]))
+    steps = re.findall(r"Exchange hash|BroadcastHashJoin|FileScan", plan)
+    assert steps[steps.index("FileScan") - 1] == "BroadcastHashJoin"

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from kickstand import Store, cli, jobs
+from kickstand import Store, cli, jobs, open_tables
 from kickstand.plans.loading.reload import empty_star
-from kickstand.plans.reports import catalog, exploration, metastore
+from kickstand.plans.reports import catalog, exploration
 from kickstand.schema import STAR
+from kickstand.sources.deliveries import read_csv
 from tests.awkward import awkward_tables
-from tests.building import booking, csv_lines, customer, star, write_export, write_source
+from tests.building import booking, branch, csv_lines, customer, star, write_export, write_source
 from tests.comparing import assert_matches_sql, rows
 
 
@@ -28,8 +31,10 @@ def test_sql_users_get_tables_views_function_and_descriptions(spark, tmp_path):
 
     comments = dict(rows(session.sql("DESCRIBE fact_rental"), "col_name", "comment"))
     assert "VAT" in comments["total_amount"]
-    described = session.table(catalog.DESCRIPTIONS).where("column_name IS NULL")
-    assert {row[0] for row in rows(described)} == {*STAR, *catalog.VIEWS, catalog.FUNCTION}
+    for name, declared in (STAR | catalog.VIEWS).items():
+        assert session.catalog.getTable(name).description == declared.description
+    function = rows(session.sql(f"DESCRIBE FUNCTION EXTENDED {catalog.FUNCTION}"))
+    assert any("Net revenue of a booking" in line for (line,) in function)
 
     catalog.undefine(session)
     assert not session.catalog.tableExists("fact_rental")
@@ -38,11 +43,11 @@ def test_sql_users_get_tables_views_function_and_descriptions(spark, tmp_path):
 
 def test_a_published_database_serves_other_sessions_with_descriptions(spark, tmp_path, out_dir):
     Store(spark, out_dir).publish(empty_star())
-    metastore.publish_database(spark, out_dir, "rentals")
+    catalog.define(spark.newSession(), out_dir, "rentals")
     assert spark.table("rentals.fact_rental").dtypes == list(STAR["fact_rental"].types.items())
 
     source = write_source(tmp_path, **awkward_tables(seed=6))
-    metastore.publish_database(spark, source, "rentals")
+    catalog.define(spark.newSession(), source, "rentals")
     other = spark.newSession()
     for job in "rental_enriched", "rental_summary":
         assert_matches_sql(other.table(f"rentals.vw_{job}").toArrow(), job, source)
@@ -51,6 +56,48 @@ def test_a_published_database_serves_other_sessions_with_descriptions(spark, tmp
         assert other.catalog.getTable(f"rentals.{name}").description == declared.description
 
 
+def test_dataframes_can_be_defined_for_sql_users_too(spark, tmp_path):
+    session = spark.newSession()
+    tables = open_tables(session, write_source(tmp_path))
+    session.range(7).createTempView("fact_rental")
+    catalog.define(session, tables.replace(fact_rental=tables["fact_rental"].where("promo_id = 2")))
+    assert rows(session.table("fact_rental"), "rental_id") == [(2,)]
+
+
+def test_shared_totals_give_every_analysis_its_own_result(spark, tmp_path, out_dir):
+    source = write_source(tmp_path, **awkward_tables(seed=7))
+    jobs.eda_report_run(spark, source, out_dir)
+    for name, analysis in exploration.ANALYSES.items():
+        written, alone = Store(spark, out_dir).read(name), analysis(spark, source)
+        assert written.dtypes == alone.dtypes
+        assert sorted(rows(written), key=repr) == sorted(rows(alone), key=repr)
+
+
+def test_an_export_is_masked_headed_and_can_be_loaded_again(spark, tmp_path, out_dir):
+    accounts = [customer(1, first_name="Secret", phone="555"), customer(2)]
+    places = [branch(1, address=' Quay\r\n"1", \\ '), branch(2, city="#"), branch(3, city="")]
+    source = write_source(tmp_path, dim_customer=accounts, dim_branch=places, dim_promo=[])
+    for _ in range(2):
+        lines = jobs.masked_csv_export(spark, source, out_dir)
+    assert sorted(rows(lines.where("table_name = 'dim_customer'"), "line_text")) == [
+        ("1,Name1,Surname1,customer1@example.com,+34 610000001,ES,False,20240101",),
+        ("2,Name2,Surname2,customer2@example.com,,ES,False,20240101",),
+    ]
+    assert not any(b"Secret" in file.read_bytes() for file in Path(out_dir).glob("*/*/*.csv"))
+
+    published = Store(spark, out_dir).version().tables
+    for name, table in STAR.items():
+        (folder,) = published[f"{name}_csv"].paths
+        files = list(Path(folder.removeprefix("file:")).glob("*.csv"))
+        assert {file.read_text().splitlines()[0] for file in files} == {",".join(table.columns)}
+    loaded = read_csv(spark, published["dim_branch_csv"].paths[0], STAR["dim_branch"])
+    assert sorted(rows(loaded, "branch_id", "city", "address")) == [
+        (1, "Town", ' Quay  "1", \\ '),
+        (2, "#", 'Quay 2, "rear"'),
+        (3, None, 'Quay 3, "rear"'),
+    ]
+
+
 def test_the_management_report_reads_as_markdown(spark, tmp_path, out_dir):
     accounts = [customer(1, first_name="*Sam*\n"), customer(2)]
     fact = [booking(1, total_amount=1234)]

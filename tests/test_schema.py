@@ -2,8 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from kickstand.schema import RULES, STAR, Kind
-from kickstand.sources.tables import DECLARED_TYPES
+from kickstand.schema import DECLARED_TYPES, RULES, STAR, Kind
 
 
 def test_the_star_declares_all_its_columns_rules_and_defaults():

@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +14,9 @@ from pyspark.errors import StreamingQueryException
 from kickstand import Store, jobs
 from kickstand.operators.frames import literal_rows
 from kickstand.schema import RAW_INPUTS, ddl
-from kickstand.sources.store import Stored
+from kickstand.sources.stored import Stored
 from kickstand.streaming import live_table
+from kickstand.streaming.patterns import near_in_time
 from kickstand.streaming.repeats import thin_out
 from tests.awkward import awkward_tables
 from tests.building import NOON, change, write_source, write_table
@@ -75,12 +77,14 @@ def test_a_stream_refuses_to_continue_a_table_without_its_checkpoint(spark, tmp_
         jobs.stream_booking_state(spark, write_source(tmp_path), out_dir)
 
 
-def test_a_stream_leaves_the_settings_of_its_session_alone(spark, tmp_path):
+def test_a_stream_obeys_the_settings_of_its_session_and_leaves_them_alone(spark, tmp_path, out_dir):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 200)
+    session.conf.set("spark.sql.shuffle.partitions", 11)
     before = session.conf.getAll
-    jobs.stream_booking_state(session, write_source(tmp_path))
+    jobs.stream_booking_state(session, write_source(tmp_path), out_dir)
     assert session.conf.getAll == before
+    partitions = Path(out_dir).glob("_checkpoints/*/state/0/[0-9]*")
+    assert sorted(int(folder.name) for folder in partitions) == list(range(11))
 
 
 def test_streams_share_a_folder_but_notice_a_rollback(spark, tmp_path, out_dir):
@@ -129,6 +133,23 @@ def test_a_late_insert_joins_two_sessions(spark, tmp_path, out_dir):
     ]
 
 
+def test_a_batch_reads_and_rewrites_only_the_sessions_near_it(spark, tmp_path, out_dir):
+    a_week = 7 * 24 * 60
+    weekly = [change(n, "insert", n, n * a_week) for n in range(20)]
+    source = write_source(tmp_path, rental_changes=weekly)
+    jobs.stream_booking_sessions(spark, source, out_dir)
+
+    late = [change(100 + n, "insert", 100 + n, n * a_week - 30) for n in (1, 19)]
+    write_table(tmp_path, "rental_changes", late)
+    result = jobs.stream_booking_sessions(spark, source, out_dir)
+    assert_matches_sql(result.toArrow(), "stream_booking_sessions", source)
+
+    folders = Store(spark, out_dir).version().tables["booking_sessions"].paths
+    stored, rewritten = map(spark.read.parquet, folders)
+    assert sorted(rows(rewritten, "inserts")) == [(0,), (0,), (2,), (2,)]
+    assert stored.where(near_in_time(rewritten)).count() == 2
+
+
 @pytest.mark.parametrize("key", [(), ("key",)])
 def test_compaction_keeps_folders_few_and_rows_right(spark, out_dir, monkeypatch, key):
     monkeypatch.setattr(live_table, "FOLDERS_PER_COMPACTION", 2)
