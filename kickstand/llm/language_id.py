@@ -26,7 +26,7 @@ from kickstand.llm.training import summed, training_set
 
 UNDETERMINED = "und"
 
-# N-grams are hashed into this many slots, which bounds the model at one float per slot and language.
+# N-grams are hashed into this many slots, so the model is one float per slot and language.
 SLOT_BITS = 17
 SLOTS = 1 << SLOT_BITS
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)

@@ -67,7 +67,7 @@ def _windows(lines: DataFrame, size: int) -> DataFrame:
 
 
 def _covered_lines(windows: DataFrame) -> DataFrame:
-    """For each document that repeats a window, the sorted numbers of the lines to be ``removed``."""
+    """For each document that repeats a window, the sorted numbers of its ``removed`` lines."""
     totals = group_totals(windows, ["digest"], "place", earliest=F.min("place"), n=F.count("*"))
     repeated = join_totals(windows, totals.where("n > 1"), ["digest"], "place")
     return (

@@ -120,7 +120,7 @@ def plan_mix(
 
 
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with their columns unchanged, each as often as its ``plan_mix`` says."""
+    """The rows of ``docs``, columns unchanged, each as often as its ``plan_mix`` says."""
     each_copy = plan.select(F.explode(F.array_repeat("doc_key", F.col("copies"))).alias("doc_key"))
     return fetch_documents(docs, each_copy, "source")
 

@@ -165,7 +165,7 @@ def _parse(text: Column) -> Column:
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
-    """Each line's level and content. A line like "Ann wrote:" before a quotation counts as blank."""
+    """Each line's level and content. One like "Ann wrote:" before a quotation is blank."""
     lines, next_level = [], 0
     for line in reversed(text.split("\n")):
         marks = _QUOTE_MARKS.match(line)[0]

@@ -104,7 +104,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 def close_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
-    """Links ``(a, b)`` that connect one column of distinct fingerprints as all close pairs would."""
+    """Links ``(a, b)`` that connect a column of distinct fingerprints as all close pairs do."""
     masks = block_masks(fingerprints.count(), max_distance)
     keys = F.array(*[F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks])
     members = fingerprints.toDF("node").withColumn("bucket", F.explode(keys))
