@@ -88,6 +88,14 @@ def totals_by(
     return rows.groupBy(*keys).agg(*[add_up(name).alias(name) for name in measures])
 
 
+def gathered(totals: DataFrame) -> DataFrame:
+    """Totals in one partition, where grouping and sorting them takes no further shuffle.
+
+    Only for as few rows as fixed dimensions allow, such as one per channel, day or province.
+    """
+    return totals.repartition(1)
+
+
 def total(measure: str) -> Column:
     """Aggregate: a measure added up over groups that already carry it."""
     return F.sum(measure).cast(MONEY_TOTAL if measure in AMOUNTS else "bigint")

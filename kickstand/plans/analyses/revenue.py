@@ -9,7 +9,7 @@ from kickstand.functions.arithmetic import MONEY_TOTAL, percent
 from kickstand.functions.dates import is_weekend
 from kickstand.functions.measures import BAND_NAMES, BAND_NAMES_WITH_DAYS, is_completed, net_revenue
 from kickstand.operators import dimensions
-from kickstand.operators.totals import per_booking, total, totals_by, volume_and_revenue
+from kickstand.operators.totals import gathered, per_booking, total, totals_by, volume_and_revenue
 from kickstand.sources.tables import Source, Tables, open_tables
 
 
@@ -17,7 +17,7 @@ def revenue_by_channel(spark: SparkSession, source: Source, status: str | None =
     """Volume, booked revenue and mean ticket per sales channel, over one status or all."""
     tables = open_tables(spark, source)
     return (
-        dimensions.with_channel(totals_by(tables, "channel_id", status=status), tables)
+        gathered(dimensions.with_channel(totals_by(tables, "channel_id", status=status), tables))
         .groupBy("channel_name")
         .agg(*volume_and_revenue(), per_booking("revenue").alias("avg_ticket_eur"))
         .orderBy(F.desc("revenue_gross_eur"), "channel_name")
@@ -40,6 +40,7 @@ def revenue_by_province(
         dimensions.with_pickup_province(per_branch, tables)
         .groupBy("pickup_autonomous_community", "pickup_province")
         .agg(*volume_and_revenue(), per_booking("days", digits=10).alias("avg_days"))
+        .transform(gathered)
         .orderBy(F.desc("revenue_gross_eur"), "pickup_province")
     )
 
@@ -94,7 +95,7 @@ def promo_usage(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     per_promo = totals_by(tables, "promo_id", measures=["bookings", "discounts", "revenue"])
     return (
-        dimensions.with_promo_code(per_promo, tables)
+        gathered(dimensions.with_promo_code(per_promo, tables))
         .groupBy("promo_code")
         .agg(
             total("bookings").alias("bookings"),
@@ -109,7 +110,7 @@ def duration_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Demand, mean ticket and mean length of short, medium and long rentals."""
     measures = ["bookings", "revenue", "days"]
     return (
-        totals_by(open_tables(spark, source), "duration_band", measures=measures)
+        gathered(totals_by(open_tables(spark, source), "duration_band", measures=measures))
         .groupBy(_segment(BAND_NAMES_WITH_DAYS))
         .agg(
             total("bookings").alias("bookings"),
@@ -124,7 +125,7 @@ def rate_by_duration(spark: SparkSession, source: Source) -> DataFrame:
     """Whether longer rentals get lower rates: mean daily rate and total of completed bookings."""
     tables, measures = open_tables(spark, source), ["bookings", "daily_rates", "revenue"]
     return (
-        totals_by(tables, "duration_band", measures=measures, status="completed")
+        gathered(totals_by(tables, "duration_band", measures=measures, status="completed"))
         .groupBy(_segment(BAND_NAMES))
         .agg(
             per_booking("daily_rates").alias("avg_daily_rate"),
@@ -143,7 +144,7 @@ def weekend_vs_weekday(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     day_type = F.when(is_weekend("booking_date"), "Weekend").otherwise("Weekday")
     return (
-        dimensions.with_dates(totals_by(tables, "booking_date_key"), tables, "booking")
+        gathered(dimensions.with_dates(totals_by(tables, "booking_date_key"), tables, "booking"))
         .groupBy(day_type.alias("day_type"))
         .agg(total("bookings").alias("bookings"), per_booking("revenue").alias("avg_ticket_eur"))
         .orderBy(F.desc("bookings"), "day_type")
@@ -154,7 +155,7 @@ def monthly_revenue(tables: Tables) -> DataFrame:
     """Completed volume and revenue per booking month: few enough rows for a global window."""
     per_day = totals_by(tables, "booking_date_key", status="completed")
     return (
-        dimensions.with_dates(per_day, tables, "booking")
+        gathered(dimensions.with_dates(per_day, tables, "booking"))
         .groupBy(F.trunc("booking_date", "month").alias("month"))
         .agg(*volume_and_revenue())
     )

@@ -9,7 +9,7 @@ from kickstand.functions.arithmetic import money_total, percent
 from kickstand.functions.measures import has_incident
 from kickstand.operators import ordered
 from kickstand.operators.dimensions import with_channel, with_motorcycle, with_pickup_province
-from kickstand.operators.totals import totals_by
+from kickstand.operators.totals import gathered, totals_by
 from kickstand.session import measured
 from kickstand.sources.tables import Source, open_tables
 
@@ -18,7 +18,7 @@ def deposit_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings, damages and fines for each deposit status."""
     tables = open_tables(spark, source)
     return (
-        totals_by(tables, "deposit_status", measures=["bookings", "damages", "fines"])
+        gathered(totals_by(tables, "deposit_status", measures=["bookings", "damages", "fines"]))
         .withColumnsRenamed({"damages": "damage_eur", "fines": "fines_eur"})
         .orderBy(F.desc("bookings"), "deposit_status")
     )
@@ -38,6 +38,7 @@ def incident_rates(spark: SparkSession, source: Source) -> DataFrame:
             bookings.alias("bookings"),
             percent(incidents, bookings).alias("incident_rate_pct"),
         )
+        .transform(gathered)
         .orderBy(F.desc("incident_rate_pct"), F.desc("bookings"), "pickup_province", "channel_name")
     )
 

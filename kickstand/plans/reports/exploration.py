@@ -76,7 +76,7 @@ def province_month_report(
 def write_analyses(tables: Tables, store: Store) -> dict[str, Stored]:
     """Run all analyses side by side, each into its own folder, and publish them together.
 
-    The eighteen that only add bookings up share two passes over the fact.
+    Those that ask for totals of the bookings share two passes over the fact.
     """
 
     def write(name: str) -> Stored:
