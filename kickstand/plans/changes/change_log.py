@@ -13,6 +13,7 @@ from kickstand.operators.edits import upsert
 from kickstand.plans.analyses import views
 from kickstand.plans.changes.revisions import publish_revision
 from kickstand.schema import RENTAL
+from kickstand.sources.clustering import stage_bookings, stored_order
 from kickstand.sources.files import scratch_copy
 from kickstand.sources.store import Store
 from kickstand.sources.stored import Stored
@@ -80,7 +81,7 @@ def merge_rental_changes(
             *RENTAL.columns, "change_id AS last_change_id"
         )
         merged = untouched.unionByName(changed, allowMissingColumns=True)
-        revised["fact_rental"] = store.stage("fact_rental", merged)
+        revised["fact_rental"] = stage_bookings(store, merged, stored_order(store))
     if is_first_run:
         publish_revision(store, tables, revised)
     else:

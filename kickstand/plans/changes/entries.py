@@ -16,6 +16,7 @@ from kickstand.operators.rules import with_broken_rules
 from kickstand.plans.changes.revisions import publish_revision
 from kickstand.schema import CUSTOMER, PROMO, RENTAL, Table
 from kickstand.session import checkpointed
+from kickstand.sources.clustering import stage_bookings
 from kickstand.sources.files import scratch_copy
 from kickstand.sources.rows import typed_entries
 from kickstand.sources.store import Store
@@ -40,8 +41,7 @@ def append_entries(tables: Tables, table: Table, store: Store, rewrite: bool = T
     earlier entry of none of those kinds claimed; else *inserted*. The outcomes are also stored,
     with their reasons, as ``<table>_entries``.
 
-    Without ``rewrite``, meant for a large table, the new version shares the old one's files. A
-    clustered table is rewritten all the same, and loses its layout.
+    Without ``rewrite``, meant for a large table, the new version shares the old one's files.
     """
     log = f"{table.name}_entries"
     with scratch_copy(store.spark, _checked_entries(tables, table)) as entries:
@@ -51,11 +51,13 @@ def append_entries(tables: Tables, table: Table, store: Store, rewrite: bool = T
 
     inserted = parts["inserted"].select(table.columns)
     old_files = tables.stored(table.name)
-    if not rewrite and old_files and not old_files.layout:
-        grown = old_files.plus(inserted)
-    else:
+    if rewrite or not old_files:
         rows = tables[table.name].unionByName(inserted.read(store.spark), allowMissingColumns=True)
         grown = store.stage(table.name, rows)
+    elif old_files.order:
+        grown = old_files.plus(stage_bookings(store, inserted.read(store.spark), old_files.order))
+    else:
+        grown = old_files.plus(inserted)
     outcomes = parts["inserted"].plus(parts["refused"])
     publish_revision(store, tables, {table.name: grown, log: outcomes})
     return outcomes.select(["entry_id", *table.columns, "outcome"]).read(store.spark)

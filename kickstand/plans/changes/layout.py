@@ -1,9 +1,8 @@
-"""A file layout for the bookings that does the work of indexes on date, branch and customer."""
+"""Clustering the bookings, and answering questions about some without reading them all."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,38 +12,23 @@ from kickstand.operators.frames import union_all
 from kickstand.operators.totals import totals_by
 from kickstand.plans.analyses.views import rental_summary
 from kickstand.plans.changes.revisions import publish_revision
+from kickstand.sources.clustering import MONTH, stage_bookings
 from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, Tables, open_tables
 
-MONTH = "booking_month"
-
 # The first and last booking day of the season that a drill-down looks at by default.
 SUMMER_SEASON = (20250604, 20250915)
 
-# A customer's bookings are scattered over branches, so sorting alone can't find them.
-CUSTOMER_BLOOM_FILTER = {
-    "parquet.bloom.filter.enabled#customer_id": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-}
-
 
 def write_clustered(
     tables: Tables, store: Store, order: Sequence[str] = ("branch_pickup_id", "customer_id")
 ) -> Tables:
     """Publish ``fact_rental`` with a folder per booking month, sorted by ``order``.
 
-    Returns the tables with that copy, a source for any job and for ``narrowed``. Ranges that end in
-    the booking id keep tasks and files even in size, however large one month, branch or customer is.
+    Returns the tables with that copy, a source for any job and for ``narrowed``. Later loads and
+    changes of the store keep the layout.
     """
-    layout = [MONTH, *order, "rental_id"]
-    bookings = tables["fact_rental"]
-    rows = (
-        bookings.withColumn(MONTH, month_of_key("booking_date_key"))
-        .repartitionByRange(*layout)
-        .sortWithinPartitions(*layout)
-    )
-    staged = store.stage("fact_rental", rows, [MONTH], **CUSTOMER_BLOOM_FILTER)
-    clustered = replace(staged.select(bookings.columns), layout={MONTH: staged.types[MONTH]})
+    clustered = stage_bookings(store, tables["fact_rental"], order)
     publish_revision(store, tables, {"fact_rental": clustered})
     return tables.replace(fact_rental=clustered)
 

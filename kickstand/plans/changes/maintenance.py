@@ -12,6 +12,7 @@ from kickstand.operators.edits import delete_where, insert_missing, update_match
 from kickstand.operators.frames import literal_rows, union_all
 from kickstand.plans.changes.revisions import publish_revision
 from kickstand.schema import PROMO, RENTAL
+from kickstand.sources.clustering import stage_bookings, stored_order
 from kickstand.sources.rows import from_rows
 from kickstand.sources.store import Store
 from kickstand.sources.tables import Source, Tables, open_tables
@@ -56,7 +57,7 @@ def flag_maintenance(spark: SparkSession, source: Source, out_dir: str | None =
 def purge_cancelled(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Delete the cancelled bookings. The new version's notes give ``rentals_remaining``."""
     tables, store = open_tables(spark, source), Store(spark, out_dir)
-    staged = store.stage("fact_rental", without_cancelled(tables)["fact_rental"])
+    staged = stage_bookings(store, without_cancelled(tables)["fact_rental"], stored_order(store))
     remaining = staged.select(RENTAL.columns).read(spark)
     publish_revision(store, tables, {"fact_rental": staged}, rentals_remaining=remaining.count())
     return remaining

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from kickstand.sources.clustering import stage_bookings, stored_order
 from kickstand.sources.store import Store, Version
 from kickstand.sources.stored import Stored
 from kickstand.sources.tables import Tables
@@ -19,8 +20,16 @@ CHANGE_HISTORY = (
 
 
 def publish_load(store: Store, loaded: Mapping[str, Stored], **notes: int | str) -> Version:
-    """Publish tables that don't descend from the stored ones. A new fact starts without history."""
-    return store.publish(loaded, drop=CHANGE_HISTORY if "fact_rental" in loaded else (), **notes)
+    """Publish tables that don't descend from the stored ones.
+
+    New bookings start without a history of changes, and are clustered if the old ones were.
+    """
+    bookings = loaded.get("fact_rental")
+    if bookings is None:
+        return store.publish(loaded, **notes)
+    if not bookings.order and (order := stored_order(store)):
+        bookings = stage_bookings(store, bookings.read(store.spark), order)
+    return store.publish({**loaded, "fact_rental": bookings}, drop=CHANGE_HISTORY, **notes)
 
 
 def publish_revision(

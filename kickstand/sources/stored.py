@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.operators.frames import literal_rows
+from kickstand.operators.frames import literal_rows, union_all
 from kickstand.schema import ddl
 
 
@@ -17,7 +17,8 @@ class Stored:
 
     ``batches`` is the number of batches that a stream has put into the table, and ``made_from``
     the fingerprint of the tables that it summarises. ``layout`` has the types of columns that only
-    name its folders: they can spare a reader files, but are no part of the table.
+    name its folders: they can spare a reader files, but are no part of the table. Within those
+    folders, rows are sorted by ``order``.
     """
 
     paths: Sequence[str]
@@ -26,14 +27,17 @@ class Stored:
     batches: int = 0
     made_from: str | None = None
     layout: dict[str, str] = field(default_factory=dict)
+    order: list[str] = field(default_factory=list)
 
     def read(self, spark: SparkSession, folders: str | None = None) -> DataFrame:
         """The rows; with ``folders``, a condition on the ``layout``, those of some folders only."""
         schema = ddl(self.types | self.layout)
-        if self.paths:
-            rows = spark.read.load(list(self.paths), self.format, schema)
-        else:
-            rows = literal_rows(spark, [], schema)
+        if not self.paths:
+            return literal_rows(spark, [], ddl(self.types))
+        if not self.layout:
+            return spark.read.load(list(self.paths), self.format, schema)
+        # One read can discover the folders below only one path.
+        rows = union_all(spark.read.load(path, self.format, schema) for path in self.paths)
         return (rows.where(folders) if folders else rows).drop(*self.layout)
 
     def count(self, spark: SparkSession) -> int:

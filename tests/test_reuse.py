@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from kickstand import Store, jobs, open_tables
+from kickstand import Store, jobs
+from kickstand.plans.changes.layout import narrowed
 from kickstand.plans.loading.reload import load_export, load_tables
 from tests.building import (
     booking,
@@ -55,11 +56,23 @@ def test_revising_the_merged_fact_keeps_its_history(spark, tmp_path, out_dir, jo
     assert dict(rows(merged, "rental_id", "last_change_id")) == {2: None, 3: 3}
 
 
-def test_bookings_can_be_appended_to_a_clustered_fact(spark, tmp_path, out_dir):
-    source = write_source(tmp_path, manual_rows=[entry(1, "fact_rental", booking(3))])
+def test_clustered_bookings_stay_so_through_changes_and_loads(spark, tmp_path, out_dir):
+    source = write_source(
+        tmp_path,
+        manual_rows=[entry(1, "fact_rental", booking(3, status="cancelled"))],
+        rental_changes=[change(1, "delete", 1)],
+    )
     jobs.clustered_write(spark, source, out_dir)
-    jobs.append_bookings(spark, out_dir, out_dir)
-    assert Store(spark, out_dir).read("fact_rental").count() == 3
+    for job, given, remaining in [
+        (jobs.append_bookings, out_dir, 3),
+        (jobs.merge_rental_changes, out_dir, 2),
+        (jobs.purge_cancelled, out_dir, 1),
+        (load_tables, source, 2),
+    ]:
+        job(spark, given, out_dir)
+        january = narrowed(spark, out_dir, period=(20240101, 20240131))["fact_rental"]
+        assert january.count() == remaining
+        assert all("booking_month=202401" in file for file in january.inputFiles())
 
 
 def test_merging_and_refreshing_in_turns_keeps_the_summary_true(spark, tmp_path, out_dir):
