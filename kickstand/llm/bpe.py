@@ -25,8 +25,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from kickstand.llm.batches import broadcast_function, map_blocks, map_texts
 from kickstand.llm.documents import whole_text
+from kickstand.schema import ddl
 
-INDEX_BYTES = 12 << 20
+INDEX_BYTES = 4 << 20
 
 # How byte-level tokenizers cut a text into the words within which they merge.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -36,6 +37,8 @@ _SEPARATOR = b"\xff"
 _GAP = -1
 _MERGED_AWAY = -2
 
+_ROUND_TRIP_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -44,7 +47,7 @@ class Vocabulary:
     token_bytes: pa.Array
     byte_ids: np.ndarray
     special_ids: dict[str, int]
-    merges: list[tuple[int, int, int]]
+    merges: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
 
@@ -62,8 +65,8 @@ class Vocabulary:
                 spelled[number] = bytes(map(byte_of.get, token))
 
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        keys = _pair_key(*np.array(merges).T[:2])
+        merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32)
+        keys = _pair_key(merges[:, 0], merges[:, 1])
         return cls(
             token_bytes=pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)]),
             byte_ids=np.array([ids[letter] for letter in byte_of], np.int32),
@@ -120,6 +123,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", map_blocks(decoder, "token_ids", "string"))
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python process per task instead of one for each step.
+
+    Also adds ``packed_ids``: the ids as little-endian 32-bit numbers, as token files hold them.
+    """
+
+    def there_and_back(texts: list[str]) -> pa.StructArray:
+        sequences = vocabulary.encode(texts)
+        ids = sequences.values.to_numpy().astype("<u4")
+        packed = [ids[a:b].tobytes() for a, b in pairwise(sequences.offsets.to_pylist())]
+        columns = [sequences, pa.array(packed, pa.binary()), vocabulary.decode(sequences)]
+        return pa.StructArray.from_arrays(columns, list(_ROUND_TRIP_TYPES))
+
+    both_ways = broadcast_function(docs.sparkSession, there_and_back)
+    result = map_texts(both_ways, whole_text(), ddl(_ROUND_TRIP_TYPES), index_bytes)
+    return docs.withColumns({name: result[name] for name in _ROUND_TRIP_TYPES})
+
+
 def split_words(text: str) -> list[str]:
     """Cut a text into the words within which tokens merge.
 
@@ -156,7 +179,7 @@ class _PairIndex:
 
     def _apply(self, rank: int) -> None:
         symbols, before, after = self._symbols, self._before, self._after
-        left, right, merged = self._vocabulary.merges[rank]
+        left, right, merged = self._vocabulary.merges[rank].tolist()
         at = np.concatenate(self._occurrences.pop(rank))
         # An entry is stale if a lower rank has taken one of its symbols since.
         at = at[(symbols[at] == left) & (symbols[after[at]] == right)]

@@ -8,15 +8,12 @@
 from __future__ import annotations
 
 import os
-from hashlib import sha256
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.llm import bpe
-from kickstand.llm.batches import map_blocks
 from kickstand.llm.exact_dedup import find_copies
 from kickstand.llm.host_rules import judge_documents
 from kickstand.llm.html_extraction import extract_main_text, fit_block_tree
@@ -101,19 +98,15 @@ def tokenize(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     file; by default it is looked up in the folder that ``TOKENIZER_DIR`` names.
     """
     vocabulary = bpe.Vocabulary.load(tokenizer or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        map_blocks(_id_digests, "token_ids", "string").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
 
-def _id_digests(sequences: pa.ListArray) -> pa.Array:
-    return pa.array([sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in sequences])
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """A stable share of the documents. One without an id is in every fold, and so never learned."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
