@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -52,6 +52,22 @@ _FURNITURE_NAMES = set(
 _ARTICLE_NAMES = set("article content entry main post story".split())
 _QUALIFIERS = set("category has layout no tag with without".split())
 
+# Whatever is left open runs to the end of the page, as in a browser. Nothing is thus scanned
+# twice, whereas the standard library's parser takes quadratic time over unclosed tags.
+_TOKEN = re.compile(
+    r"""
+      (?P<text> [^<]++ )
+    | <!--.*?(?: --> | \Z )
+    | <(?P<raw> script|style|textarea|title )[\s>].*?(?: </(?P=raw)\b[^>]*+>? | \Z )
+    | <(?P<end> /? )(?P<tag> [a-z][^\s/>]*+ )
+      (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ )>?
+    | <[!?/][^>]*+>?
+    | (?P<stray> < )
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits as a number; eight are beyond Unicode already.
@@ -75,23 +91,33 @@ def text_blocks(html: Column) -> Column:
 def split_page(html: str) -> list[tuple]:
     """The blocks of one page. Unclosed and stray tags are tolerated."""
     splitter = _Splitter()
-    splitter.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    splitter.close()
+    for token in _TOKEN.finditer(html):
+        if text := token["text"] or token["stray"]:
+            splitter.add_text(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)))
+        elif token["tag"]:
+            tag, attributes = token["tag"].lower(), token["attributes"]
+            if not token["end"]:
+                pairs = _ATTRIBUTE.findall(attributes)
+                splitter.start_tag(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
+            if token["end"] or _SELF_CLOSING.search(attributes):
+                splitter.end_tag(tag)
+    splitter.end_block()
     return splitter.blocks
 
 
-class _Splitter(HTMLParser):
+class _Splitter:
+    """Follows which elements are open, and gathers text until one of them breaks its flow."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[tuple] = []
         self._parts: list[str] = []
         self._linked_characters = 0
         self._open = [("", 0)]
         self._open_count: Counter[str] = Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BREAKING:
-            self._end_block()
+            self.end_block()
             self._close("p")
         if tag in _CLOSED_BY_SIBLING and self._open[-1][0] == tag:
             self._close(tag)
@@ -99,42 +125,34 @@ class _Splitter(HTMLParser):
             self._parts.append(" ")
         elif tag not in _VOID:
             outer = self._open[-1][1]
-            inner = _context(tag, dict(attrs), outer)
+            inner = _context(tag, attributes, outer)
             if (inner ^ outer) & _IN_FURNITURE:
-                self._end_block()
+                self.end_block()
             self._open.append((tag, inner))
             self._open_count[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _BREAKING:
-            self._end_block()
+            self.end_block()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         context = self._open[-1][1]
         if not context & _HIDDEN:
-            self._parts.append(data)
+            self._parts.append(text)
             if context & _LINK:
-                self._linked_characters += len("".join(data.split()))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the inherited method fails on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+                self._linked_characters += len("".join(text.split()))
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` with all that was left open inside it."""
         closed = None
         while self._open_count[tag] and closed != tag:
             if (self._open[-1][1] ^ self._open[-2][1]) & _IN_FURNITURE:
-                self._end_block()
+                self.end_block()
             closed, _ = self._open.pop()
             self._open_count[closed] -= 1
 
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if words := "".join(self._parts).split():
             text, context = " ".join(words), self._open[-1][1]
             link_density = self._linked_characters / (len(text) - len(words) + 1)
@@ -143,9 +161,9 @@ class _Splitter(HTMLParser):
         self._parts, self._linked_characters = [], 0
 
 
-def _context(tag: str, attributes: dict[str, str | None], context: int) -> int:
+def _context(tag: str, attributes: dict[str, str], context: int) -> int:
     """The context inside an element, given that around it."""
-    style = attributes.get("style") or ""
+    style = attributes.get("style", "")
     if tag in _UNSEEN or "hidden" in attributes or _INVISIBLE_STYLE.search(style):
         context |= _HIDDEN
     if tag == "a" and "href" in attributes:
@@ -170,11 +188,11 @@ def _context(tag: str, attributes: dict[str, str | None], context: int) -> int:
     return context
 
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
+def _names(attributes: dict[str, str]) -> set[str]:
     """The words in an element's names, leaving out qualified ones such as ``has-sidebar``."""
     found = set()
     for key in ("class", "id", "itemprop", "role"):
-        for name in (attributes.get(key) or "").split():
+        for name in attributes.get(key, "").split():
             parts = {part.lower() for part in _NAME_PARTS.findall(name)}
             if not parts & _QUALIFIERS:
                 found |= parts

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -87,6 +88,18 @@ def test_broken_markup_loses_no_earlier_text(broken):
     assert split_page(f"<p>kept</p>{broken}")[0][0] == "kept"
 
 
+@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--", "</", "<", "&a", "<b>", "<title>"])
+def test_a_page_of_nothing_but_unclosed_markup_takes_linear_time(piece):
+    started = time.process_time()
+    split_page(piece * 100_000)
+    assert time.process_time() - started < 5
+
+
+def test_tags_are_told_from_text_as_in_a_browser():
+    page = """<P title="a > b" id='<p>'>1 < 2 <svg/>and<SCRIPT>'</b>'</script > 3<br/>x<!x>y"""
+    assert [block[0] for block in split_page(page)] == ["1 < 2 and 3 xy"]
+
+
 def test_blocks_count_their_words_and_linked_characters():
     (block,) = split_page("<p>one <a href=/>two six</a> <a name=x>ten</a></p>")
     assert block[:3] == ("one two six ten", 4, 0.5)
