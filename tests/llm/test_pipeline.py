@@ -8,7 +8,7 @@ import corpus_pipeline
 from kickstand.llm import jobs
 from kickstand.session import measured
 from tests.comparing import rows
-from tests.llm.corpus import junk, odd_documents, prose, write_corpus
+from tests.llm.corpus import LONG_TEXT, frame_of, junk, odd_documents, prose, write_corpus
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
@@ -34,6 +34,38 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert sorted(rows(corpus_pipeline.run(spark, folder))) == sorted(rows(docs))
 
 
+# Null, empty and very long texts, a null id, a copy, a repeated row and two sources of equal size.
+ODD = [
+    (1, None, None, None),
+    (2, "", None, None),
+    (None, "a b", "aa", "first"),
+    (3, "A B", "aa", None),
+    *[(4, LONG_TEXT, "aa", "first")] * 2,
+    *[(5, LONG_TEXT, "aa", None)] * 2,
+]
+ALL_IDS = [row[0] for row in ODD]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_classifier", ALL_IDS),
+        ("exact_dedup", [2, None, 3, 5]),
+        ("simhash_near_dedup", [1, 3, 4]),
+        ("bpe_encoding", ALL_IDS),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_seen(spark, tmp_path, name, expected):
+    folder = write_corpus(tmp_path, ODD, [(n, 1) for n in ALL_IDS])
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame_of(spark, ODD), folder)
+    assert Counter(doc_id for (doc_id,) in rows(result, "doc_id")) == Counter(expected)
+
+
+def test_mixing_drops_wordless_rows_and_weighs_the_null_source_last(spark):
+    mixed = Counter(rows(corpus_pipeline.mix_sources(spark, frame_of(spark, ODD), ""), "doc_id"))
+    assert [mixed[(doc_id,)] for doc_id in (1, 2, 4, 5)] == [0, 0, 1, 3]
+
+
 @pytest.mark.parametrize("documents", [odd_documents(), []], ids=["odd", "empty"])
 def test_odd_and_empty_tables_go_through(spark, tmp_path, documents):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents, [(20, 1), (None, 0)]))
