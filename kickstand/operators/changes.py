@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.groups import latest
 from kickstand.operators.rules import with_broken_rules
 from kickstand.schema import RENTAL
 from kickstand.sources.tables import Tables
@@ -32,18 +31,17 @@ def judge_changes(changes: DataFrame, dimensions: Tables) -> DataFrame:
     )
 
 
-def deciding_changes(sound: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """Each booking's latest sound change, unless that or a later one is among the ``applied``.
+def not_yet_applied(changes: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """The changes that are later than their booking's one among the ``applied``, if it has one.
 
     ``applied`` holds the deciding change of every booking so far, deletes included. That is what
     stops a late update from reviving a deleted booking, and makes a second run do nothing.
     """
-    winners = latest(sound, "rental_id", CHANGE_ORDER)
     if applied is None:
-        return winners
+        return changes
     moment = F.struct(*CHANGE_ORDER)
     return (
-        winners.join(applied.select("rental_id", moment.alias("applied")), "rental_id", "left")
+        changes.join(applied.select("rental_id", moment.alias("applied")), "rental_id", "left")
         .where(F.isnull("applied") | (moment > F.col("applied")))
         .drop("applied")
     )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.operators import ordered
-from kickstand.operators.changes import CHANGE_ORDER, deciding_changes, judge_changes
+from kickstand.operators.changes import CHANGE_ORDER, judge_changes, not_yet_applied
 from kickstand.operators.edits import upsert
+from kickstand.operators.groups import latest
 from kickstand.plans.analyses import views
 from kickstand.plans.changes.revisions import publish_revision
 from kickstand.schema import RENTAL
@@ -46,7 +47,7 @@ class _Ledger:
 
 def _stage_ledger(store: Store, name: str, sound: DataFrame) -> _Ledger:
     earlier = store.read(name) if name in store.version().tables else None
-    staged = store.stage(name, deciding_changes(sound, earlier))
+    staged = store.stage(name, not_yet_applied(latest(sound, "rental_id", CHANGE_ORDER), earlier))
     fresh = staged.read(store.spark)
     if earlier is not None:
         staged = store.stage(name, upsert(earlier, fresh, "rental_id"))
@@ -98,6 +99,7 @@ def summary_refresh(spark: SparkSession, source: Source, out_dir: str | None = N
 
     Later runs into the same ``out_dir`` take further changes. If the fact or a dimension of the
     summary has changed meanwhile, it is summarised anew and corrected for all changes so far.
+    Those that were merged into the fact are left to it, so a booking purged since stays away.
     """
     tables, store = open_tables(spark, source), Store(spark, out_dir)
     bookings = tables["fact_rental"].select(SUMMARY_INPUTS)
@@ -112,7 +114,8 @@ def summary_refresh(spark: SparkSession, source: Source, out_dir: str | None = N
     def standing(changes: DataFrame) -> DataFrame:
         return changes.where("op <> 'delete'").select(SUMMARY_INPUTS)
 
-    pending = ledger.fresh if is_current else ledger.staged.read(spark)
+    merged = tables.get("merged_changes")
+    pending = not_yet_applied(ledger.fresh if is_current else ledger.staged.read(spark), merged)
     if not is_current:
         unchanged = _stage_summary(store, views.summary_totals(bookings, tables), inputs)
         stored = unchanged["summary_totals"]
@@ -120,8 +123,8 @@ def summary_refresh(spark: SparkSession, source: Source, out_dir: str | None = N
         if ledger.earlier is None:
             store.publish(unchanged)
     elif ledger.earlier is not None:
-        untouched = bookings.join(ledger.earlier, "rental_id", "left_anti")
-        bookings = untouched.union(standing(ledger.earlier))
+        summarised = not_yet_applied(ledger.earlier, merged)
+        bookings = bookings.join(summarised, "rental_id", "left_anti").union(standing(summarised))
     taken_out = bookings.join(pending, "rental_id", "left_semi").withColumn("sign", F.lit(-1))
     put_in = standing(pending).withColumn("sign", F.lit(1))
     by_sign = views.summary_totals(taken_out.union(put_in), tables, also_by=["sign"])

@@ -85,6 +85,16 @@ def test_merging_and_refreshing_in_turns_keeps_the_summary_true(spark, tmp_path,
         assert rows(refreshed, "total_bookings", "revenue_gross_eur") == [expected]
 
 
+def test_the_summary_revives_no_merged_booking_that_was_purged(spark, tmp_path, out_dir):
+    source = write_source(tmp_path, rental_changes=[change(1, "update", 1, status="cancelled")])
+    jobs.merge_rental_changes(spark, source, out_dir)
+    jobs.purge_cancelled(spark, out_dir, out_dir)
+    assert rows(jobs.summary_refresh(spark, out_dir, out_dir), "total_bookings") == [(1,)]
+
+    write_table(tmp_path, "rental_changes", [change(2, "update", 1, minutes=1)])
+    assert rows(jobs.summary_refresh(spark, out_dir, out_dir), "total_bookings") == [(2,)]
+
+
 def test_the_summary_takes_batches_and_notices_a_changed_source(spark, tmp_path, out_dir):
     def refreshed() -> list[tuple]:
         summary = jobs.summary_refresh(spark, source, out_dir)
