@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 
 from kickstand.schema import STAR, Table
 from kickstand.session import concurrently
-from kickstand.sources.files import Files
 from kickstand.sources.stored import Stored
 
 
@@ -29,18 +28,19 @@ class Pointers:
         return self._spark.catalog.databaseExists(self.database)
 
     def point_at(self, tables: Mapping[str, Stored]) -> None:
-        """Create or move the views. A table whose files don't exist has no rows."""
+        """Create the views, or alter them, so that a reader never finds one missing."""
 
         def move(name: str) -> None:
-            files = self._query(STAR[name], tables[name])
-            self._spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {files}")
+            view = f"{self.database}.{name}"
+            verb = "ALTER" if self._spark.catalog.tableExists(view) else "CREATE"
+            self._spark.sql(f"{verb} VIEW {view} AS {_query(STAR[name], tables[name])}")
 
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         concurrently(self._spark, move, STAR)
 
-    def _query(self, table: Table, stored: Stored) -> str:
-        columns = ", ".join(f"{f.name}::{f.type} AS {f.name}" for f in table.fields)
-        nulls = ", ".join(f"NULL::{f.type} AS {f.name}" for f in table.fields)
-        paths = [path for path in stored.paths if Files(self._spark, path).exists(path)]
-        scans = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths]
-        return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+
+def _query(table: Table, stored: Stored) -> str:
+    columns = ", ".join(f"{field.name}::{field.type} AS {field.name}" for field in table.fields)
+    nulls = ", ".join(f"NULL::{field.type} AS {field.name}" for field in table.fields)
+    scans = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in stored.paths]
+    return " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"

@@ -60,10 +60,7 @@ class Store:
 
     def tables(self) -> dict[str, Stored]:
         """The current tables. An input that was never published lies in ``<table>.parquet``."""
-        plain = {
-            name: Stored([f"{self.root}/{name}.parquet"], types)
-            for name, types in DECLARED_TYPES.items()
-        }
+        plain = {name: Stored([self._plain(name)], types) for name, types in DECLARED_TYPES.items()}
         return plain | self.version().tables
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
@@ -115,7 +112,7 @@ class Store:
         content = json.dumps(asdict(version), indent=1)
         self._files.create_text(self._version_file(version.number), content)
         if STAR.keys() & {*tables, *drop} and self.pointers.exist():
-            self.pointers.point_at(self.tables())
+            self.pointers.point_at(self._plain_star() | version.tables)
         return version
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -128,6 +125,16 @@ class Store:
         """Roll back: publish the tables of an earlier version again."""
         return self.publish(self.version(number).tables, drop=self.tables(), restored=number)
 
+    def _plain(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
+    def _plain_star(self) -> dict[str, Stored]:
+        """The warehouse without its published tables, in which a table may have no files."""
+        return {
+            name: Stored(list(filter(self._files.exists, [self._plain(name)])), table.types)
+            for name, table in STAR.items()
+        }
+
     def _current_number(self) -> int:
         """The highest version there is; earlier ones may have been expired."""
         name = self._files.last_name(f"{self.root}/_versions/[0-9]*.json")

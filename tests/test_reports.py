@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from kickstand import Store, cli, jobs, open_tables
 from kickstand.plans.loading.reload import empty_star
@@ -56,6 +57,11 @@ def test_a_published_database_serves_other_sessions_with_descriptions(spark, tmp
         assert other.catalog.getTable(f"rentals.{name}").description == declared.description
 
 
+def test_a_folder_without_a_warehouse_cannot_be_defined(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        catalog.define(spark.newSession(), str(tmp_path))
+
+
 def test_dataframes_can_be_defined_for_sql_users_too(spark, tmp_path):
     session = spark.newSession()
     tables = open_tables(session, write_source(tmp_path))
