@@ -34,10 +34,10 @@ _UNSEEN = set(
 )
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {"blockquote", "p", "pre"}
-_FURNITURE = set("aside dialog footer form header menu nav".split())
+_FURNITURE = set("aside dialog footer menu nav".split())
 _CONTAINERS = set(
-    "address article body caption center dd details div dl dt fieldset figcaption figure hr html"
-    " li main ol section summary table tbody td tfoot th thead tr ul".split()
+    "address article body caption center dd details div dl dt fieldset figcaption figure form"
+    " header hr html li main ol section summary table tbody td tfoot th thead tr ul".split()
 )
 _BREAKING = _PROSE | _FURNITURE | _CONTAINERS
 _CLOSED_BY_SIBLING = set("a dd dt li td th tr".split())
@@ -74,7 +74,8 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # What an element passes on to everything inside it.
-_HIDDEN, _LINK, _CODE, _IN_PROSE, _IN_ARTICLE, _IN_FURNITURE = (1 << bit for bit in range(6))
+_HIDDEN, _LINK, _CODE, _IN_PROSE, _IN_ARTICLE, _ASIDE, _IN_FORM = (1 << bit for bit in range(7))
+_IN_FURNITURE = _ASIDE | _IN_FORM
 
 
 def text_blocks(html: Column) -> Column:
@@ -180,11 +181,14 @@ def _context(tag: str, attributes: dict[str, str], context: int) -> int:
     if tag == "main" or attributes.get("role") == "main":
         return context & ~_IN_FURNITURE | _IN_ARTICLE
     if tag == "header" or "header" in names:
-        return context if context & _IN_ARTICLE else context | _IN_FURNITURE
+        return context if context & _IN_ARTICLE else context | _ASIDE
     if tag in _FURNITURE or names & _FURNITURE_NAMES:
-        return context | _IN_FURNITURE
+        return context | _ASIDE
+    if tag == "form" or "form" in names:
+        return context | _IN_FORM
+    # Some sites wrap the whole page in one form.
     if tag == "article" or names & _ARTICLE_NAMES:
-        return context | _IN_ARTICLE
+        return context & ~_IN_FORM | _IN_ARTICLE
     return context
 
 

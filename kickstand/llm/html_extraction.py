@@ -72,7 +72,10 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
 
 
 def _with_blocks(pages: DataFrame) -> DataFrame:
-    has_article = F.exists("blocks", lambda block: block.in_article & ~block.in_furniture)
+    def is_article_text(block: Column) -> Column:
+        return block.in_article & ~block.in_furniture & (block.link_density < 1)
+
+    has_article = F.exists("blocks", is_article_text)
     # A generator of one row keeps Catalyst from moving this test of all blocks into each block.
     return pages.withColumn("blocks", text_blocks(whole_text("html"))).withColumn(
         "has_article", F.explode(F.array(has_article))

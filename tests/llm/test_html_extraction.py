@@ -36,6 +36,8 @@ PAGES = {
     f"<article>{STORY}<script>'<p>{OTHER}</p>'</script><!-- {OTHER} --></article>": STORY_TEXT,
     f"<article>{STORY}<p hidden>{OTHER}</p><p style='display: none'>x</p></article>": STORY_TEXT,
     "<article><p> a&amp;lt;\n\t&#x1F600;&eacute;<b>b</b>c<br>d </p></article>": "a&lt; 😀ébc d",
+    f"<form id=page><p>{OTHER}</p><article>{STORY}</article></form>": STORY_TEXT,
+    f"<div class=skip-to-content><a href=#a>Skip</a></div>{STORY}{LINKS}": STORY_TEXT,
     f"<nav>{LINKS}</nav><footer>{OTHER}</footer>": "",
 }
 
