@@ -122,14 +122,11 @@ def _judge_inserts(entries: DataFrame, stored: DataFrame, table: Table) -> DataF
         return claims.join(taken.select(column).distinct(), column, "left_semi").select("entry_id")
 
     existing = checkpointed(union_all(map(stored_already, identifiers)))
-    open_claims = claims.join(existing, "entry_id", "left_anti")
-
-    def claimed_earlier(column: str) -> DataFrame:
-        rivals = sharing(open_claims, [column], "entry_id")
-        return rivals.where("entry_id <> first_id").selectExpr("entry_id", "'repeated' AS refusal")
-
-    refusals = union_all(
-        [existing.withColumn("refusal", F.lit("exists")), *map(claimed_earlier, identifiers)]
+    claim, as_text = ["column_name", "value"], [F.col(name).cast("string") for name in identifiers]
+    open_claims = claims.join(existing, "entry_id", "anti").unpivot("entry_id", as_text, *claim)
+    later = sharing(open_claims, claim, "entry_id").where("entry_id <> first_id")
+    refusals = existing.selectExpr("entry_id", "'exists' AS refusal").union(
+        later.selectExpr("entry_id", "'repeated'")
     )
     return (
         entries.join(refusals.distinct(), "entry_id", "left")
