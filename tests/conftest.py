@@ -6,10 +6,15 @@ from pathlib import Path
 import pytest
 
 from kickstand import build_session
+from tests import parallel
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def pytest_configure(config):
+    parallel.register(config)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -17,7 +22,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.driver.memory": "6g",
+            # Optimising compilation would cost more than it saves on so few rows.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "4g",
             # Lets the many sessions of the tests share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
