@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +67,16 @@ ANALYSES = {
     )
 } | {FINAL_REPORT: numbered_summary}
 
+# These read the bookings themselves, and so needn't wait for the shared totals.
+_WITHOUT_TOTALS = (
+    "customer_ticket_delta",
+    "enriched_preview",
+    FINAL_REPORT,
+    "gross_vs_net_revenue",
+    "table_row_counts",
+    "tax_audit",
+)
+
 
 def province_month_report(
     spark: SparkSession, source: Source, out_dir: str | None = None
@@ -78,12 +91,19 @@ def write_analyses(tables: Tables, store: Store) -> dict[str, Stored]:
 
     Those that ask for totals of the bookings share two passes over the fact.
     """
+    spark = store.spark
+
+    def write(names: Iterable[str], source: Tables) -> dict[str, Stored]:
+        return concurrently(spark, lambda n: store.stage(n, ANALYSES[n](spark, source)), names)
 
-    def write(name: str) -> Stored:
-        return store.stage(name, ANALYSES[name](store.spark, shared))
+    def write_group(from_totals: bool) -> dict[str, Stored]:
+        if not from_totals:
+            return write(_WITHOUT_TOTALS, tables)
+        with sharing_totals(spark, tables) as shared:
+            return write([name for name in ANALYSES if name not in _WITHOUT_TOTALS], shared)
 
-    with sharing_totals(store.spark, tables) as shared:
-        results = concurrently(store.spark, write, ANALYSES)
+    written = ChainMap(*concurrently(spark, write_group, [True, False]).values())
+    results = {name: written[name] for name in ANALYSES}
     store.publish(results)
     return results
 
