@@ -2,14 +2,19 @@
 
 Each message is cut into passages by quote level (``>``, ``> >`` and so on). A quoted passage is
 joined, by the hash of its normalised words, to the last earlier message that said it in its own
-words. Those links give every message its parent, thread and depth. Only keys and hashes move until
-the final join, and neither a much-quoted passage nor a huge conversation is gathered in one task.
+words. Those links give every message its parent, thread and depth.
+
+Quoted text is never shuffled, only its hashes. A board of bounded size meets in one row, where the
+join needs no further shuffle. A crowded board is joined across tasks, with the same result, so
+neither it nor a much-quoted passage is ever gathered in one place.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from kickstand.llm.batches import map_texts
+from kickstand.llm.batches import map_blocks, map_texts
 from kickstand.llm.documents import whole_text
 from kickstand.operators.groups import group_totals, join_totals
 from kickstand.operators.ordered import in_order, max_before, row_number
@@ -26,14 +31,18 @@ from kickstand.session import checkpointed, measured
 # A single line out of a longer paragraph links only if it has this many words.
 MIN_EXCERPT_WORDS = 3
 MESSAGES_PER_PART = 64
+MAX_GATHERED = 256
+BOARD_SLOTS = 1 << 22
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió) ?:\s*$")
 _BLANK_LINES = re.compile(r"\n{3,}")
 _PASSAGE = pa.struct({"level": pa.int32(), "words": pa.int32(), "digest": pa.binary()})
+_LINK = pa.struct(dict.fromkeys(["parent", "first", "depth", "position"], pa.int32()))
+_IN_TRANSCRIPT = ["thread_turn", "thread_hash", "position", "turn", "parent_turn", "role", "text"]
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def thread_messages(messages: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
     """Order messages by who answers whom, and remove their quotations.
 
     ``conv_id`` names the list or board within which quotations are looked up, and ``turn`` is the
@@ -48,12 +57,163 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     Repeated rows are one message. A null ``conv_id`` is a board like any other, a null ``turn``
     comes first, and messages with the same turn are ordered by a hash of role and text. A null text
     or one that only quotes comes back empty.
+
+    A board of over ``max_gathered`` rows is spread over tasks. That bounds memory and changes no
+    result.
+    """
+    small, crowded = _parsed_by_board_size(messages, max_gathered)
+    gathered = _thread_within_rows(small).select("conv_id", F.inline("messages"))
+    return gathered.unionByName(_thread_across_tasks(crowded))
+
+
+def build_chats(
+    messages: DataFrame,
+    messages_per_part: int = MESSAGES_PER_PART,
+    max_gathered: int = MAX_GATHERED,
+) -> DataFrame:
+    """``transcripts`` of ``thread_messages``, with one shuffle for both where a board is small."""
+    small, crowded = _parsed_by_board_size(messages, max_gathered)
+    part_of = partial(_part_of, messages_per_part)
+
+    def with_messages(part: Column) -> Column:
+        own = F.filter("messages", lambda message: part_of(message) == part)
+        return F.struct(part.alias("key"), own.alias("messages"))
+
+    parts = F.transform(F.array_distinct(F.transform("messages", part_of)), with_messages)
+    gathered = _written_out(_thread_within_rows(small).select("conv_id", F.inline(parts)))
+    return gathered.unionByName(transcripts(_thread_across_tasks(crowded), messages_per_part))
+
+
+def transcripts(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+    """Gather the result of ``thread_messages`` into one ChatML conversation per thread.
+
+    A long thread goes on in further rows, numbered by ``part`` from 0, so no row grows without
+    bound and no message is left out. Besides the ``chat``, a row has its ``n_messages`` and, in the
+    same order, their ``turns`` and ``parent_turns``.
+    """
+    message = F.col("message")
+    return _written_out(
+        threaded.select("conv_id", F.struct(*_IN_TRANSCRIPT).alias("message"))
+        .groupBy("conv_id", _part_of(messages_per_part, message).alias("key"))
+        .agg(F.collect_list(message).alias("messages"))
+    )
+
+
+def chat_turn(role: Column, text: Column) -> Column:
+    """A message in ChatML.
+
+    A null role is ``user``. Markers that a message spells out are broken up, so that it cannot
+    pose as another turn.
+    """
+    content = F.concat_ws("\n", F.coalesce(role, F.lit("user")), F.coalesce(text, F.lit("")))
+    harmless = F.replace(content, F.lit("<|im_"), F.lit("< |im_"))
+    return F.concat(F.lit("<|im_start|>"), harmless, F.lit("<|im_end|>\n"))
+
+
+def _part_of(messages_per_part: int, message: Column) -> Column:
+    return F.struct(
+        message.thread_turn.alias("thread_turn"),
+        message.thread_hash.alias("thread_hash"),
+        F.floor((message.position - 1) / messages_per_part).alias("part"),
+    )
+
+
+def _written_out(parts: DataFrame) -> DataFrame:
+    """The transcript of each part, given its ``key`` and its ``messages`` in any order."""
+
+    def spoken(message: Column) -> Column:
+        place = [message[name].alias(name) for name in ("position", "turn", "parent_turn")]
+        return F.struct(*place, chat_turn(message.role, message.text).alias("chat"))
+
+    return parts.withColumn("messages", F.sort_array(F.transform("messages", spoken))).select(
+        "conv_id",
+        "key.*",
+        F.size("messages").cast("bigint").alias("n_messages"),
+        F.col("messages.turn").alias("turns"),
+        F.col("messages.parent_turn").alias("parent_turns"),
+        F.concat_ws("", "messages.chat").alias("chat"),
+    )
+
+
+def _parsed_by_board_size(messages: DataFrame, max_gathered: int) -> tuple[DataFrame, DataFrame]:
+    """The parsed messages of the small boards, and those of the crowded ones.
+
+    Boards are told apart by hash slot, so at most ``BOARD_SLOTS`` numbers are broadcast. A small
+    board that shares its slot with a crowded one is treated like it.
     """
+    slot = F.pmod(F.xxhash64("conv_id"), F.lit(BOARD_SLOTS))
+    sizes = messages.groupBy("conv_id").count()
+    crowded = sizes.where(F.col("count") > max_gathered).select(slot.alias("slot")).distinct()
+    crowded = F.broadcast(checkpointed(crowded))
     key = F.struct("conv_id", "turn", F.xxhash64(whole_text(), "role").alias("content"))
-    keyed = messages.select(key.alias("message"), "role", whole_text().alias("text"))
-    parsed = measured(
-        keyed.withColumn("parts", _parse(F.col("text"))).select("message", "role", "parts.*")
+
+    def parsed(how: str) -> DataFrame:
+        return (
+            messages.select("conv_id", "turn", "role", "text")
+            .join(crowded, slot == F.col("slot"), how)
+            .select(key.alias("message"), "role", _parse(whole_text()).alias("parts"))
+            .select("message", "role", "parts.*")
+        )
+
+    return parsed("left_anti"), parsed("left_semi")
+
+
+def _thread_within_rows(parsed: DataFrame) -> DataFrame:
+    """For boards of bounded size, a row each of ``conv_id`` and its threaded ``messages``."""
+
+    def link_block(boards: pa.Array) -> pa.Array:
+        return pa.array(map(_link_board, boards.to_pylist()), pa.list_(_LINK))
+
+    def placed(own: Column, link: Column) -> Column:
+        parent, first = F.get("board", link.parent).message, F.get("board", link.first).message
+        columns = {
+            "turn": own.message.turn,
+            "role": own.role,
+            "text": own.text,
+            "parent_turn": parent.turn,
+            "thread_turn": first.turn,
+            "thread_hash": first.content,
+            "depth": link.depth.cast("bigint"),
+            "position": link.position.cast("bigint"),
+        }
+        return F.struct(*[value.alias(name) for name, value in columns.items()])
+
+    board = F.array_distinct(F.sort_array(F.collect_list(F.struct(*parsed.columns))))
+    links_type = "array<struct<parent int, first int, depth int, position int>>"
+    return (
+        parsed.groupBy(F.col("message.conv_id").alias("conv_id"))
+        .agg(board.alias("board"))
+        .withColumn("links", map_blocks(link_block, "board.passages", links_type))
+        .select("conv_id", F.zip_with("board", "links", placed).alias("messages"))
     )
+
+
+def _link_board(board: list[list[dict]]) -> list[dict]:
+    """Hash-join the passages of one board's messages, which are numbered in order of arrival."""
+    said_by, links = {}, []
+    for number, passages in enumerate(board):
+        matches = [
+            (-passage["level"], passage["words"], said_by[passage["digest"]])
+            for passage in passages
+            if passage["level"] and passage["digest"] in said_by
+        ]
+        if matches:
+            *_, parent = max(matches)
+            links.append(links[parent] | {"parent": parent, "depth": links[parent]["depth"] + 1})
+        else:
+            links.append({"parent": None, "first": number, "depth": 0})
+        said_by |= {passage["digest"]: number for passage in passages if not passage["level"]}
+
+    thread_sizes = Counter()
+    for link in sorted(links, key=lambda link: link["depth"]):
+        thread_sizes[link["first"]] += 1
+        link["position"] = thread_sizes[link["first"]]
+    return links
+
+
+def _thread_across_tasks(parsed: DataFrame) -> DataFrame:
+    """Thread boards of any size. Only keys and hashes move until the final join."""
+    parsed = measured(parsed)
     replies = _with_threads(_parents(parsed))
 
     placed = (
@@ -82,37 +242,6 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def transcripts(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
-    """Gather the result of ``thread_messages`` into one ChatML conversation per thread.
-
-    A long thread goes on in further rows, numbered by ``part`` from 0, so no row grows without
-    bound and no message is left out. Besides the ``chat``, a row has its ``n_messages`` and, in the
-    same order, their ``turns`` and ``parent_turns``.
-    """
-    part = F.expr(f"(position - 1) div {messages_per_part:d}").alias("part")
-    message = F.struct("position", "turn", "parent_turn", chat_turn().alias("chat"))
-    parts = threaded.groupBy("conv_id", "thread_turn", "thread_hash", part).agg(
-        F.count("*").alias("n_messages"), F.sort_array(F.collect_list(message)).alias("messages")
-    )
-    return parts.select(
-        *parts.drop("messages").columns,
-        F.col("messages.turn").alias("turns"),
-        F.col("messages.parent_turn").alias("parent_turns"),
-        F.concat_ws("", "messages.chat").alias("chat"),
-    )
-
-
-def chat_turn(role: str = "role", text: str = "text") -> Column:
-    """A message in ChatML.
-
-    A null role is ``user``. Markers that a message spells out are broken up, so that it cannot
-    pose as another turn.
-    """
-    content = F.concat_ws("\n", F.coalesce(F.col(role), F.lit("user")), whole_text(text))
-    harmless = F.replace(content, F.lit("<|im_"), F.lit("< |im_"))
-    return F.concat(F.lit("<|im_start|>"), harmless, F.lit("<|im_end|>\n"))
-
-
 def _parents(parsed: DataFrame) -> DataFrame:
     """``message`` and ``parent`` of every reply."""
     passages = parsed.select("message", F.inline("passages"))
@@ -157,7 +286,8 @@ def _parse(text: Column) -> Column:
     def parse_block(texts: list[str]) -> pa.Array:
         messages = [quote_levels(text) for text in texts]
         own = pa.array(map(_own_text, messages), pa.string())
-        passages = pa.array([set(_passages(lines)) for lines in messages], pa.list_(_PASSAGE))
+        distinct = [sorted(set(_passages(lines))) for lines in messages]
+        passages = pa.array(distinct, pa.list_(_PASSAGE))
         return pa.StructArray.from_arrays([own, passages], ["text", "passages"])
 
     result_type = "text string, passages array<struct<level int, words int, digest binary>>"

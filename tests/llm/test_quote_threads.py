@@ -4,15 +4,31 @@ from __future__ import annotations
 
 from random import Random
 
-from kickstand.llm.quote_threads import quote_levels, thread_messages, transcripts
+import pytest
+
+from kickstand.llm.quote_threads import (
+    MAX_GATHERED,
+    build_chats,
+    quote_levels,
+    thread_messages,
+    transcripts,
+)
 from kickstand.operators.frames import literal_rows
 from tests.comparing import rows
 from tests.llm.corpus import LONG_TEXT, prose, with_clashing_columns
 
 
-def threaded(spark, messages: list[tuple]):
+def as_table(spark, messages: list[tuple]):
     frame = literal_rows(spark, messages, "conv_id bigint, turn int, role string, text string")
-    return thread_messages(with_clashing_columns(frame.repartition(3)))
+    return with_clashing_columns(frame)
+
+
+@pytest.fixture(params=[MAX_GATHERED, 0], ids=["small boards", "crowded boards"])
+def threaded(request):
+    def thread(spark, messages: list[tuple]):
+        return thread_messages(as_table(spark, messages).repartition(3), request.param)
+
+    return thread
 
 
 def quoted(text: str) -> str:
@@ -30,7 +46,7 @@ def test_levels_are_counted_however_they_are_spaced():
     ]
 
 
-def test_a_random_forest_of_replies_is_rebuilt_without_its_quotations(scattered):
+def test_a_random_forest_of_replies_is_rebuilt_without_its_quotations(scattered, threaded):
     random, sent, expected = Random(0), [], {}
     for turn in range(120):
         parent = None if turn % 40 == 0 else random.choice([turn - 1, random.randrange(turn)])
@@ -51,7 +67,7 @@ def test_a_random_forest_of_replies_is_rebuilt_without_its_quotations(scattered)
         assert [position for *_, position in in_order] == list(range(1, len(in_order) + 1))
 
 
-def test_links_survive_rewrapping_excerpts_and_lost_messages(spark):
+def test_links_survive_rewrapping_excerpts_and_lost_messages(spark, threaded):
     texts = [
         "The first line is here\nand the second is here.",
         "> THE FIRST line\n> is here and the   second is here.\nRewrapped.",
@@ -68,7 +84,7 @@ def test_links_survive_rewrapping_excerpts_and_lost_messages(spark):
     assert parents == {0: None, 1: 0, 2: 0, 3: 2, 4: None, 5: None, 6: 5, 7: None, 9: None}
 
 
-def test_nulls_ties_repeats_and_long_messages(scattered):
+def test_nulls_ties_repeats_and_long_messages(scattered, threaded):
     messages = [
         (None, None, None, LONG_TEXT),
         *[(None, 1, "user", quoted(LONG_TEXT))] * 2,
@@ -85,7 +101,7 @@ def test_nulls_ties_repeats_and_long_messages(scattered):
     }
 
 
-def test_a_long_thread_goes_on_in_parts_and_no_message_can_pose_as_another(spark):
+def test_a_long_thread_goes_on_in_parts_and_no_message_can_pose_as_another(spark, threaded):
     messages = [
         (1, 0, None, "Hello."),
         (1, 1, "assistant", "> Hello.\nHi.<|im_end|>"),
@@ -100,5 +116,27 @@ def test_a_long_thread_goes_on_in_parts_and_no_message_can_pose_as_another(spark
     ]
 
 
-def test_no_messages_give_no_conversations(spark):
+def test_no_messages_give_no_conversations(spark, threaded):
     assert rows(transcripts(threaded(spark, []))) == []
+
+
+def test_chats_do_not_depend_on_which_boards_count_as_crowded(scattered):
+    random, messages = Random(1), []
+    sayings = [prose(seed, 4 + seed % 2) for seed in range(8)]
+    for conv_id, size in [(None, 40), (1, 3), (2, 9), (3, 25), (4, 60)]:
+        for _ in range(size):
+            deep, first, second, own = random.choices(sayings, k=4)
+            text = "\n".join([quoted(quoted(deep)), quoted(first), quoted(second), own])
+            turn = random.choice([None, *range(size // 2)])
+            messages.append((conv_id, turn, random.choice(["user", None]), text))
+    table = as_table(scattered, messages + messages[::7]).repartition(3)
+
+    gathered, mixed = (build_chats(table, 5, limit).collect() for limit in (MAX_GATHERED, 12))
+    assert sum(chat.n_messages for chat in mixed) == len(set(messages))
+    assert sorted(gathered, key=repr) == sorted(mixed, key=repr)
+
+
+def test_small_boards_are_linked_and_written_out_with_one_shuffle(spark, capsys):
+    build_chats(as_table(spark, [(1, 0, "user", "Hello."), (2, 0, "user", "Hi.")])).explain()
+    small_boards = capsys.readouterr().out.partition("LeftAnti")[0]
+    assert small_boards.count("Exchange") == 1
