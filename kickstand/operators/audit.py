@@ -29,6 +29,8 @@ _IS_BREACH = f"""CASE kind
     ELSE array_contains(split(text, ' '), label)
 END"""
 
+_VALUE_COLUMNS = ["pool", "counter", "number", "text"]
+
 
 class RuleViolation(ValueError):
     """Rows were refused because they break declared rules."""
@@ -52,19 +54,30 @@ def audit(
     """
     spark = tables[rules[0].table].sparkSession
     scopes = spark.range(1).drop("id") if scopes is None else scopes
-    scope = scopes.columns
     pools = _Pools(rules)
-
     values = union_all(
-        tables[name].selectExpr(*scope, pools.values_of(name)) for name in pools.tables
+        tables[name].selectExpr(*scopes.columns, pools.stacked(name)) for name in pools.tables
     )
+    return _findings(values, pools, scopes)
+
+
+def audit_mixed(rows: DataFrame, rules: Sequence[Rule], scopes: DataFrame) -> DataFrame:
+    """``audit`` in a single scan of rows of several tables, told apart by ``table_name``."""
+    pools = _Pools(rules)
+    cases = " ".join(f"WHEN '{name}' THEN {pools.listed(name)}" for name in pools.tables)
+    values = rows.selectExpr(*scopes.columns, f"inline(CASE table_name {cases} END)")
+    return _findings(values, pools, scopes)
+
+
+def _findings(values: DataFrame, pools: _Pools, scopes: DataFrame) -> DataFrame:
+    scope = scopes.columns
     # An uncounted value in every pool makes each rule appear, also for a table without rows.
     blanks = scopes.withColumn("pool", F.explode(F.sequence(F.lit(0), F.lit(pools.count - 1))))
     counts = ", ".join(f"count_if(counter = {counter})" for counter in range(pools.most_counters))
     # One row per declared rule, and so always small enough to broadcast.
     readings = literal_rows(
-        spark,
-        [(*pools.places[r], r.table, r.kind.value, r.name, r.label) for r in rules],
+        values.sparkSession,
+        [(*place, r.table, r.kind.value, r.name, r.label) for r, place in pools.places.items()],
         "pool int, counter int, table_name string, kind string, rule string, label string",
     )
     return (
@@ -112,14 +125,24 @@ class _Pools:
             pool.append(member)
         self.places[rule] = (list(self._members).index(first), pool.index(member))
 
-    def values_of(self, name: str) -> str:
-        """SQL that turns a row of the table into its values. Ids stay numbers, the rest is text."""
-        values = [
-            f"{pool}, {counter}, {value}, string(NULL)"
+    def stacked(self, name: str) -> str:
+        """SQL that turns a row of the table into a row for each of its values."""
+        values = [", ".join(value) for value in self._values(name)]
+        return f"stack({len(values)}, {', '.join(values)}) AS ({', '.join(_VALUE_COLUMNS)})"
+
+    def listed(self, name: str) -> str:
+        """SQL for the same values as an array."""
+        values = [map(" AS ".join, zip(value, _VALUE_COLUMNS)) for value in self._values(name)]
+        structs = [f"struct({', '.join(value)})" for value in values]
+        return f"array({', '.join(structs)})"
+
+    def _values(self, name: str) -> list[tuple[str, ...]]:
+        """Ids stay numbers, the rest is text."""
+        return [
+            (str(pool), str(counter), value, "string(NULL)")
             if STAR[name].types.get(value) == ID
-            else f"{pool}, {counter}, bigint(NULL), string({value})"
+            else (str(pool), str(counter), "bigint(NULL)", f"string({value})")
             for pool, members in enumerate(self._members.values())
             for counter, (table, value) in enumerate(members)
             if table == name
         ]
-        return f"stack({len(values)}, {', '.join(values)}) AS (pool, counter, number, text)"

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.operators.audit import audit
+from kickstand.operators.audit import audit_mixed
 from kickstand.schema import CUSTOMER, RENTAL, STAR, Kind, Table, rules_of
 from kickstand.sources.deliveries import delivered_rows
 from kickstand.sources.tables import Source, open_tables
@@ -18,8 +18,8 @@ def _count_breaches(spark: SparkSession, source: Source, kind: Kind) -> DataFram
     lines = open_tables(spark, source)["csv_lines"]
     rules = rules_of(kind)
     involved = {rule.table for rule in rules} | {rule.parent for rule in rules if rule.parent}
-    delivered = {name: delivered_rows(lines, STAR[name]) for name in involved}
-    return audit(delivered, rules, lines.select("delivery_id").distinct()).drop("kind")
+    delivered = delivered_rows(lines, *[STAR[name] for name in sorted(involved)])
+    return audit_mixed(delivered, rules, lines.select("delivery_id").distinct()).drop("kind")
 
 
 def _list_breaches(spark: SparkSession, source: Source, table: Table, kind: Kind) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.operators.frames import literal_rows, union_all
+from kickstand.operators.frames import literal_rows
 from kickstand.operators.groups import digest
 from kickstand.plans.loading.staging import stage_lines
 from kickstand.schema import CUSTOMER, RENTAL, STAR, Table
@@ -42,12 +42,8 @@ def csv_customer_load(spark: SparkSession, source: Source, out_dir: str | None =
 def csv_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered line that can't be read, with the reason, for the sender to repair."""
     lines = open_tables(spark, source)["csv_lines"]
-    return union_all(
-        deliveries.parse_lines(lines, table)
-        .where("reason IS NOT NULL")
-        .selectExpr("line_id", *deliveries.REJECT_COLUMNS)
-        for table in STAR.values()
-    )
+    rejected = deliveries.parse_lines(lines, *STAR.values()).where("reason IS NOT NULL")
+    return rejected.select("line_id", *deliveries.REJECT_COLUMNS)
 
 
 def delivery_diff(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,19 +54,17 @@ def delivery_diff(spark: SparkSession, source: Source) -> DataFrame:
     successive deliveries.
     """
     lines = open_tables(spark, source)["csv_lines"]
-    rows = union_all(
-        deliveries.delivered_rows(lines, table).select(
-            "delivery_id",
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("key"),
-            digest(table.columns).alias("content"),
-        )
-        for table in STAR.values()
+    tables = list(STAR.values())
+    delivered = deliveries.delivered_rows(lines, *tables)
+    report = ["delivery_id", "table_name"]
+    rows = delivered.select(
+        *report,
+        F.expr(deliveries.own_key(tables)).alias("key"),
+        digest(delivered.drop(*report).columns).alias("content"),
     ).where("key IS NOT NULL")
 
     ids = deliveries.delivery_ids(lines)
     successors = literal_rows(spark, list(pairwise([*ids, None])), "delivery_id long, next_id long")
-    report = ["delivery_id", "table_name"]
     keys = (
         rows.join(successors, "delivery_id")
         .selectExpr(

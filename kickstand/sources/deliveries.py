@@ -2,13 +2,13 @@
 
 Deliveries are handled as *lines*, rows of ``delivery_id``, ``table_name`` and ``line_text``,
 whether they come from files or from the ``csv_lines`` table. No row spans lines, so files of any
-size split freely over tasks. Each table is read by a scan of its own, whose filter on the table's
-name skips the folders or row groups of the others.
+size split freely over tasks. Any choice of tables is read in one scan, whose filter on their names
+skips the folders or row groups of the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,56 +71,84 @@ def all_files(spark: SparkSession, ids: Iterable[int]) -> DataFrame:
     return as_scopes(spark, ids).withColumn("table_name", F.explode(F.lit(list(STAR))))
 
 
-def delivered_rows(lines: DataFrame, table: Table) -> DataFrame:
-    """The table's readable lines, repeats included, as ``delivery_id`` and the typed columns."""
-    readable = csv.is_readable("line_text", list(table.types.values()))
+def delivered_rows(lines: DataFrame, *tables: Table) -> DataFrame:
+    """The tables' readable lines, repeats included: ``delivery_id``, ``table_name`` and values.
+
+    There is a typed column for each name in any of the tables, null where a row's table lacks it.
+    """
     return (
-        lines.where(f"{_is_data_line(table)} AND {readable}")
-        .selectExpr("delivery_id", f"{csv.split_fields('line_text')} AS fields")
-        .selectExpr("delivery_id", *_typed_columns(table))
+        lines.where(f"{_is_data_line(tables)} AND {_by_table(tables, _is_readable)}")
+        .selectExpr("delivery_id", "table_name", f"{csv.split_fields('line_text')} AS fields")
+        .selectExpr("delivery_id", "table_name", *_typed_columns(tables))
     )
 
 
-def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """All of the table's data lines, with its typed columns, which are null if one is unreadable.
+def parse_lines(lines: DataFrame, *tables: Table) -> DataFrame:
+    """All of the tables' data lines, with typed columns, which are null if one is unreadable.
 
     ``reason`` is null for a readable line, and otherwise ``quoting``, ``field_count`` or
     ``value``. For the last, ``column_name`` is the leftmost column at fault.
     """
-    types = list(table.types.values())
-    fields = csv.split_fields("line_text")
+    width = _by_table(tables, lambda table: str(len(table.fields)))
     reason = f"""CASE
-        WHEN {csv.is_readable("line_text", types)} THEN NULL
+        WHEN {_by_table(tables, _is_readable)} THEN NULL
         WHEN NOT {csv.is_well_quoted("line_text")} THEN 'quoting'
-        WHEN {csv.field_count("line_text")} <> {len(types)} THEN 'field_count'
+        WHEN {csv.field_count("line_text")} <> {width} THEN 'field_count'
         ELSE 'value'
     END"""
-    at_fault = f"get(array{tuple(table.columns)}, {csv.readable_field_count('line_text', types)})"
     return (
-        lines.where(_is_data_line(table))
+        lines.where(_is_data_line(tables))
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr(
             "*",
-            f"IF(reason = 'value', {at_fault}, NULL) AS column_name",
-            f"IF(reason IS NULL, {fields}, NULL) AS fields",
+            f"IF(reason = 'value', {_by_table(tables, _column_at_fault)}, NULL) AS column_name",
+            f"IF(reason IS NULL, {csv.split_fields('line_text')}, NULL) AS fields",
         )
-        .selectExpr("* EXCEPT (fields)", *_typed_columns(table))
+        .selectExpr("* EXCEPT (fields)", *_typed_columns(tables))
     )
 
 
+def own_key(tables: Sequence[Table]) -> str:
+    """SQL for a row's primary key, among the ``delivered_rows`` of these tables."""
+    return _by_table(tables, lambda table: table.key)
+
+
 def _file_lines(spark: SparkSession, path: str, name: str, delivery_id: int) -> DataFrame:
     return spark.read.text(path).selectExpr(
         f"{delivery_id:d}L AS delivery_id", f"'{name}' AS table_name", "value AS line_text"
     )
 
 
-def _is_data_line(table: Table) -> str:
+def _by_table(tables: Sequence[Table], expression: Callable[[Table], str | None]) -> str:
+    """SQL for the expression of the line's own table among ``tables``; null if that has none."""
+    if len(tables) == 1:
+        return expression(tables[0])
+    cases = [f"WHEN '{table.name}' THEN {own}" for table in tables if (own := expression(table))]
+    return f"CASE table_name {' '.join(cases)} END"
+
+
+def _is_data_line(tables: Sequence[Table]) -> str:
     """Null and empty lines are skipped, and so are headers, wherever they stand."""
-    return f"table_name = '{table.name}' AND line_text NOT IN ('', '{','.join(table.columns)}')"
+    names = ", ".join(f"'{table.name}'" for table in tables)
+    header = _by_table(tables, lambda table: f"'{','.join(table.columns)}'")
+    return f"table_name IN ({names}) AND line_text NOT IN ('', {header})"
+
+
+def _is_readable(table: Table) -> str:
+    return csv.is_readable("line_text", list(table.types.values()))
+
+
+def _column_at_fault(table: Table) -> str:
+    readable = csv.readable_field_count("line_text", list(table.types.values()))
+    return f"get(array{tuple(table.columns)}, {readable})"
+
+
+def _typed_columns(tables: Sequence[Table]) -> list[str]:
+    def text_of(name: str) -> str:
+        def position(table: Table) -> str | None:
+            return str(table.columns.index(name)) if name in table.columns else None
 
+        return f"get(fields, {_by_table(tables, position)})"
 
-def _typed_columns(table: Table) -> list[str]:
-    return [
-        f"{read_literal(f'get(fields, {position})', field.type)} AS {field.name}"
-        for position, field in enumerate(table.fields)
-    ]
+    types = {field.name: field.type for table in tables for field in table.fields}
+    return [f"{read_literal(text_of(name), types[name])} AS {name}" for name in types]

@@ -134,6 +134,14 @@ def test_the_lenient_load_parses_each_table_once(spark, samples, monkeypatch):
     assert sorted(table.name for table in parsed) == sorted(STAR)
 
 
+@pytest.mark.parametrize(
+    "name", ["csv_rejects", "delivery_diff", *[n for n in jobs.__all__ if n.startswith("check_")]]
+)
+def test_delivery_checks_read_the_lines_once(as_if_huge, sample, name):
+    plan = plan_of(getattr(jobs, name)(as_if_huge, sample))
+    assert len(re.findall("ReadSchema: .*line_text", plan)) == 1
+
+
 def test_chained_scans_shuffle_the_rows_once(as_if_huge, sample):
     plan = plan_of(jobs.booking_status_history(as_if_huge, sample))
     # What is carried across the cuts hangs below the joins, and so comes after the rows' own scan.

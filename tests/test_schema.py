@@ -21,6 +21,11 @@ def test_the_star_declares_all_its_columns_rules_and_defaults():
     }
 
 
+def test_a_column_name_has_one_type_in_all_tables():
+    typed = {(field.name, field.type) for table in STAR.values() for field in table.fields}
+    assert len(typed) == len(dict(typed))
+
+
 def test_declared_types_are_those_of_the_sample_files(spark, samples):
     for name, types in DECLARED_TYPES.items():
         found = spark.read.parquet(str(samples / "sf0.001" / f"{name}.parquet"))
