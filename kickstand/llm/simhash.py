@@ -3,10 +3,11 @@
 Cut the 64 bits into blocks. Fingerprints that differ in at most *d* bits differ in at most *d*
 blocks, so they agree on some choice of all but *d*. Fingerprints are joined on every such choice,
 and their distance is then verified (Manku, Jain and Das Sarma, "Detecting near-duplicates for web
-crawling", 2007). No link is missed, and three things keep large groups cheap:
+crawling", 2007). No link is missed, and four things keep large groups cheap:
 
 - Equal fingerprints are searched once, however many documents have them.
-- A crowded bucket is cut into shards, and each pair of shards is a piece of work of its own.
+- A crowded bucket is split by the same principle, on the bits in which its members still differ.
+- What stays large is cut into shards, and each pair of shards is a piece of work of its own.
 - A piece reports a forest that connects its close fingerprints, not all their pairs.
 """
 
@@ -25,6 +26,7 @@ from xxhash import xxh64_intdigest
 from kickstand.llm.batches import map_blocks
 from kickstand.llm.documents import document_key, fetch_documents, whole_text
 from kickstand.operators.components import component_roots
+from kickstand.operators.frames import union_all
 from kickstand.operators.groups import group_totals, join_totals
 from kickstand.session import checkpointed
 
@@ -34,6 +36,9 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHARD_SIZE = 1024
 
+# Up to this many shards, comparing all of a bucket costs less than splitting it again.
+SHARDS_WORTH_COMPARING = 8
+
 # Comparing a fingerprint with this many others costs less than shuffling it once more. So blocks
 # are made finer only when a bucket would hold more than this by mere chance.
 CHANCE_BUCKET_SIZE = 1024
@@ -105,14 +110,9 @@ def close_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """Links ``(a, b)`` that connect a column of distinct fingerprints as all close pairs do."""
-    masks = block_masks(fingerprints.count(), max_distance)
-    keys = F.array(*[F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks])
-    members = fingerprints.toDF("node").withColumn("bucket", F.explode(keys))
-    sizes = group_totals(members, ["bucket"], "node", size=F.count("*")).where("size > 1")
-
     shard = F.pmod(F.hash("node"), F.ceil(F.col("size") / shard_size))
     shards = (
-        join_totals(members, sizes, ["bucket"], "node")
+        bucket_members(fingerprints, max_distance, SHARDS_WORTH_COMPARING * shard_size)
         .groupBy("bucket", shard.alias("shard"), "size")
         .agg(F.collect_list("node").alias("nodes"))
     )
@@ -130,6 +130,49 @@ def close_links(
     )
 
 
+def bucket_members(fingerprints: DataFrame, max_distance: int, crowded_above: int) -> DataFrame:
+    """``node``, ``bucket`` and the bucket's ``size``, such that close fingerprints share a bucket.
+
+    Each split copies a bucket's members once per block. So a part is split further only if it has
+    shrunk by at least that factor, which also bounds the passes by the logarithm of the size.
+    """
+    node, size, blocks = F.col("node"), F.col("size"), max_distance + 1
+    masks = [F.lit(mask).cast("bigint") for mask in block_masks(fingerprints.count(), max_distance)]
+    whole = {"bucket": F.lit(0), "masks": F.array(*masks), "size": F.lit(None).cast("bigint")}
+    keys = F.transform("masks", lambda mask: F.xxhash64("bucket", mask, node.bitwiseAND(mask)))
+    measures = {
+        "size": F.count("*"),
+        "size_before": F.min(size),
+        "varying": F.bit_or("node").bitwiseXOR(F.bit_and("node")),
+    }
+    has_shrunk = F.coalesce(blocks * size <= F.col("size_before"), F.lit(True))
+    splits = (size > crowded_above) & has_shrunk
+
+    pending, settled = fingerprints.toDF("node").withColumns(whole), []
+    while True:
+        members = pending.select("node", F.explode(keys).alias("bucket"), "size")
+        totals = checkpointed(group_totals(members, ["bucket"], "node", **measures).where(size > 1))
+        members = members.drop("size")
+        settled.append(join_totals(members, totals.where(~splits), ["bucket"], "node"))
+        crowded = totals.where(splits).withColumn("masks", _dealt_out(F.col("varying"), blocks))
+        if crowded.isEmpty():
+            return union_all(settled).select("node", "bucket", "size")
+        pending = join_totals(members, crowded, ["bucket"], "node")
+        pending = checkpointed(pending.select("node", *whole))
+
+
+def _dealt_out(bits: Column, blocks: int) -> Column:
+    """Disjoint masks that take the set bits in turn."""
+    values = F.array(*[F.shiftleft(F.lit(1).cast("bigint"), bit) for bit in range(BITS)])
+    present = F.filter(values, lambda value: value.bitwiseAND(bits) != 0)
+
+    def mask(block: int) -> Column:
+        own = F.filter(present, lambda _, place: place % blocks == block)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.array_distinct(F.array(*map(mask, range(blocks))))
+
+
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     """Signed bit masks, on at least one of which any two close fingerprints agree.
 
