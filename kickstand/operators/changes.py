@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.rules import with_broken_rules
+from kickstand.operators.rules import unknown_keys, with_broken_rules
 from kickstand.schema import RENTAL
 from kickstand.sources.tables import Tables
 
@@ -13,14 +15,22 @@ from kickstand.sources.tables import Tables
 CHANGE_ORDER = ["changed_at", "change_id"]
 
 
-def judge_changes(changes: DataFrame, dimensions: Tables) -> DataFrame:
+def judge_log(tables: Tables) -> DataFrame:
+    """``judge_changes`` for the whole log, of which only keys travel to the large dimensions."""
+    changes = tables["rental_changes"]
+    return judge_changes(changes, tables, unknown_keys(changes, RENTAL, tables))
+
+
+def judge_changes(
+    changes: DataFrame, dimensions: Tables, unknown: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Add ``broken_rules`` and ``is_sound`` to changes.
 
     A delete is always sound. An insert or update is sound if its booking keeps the fact's row
     rules and foreign keys. Any other ``op`` is not.
     """
     has_booking = "op IN ('insert', 'update')"
-    return with_broken_rules(changes, RENTAL, dimensions).selectExpr(
+    return with_broken_rules(changes, RENTAL, dimensions, unknown=unknown).selectExpr(
         *changes.columns,
         f"""CASE
             WHEN op = 'delete' THEN array()

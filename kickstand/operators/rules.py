@@ -7,7 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.joins import fits_broadcast
 from kickstand.schema import STAR, Rule, Table
+from kickstand.session import concurrently, measured
 
 
 def labels_where(predicates: Mapping[Rule, str]) -> str:
@@ -21,23 +23,46 @@ def breaks_row_rule(table: Table) -> Column:
     return F.expr(f"coalesce({broken}, false)")
 
 
+def unknown_keys(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Per parent that is too large to broadcast, the keys that the rows use and it lacks."""
+
+    def lacking(parent: str) -> DataFrame:
+        key = STAR[parent].key
+        columns = [field.name for field in table.fields if field.parent == parent]
+        used = rows.select(F.explode(F.array(*columns)).alias(key)).distinct()
+        known = parents[parent].selectExpr(key, "true AS _found")
+        # Catalyst would move an anti join below the distinct, and shuffle every use of a hot key.
+        return measured(used.join(known, key, "left").where("_found IS NULL").select(key))
+
+    large = [p for p in table.parents if not fits_broadcast(parents[p].select(STAR[p].key))]
+    return concurrently(rows.sparkSession, lacking, large)
+
+
 def with_broken_rules(
-    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], scope: Sequence[str] = ()
+    rows: DataFrame,
+    table: Table,
+    parents: Mapping[str, DataFrame],
+    scope: Sequence[str] = (),
+    unknown: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``broken_rules``: the labels of the row rules and foreign keys that each row breaks.
 
     Foreign keys are looked up in ``parents``, among rows with equal ``scope`` columns. The
-    parents' keys must be unique there.
+    parents' keys must be unique there. A parent's ``unknown_keys``, if given, are consulted in its
+    place: they are usually few, so that the rows needn't be shuffled.
     """
-    looked_up, broken = rows, {}
+    looked_up, broken, unknown = rows, {}, unknown or {}
     for rule in table.rules:
         if rule.parent:
             found = f"_{rule.name}_found"
-            keys = parents[rule.parent].selectExpr(
+            listed, breach = (unknown, "NOT NULL") if rule.parent in unknown else (parents, "NULL")
+            keys = listed[rule.parent].selectExpr(
                 *scope, f"{STAR[rule.parent].key} AS {rule.name}", f"true AS {found}"
             )
             looked_up = looked_up.join(keys, [*scope, rule.name], "left")
-            broken[rule] = f"{rule.name} IS NOT NULL AND {found} IS NULL"
+            broken[rule] = f"{rule.name} IS NOT NULL AND {found} IS {breach}"
         elif rule.broken_when:
             broken[rule] = rule.broken_when
     labels = f"array_compact(array({labels_where(broken)}))"

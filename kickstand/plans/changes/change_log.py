@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.operators import ordered
-from kickstand.operators.changes import CHANGE_ORDER, judge_changes, not_yet_applied
+from kickstand.operators.changes import CHANGE_ORDER, judge_log, not_yet_applied
 from kickstand.operators.edits import upsert
 from kickstand.operators.groups import latest
+from kickstand.operators.joins import without_ids
 from kickstand.plans.analyses import views
 from kickstand.plans.changes.revisions import publish_revision
 from kickstand.schema import RENTAL
 from kickstand.sources.clustering import stage_bookings, stored_order
-from kickstand.sources.files import scratch_copy
 from kickstand.sources.store import Store
 from kickstand.sources.stored import Stored
 from kickstand.sources.tables import Source, open_tables
@@ -65,19 +65,19 @@ def merge_rental_changes(
     A load into that folder forgets the merges, and the next run starts from the source again.
     """
     tables, store = open_tables(spark, source), Store(spark, out_dir)
-    with scratch_copy(spark, judge_changes(tables["rental_changes"], tables)) as judged:
-        sound = judged.where("is_sound").select("op", *CHANGE_ORDER, *RENTAL.columns)
-        ledger = _stage_ledger(store, "merged_changes", sound)
-        is_first_run = ledger.earlier is None
-        unsound = judged.where("NOT is_sound").drop("is_sound")
-        if not is_first_run:
-            unsound = unsound.unionByName(store.read("unsound_changes"))
-        quarantine = store.stage("unsound_changes", unsound.distinct())
+    judged = judge_log(tables)
+    sound = judged.where("is_sound").select("op", *CHANGE_ORDER, *RENTAL.columns)
+    ledger = _stage_ledger(store, "merged_changes", sound)
+    is_first_run = ledger.earlier is None
+    unsound = judged.where("NOT is_sound").drop("is_sound")
+    if not is_first_run:
+        unsound = unsound.unionByName(store.read("unsound_changes"))
+    quarantine = store.stage("unsound_changes", unsound.distinct())
 
     revised = {"merged_changes": ledger.staged, "unsound_changes": quarantine}
     if is_first_run or not ledger.fresh.isEmpty():
         bookings = tables["fact_rental"] if is_first_run else store.read("fact_rental")
-        untouched = bookings.join(ledger.fresh, "rental_id", "left_anti")
+        untouched = without_ids(bookings, ledger.fresh, "rental_id")
         changed = ledger.fresh.where("op <> 'delete'").selectExpr(
             *RENTAL.columns, "change_id AS last_change_id"
         )
@@ -107,7 +107,7 @@ def summary_refresh(spark: SparkSession, source: Source, out_dir: str | None = N
     stored = store.version().tables.get("summary_totals")
     is_current = stored is not None and stored.made_from == inputs
 
-    judged = judge_changes(tables["rental_changes"], tables)
+    judged = judge_log(tables)
     sound = judged.where("is_sound").select("op", *CHANGE_ORDER, *SUMMARY_INPUTS)
     ledger = _stage_ledger(store, "summarised_changes", sound)
 

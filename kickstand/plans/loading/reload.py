@@ -80,7 +80,8 @@ def stage_newest_faultless(store: Store, lines: DataFrame) -> dict[str, Stored]:
     for start in range(0, len(newest_first), DELIVERIES_PER_PASS):
         ids = newest_first[start : start + DELIVERIES_PER_PASS]
         chosen = lines.where(F.col("delivery_id").isin(ids))
-        offer = stage_and_audit(store, deliveries.land(chosen, store.new_folder("csv")), ids)
+        files = deliveries.land(chosen, store.new_folder("csv"), **deliveries.GZIPPED)
+        offer = stage_and_audit(store, files, ids)
         for name, found in offer.reasons().items():
             reasons[name] = reasons[name].plus(found) if name in reasons else found
         if offer.faultless:

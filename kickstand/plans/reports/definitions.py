@@ -12,18 +12,21 @@ from kickstand.functions.measures import LOST_STATUSES, NO_PROMO
 from kickstand.plans.analyses.views import ENRICHED_COLUMNS
 from kickstand.schema import MONEY
 
+# Branches and provinces meet the bookings one after the other. Spark would take a join of the two
+# to be as large as their product, and shuffle all bookings to it.
 _ROLES_SQL = """
     WITH
         days AS (SELECT date_key, date_value FROM dim_calendar),
-        origin (
-            branch_pickup_id, pickup_branch_name, pickup_city,
-            pickup_province, pickup_autonomous_community
-        ) AS (
-            SELECT branch_id, branch_name, city, province_name, autonomous_community
-            FROM dim_branch JOIN dim_province USING (province_id)
+        origin (branch_pickup_id, pickup_branch_name, pickup_city, province_id) AS (
+            SELECT branch_id, branch_name, city, province_id FROM dim_branch
+        ),
+        provinces (province_id, pickup_province, pickup_autonomous_community) AS (
+            SELECT province_id, province_name, autonomous_community FROM dim_province
         )
 """
 
+# Most queries want few of the view's columns. The small dimensions come first, so that their keys
+# are gone by the time that rows have to be shuffled to a large one.
 _ENRICHED_SQL = f"""
     SELECT {", ".join(ENRICHED_COLUMNS)}
     FROM (
@@ -31,22 +34,22 @@ _ENRICHED_SQL = f"""
             *,
             method_name AS payment_method,
             coalesce(code, '{NO_PROMO}') AS promo_code,
-            subtotal - discount_amount AS net_before_tax,
             greatest(damage_fee, traffic_fines) > 0 AS has_incident
-        FROM fact_rental
-        JOIN dim_customer USING (customer_id)
-        JOIN (SELECT motorcycle_id, brand, model, category, engine_cc FROM dim_motorcycle)
-            AS fleet (motorcycle_id, brand, motorcycle_model, motorcycle_category, engine_cc)
-            USING (motorcycle_id)
-        JOIN (SELECT branch_id, branch_name FROM dim_branch)
-            AS target (branch_return_id, return_branch_name) USING (branch_return_id)
-        JOIN origin USING (branch_pickup_id)
+        FROM (SELECT *, subtotal - discount_amount AS net_before_tax FROM fact_rental)
         JOIN dim_channel USING (channel_id)
         JOIN dim_payment_method USING (payment_method_id)
         JOIN days AS booked (booking_date_key, booking_date) USING (booking_date_key)
         JOIN days AS taken (pickup_date_key, pickup_date) USING (pickup_date_key)
         JOIN days AS returned (return_date_key, return_date) USING (return_date_key)
         LEFT JOIN dim_promo USING (promo_id)
+        JOIN origin USING (branch_pickup_id)
+        JOIN provinces USING (province_id)
+        JOIN (SELECT branch_id, branch_name FROM dim_branch)
+            AS target (branch_return_id, return_branch_name) USING (branch_return_id)
+        JOIN (SELECT motorcycle_id, brand, model, category, engine_cc FROM dim_motorcycle)
+            AS fleet (motorcycle_id, brand, motorcycle_model, motorcycle_category, engine_cc)
+            USING (motorcycle_id)
+        JOIN dim_customer USING (customer_id)
     )
 """
 
@@ -65,6 +68,7 @@ _SUMMARY_SQL = f"""
         count_if(greatest(damage_fee, traffic_fines) > 0) AS incident_count
     FROM fact_rental
     JOIN origin USING (branch_pickup_id)
+    JOIN provinces USING (province_id)
     JOIN days ON date_key = booking_date_key
     GROUP BY 1, 2, 3
 """

@@ -22,6 +22,9 @@ from kickstand.sources.files import Files
 LINE_COLUMNS = ["delivery_id", "table_name", "line_text"]
 REJECT_COLUMNS = ["delivery_id", "table_name", "reason", "column_name", "line_text"]
 
+# A gzip file can't be split over tasks, so each is kept short.
+GZIPPED = {"compression": "gzip", "maxRecordsPerFile": "100000"}
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -37,17 +40,18 @@ def read_export(spark: SparkSession, folder: str, delivery_id: int) -> DataFrame
     return union_all(_file_lines(spark, f"{folder}/{name}.csv", name, delivery_id) for name in STAR)
 
 
-def land(lines: DataFrame, folder: str, tables: Iterable[str] = STAR) -> DataFrame:
+def land(lines: DataFrame, folder: str, tables: Iterable[str] = STAR, **options: str) -> DataFrame:
     """Lay lines out as UTF-8 CSV files per table and delivery, and return the files' lines.
 
     The files are the record of what was delivered, and from here on reading one table or one
-    delivery touches no other.
+    delivery touches no other. ``options`` are those of Spark's text writer.
     """
     # Readers drop a byte order mark at the very start of a file; an empty line shields it.
     text = F.col("line_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)
     wanted = lines.where(F.col("table_name").isin(*tables)).select(LINE_COLUMNS)
-    wanted.withColumn("line_text", text).write.partitionBy("table_name", "delivery_id").text(folder)
+    writer = wanted.withColumn("line_text", text).write.options(**options)
+    writer.partitionBy("table_name", "delivery_id").text(folder)
 
     spark = lines.sparkSession
     if not any(name.startswith("table_name=") for name in Files(spark, folder).names_in(folder)):

@@ -27,6 +27,9 @@ from kickstand.sources.files import Files
 from kickstand.sources.pointers import Pointers
 from kickstand.sources.stored import Stored
 
+# Every version of a table is kept, so its size counts many times over.
+COMPACT_PARQUET = {"compression": "zstd"}
+
 _PART = "part"
 
 
@@ -75,7 +78,7 @@ class Store:
     ) -> Stored:
         """Write rows where no reader looks until they are published."""
         folder = self.new_folder(name)
-        rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**COMPACT_PARQUET | options).partitionBy(*partition_by).parquet(folder)
         has_files = not partition_by or self._files.last_name(f"{folder}/*=*")
         return Stored([folder] if has_files else [], dict(rows.dtypes))
 
