@@ -10,9 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.measures import NO_PROMO
+from kickstand.operators.joins import join_evenly
 from kickstand.sources.tables import Tables
 
 
+def _with_growing(
+    rows: DataFrame, tables: Tables, dimension: DataFrame, key: str, how: str
+) -> DataFrame:
+    """Single bookings are spread evenly over tasks; totals per key have no hot key to spread."""
+    if "rental_id" in rows.columns and "fact_rental" in tables:
+        return join_evenly(rows, dimension, key, "rental_id", tables["fact_rental"], how)
+    return rows.join(dimension, key, how)
+
+
 def with_dates(rows: DataFrame, tables: Tables, *roles: str, how: str = "inner") -> DataFrame:
     """Add ``<role>_date`` for each ``<role>_date_key``, such as booking, pickup or return."""
     for role in roles:
@@ -32,7 +42,7 @@ def with_branch(rows: DataFrame, tables: Tables, *roles: str, how: str = "inner"
             f"city AS {role}_city",
             f"province_id AS {role}_province_id",
         )
-        rows = rows.join(branches, f"branch_{role}_id", how)
+        rows = _with_growing(rows, tables, branches, f"branch_{role}_id", how)
     return rows
 
 
@@ -51,7 +61,7 @@ def with_customer(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFr
     customers = tables["dim_customer"].selectExpr(
         "customer_id", "first_name", "last_name", "nationality", "is_tourist"
     )
-    return rows.join(customers, "customer_id", how)
+    return _with_growing(rows, tables, customers, "customer_id", how)
 
 
 def with_motorcycle(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -64,7 +74,7 @@ def with_motorcycle(rows: DataFrame, tables: Tables, how: str = "inner") -> Data
         "engine_cc",
         "model_year",
     )
-    return rows.join(motorcycles, "motorcycle_id", how)
+    return _with_growing(rows, tables, motorcycles, "motorcycle_id", how)
 
 
 def with_channel(rows: DataFrame, tables: Tables) -> DataFrame:

@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.frames import literal_rows
+
+# About as many rows as one task of a shuffled join has to sort, and as one key adds to them.
+ROWS_PER_TASK = 250_000
+ROWS_PER_SALT = 50_000
+
+# Hot keys are found in a sample in which ``ROWS_PER_SALT`` rows leave about so many.
+SAMPLED_PER_SALT = 100
+
 # A Bloom filter of 64-bit words, in which about one absent id in 50 seems present. Past 12 million
 # ids it stops growing and lets more through, so that it can always be broadcast.
 IDS_PER_WORD = 6
@@ -18,6 +27,41 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def join_evenly(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, origin: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join whose tasks don't grow with the rows, nor with their hottest key.
+
+    ``origin`` is the table that the rows come from, in which they can be counted without repeating
+    earlier joins. A hot key's rows are dealt over several salts, and its ``lookup`` rows are copied
+    to each. The counts decide only where rows meet, never which.
+    """
+    if fits_broadcast(lookup) or (total := origin.count()) <= ROWS_PER_TASK:
+        return rows.join(lookup, key, how)
+
+    keys = [key]
+    if hot := _hot_keys(origin, key):
+        # A few rows per task at most, and so always small enough to broadcast.
+        salts = F.broadcast(literal_rows(rows.sparkSession, hot, f"{key} bigint, _salts bigint"))
+        count = F.coalesce("_salts", F.lit(1))
+        one, every = F.pmod(F.xxhash64(row_id), count), F.explode(F.sequence(F.lit(0), count - 1))
+        rows = rows.join(salts, key, "left").withColumn("_salt", one).drop("_salts")
+        lookup = lookup.join(salts, key, "left").withColumn("_salt", every).drop("_salts")
+        keys.append("_salt")
+    # Left to itself, Spark would size tasks by compressed bytes, a fraction of what they sort.
+    tasks = max(total // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
+    return rows.join(lookup, keys, how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The keys that need more than one salt, each with its number of salts."""
+    fraction = min(SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    salts = F.ceil(F.col("count") / (fraction * ROWS_PER_SALT))
+    return counts.where(salts > 1).select(key, salts).collect()
+
+
 def without_ids(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """A left anti join on an integer ``key`` that shuffles only the rows that may have a match.
 

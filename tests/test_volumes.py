@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -114,3 +115,35 @@ def test_a_delivery_and_its_tables_are_stored_compactly(spark, tmp_path, out_dir
     assert sorted(gzip.decompress(file.read_bytes()).count(b"\n") for file in landed) == [2, 4, 4]
     typed = map(pq.read_metadata, Path(out_dir).glob("fact_rental/**/*.parquet"))
     assert {file.row_group(0).column(0).compression for file in typed} == {"ZSTD"}
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200, raising=False)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20, raising=False)
+
+
+def test_no_task_of_the_wide_view_gathers_a_hot_customer(spark, tmp_path, tiny_tasks):
+    ids = range(1, 4001)
+    source = write_source(
+        tmp_path,
+        dim_customer=[customer(n) for n in ids if n % 10],
+        fact_rental=[booking(n, customer_id=1 if n % 2 else n) for n in ids],
+    )
+    view = jobs.rental_enriched(broadcasting_up_to(spark, "10k"), source)
+    tasks = Counter(rows(view.selectExpr("*", "spark_partition_id() AS task"), "task"))
+    assert max(tasks.values()) < 500
+    assert_matches_sql(view.toArrow(), "rental_enriched", source)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_an_even_join_keeps_null_repeated_and_unmatched_keys(spark, tiny_tasks, how):
+    session = broadcasting_up_to(spark, "-1")
+    given = [(n, (1, 2, None, n)[n % 4]) for n in range(600)]
+    left = literal_rows(session, [*given, *given[:9], (None, 1)], "id bigint, key bigint")
+    names = [(1, "a"), (1, "b"), (None, "c"), (7, "d"), (-1, "e")]
+    right = literal_rows(session, names, "key bigint, name string")
+    even = joins.join_evenly(left, right, "key", "id", left, how)
+    plain = left.join(right, "key", how)
+    assert even.dtypes == plain.dtypes
+    assert Counter(rows(even)) == Counter(rows(plain))
