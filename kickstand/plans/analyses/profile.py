@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.literals import write_literal
 from kickstand.operators.frames import literal_rows, union_all
-from kickstand.schema import STAR, Table
-from kickstand.sources.tables import Source, open_tables
+from kickstand.schema import STAR, Table, ddl
+from kickstand.session import concurrently, with_settings
+from kickstand.sources.tables import Source, Tables, open_tables
 
 # Per type but string: SQL that turns a value into a bigint of the same order, and SQL that turns
 # it back. All columns can thus be counted side by side, and only the few results are spelled.
@@ -26,19 +27,28 @@ _AS_NUMBER = {
 
 _COLUMNS = [(table.name, field.name) for table in STAR.values() for field in table.fields]
 
+# A task holds every distinct value that it counts, in about ten times their shuffled bytes. So
+# there is a partition for so many cells, and small ones are merged only up to so many bytes.
+CELLS_PER_PARTITION = 2_000_000
+BYTES_PER_TASK = 8 * 2**20
+
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile each warehouse column: missing and distinct values, range and most frequent value.
 
     Counts are exact, and values are compared in their own type before they are spelled as in a CSV
-    file. A tie for the most frequent goes to the lowest. Each table is scanned once, and values are
-    counted before the one large shuffle, so a hot value costs no more than any other.
+    file. A tie for the most frequent goes to the lowest. Each column is read once and by itself, so
+    that a task holds the values of only one. They are counted before the one large shuffle, so a
+    hot value costs no more than any other.
     """
     tables = open_tables(spark, source)
-    cells = union_all(tables[name].selectExpr(_cells(table)) for name, table in STAR.items())
+    cells = union_all(
+        tables[name].selectExpr(*_cell(STAR[name], column)) for name, column in _COLUMNS
+    )
     value = "IF(number IS NULL AND text IS NULL, NULL, struct(number, text))"
     figures = (
-        cells.groupBy("column_no", "number", "text")
+        with_settings(cells, _small_tasks(spark, tables))
+        .groupBy("column_no", "number", "text")
         .count()
         .withColumn("value", F.expr(value))
         .groupBy("column_no")
@@ -51,6 +61,8 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("min(struct(-count AS rank, value)) FILTER (WHERE value IS NOT NULL) AS top"),
         )
     )
+    # At most a row per column, which go back to the caller's session.
+    per_column = [tuple(row.asDict(recursive=True).values()) for row in figures.collect()]
     declared = [
         (number, table, column, _kind(STAR[table], column))
         for number, (table, column) in enumerate(_COLUMNS)
@@ -58,7 +70,7 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     schema = "column_no int, table_name string, column_name string, kind string"
     return (
         literal_rows(spark, declared, schema)
-        .join(figures, "column_no", "left")
+        .join(literal_rows(spark, per_column, ddl(dict(figures.dtypes))), "column_no", "left")
         .selectExpr(
             "table_name",
             "column_name",
@@ -78,17 +90,25 @@ def _kind(table: Table, column: str) -> str:
     return table.types[column].partition("(")[0]
 
 
-def _cells(table: Table) -> str:
-    """SQL that turns a row into one ``(column_no, number, text)`` per column."""
-
-    def cell(name: str) -> str:
-        number, text = "bigint(NULL)", name
-        if (kind := _kind(table, name)) != "string":
-            number, text = _AS_NUMBER[kind][0].format(name), "string(NULL)"
-        return f"{_COLUMNS.index((table.name, name))}, {number}, {text}"
-
-    cells = ", ".join(map(cell, table.columns))
-    return f"stack({len(table.columns)}, {cells}) AS (column_no, number, text)"
+def _cell(table: Table, name: str) -> list[str]:
+    """SQL that turns a row into ``(column_no, number, text)`` for one of its columns."""
+    number, text = "bigint(NULL)", name
+    if (kind := _kind(table, name)) != "string":
+        number, text = _AS_NUMBER[kind][0].format(name), "string(NULL)"
+    column_no = _COLUMNS.index((table.name, name))
+    return [f"{column_no} AS column_no", f"{number} AS number", f"{text} AS text"]
+
+
+def _small_tasks(spark: SparkSession, tables: Tables) -> dict[str, int]:
+    """Settings under which more values make more tasks, not larger ones."""
+    sizes = concurrently(spark, lambda name: tables[name].count(), STAR)
+    needed = sum(sizes[name] for name, _ in _COLUMNS) // CELLS_PER_PARTITION + 1
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": BYTES_PER_TASK,
+    }
 
 
 def _spelled(value: str) -> str:

@@ -15,6 +15,7 @@ from kickstand import Store, jobs, open_tables
 from kickstand.operators import joins
 from kickstand.operators.changes import judge_changes, judge_log
 from kickstand.operators.frames import literal_rows
+from kickstand.plans.analyses import profile
 from kickstand.plans.loading.reload import stage_newest_faultless
 from kickstand.plans.reports import catalog
 from kickstand.sources import deliveries
@@ -147,3 +148,27 @@ def test_an_even_join_keeps_null_repeated_and_unmatched_keys(spark, tiny_tasks,
     plain = left.join(right, "key", how)
     assert even.dtypes == plain.dtypes
     assert Counter(rows(even)) == Counter(rows(plain))
+
+
+def test_a_profile_counts_more_values_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(profile, "CELLS_PER_PARTITION", 400, raising=False)
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    settings = session.conf.getAll
+    source = write_source(tmp_path, fact_rental=[booking(n) for n in range(2000)])
+
+    context.setLocalProperty("spark.jobGroup.id", source)
+    try:
+        result = jobs.column_profile(session, source).toArrow()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(source))
+    stages = [tracker.getStageInfo(stage) for job in started for stage in job.stageIds]
+    tasks = {stage.numTasks for stage in stages if stage}
+
+    # Each table is one small file, so reading its columns apart takes a task for each.
+    assert result.num_rows in tasks
+    assert max(tasks) >= 2000 * 24 // 400
+    assert session.conf.getAll == settings
+    assert_matches_sql(result, "column_profile", source)
