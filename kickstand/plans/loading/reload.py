@@ -142,11 +142,15 @@ def load_tables(
     """Replace the stored tables from nine typed ones, or raise an error if the ``check`` fails.
 
     Omitted columns take their defaults. The source may be the store itself with some tables
-    changed, which is how a trial is kept.
+    changed, which is how a trial is kept. Tables that the store already has in their declared
+    shape, also from an earlier version, are published as they lie.
     """
     tables, store = open_tables(spark, source), Store(spark, out_dir)
 
     def stage(name: str) -> Stored:
+        files = tables.stored(name)
+        if files and store.owns(name, files) and files == Stored(files.paths, STAR[name].types):
+            return files.select(STAR[name].columns)
         return store.stage(name, with_defaults(tables[name], STAR[name]))
 
     staged = concurrently(spark, stage, reversed(STAR))

@@ -73,6 +73,10 @@ class Store:
         """An unused path for files that belong to ``name``."""
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
+    def owns(self, name: str, table: Stored) -> bool:
+        """True if the table's files were staged here as ``name``, and so will never change."""
+        return all(path.startswith(f"{self.root}/{name}/") for path in table.paths)
+
     def stage(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str
     ) -> Stored:

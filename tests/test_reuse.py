@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from kickstand import Store, jobs
+from kickstand import Store, jobs, open_tables
+from kickstand.plans.changes import change_log
 from kickstand.plans.changes.layout import narrowed
 from kickstand.plans.loading.reload import load_export, load_tables
 from tests.building import (
@@ -186,6 +187,44 @@ def test_a_lifecycle_that_was_stopped_can_be_run_again(spark, tmp_path, out_dir,
     assert sorted(rows(stages, "stage_no", "row_count")) == list(enumerate([1, 2, 5, 2, 2, 5], 1))
 
 
+def test_a_lifecycle_copies_the_tables_and_judges_the_log_once(spark, tmp_path, out_dir):
+    fact = [booking(n) for n in (1, 2, 2, 3, 3, None)] + [booking(4, status="cancelled")]
+    log = [*LOG, *LOG, change(3, "insert", 5, customer_id=404), change(4, None, 3)]
+    source = write_source(tmp_path, fact_rental=fact, rental_changes=log)
+    seen = jobs.warehouse_lifecycle(spark.newSession(), source, out_dir)
+    stages = rows(seen.where("object_name = 'fact_rental'"), "stage_no", "row_count")
+    assert sorted(stages) == list(enumerate([0, 7, 5, 4, 7, 5], 1))
+    assert rows(Store(spark, out_dir).read("unsound_changes"), "change_id") == [(3,)]
+
+    # The bookings are written by the first load, both merges and the purge.
+    copies = {"dim_customer": 1, "merged_changes": 1, "unsound_changes": 1, "fact_rental": 4}
+    assert {name: len(list(Path(out_dir, name).iterdir())) for name in copies} == copies
+
+
+def test_a_load_copies_all_tables_but_those_that_the_store_wrote(spark, tmp_path):
+    folder = write_source(tmp_path)
+    first = load_tables(spark, folder, folder, check=False)
+    assert first.stored("dim_customer").paths != [f"file:{folder}/dim_customer.parquet"]
+
+    trial = first.replace(
+        fact_rental=first["fact_rental"].where("rental_id = 1"),
+        dim_promo=first.stored("dim_promo").select(["promo_id"]),
+    )
+    second = load_tables(spark, trial, folder, check=False)
+    assert second.stored("dim_customer") == first.stored("dim_customer")
+    assert rows(second["fact_rental"], "rental_id") == [(1,)]
+    assert sorted(rows(second["dim_promo"], "promo_id", "code")) == [(1, None), (2, None)]
+
+
+def test_verdicts_from_before_another_merge_are_not_used(spark, tmp_path, out_dir):
+    source = write_source(tmp_path / "early", rental_changes=LOG)
+    later = write_source(tmp_path / "late", rental_changes=[change(3, "update", 1, minutes=1)])
+    verdicts = change_log.stage_verdicts(Store(spark, out_dir), open_tables(spark, source))
+    jobs.merge_rental_changes(spark, later, out_dir)
+    merged = jobs.merge_rental_changes(spark, source, out_dir, verdicts)
+    assert sorted(rows(merged, "rental_id", "last_change_id")) == [(1, 3), (2, 2)]
+
+
 def test_trials_leave_every_file_of_their_source_alone(spark, tmp_path):
     def content() -> dict[Path, bytes]:
         return {file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
