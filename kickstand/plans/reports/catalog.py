@@ -69,21 +69,38 @@ def register_views(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def probe_names(spark: SparkSession) -> DataFrame:
-    """What each of the twelve names gives just now: its number of rows and its net revenue."""
+    """What each of the twelve names gives just now: its number of rows and its net revenue.
 
-    def probe(name: str, kind: str, rows: str, net: str | None, relation: str) -> str:
+    The dimensions are counted in one stage, and the bookings in the pass that calls the function.
+    """
+
+    def figures(name: str, kind: str, rows: str, net: str | None = None) -> str:
         total = f"coalesce(sum({net}), 0)" if net else "NULL"
+        return f"'{name}', '{kind}', CAST({rows} AS bigint), CAST({total} AS {MONEY_TOTAL})"
+
+    def probe(relation: str, *objects: str) -> str:
         return f"""
-            SELECT '{name}' AS object_name, '{kind}' AS object_kind,
-                CAST({rows} AS bigint) AS row_count, CAST({total} AS {MONEY_TOTAL}) AS net_eur
+            SELECT stack({len(objects)}, {", ".join(objects)})
+                AS (object_name, object_kind, row_count, net_eur)
             FROM {relation}
         """
 
-    lookups = f"(SELECT {FUNCTION}(rental_id) AS net FROM fact_rental)"
+    dimensions = [name for name in STAR if name != "fact_rental"]
+    members = " UNION ALL ".join(f"SELECT '{name}' AS origin FROM {name}" for name in dimensions)
     probes = [
-        *[probe(name, "table", "count(*)", None, name) for name in STAR],
-        *[probe(name, "view", "count(*)", view.net_column, name) for name, view in VIEWS.items()],
-        probe(FUNCTION, "function", "NULL", "net", lookups),
+        probe(
+            f"({members})",
+            *[figures(name, "table", f"count_if(origin = '{name}')") for name in dimensions],
+        ),
+        probe(
+            f"(SELECT {FUNCTION}(rental_id) AS net FROM fact_rental)",
+            figures("fact_rental", "table", "count(*)"),
+            figures(FUNCTION, "function", "NULL", "net"),
+        ),
+        *[
+            probe(name, figures(name, "view", "count(*)", view.net_column))
+            for name, view in VIEWS.items()
+        ],
     ]
     return spark.sql("UNION ALL".join(probes))
 
