@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.functions.arithmetic import MONEY_TOTAL
-from kickstand.operators.frames import literal_rows
+from kickstand.operators.frames import literal_rows, union_all
 from kickstand.plans.changes.change_log import merge_rental_changes, stage_verdicts
 from kickstand.plans.changes.maintenance import purge_cancelled
 from kickstand.plans.changes.revisions import publish_load
@@ -52,7 +52,9 @@ def warehouse_lifecycle(
     it, so the last two stages must show the same figures as the second and third.
 
     Stored files never change, so the source's tables are copied once for both loads, and the log is
-    judged once for both merges.
+    judged once for both merges. The names are queried right after each stage, which ties the query
+    to the files that they show then. The six answers are fetched together, so that Spark shares the
+    scans and joins of files that several stages have in common.
     """
     given, store = open_tables(spark, source), Store(spark, out_dir)
     publish_load(store, empty_star())
@@ -83,10 +85,11 @@ def warehouse_lifecycle(
         "reload": replace,
         "remerge": merge,
     }
-    seen = []
+    probes = []
     for number, (name, stage) in enumerate(stages.items(), 1):
         stage()
-        figures = catalog.probe_names(spark).drop("object_kind").collect()
-        seen += [(number, name, *row) for row in figures]
+        figures = catalog.probe_names(spark).drop("object_kind")
+        probes.append(figures.selectExpr(f"{number} AS stage_no", f"'{name}' AS stage", "*"))
+    seen = union_all(probes).collect()
     columns = "stage_no int, stage string, object_name string, row_count bigint"
     return literal_rows(spark, seen, f"{columns}, net_eur {MONEY_TOTAL}")

@@ -10,6 +10,7 @@ from kickstand import Store, jobs, open_tables
 from kickstand.plans.changes import change_log
 from kickstand.plans.changes.layout import narrowed
 from kickstand.plans.loading.reload import load_export, load_tables
+from kickstand.plans.reports import catalog
 from tests.building import (
     booking,
     branch,
@@ -201,6 +202,27 @@ def test_a_lifecycle_copies_the_tables_and_judges_the_log_once(spark, tmp_path,
     assert {name: len(list(Path(out_dir, name).iterdir())) for name in copies} == copies
 
 
+def test_a_lifecycle_reports_what_sql_users_saw_after_each_stage(spark, tmp_path, monkeypatch):
+    def probe(session):
+        at_the_time.append(rows(probe_names(session).drop("object_kind")))
+        return probe_names(session)
+
+    fact = [booking(n) for n in (1, 2, 3, 3, None)]
+    fact += [booking(4, status="cancelled"), booking(5, status=None), booking(6, customer_id=None)]
+    source = write_source(
+        tmp_path,
+        dim_customer=[customer(1), customer(1), customer(None)],
+        dim_promo=[],
+        fact_rental=[*fact, booking(7, subtotal=None)],
+        rental_changes=LOG,
+    )
+    at_the_time, probe_names = [], catalog.probe_names
+    monkeypatch.setattr(catalog, "probe_names", probe)
+    seen = jobs.warehouse_lifecycle(spark.newSession(), source).drop("stage")
+    expected = [(n, *row) for n, figures in enumerate(at_the_time, 1) for row in figures]
+    assert rows(seen) == expected and len(expected) == 72
+
+
 def test_a_load_copies_all_tables_but_those_that_the_store_wrote(spark, tmp_path):
     folder = write_source(tmp_path)
     first = load_tables(spark, folder, folder, check=False)

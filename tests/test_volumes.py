@@ -105,6 +105,25 @@ def test_the_sql_views_shuffle_no_booking_to_small_dimensions(spark, tmp_path):
         assert rows_shuffled(session.table(name), "branch_pickup_id") == 0
 
 
+def test_lifecycle_stages_share_the_scans_of_unchanged_tables(spark, tmp_path, monkeypatch):
+    def record(frame):
+        if "object_name" in frame.columns:
+            probes.append(frame)
+        return collect(frame)
+
+    session, frame_type = spark.newSession(), type(spark.range(0))
+    source = write_source(tmp_path, rental_changes=[change(1, "insert", 3, status="cancelled")])
+    probes, collect = [], frame_type.collect
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_type, "collect", record)
+        jobs.warehouse_lifecycle(session, source)
+
+    scans = [scan for probe in probes for scan in steps_of(probe, "Scan parquet")]
+    tables = Counter(Path(scan.relation().inputFiles()[0]).parts[-3] for scan in scans)
+    # The customers are counted and joined once. Four names read each of four sets of bookings.
+    assert (tables["dim_customer"], tables["fact_rental"]) == (2, 16)
+
+
 def test_a_delivery_and_its_tables_are_stored_compactly(spark, tmp_path, out_dir, monkeypatch):
     monkeypatch.setitem(deliveries.GZIPPED, "maxRecordsPerFile", "4")
     delivery = star(fact_rental=[booking(n) for n in range(9)])
