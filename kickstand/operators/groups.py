double_booked_motorcycles: shuffle each hire once

Symptom: Finding double bookings shuffled about twice the size of the input.
Evidence: On 0.07 GB the hires were shuffled to be grouped by period (22 MB, with hardly fewer rows after it), again as a pickup and a return each (76 MB), and once more to meet their counts (29 MB).
Fix: Hires are shuffled once by motorcycle, into a number of tasks that grows with the bookings. Those that overlap no neighbour are dropped and the rest are counted in place. Only a motorcycle too large for one task is still grouped by period and joined back, which takes two more filtered scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 495 -> 232 s, shuffle 1.31 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.19 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 1494 -> 737 s, shuffle 7.87 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.16 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 604 -> 202 MB; with hot keys, at 1 GB of input CPU 474 -> 306 s, shuffle 1.31 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.19 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 671 -> 134 MB.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators import joins
+
 # One bit of a bigint per salt.
 _SALTS = 64
 
@@ -53,6 +55,27 @@ def sharing(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     return join_totals(rows, totals.where("group_size > 1"), keys, row_id)
 
 
+def split_off_hot(
+    rows: DataFrame, key: str, origin: DataFrame, growth: int = 1
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, dealt to tasks by key, and those of hot keys, if there are any.
+
+    Null keys are in neither. Sizes are estimated from a sample of ``origin``, the table that the
+    rows come from, and decide only where a row goes. A task leaves room for each of its rows to
+    become ``growth`` rows.
+    """
+    fraction = min(joins.SAMPLED_PER_SALT / joins.ROWS_PER_SALT, 1.0)
+    counts = origin.select(key).dropna().sample(fraction, seed=0).rollup(key).count()
+    hot = dict(counts.where(F.col("count") > fraction * joins.ROWS_PER_SALT).collect())
+    total = int(hot.pop(None, 0) / fraction)
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(total * growth // joins.ROWS_PER_TASK + 1, cores)
+    is_hot = F.col(key).isin(list(hot))
+    ordinary = rows.where(F.col(key).isNotNull() & ~is_hot).repartition(tasks, key)
+    return ordinary, rows.where(is_hot) if hot else None
+
+
 def digest(columns: Sequence[str]) -> Column:
     """SHA-256 of a row's typed values: 32 bytes to shuffle in place of the row. Nulls are equal."""
     return F.expr(f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))")

@@ -9,10 +9,12 @@ from kickstand.functions import measures
 from kickstand.functions.arithmetic import ratio
 from kickstand.operators import ordered
 from kickstand.operators.dimensions import with_dates, with_motorcycle
-from kickstand.operators.groups import group_totals, join_totals
+from kickstand.operators.groups import group_totals, join_totals, split_off_hot
 from kickstand.operators.totals import totals_by, volume_and_revenue
 from kickstand.sources.tables import Source, Tables, open_tables
 
+_PERIOD = ["motorcycle_id", "pickup_date", "return_date"]
+
 
 def _completed_per_motorcycle(tables: Tables) -> DataFrame:
     return with_motorcycle(totals_by(tables, "motorcycle_id", status="completed"), tables)
@@ -96,28 +98,55 @@ def hire_periods(tables: Tables) -> DataFrame:
 def double_booked_motorcycles(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings that hold a motorcycle on the same day as other bookings, and how many.
 
+    Hires are shuffled once, by motorcycle. Those of a motorcycle with too many for one task are
+    first reduced to its distinct periods, whose number is bounded by the calendar.
+    """
+    tables = open_tables(spark, source)
+    hires = hire_periods(tables).select("rental_id", *_PERIOD)
+    # A task holds each hire, and for one that clashes also its pickup and its return.
+    ordinary, hot = split_off_hot(hires, "motorcycle_id", tables["fact_rental"], growth=3)
+    found = _clashing(ordinary.withColumn("count", F.lit(1)))
+    if hot is None:
+        return found
+    return found.unionByName(hot.join(_clashing(hot.groupBy(*_PERIOD).count()), _PERIOD))
+
+
+def _clashing(periods: DataFrame) -> DataFrame:
+    """Of rows that each stand for ``count`` hires, those with ``clashes``, and how many.
+
     No pairs are formed: a hire overlaps all that began before its end, except those that were
-    over by its start. Both are running counts over a motorcycle's distinct periods, whose number
-    is bounded by the calendar rather than by its bookings.
+    over by its start. Both are running counts over a motorcycle's pickups and returns.
     """
-    period = ["motorcycle_id", "pickup_date", "return_date"]
-    hires = hire_periods(open_tables(spark, source)).select("rental_id", *period)
-    events = hires.groupBy(*period).count().withColumn("is_pickup", F.explode(F.lit([True, False])))
-    is_pickup = F.col("is_pickup")
+    motorcycle = Window.partitionBy("motorcycle_id")
+
+    # A hire that overlaps nothing adds to no other's clashes, and its neighbours tell which it is.
+    in_turn = motorcycle.orderBy("pickup_date")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = {
+        "held_until": F.max("return_date").over(earlier),
+        "next_pickup": F.lead("pickup_date").over(in_turn),
+    }
+    events = (
+        periods.withColumns(neighbours)
+        .where("count > 1 OR pickup_date < held_until OR next_pickup < return_date")
+        .withColumn("is_pickup", F.explode(F.lit([True, False])))
+    )
 
     # On any day, returns come before pickups.
-    day = F.when(is_pickup, F.col("pickup_date")).otherwise(F.col("return_date"))
-    so_far = Window.partitionBy("motorcycle_id").orderBy(day, is_pickup)
+    so_far = motorcycle.orderBy(F.expr("IF(is_pickup, pickup_date, return_date)"), "is_pickup")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begun = F.expr("sum(IF(is_pickup, count, 0))").over(so_far)
-    over = F.expr("sum(IF(is_pickup, 0, count))").over(so_far)
-    clashing = (
-        events.withColumn("overlapping", F.when(is_pickup, -over).otherwise(begun))
-        .groupBy(*period)
-        .agg((F.sum("overlapping") - 1).alias("clashes"))
-        .where("clashes > 0")
+    running = {
+        "begun": F.expr("sum(IF(is_pickup, count, 0))").over(so_far),
+        "ended": F.expr("sum(IF(is_pickup, 0, count))").over(so_far),
+    }
+    # Both only grow, so a period has the most begun at its return and the fewest ended at pickup.
+    period = Window.partitionBy(*_PERIOD)
+    return (
+        events.withColumns(running)
+        .withColumn("clashes", F.max("begun").over(period) - F.min("ended").over(period) - 1)
+        .where("is_pickup")
+        .select(*periods.drop("count").columns, "clashes")
     )
-    return hires.join(clashing, period).select(*hires.columns, "clashes")
 
 
 def motorcycle_idle_and_transfers(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from kickstand import Store, jobs, open_tables
-from kickstand.operators import joins
+from kickstand.operators import groups, joins
 from kickstand.operators.changes import judge_changes, judge_log
 from kickstand.operators.frames import literal_rows
 from kickstand.plans.analyses import profile
@@ -169,6 +169,51 @@ def test_an_even_join_keeps_null_repeated_and_unmatched_keys(spark, tiny_tasks,
     assert Counter(rows(even)) == Counter(rows(plain))
 
 
+def april_hire(n: int | None, motorcycle_id: int | None, first: int, last: int, **values) -> dict:
+    dates = {"pickup_date_key": 20240400 + first, "return_date_key": 20240400 + last}
+    return booking(n, motorcycle_id=motorcycle_id, **dates | values)
+
+
+def test_double_bookings_are_found_with_one_shuffle_of_the_hires(spark, tmp_path):
+    fact = [april_hire(n, n % 100, 1 + n % 23, 2 + n % 23 + n % 7) for n in range(400)]
+    source = write_source(tmp_path, fact_rental=fact)
+    found = jobs.double_booked_motorcycles(spark, source)
+    assert rows_shuffled(found, "motorcycle_id") == len(fact)
+    assert 0 < found.count() < len(fact)
+    assert_matches_sql(found.toArrow(), "double_booked_motorcycles", source)
+
+
+def test_hot_keys_are_split_off_and_more_rows_get_more_tasks(spark, tiny_tasks):
+    given = spark.range(10_000).selectExpr("IF(id % 5 = 0, 0, nullif(id, 1)) AS key")
+    ordinary, hot = groups.split_off_hot(given, "key", given, growth=2)
+    tasks = Counter(rows(ordinary.selectExpr("spark_partition_id()")))
+    assert tasks.total() == 7999 and max(tasks.values()) < 150
+    assert rows(hot) == [(0,)] * 2000
+
+
+@pytest.mark.parametrize("hot_above", [1, 4, 100])
+def test_double_bookings_keep_odd_rows_however_hot(spark, tmp_path, monkeypatch, hot_above):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", hot_above)
+    fact = [
+        april_hire(1, 1, 1, 20),
+        april_hire(2, 1, 2, 3),
+        april_hire(None, 1, 10, 12),
+        april_hire(3, 1, 20, 22),
+        april_hire(4, 1, 5, 5),
+        april_hire(5, 1, 9, 4),
+        april_hire(6, 1, 1, 99),
+        april_hire(7, 1, 1, 20, status=None),
+        april_hire(8, 1, 1, 20, pickup_date_key=None),
+        *[april_hire(9, 2, 1, 3)] * 2,
+        april_hire(9, 2, 7, 8),
+        april_hire(10, 3, 1, 3),
+        *[april_hire(n, None, 1, 3) for n in range(11, 20)],
+    ]
+    found = jobs.double_booked_motorcycles(spark, write_source(tmp_path, fact_rental=fact))
+    expected = [(1, 2), (2, 1), (None, 1), (9, 1), (9, 1)]
+    assert Counter(rows(found, "rental_id", "clashes")) == Counter(expected)
+
+
 def test_a_profile_counts_more_values_in_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(profile, "CELLS_PER_PARTITION", 400, raising=False)
     session, context = spark.newSession(), spark.sparkContext
